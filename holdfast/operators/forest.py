@@ -47,12 +47,31 @@ class ForestSettings:
     seed: int = SEED
 
 
+class Grove(RandomForestRegressionModel):
+    """MLlib's model, except that its trees are only wrapped for Python on request.
+
+    PySpark wraps them all whenever a model is fitted or loaded, which can take longer than the fit.
+    """
+
+    trees = property(RandomForestRegressionModel.trees.func)
+
+    @classmethod
+    def load(cls, path: str) -> "Grove":
+        """Read a saved grove."""
+        return cls(RandomForestRegressionModel.read()._jread.load(path))
+
+
+class _GroveRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> Grove:
+        return Grove(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest with the encoding of its features. ``trees`` counts those of each grove."""
 
     encoding: Encoding
-    groves: list[RandomForestRegressionModel]
+    groves: list[Grove]
     trees: list[int]
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
@@ -86,7 +105,7 @@ class Forest:
         """Read what ``save`` wrote."""
         parameters = load_parameters(spark, f"{path}/forest.json")
         paths = [f"{path}/grove-{number}" for number in range(len(parameters["trees"]))]
-        groves = in_parallel(spark, (partial(RandomForestRegressionModel.load, path) for path in paths))
+        groves = in_parallel(spark, (partial(Grove.load, path) for path in paths))
         return cls(Encoding(**parameters["encoding"]), groves, parameters["trees"])
 
 
@@ -110,8 +129,8 @@ def fit_forest(
     weight = balanced_weight(sizes, label) if balanced else F.lit(1.0)
     weight = F.rint(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
 
-    def grow(number: int) -> RandomForestRegressionModel:
-        estimator = RandomForestRegressor(
+    def grow(number: int) -> Grove:
+        estimator = _GroveRegressor(
             numTrees=trees[number],
             maxDepth=settings.depth,
             minInstancesPerNode=max(1, min(_LEAF_ROWS, int(share_rows * _LEAF_FRACTION))),

@@ -13,6 +13,11 @@ from holdfast.operators.training import balanced_weight, class_sizes, training_f
 
 INTERCEPT = "(intercept)"
 
+# Every step of the solver is a pass over the rows, so each use asks only for the precision that it shows.
+EXACT_SCORES = 1e-8
+EXACT_OBJECTIVE = 1e-6
+EXACT_RANKING = 1e-4
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -39,7 +44,7 @@ def fit_logistic(
     label: str = "label",
     key: str = "customer_id",
     max_iter: int = 1000,
-    tolerance: float = 1e-10,
+    tolerance: float = EXACT_SCORES,
 ) -> Logistic:
     """Minimize the class-balanced log loss plus half the squared coefficients, on unscaled features."""
     sizes = class_sizes(rows, label)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.value import lifetime_value
 from holdfast.operators.encoding import Features
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
-from holdfast.operators.logistic import Logistic, fit_logistic
+from holdfast.operators.logistic import EXACT_RANKING, EXACT_SCORES, Logistic, fit_logistic
 from holdfast.operators.metrics import classification_report, predict_label, roc_auc
 from holdfast.operators.priority import priority_matrix
 from holdfast.operators.segmentation import Segmentation, fit_segmentation
@@ -22,7 +22,7 @@ from holdfast.operators.splitting import SEED
 from holdfast.operators.summaries import domain_summary, report_tables
 from holdfast.operators.training import Holdout, class_sizes, hold_out, require_trainable
 from holdfast.plans.analysis import SUMMARY, Analysis
-from holdfast.runtime import in_parallel, materialize
+from holdfast.runtime import in_parallel, materialize, spread
 from holdfast.sources.outputs import Version
 from holdfast.sources.reports import CHURN_SUMMARY, read_report
 
@@ -76,16 +76,18 @@ class ChurnModels:
     logistic: Logistic
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add the columns of ``MODEL_SCORES``."""
-        by_forest = self.forest.score(customers, MODEL_SCORES["random_forest"])
+        """Add the columns of ``MODEL_SCORES`` to stored customers."""
+        by_forest = self.forest.score(spread(customers, "customer_id"), MODEL_SCORES["random_forest"])
         return self.logistic.score(by_forest, MODEL_SCORES["logistic_regression"])
 
 
-def train_churn_models(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> ChurnModels:
+def train_churn_models(
+    holdout: Holdout, settings: ForestSettings = ForestSettings(), tolerance: float = EXACT_SCORES
+) -> ChurnModels:
     """Fit the forest and the logistic model at the same time."""
     fits = [
         partial(fit_forest, holdout.training, holdout.encoding, settings),
-        partial(fit_logistic, holdout.training, holdout.encoding),
+        partial(fit_logistic, holdout.training, holdout.encoding, tolerance=tolerance),
     ]
     return ChurnModels(*in_parallel(holdout.rows.sparkSession, fits))
 
@@ -106,10 +108,11 @@ def analyse_churn(
     """
     spark = customers.sparkSession
     holdout = business.hold_out(customers, settings.seed)
-    models, segmentation = in_parallel(
-        spark,
-        [partial(train_churn_models, holdout, settings), partial(business.fit_segments, customers, settings.seed)],
-    )
+    fits = [
+        partial(train_churn_models, holdout, settings, EXACT_RANKING),
+        partial(business.fit_segments, customers, settings.seed),
+    ]
+    models, segmentation = in_parallel(spark, fits)
     valued = segmentation.assign(models.score(holdout.rows)).withColumn(
         "clv", lifetime_value(business.monthly_value())
     )

@@ -22,7 +22,7 @@ from holdfast.plans.experiment.recipients import (
     load_recipients,
     with_treatment,
 )
-from holdfast.runtime import in_parallel, materialize
+from holdfast.runtime import in_parallel, materialize, spread
 from holdfast.sources.outputs import Output
 from holdfast.sources.reports import UPLIFT, UPLIFT_SUMMARY, read_report
 from holdfast.sources.tables import load_table, require_columns, write_scored
@@ -55,7 +55,7 @@ def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestS
     holdout = _hold_out(with_treatment(recipients), "treatment", ARMS, settings.seed)
     fits = [partial(fit, holdout.training, holdout.encoding, settings) for fit in (fit_t_learner, fit_response_model)]
     learner, plain = in_parallel(recipients.sparkSession, fits)
-    scored = materialize(plain.score(learner.score(holdout.test), "plain_response_score"))
+    scored = materialize(plain.score(learner.score(spread(holdout.test, UNIT)), "plain_response_score"))
     return Analysis(
         scored=scored.select(
             UNIT,
@@ -112,7 +112,7 @@ def uplift_mailing_list(
     """Rank all complete recipients by uplift and publish the most persuadable fifth as CSV."""
     holdout = _hold_out(load_recipients(spark, data_dir), "treatment", ARMS, settings.seed)
     learner = fit_t_learner(holdout.training, holdout.encoding, settings)
-    scores = materialize(learner.score(holdout.rows).select(UNIT, "is_test", "uplift_score"))
+    scores = materialize(learner.score(spread(holdout.rows, UNIT)).select(UNIT, "is_test", "uplift_score"))
     by_uplift = global_rank(scores, [F.desc("uplift_score"), UNIT], "uplift_rank")
     ranked = by_uplift.rows.withColumn("selected", by_uplift.top(MAILED_SHARE))
     with Output(spark, output).publish() as version:
@@ -135,7 +135,7 @@ def uplift_best_mail_per_customer(
         return fit_response_model(rows, holdout.encoding, settings, balanced=False)
 
     chances = dict(zip(ARM_NAMES, ("p_none", "p_mens", "p_womens")))
-    scored = holdout.test
+    scored = spread(holdout.test, UNIT)
     for arm, forest in zip(ARM_NAMES, in_parallel(spark, (partial(fit_arm, arm) for arm in ARM_NAMES))):
         scored = forest.score(scored, chances[arm])
     highest = F.greatest(*chances.values())

@@ -17,7 +17,7 @@ from holdfast.operators.rfm import (
     totals_before_each_period,
 )
 from holdfast.plans.retail.lines import load_purchases
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, spread
 
 BEHAVIOUR = ("recency", "tenure_days", "frequency", "product_diversity", "monetary")
 LOOKAHEAD_DAYS = 90
@@ -57,5 +57,6 @@ def retail_out_of_time_churn_model(
     labelled = forward_labels(load_purchases(spark, data_dir), cutoffs=2)
     rows = materialize(labelled.select("customer_id", "period", *BEHAVIOUR, "label"))
     forest = fit_forest(rows.where("period = 1"), Encoding(list(BEHAVIOUR), {}), settings)
-    tested = with_auc(materialize(forest.score(rows.where("period = 2"))), "period")
+    later = spread(rows.where("period = 2"), "customer_id")
+    tested = with_auc(materialize(forest.score(later)), "period")
     return tested.select("customer_id", "recency", "frequency", "label", "churn_prob", "auc")

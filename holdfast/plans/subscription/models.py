@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.value import NO_TIER, risk_tier
 from holdfast.operators.encoding import fit_encoding
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
-from holdfast.operators.logistic import fit_logistic
+from holdfast.operators.logistic import EXACT_OBJECTIVE, fit_logistic
 from holdfast.operators.metrics import calibration, with_auc
 from holdfast.operators.splitting import stratified_folds
 from holdfast.operators.training import Holdout
 from holdfast.plans.subscription.customers import SUBSCRIPTION, complete_subscribers
 from holdfast.plans.subscription.updates import latest_updates
-from holdfast.runtime import in_parallel, materialize
+from holdfast.runtime import in_parallel, materialize, spread
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table
 
@@ -46,13 +46,15 @@ def subscription_risk_calibration(
 ) -> DataFrame:
     """Predicted against observed churn per risk tier on the holdout. Class weights inflate predictions."""
     forest, holdout = fit_churn_forest(load_table(spark, data_dir, "subscribers"), settings)
-    return calibration(forest.score(holdout.test), F.coalesce(risk_tier(), F.lit(NO_TIER)).alias("risk_tier"))
+    tested = forest.score(spread(holdout.test, "customer_id"))
+    return calibration(tested, F.coalesce(risk_tier(), F.lit(NO_TIER)).alias("risk_tier"))
 
 
 def subscription_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction and size of each feature's effect on the log odds of churn."""
     customers = _model_rows(load_table(spark, data_dir, "subscribers"))
-    return fit_logistic(customers, fit_encoding(customers, SUBSCRIPTION.features)).coefficients(spark)
+    encoding = fit_encoding(customers, SUBSCRIPTION.features)
+    return fit_logistic(customers, encoding, tolerance=EXACT_OBJECTIVE).coefficients(spark)
 
 
 def subscription_out_of_fold_scores(
@@ -82,6 +84,7 @@ def subscription_saved_model_scoring(
         fitted.save(spark, version.path("forest"))
     saved = Forest.load(spark, version.path("forest"))
 
-    updated = complete_subscribers(latest_updates(load_table(spark, data_dir, "subscriber_updates")))
+    latest = materialize(latest_updates(load_table(spark, data_dir, "subscriber_updates")))
+    updated = complete_subscribers(spread(latest, "customer_id"))
     n_unseen = saved.encoding.count_unseen().alias("n_unseen")
     return saved.score(updated).select("customer_id", "update_id", n_unseen, "churn_prob")

@@ -50,6 +50,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(stored: DataFrame, key: str) -> DataFrame:
+    """Give every core some of the rows before work that is costly per row. A large table stays as it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, key) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
