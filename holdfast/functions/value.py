@@ -11,7 +11,8 @@ MONTHS_PER_YEAR = 12
 DAYS_PER_MONTH = 30
 
 # Tier names, the upper edges of the low and medium risk tiers, and the action texts, as reports show them.
-VALUE_TIERS = LOW_CLV, MID_CLV, HIGH_CLV = "Low CLV", "Mid CLV", "High CLV"
+LOW_CLV, MID_CLV, HIGH_CLV = "Low CLV", "Mid CLV", "High CLV"
+VALUE_TIERS = (LOW_CLV, MID_CLV, HIGH_CLV)
 LOW_RISK, MEDIUM_RISK, HIGH_RISK = "Low Risk", "Medium Risk", "High Risk"
 NO_TIER = "No tier"
 RISK_EDGES = (0.3, 0.6)

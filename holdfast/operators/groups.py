@@ -1,6 +1,7 @@
 """Rates, ranks and top lists of categories, and the reshaping that grouped reports share."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,11 @@ def constant_rows(spark: SparkSession, rows: Sequence[dict[str, Any]], schema: s
     return spark.range(1, numPartitions=1).select(F.inline(literal(rows, f"array<struct<{schema}>>")))
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name, with nulls where a frame lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def for_each(df: DataFrame, name: str, settings: Iterable[Any]) -> DataFrame:
     """Repeat every row once per setting, so that one pass evaluates them all."""
     return df.withColumn(name, F.explode(F.lit(list(settings))))
@@ -27,7 +33,7 @@ def for_each(df: DataFrame, name: str, settings: Iterable[Any]) -> DataFrame:
 def ensure_groups(df: DataFrame, name: str, values: Iterable[Any]) -> DataFrame:
     """Add a row of nulls per value. Aggregates skip it, but a group without rows still shows up."""
     placeholders = for_each(df.sparkSession.range(1, numPartitions=1), name, values).select(name)
-    return df.unionByName(placeholders, allowMissingColumns=True)
+    return union_all([df, placeholders])
 
 
 def stack_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

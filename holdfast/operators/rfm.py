@@ -5,7 +5,7 @@ task: distinct values are shuffled by customer *and* value, and windows only run
 been reduced to one per customer and period.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ INACTIVE_AFTER_DAYS = 90
 DISTINCT_COUNTS = {"frequency": "invoice_no", "product_diversity": "stock_code"}
 # The measures that cost an extra shuffle, which callers can leave out.
 COSTLY_MEASURES = (*DISTINCT_COUNTS, "country")
+TOTALS = "totals"
 # The columns of purchase_measures(), for tables that store them.
 PURCHASE_MEASURES = "first_purchase timestamp_ntz, last_purchase timestamp_ntz, n_lines bigint, spend decimal(38,3)"
 
@@ -57,19 +58,47 @@ def inactivity_label(
     return (as_column(recency) > threshold_days).cast("int")
 
 
-def modal_category(df: DataFrame, key: str, column: str) -> DataFrame:
-    """Each key's most frequent non-null value of ``column``; ties go to the smaller value."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(key, column).count()
-    return counts.groupBy(key).agg(F.min(F.struct(-F.col("count"), column))[column].alias(column))
+def tally(purchases: DataFrame, counted: Sequence[str], split_by: Column) -> DataFrame:
+    """Reduce lines, in one scan and one shuffle, to a row per ``customer_id``, ``kind`` and ``value``.
+
+    Each of the ``counted`` distinct counts is a kind, with a row per distinct value and its
+    ``first_purchase``. The kind ``TOTALS`` holds the ``purchase_measures`` for each value of ``split_by``.
+    """
+    kinds = [split_by.cast("string").alias(TOTALS), *(F.col(DISTINCT_COUNTS[n]).alias(n) for n in counted)]
+    is_totals = F.col("kind") == TOTALS
+    return (
+        purchases.unpivot(["customer_id", "invoice_date", "total_price"], kinds, "kind", "value")
+        .where(is_totals | F.col("value").isNotNull())
+        .groupBy("customer_id", "kind", "value")
+        .agg(
+            F.min("invoice_date").alias("first_purchase"),
+            F.max(F.when(is_totals, F.col("invoice_date"))).alias("last_purchase"),
+            F.count_if(is_totals).alias("n_lines"),
+            F.sum(F.when(is_totals, F.col("total_price"))).alias("spend"),
+        )
+    )
+
+
+def distinct_counts(counted: Sequence[str]) -> list[Column]:
+    """Aggregates of ``tally`` rows: the number of values of each counted kind."""
+    return [F.count_if(F.col("kind") == name).alias(name) for name in counted]
+
+
+def modal_value() -> Column:
+    """Aggregate of ``tally`` rows: the non-null ``split_by`` value with most lines, the smaller on a tie."""
+    is_candidate = (F.col("kind") == TOTALS) & F.col("value").isNotNull()
+    return F.min(F.when(is_candidate, F.struct(-F.col("n_lines"), "value")))["value"]
 
 
 def customer_totals(purchases: DataFrame, measures: Sequence[str] = COSTLY_MEASURES) -> DataFrame:
     """One row per customer with ``purchase_measures`` and the chosen ones of ``COSTLY_MEASURES``."""
-    distinct = [F.count_distinct(of).alias(name) for name, of in DISTINCT_COUNTS.items() if name in measures]
-    totals = purchases.groupBy("customer_id").agg(*purchase_measures(), *distinct)
-    if "country" in measures:
-        totals = totals.join(modal_category(purchases, "customer_id", "country"), "customer_id", "left")
-    return totals
+    counted = [name for name in DISTINCT_COUNTS if name in measures]
+    if "country" not in measures:
+        counts = [F.count_distinct(DISTINCT_COUNTS[name]).alias(name) for name in counted]
+        return purchases.groupBy("customer_id").agg(*purchase_measures(), *counts)
+    # Spark's own mode() would hold all of a customer's values in one buffer.
+    tallies = tally(purchases, counted, F.col("country")).groupBy("customer_id")
+    return tallies.agg(*merged_measures(), *distinct_counts(counted), modal_value().alias("country"))
 
 
 def seen_from(totals: DataFrame, instant: Column, threshold_days: int = INACTIVE_AFTER_DAYS) -> DataFrame:
@@ -101,30 +130,20 @@ def rfm_table(
     return customers
 
 
-def counted_values(purchases: DataFrame, *keep: str) -> DataFrame:
-    """One row per line and distinct count: ``customer_id``, the ``measure`` and the non-null ``value``."""
-    sources = [F.col(of).alias(name) for name, of in DISTINCT_COUNTS.items()]
-    return purchases.unpivot(["customer_id", *keep], sources, "measure", "value").dropna(subset="value")
-
-
-def totals_before_each_period(purchases: DataFrame, period: Column, last_period: Column) -> DataFrame:
+def totals_before_each_period(
+    purchases: DataFrame, period_of: Callable[[Column], Column], last_period: Column
+) -> DataFrame:
     """Each customer's totals at the start of every ``period`` after their first, through ``last_period``.
 
-    ``period`` gives a line's period as a consecutive integer. ``buys_in_period`` tells whether the customer
-    went on to buy in it. An invoice or product counts in the period that first saw it, which turns distinct
-    counts into running sums: the lines are not read once per period.
+    ``period_of`` gives a moment's period as a consecutive integer. ``buys_in_period`` tells whether the
+    customer went on to buy in it. An invoice or product counts in the period that first saw it, which turns
+    distinct counts into running sums: the lines are read once, not once per period.
     """
-    dated = purchases.withColumn("period", period)
-    first_sightings = (
-        counted_values(dated, "period")
-        .groupBy("customer_id", "measure", "value")
-        .agg(F.min("period").alias("period"))
-    )
-    additions = [F.count_if(F.col("measure") == name).alias(name) for name in DISTINCT_COUNTS]
+    counted = list(DISTINCT_COUNTS)
     active_periods = (
-        dated.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("customer_id", "period")
-        .agg(*purchase_measures(), *additions)
+        tally(purchases, counted, period_of(F.col("invoice_date")))
+        .groupBy("customer_id", period_of(F.col("first_purchase")).alias("period"))
+        .agg(*merged_measures(), *distinct_counts(counted))
     )
 
     history = Window.partitionBy("customer_id").orderBy("period")

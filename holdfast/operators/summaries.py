@@ -1,4 +1,4 @@
-"""Building the nested summary documents, and unnesting them again.
+"""Building the nested summary documents.
 
 A summary is a DataFrame of one row. Its lists and maps come from scalar subqueries over tables of a few
 rows: segments, actions, leading features and the levels of an encoded category.
@@ -166,68 +166,3 @@ def combined_report(
         .withColumn("cross_domain_comparison", cross_domain_comparison(F.col("headlines")))
         .drop("headlines")
     )
-
-
-def business_summaries(reports: DataFrame, *keep: str) -> DataFrame:
-    """One row per parsed ``report`` and business that has a summary, with the summary's fields."""
-    stacked = reports.select(*keep, "report.domains.*").unpivot(list(keep), BUSINESSES, "business", "summary")
-    return stacked.dropna(subset="summary").select(*keep, "business", "summary.*")
-
-
-def analysis_outcomes(reports: DataFrame, *keep: str) -> DataFrame:
-    """One row per parsed ``report`` and ``analysis``, with its ``status``, ``error`` and headline figures.
-
-    ``summary`` is the whole summary of a churn analysis.
-    """
-    churn = [
-        f"""'{business}', report.domains.{business} IS NOT NULL, report.domain_errors.{business},
-            report.domains.{business}.n_customers, report.domains.{business}.churn_rate,
-            report.domains.{business}"""
-        for business in BUSINESSES
-    ]
-    uplift = f"""'{UPLIFT}', report.uplift IS NOT NULL, report.uplift_error,
-        report.uplift.n_customers_scored, report.uplift.overall_conversion_rate, NULL"""
-    outcomes = reports.selectExpr(
-        *keep,
-        "report IS NULL AS no_report",
-        f"""stack({len(churn) + 1}, {", ".join([*churn, uplift])})
-            AS (analysis, succeeded, error, n_customers, outcome_rate, summary)""",
-    )
-    status = """CASE WHEN no_report THEN 'no_report' WHEN succeeded THEN 'ok'
-                     WHEN startswith(error, 'skipped') THEN 'skipped' ELSE 'failed' END"""
-    return outcomes.withColumn("status", F.expr(status)).drop("no_report", "succeeded")
-
-
-# Each section of a churn summary as an array of (item, metrics by name).
-_LISTED_SECTIONS = {
-    "top_drivers": "transform(top_drivers, d -> (d.feature, map('importance', d.importance)))",
-    "segments": """transform(segments, s -> (
-        string(try_cast(s['segment'] AS bigint)), map_filter(s, (metric, _) -> metric != 'segment')))""",
-    "priority_matrix": "transform(sort_array(map_entries(priority_matrix)), e -> (e.key, map('count', e.value)))",
-    "churn_by_plan": "transform(sort_array(map_entries(churn_by_plan)), e -> (e.key, map('churn_rate', e.value)))",
-}
-_HEADLINE_SECTIONS = {
-    "overview": "array(('all', map('n_customers', n_customers, 'churn_rate', churn_rate)))",
-    "model_auc": """array(
-        ('logistic_regression', map('auc', model_auc.logistic_regression)),
-        ('random_forest', map('auc', model_auc.random_forest)))""",
-    "clv_summary": """array(
-        ('all', map('mean', clv_summary.mean, 'median', clv_summary.median, 'total', clv_summary.total)))""",
-}
-
-
-def report_tables(summaries: DataFrame, *keep: str, headlines: bool = False) -> DataFrame:
-    """One row per non-null figure of churn summaries: ``section``, ``item_no``, ``metric``, ``item``, ``value``.
-
-    The lists and maps are always included; size, model quality and lifetime value only with ``headlines``.
-    """
-    sections = _LISTED_SECTIONS | (_HEADLINE_SECTIONS if headlines else {})
-    entry = "struct<item string, metrics map<string, double>>"
-    named = ", ".join(f"'{name}', CAST({entries} AS array<{entry}>)" for name, entries in sections.items())
-    return (
-        summaries.selectExpr(*keep, f"stack({len(sections)}, {named}) AS (section, entries)")
-        .selectExpr(*keep, "section", "posexplode(entries) AS (position, entry)")
-        .selectExpr(*keep, "section", "position", "entry.item", "explode(entry.metrics) AS (metric, value)")
-        .where("value IS NOT NULL")
-        .selectExpr(*keep, "section", "position + 1 AS item_no", "metric", "item", "value")
-    )

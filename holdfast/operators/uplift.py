@@ -14,7 +14,7 @@ from holdfast.functions.numbers import ratio_or_zero
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
 from holdfast.operators.groups import constant_rows
-from holdfast.operators.lift import ARMS, conversion_counts, lift, lift_of_counts
+from holdfast.operators.lift import ARMS, conversion_counts, lift, lift_measures, lift_of_counts
 from holdfast.operators.lookups import lookup_join
 from holdfast.operators.ranking import global_rank
 from holdfast.runtime import in_parallel
@@ -94,6 +94,13 @@ def compare_targeting(scored: DataFrame, top_shares: Sequence[float] = (0.2,)) -
     return figures.select(F.inline("overlaps"), "lift_top_decile", "lift_bottom_decile")
 
 
+def decile_lift(scored: DataFrame) -> DataFrame:
+    """``mean_uplift_score`` and ``lift_measures`` per ``decile`` of that score; the first is the highest."""
+    by_uplift = global_rank(scored, [F.desc("uplift_score"), UNIT])
+    deciles = by_uplift.rows.groupBy(by_uplift.tier(10).alias("decile"))
+    return deciles.agg(F.avg("uplift_score").alias("mean_uplift_score"), *lift_measures())
+
+
 def gain_curve(scored: DataFrame, rankings: dict[str, str]) -> DataFrame:
     """What mailing the first 1 to 100 percent of each named ranking wins over mailing nobody."""
     scores = [F.col(score).alias(name) for name, score in rankings.items()]

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.value import lifetime_value
 from holdfast.operators.encoding import Features
+from holdfast.operators.figures import report_tables
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
 from holdfast.operators.logistic import EXACT_RANKING, EXACT_SCORES, Logistic, fit_logistic
 from holdfast.operators.metrics import classification_report, predict_label, roc_auc
 from holdfast.operators.priority import priority_matrix
 from holdfast.operators.segmentation import Segmentation, fit_segmentation
 from holdfast.operators.splitting import SEED
-from holdfast.operators.summaries import domain_summary, report_tables
+from holdfast.operators.summaries import domain_summary
 from holdfast.operators.training import Holdout, class_sizes, hold_out, require_trainable
 from holdfast.plans.analysis import SUMMARY, Analysis
 from holdfast.runtime import in_parallel, materialize, spread

@@ -5,9 +5,9 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite_or_null
+from holdfast.operators.bootstrap import bootstrap_lift
 from holdfast.operators.groups import named_level, stack_levels, stack_numbers
-from holdfast.operators.lift import ARMS, bootstrap_lift, in_arm, lift_measures
+from holdfast.operators.lift import ARMS, in_arm, lift_measures
 from holdfast.operators.training import balanced_weight
 from holdfast.operators.uplift import UNIT
 from holdfast.plans.experiment.recipients import (
@@ -25,10 +25,10 @@ RESAMPLED_OUTCOMES = ("conversion", "spend")
 SUBGROUPS = ("recency", "history_segment", "mens", "womens", "newbie", "channel", "zip_code")
 
 
-def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def overview(recipients: DataFrame) -> DataFrame:
     """The experiment's size, treated share, conversion rates and lift, and how many arms are misspelled."""
     outcome = F.when(has_outcome(), F.col("conversion"))
-    overview = load_recipients(spark, data_dir).agg(
+    figures = recipients.agg(
         F.count("*").alias("n_customers"),
         F.avg("treatment").alias("treated_share"),
         (F.count("*") - F.count_if(F.col("segment").isin(*ARM_NAMES))).alias("n_unknown_arm"),
@@ -36,7 +36,12 @@ def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(outcome).alias("conversion_rate"),
         *lift_measures(outcome),
     )
-    return overview.drop("n_treated", "n_control")
+    return figures.drop("n_treated", "n_control")
+
+
+def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole experiment in one row."""
+    return overview(load_recipients(spark, data_dir))
 
 
 def experiment_lift_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +83,7 @@ def experiment_lift_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame
 
 def experiment_lift_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resampled 95% intervals for the lift in conversion and in spend, which is too skewed for a formula."""
-    recipients = load_recipients(spark, data_dir)
-    finite = recipients.withColumns({outcome: finite_or_null(outcome) for outcome in RESAMPLED_OUTCOMES})
-    return bootstrap_lift(finite, RESAMPLED_OUTCOMES, UNIT)
+    return bootstrap_lift(load_recipients(spark, data_dir), RESAMPLED_OUTCOMES)
 
 
 def experiment_randomization_check(spark: SparkSession, data_dir: str) -> DataFrame:

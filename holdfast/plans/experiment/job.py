@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import first_match
-from holdfast.operators.forest import ForestSettings
+from holdfast.operators.figures import uplift_figures
+from holdfast.operators.forest import Forest, ForestSettings
 from holdfast.operators.lift import ARMS
 from holdfast.operators.ranking import global_rank
 from holdfast.operators.summaries import uplift_summary
 from holdfast.operators.training import Holdout, hold_out, require_trainable
-from holdfast.operators.uplift import UNIT, fit_response_model, fit_t_learner
+from holdfast.operators.uplift import UNIT, decile_lift, fit_response_model, fit_t_learner
 from holdfast.plans.analysis import SUMMARY, Analysis
+from holdfast.plans.experiment.effects import overview
 from holdfast.plans.experiment.recipients import (
     ARM_NAMES,
     FEATURES,
@@ -28,6 +30,7 @@ from holdfast.sources.reports import UPLIFT, UPLIFT_SUMMARY, read_report
 from holdfast.sources.tables import load_table, require_columns, write_scored
 
 TITLE = "Mail experiment"
+SCORES = ("p_treated", "p_control", "uplift_score", "plain_response_score")
 HOLDOUT_SHARE = 0.3
 MAILED_SHARE = 0.2
 # Each arm has a third of the rows and its probabilities are compared directly, so its trees stay shallow.
@@ -53,7 +56,10 @@ def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestS
     if UNIT not in recipients.columns:
         recipients = materialize(recipients.withColumn(UNIT, F.monotonically_increasing_id()))
     holdout = _hold_out(with_treatment(recipients), "treatment", ARMS, settings.seed)
-    fits = [partial(fit, holdout.training, holdout.encoding, settings) for fit in (fit_t_learner, fit_response_model)]
+    fits = [
+        partial(fit_t_learner, holdout.training, holdout.encoding, settings),
+        partial(fit_response_model, holdout.training, holdout.encoding, settings),
+    ]
     learner, plain = in_parallel(recipients.sparkSession, fits)
     scored = materialize(plain.score(learner.score(spread(holdout.test, UNIT)), "plain_response_score"))
     return Analysis(
@@ -62,13 +68,10 @@ def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestS
             *holdout.encoding.named_columns(),
             F.col("treatment").alias("actual_treatment"),
             F.col("conversion").alias("actual_conversion"),
-            "p_treated",
-            "p_control",
-            "uplift_score",
-            "plain_response_score",
+            *SCORES,
         ),
         summary=uplift_summary(TITLE, scored),
-        tables={"set_aside": incomplete_recipients(recipients)},
+        tables={"set_aside": incomplete_recipients(recipients), "overview": overview(with_treatment(recipients))},
     )
 
 
@@ -78,32 +81,24 @@ def uplift_targeting_job(
     """Publish the uplift analysis and return the scores of the held-out recipients."""
     analysis = analyse_experiment(load_table(spark, data_dir, "campaign_recipients"), settings)
     analysis.publish(output)
-    return analysis.scored.select(
-        UNIT,
-        "actual_treatment",
-        "actual_conversion",
-        "p_treated",
-        "p_control",
-        "uplift_score",
-        "plain_response_score",
-    )
+    return analysis.scored.select(UNIT, "actual_treatment", "actual_conversion", *SCORES)
 
 
 def uplift_summary_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the uplift analysis and return its saved summary as one flat row."""
-    published = analyse_experiment(load_table(spark, data_dir, "campaign_recipients"), settings).publish(output)
-    return read_report(spark, published.path(SUMMARY), UPLIFT_SUMMARY).selectExpr(
-        "n_customers_scored",
-        "overall_conversion_rate",
-        "targeting_overlap.top_pct_compared",
-        "targeting_overlap.n_customers_in_top_group AS n_top",
-        "targeting_overlap.overlap_count",
-        "targeting_overlap.overlap_pct_of_top_group AS overlap_share",
-        "targeting_overlap.actual_uplift_top_decile AS lift_top_decile",
-        "targeting_overlap.actual_uplift_bottom_decile AS lift_bottom_decile",
-    )
+    analysis = analyse_experiment(load_table(spark, data_dir, "campaign_recipients"), settings)
+    return uplift_figures(read_report(spark, analysis.publish(output).path(SUMMARY), UPLIFT_SUMMARY))
+
+
+def uplift_decile_lift(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Predicted and observed lift in each tenth of the holdout by uplift score: does the ranking hold up?"""
+    holdout = _hold_out(load_recipients(spark, data_dir), "treatment", ARMS, settings.seed)
+    scored = fit_t_learner(holdout.training, holdout.encoding, settings).score(spread(holdout.test, UNIT))
+    return decile_lift(materialize(scored.select(UNIT, "treatment", "conversion", "uplift_score")))
 
 
 def uplift_mailing_list(
@@ -130,7 +125,7 @@ def uplift_best_mail_per_customer(
     in_known_arm = load_recipients(spark, data_dir).where(F.col("segment").isin(*ARM_NAMES))
     holdout = _hold_out(in_known_arm, "segment", {arm: arm for arm in ARM_NAMES}, settings.seed)
 
-    def fit_arm(arm: str):
+    def fit_arm(arm: str) -> Forest:
         rows = holdout.training.where(F.col("segment") == arm)
         return fit_response_model(rows, holdout.encoding, settings, balanced=False)
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.value import PRIORITIZE
+from holdfast.operators.figures import analysis_outcomes
 from holdfast.operators.forest import ForestSettings
-from holdfast.operators.summaries import analysis_outcomes, combined_report
+from holdfast.operators.summaries import combined_report
 from holdfast.plans.analysis import SUMMARY, Analysis
 from holdfast.plans.experiment.job import analyse_experiment
 from holdfast.plans.media.job import analyse_viewers

@@ -1,12 +1,10 @@
 """Quick looks across the businesses, straight from their raw inputs."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite_or_null, total
-from holdfast.operators.groups import ensure_groups
+from holdfast.operators.groups import ensure_groups, union_all
 from holdfast.operators.ranking import exact_median
 from holdfast.operators.rfm import rfm_table
 from holdfast.operators.training import readiness
@@ -37,7 +35,7 @@ def cross_domain_churn_overview(spark: SparkSession, data_dir: str) -> DataFrame
         )
         for business, rows in businesses
     ]
-    customers = reduce(DataFrame.union, valued)
+    customers = union_all(valued)
     totals = (
         ensure_groups(customers, "business", BUSINESSES)
         .groupBy("business")
@@ -67,4 +65,4 @@ def model_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         dataset("retail", rfm_table(load_purchases(spark, data_dir), ["frequency"]), F.expr(HAS_ORDERS)),
         dataset(arm, experiment.load_recipients(spark, data_dir), experiment.is_complete(), "conversion"),
     ]
-    return readiness(ensure_groups(reduce(DataFrame.union, datasets), "dataset", DATASETS), "dataset")
+    return readiness(ensure_groups(union_all(datasets), "dataset", DATASETS), "dataset")

@@ -3,14 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.figures import analysis_outcomes, business_summaries, report_tables, uplift_figures
 from holdfast.operators.ranking import latest_by_key, with_previous
-from holdfast.operators.summaries import (
-    analysis_outcomes,
-    business_summaries,
-    cross_domain_comparison,
-    report_tables,
-    stack_summaries,
-)
+from holdfast.operators.summaries import cross_domain_comparison, stack_summaries
 from holdfast.runtime import materialize
 from holdfast.sources.outputs import Output
 from holdfast.sources.reports import parse_report, readable_reports, write_report
@@ -36,6 +31,13 @@ def report_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_tables(summaries, "report_id", "business")
 
 
+def report_uplift_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targeting comparison of every report whose uplift analysis succeeded."""
+    reports = readable_reports(load_table(spark, data_dir, "saved_reports"))
+    keys = ("report_id", "workspace", "saved_at")
+    return uplift_figures(reports.where("report.uplift IS NOT NULL").select(*keys, "report.uplift.*"), *keys)
+
+
 def report_cross_domain_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ Distinct counts use theta sketches. They are exact until they are full, and unli
 theirs depend only on the set of values, never on repeats or on the order of merging.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import first_match
@@ -47,20 +47,26 @@ def approx_active_customer_base(spark: SparkSession, data_dir: str) -> DataFrame
     """For every date, about how many customers bought in the trailing 90 days, from one sketch per day."""
     daily = materialize(
         load_purchases(spark, data_dir)
-        .groupBy(F.to_date("invoice_date").alias("day"))
+        .groupBy(F.to_date("invoice_date").alias("as_of"))
         .agg(F.count("*").alias("n_lines"), F.theta_sketch_agg("customer_id", _PER_DAY_SKETCH).alias("buyers"))
     )
-    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("day"), F.max("day")).first())
+    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("as_of"), F.max("as_of")).first())
     calendar = spark.range(1, numPartitions=1).select(F.explode(F.sequence(first, last)).alias("as_of"))
-    counts_until = F.least(F.date_add("day", ACTIVE_DAYS - 1), last)
-    windows = daily.withColumn("as_of", F.explode(F.sequence("day", counts_until)))
+    # A date's window reaches into the block of dates before its own, so each day joins two blocks.
+    own_block = F.floor(F.datediff("as_of", first) / ACTIVE_DAYS)
+    trailing = Window.partitionBy("block").orderBy("as_of").rowsBetween(1 - ACTIVE_DAYS, 0)
+    buyers = F.theta_union_agg("buyers", _PER_DAY_SKETCH).over(trailing)
     return (
-        windows.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("as_of")
-        .agg(
-            F.expr("coalesce(sum(n_lines), 0) AS n_lines"),
-            F.theta_sketch_estimate(F.theta_union_agg("buyers", _PER_DAY_SKETCH)).alias("active_estimate"),
+        calendar.join(daily, "as_of", "left")
+        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumns(
+            {
+                "n_lines": F.coalesce(F.sum("n_lines").over(trailing), F.lit(0)),
+                "active_estimate": F.theta_sketch_estimate(buyers),
+            }
         )
+        .where(F.col("block") == own_block)
+        .select("as_of", "n_lines", "active_estimate")
     )
 
 

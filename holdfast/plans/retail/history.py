@@ -40,7 +40,7 @@ class MonthlyHistory:
     def backfill(self, purchases: DataFrame) -> None:
         """Rebuild every month, through the one after the latest purchase."""
         last = F.lit(_last_month(purchases) + 1)
-        months = totals_before_each_period(purchases, month_number("invoice_date"), last)
+        months = totals_before_each_period(purchases, month_number, last)
         with self.output.publish("backfill") as version:
             self.table.replace(version, self._rows(months.withColumn("as_of", month_start("period"))))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.value import monthly_value
 from holdfast.operators.encoding import Features
 from holdfast.operators.forest import ForestSettings
-from holdfast.operators.groups import collapse_rare
+from holdfast.operators.groups import collapse_rare, rate_by_top_groups
 from holdfast.operators.invoices import clean_lines, rejected_lines
 from holdfast.operators.rfm import INACTIVE_AFTER_DAYS, rfm_table
 from holdfast.operators.segmentation import segment_profile
@@ -40,12 +40,14 @@ def analyse_invoices(lines: DataFrame, settings: ForestSettings = ForestSettings
     """Analyse the customers behind raw invoice lines, setting aside unusable lines and customers."""
     require_columns(lines, REQUIRED_COLUMNS, RETAIL.name)
     customers = rfm_table(clean_lines(lines)).select(*RFM_COLUMNS)
+    modelled = collapse_rare(customers.where(HAS_ORDERS), "country")
     return analyse_churn(
-        collapse_rare(customers.where(HAS_ORDERS), "country"),
+        modelled,
         RETAIL,
         settings,
         set_aside=customers.where(f"NOT ({HAS_ORDERS})").withColumn("reason", F.lit("no_numbered_invoice")),
         rejected_lines=rejected_lines(lines),
+        churn_by_country=rate_by_top_groups(modelled, "country"),
     )
 
 

@@ -1,6 +1,7 @@
 """Keeping the customer table current load by load, without reading earlier loads again."""
 
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,18 @@ from holdfast.operators.invoices import clean_lines
 from holdfast.operators.rfm import (
     DISTINCT_COUNTS,
     PURCHASE_MEASURES,
-    counted_values,
+    TOTALS,
+    distinct_counts,
     merged_measures,
-    purchase_measures,
     seen_from,
     snapshot_date,
+    tally,
 )
-from holdfast.runtime import materialize
+from holdfast.runtime import in_parallel, materialize, scratch_location
 from holdfast.sources.outputs import AppendedTable, KeyedTable, Output
-from holdfast.sources.tables import load_table
+from holdfast.sources.tables import load_table, split_table
+
+LEDGER_INPUT = ("invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id")
 
 
 class CustomerLedger:
@@ -27,36 +31,37 @@ class CustomerLedger:
     Recency and the label move with the snapshot, for every customer, so they are derived on reading.
     """
 
-    TOTALS = f"""customer_id bigint, {PURCHASE_MEASURES}, frequency bigint, product_diversity bigint,
+    CUSTOMERS = f"""customer_id bigint, {PURCHASE_MEASURES}, frequency bigint, product_diversity bigint,
         last_load date"""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.output = Output(spark, location)
-        self.totals = KeyedTable(self.output, "customers", self.TOTALS, "customer_id")
-        self.counted = AppendedTable(self.output, "counted", "customer_id bigint, measure string, value string")
+        self.totals = KeyedTable(self.output, "customers", self.CUSTOMERS, "customer_id")
+        self.counted = AppendedTable(self.output, "counted", "customer_id bigint, kind string, value string")
+
+    def applied_loads(self) -> list[date]:
+        """The loads that the table holds."""
+        return [date.fromisoformat(version.label) for version in self.output.versions()]
 
     def apply(self, lines: DataFrame, load: date) -> None:
         """Merge the raw lines of a load. A load that was applied before changes nothing."""
-        label = f"load-{load}"
-        if self.output.has(label):
+        if load in self.applied_loads():
             return
-        purchases = clean_lines(lines)
-        values = counted_values(purchases).distinct()
-        additions = [F.count_if(F.col("measure") == name).alias(name) for name in DISTINCT_COUNTS]
-        with self.output.publish(label) as version:
-            uncounted = self.counted.append(version, values.join(self.counted.read(), values.columns, "anti"))
-            increments = (
-                purchases.unionByName(uncounted, allowMissingColumns=True)
-                .groupBy("customer_id")
-                .agg(*purchase_measures(), *additions, F.lit(load).alias("last_load"))
-            )
-            self.totals.accumulate(
-                version,
-                increments,
-                *merged_measures(),
-                *(F.sum(name).alias(name) for name in DISTINCT_COUNTS),
-                F.max("last_load").alias("last_load"),
-            )
+        counted = list(DISTINCT_COUNTS)
+        tallies = tally(clean_lines(lines), counted, F.lit(None))
+        news = materialize(tallies.join(self.counted.read(), self.counted.columns, "anti"))
+        increments = news.groupBy("customer_id").agg(
+            *merged_measures(), *distinct_counts(counted), F.lit(load).alias("last_load")
+        )
+        sums = [F.sum(name).alias(name) for name in counted]
+        totals = [*merged_measures(), *sums, F.max("last_load").alias("last_load")]
+        new_values = news.where(F.col("kind") != TOTALS).select(self.counted.columns)
+        with self.output.publish(load.isoformat()) as version:
+            writes = [
+                partial(self.counted.append, version, new_values),
+                partial(self.totals.accumulate, version, increments, *totals),
+            ]
+            in_parallel(self.output.spark, writes)
 
     def read(self) -> DataFrame:
         """The customer table as of all applied loads."""
@@ -73,19 +78,12 @@ class CustomerLedger:
         )
 
 
-def quarterly_loads(lines: DataFrame) -> dict[date, DataFrame]:
-    """The lines of each calendar quarter of ``loaded_at``, in order, as ranges that a scan can skip by."""
-    quarters = lines.select(start_of("quarter", "loaded_at")).distinct().collect()
-    loads = {}
-    for (start,) in sorted(quarters):
-        end = (start + timedelta(days=93)).replace(day=1)
-        loads[start] = lines.where(f"loaded_at >= TIMESTAMP_NTZ '{start}' AND loaded_at < TIMESTAMP_NTZ '{end}'")
-    return loads
-
-
 def retail_rfm_incremental_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply every quarterly load that the stored customer table still lacks, and return the table."""
     ledger = CustomerLedger(spark, output)
-    for load, lines in quarterly_loads(load_table(spark, data_dir, "invoice_lines")).items():
-        ledger.apply(lines, load)
+    lines = load_table(spark, data_dir, "invoice_lines").select(*LEDGER_INPUT, "loaded_at")
+    quarter = start_of("quarter", "loaded_at")
+    pending = lines.where(~quarter.isin(ledger.applied_loads()))
+    for load, path in split_table(pending, quarter, scratch_location(spark)).items():
+        ledger.apply(spark.read.schema(lines.schema).parquet(path), date.fromisoformat(load))
     return ledger.read()

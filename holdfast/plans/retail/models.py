@@ -1,6 +1,6 @@
 """Predicting shop churn honestly: finding features that give the label away, and labels that look ahead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import count_true
@@ -38,8 +38,11 @@ def forward_labels(purchases: DataFrame, cutoffs: int, lookahead_days: int = LOO
     """
     origin = snapshot_date(purchases) - days(lookahead_days * (cutoffs + 1))
     instants = [origin + days(lookahead_days * number) for number in range(1, cutoffs + 1)]
-    period = count_true(F.col("invoice_date") >= instant for instant in instants)
-    totals = totals_before_each_period(purchases, period, F.lit(cutoffs))
+
+    def cutoffs_passed(moment: Column) -> Column:
+        return count_true(moment >= instant for instant in instants)
+
+    totals = totals_before_each_period(purchases, cutoffs_passed, F.lit(cutoffs))
     at_cutoff = totals.withColumn("cutoff", origin + days(F.col("period") * lookahead_days))
     return seen_from(at_cutoff, F.col("cutoff")).withColumn("label", F.expr("int(NOT buys_in_period)"))
 

@@ -1,6 +1,6 @@
 """Churn models of subscribers: what drives churn, how far to trust the scores, and scoring later rows."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.value import NO_TIER, risk_tier
 from holdfast.operators.encoding import fit_encoding
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
+from holdfast.operators.groups import union_all
 from holdfast.operators.logistic import EXACT_OBJECTIVE, fit_logistic
 from holdfast.operators.metrics import calibration, with_auc
 from holdfast.operators.splitting import stratified_folds
@@ -70,7 +71,7 @@ def subscription_out_of_fold_scores(
         return fit_forest(folded.where(~in_fold), encoding, settings).score(folded.where(in_fold))
 
     folds = in_parallel(spark, (partial(score_fold, fold) for fold in range(FOLDS)))
-    scores = reduce(DataFrame.union, folds).select("customer_id", "label", "fold", "churn_prob")
+    scores = union_all(folds).select("customer_id", "label", "fold", "churn_prob")
     return with_auc(materialize(scores), "fold", "fold_auc")
 
 

@@ -1,10 +1,9 @@
 """Behavioural segments of subscribers: by tenure, breadth of services and charges."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.operators.groups import union_all
 from holdfast.operators.lookups import attach_scores
 from holdfast.operators.scaling import fit_scaling
 from holdfast.operators.segmentation import Segmentation, fit_segmentations, segment_profile
@@ -41,7 +40,7 @@ def subscription_segment_count_sweep(spark: SparkSession, data_dir: str) -> Data
         customers, SUBSCRIPTION.segment_features, SUBSCRIPTION.segment_value, SEGMENT_COUNTS
     )
     assigned = [model.assign(customers).withColumn("k", F.lit(k)) for k, model in fitted.items()]
-    return segment_profile(reduce(DataFrame.union, assigned), SUBSCRIPTION.segment_averages, "k")
+    return segment_profile(union_all(assigned), SUBSCRIPTION.segment_averages, "k")
 
 
 def subscription_segment_migration(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.groups import ensure_groups, stack_levels
+from holdfast.operators.groups import ensure_groups, stack_levels, union_all
 from holdfast.operators.ranking import latest_by_key
 from holdfast.plans.subscription.customers import CATEGORIES
 from holdfast.runtime import materialize, scratch_location
@@ -31,16 +31,16 @@ class SubscriberTable:
         """Store the starting rows, unless the table already exists."""
         if self.output.versions():
             return
-        rows = self.current.read().unionByName(subscribers, allowMissingColumns=True)
+        no_update = ["CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at"]
         with self.output.publish("start") as version:
-            self.current.upsert(version, rows.withColumn("origin", F.lit("kept")))
+            self.current.upsert(version, subscribers.selectExpr("'kept' AS origin", *no_update, "*"))
             self.quarantine.append(version, self.quarantine.read())
 
     def merge(self, updates: DataFrame, delivery: str) -> None:
         """Apply a named delivery once. An update replaces the whole row, but only if it is newer."""
         if self.output.has(delivery):
             return
-        held = self.current.read(keys_of=updates).select(
+        held = self.current.read_keys_of(updates).select(
             "customer_id", "origin", F.struct(*VERSION_ORDER).alias("held")
         )
         is_newer = F.col("held.update_id").isNull() | (F.struct(*VERSION_ORDER) > F.col("held"))
@@ -72,7 +72,7 @@ def subscription_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = load_table(spark, data_dir, "subscribers").withColumn("is_recent", F.lit(False))
     recent = latest_updates(load_table(spark, data_dir, "subscriber_updates"))
-    both = base.unionByName(recent.withColumn("is_recent", F.lit(True)), allowMissingColumns=True)
+    both = union_all([base, recent.withColumn("is_recent", F.lit(True))])
     counts = materialize(
         ensure_groups(stack_levels(both, CATEGORIES, ["is_recent"]), "feature", CATEGORIES)
         .groupBy("feature", "level")

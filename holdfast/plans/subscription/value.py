@@ -1,12 +1,12 @@
 """Lifetime value and retention actions of subscribers, with their peers' churn rate as the probability."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import is_finite
 from holdfast.functions.value import MONTHS_PER_YEAR, expected_lifetime, lifetime_value
 from holdfast.operators.groups import ensure_groups, for_each
-from holdfast.operators.lookups import attach_scores, with_peer_churn_rate
+from holdfast.operators.lookups import with_peer_churn_rate
 from holdfast.operators.priority import action_counts, priority_matrix, value_tiers, with_actions
 from holdfast.operators.ranking import exact_median
 from holdfast.plans.subscription.customers import with_label
@@ -16,26 +16,37 @@ PEERS = ("contract", "internet_service", "payment_method", "tenure_years")
 HORIZONS = (12, 24, 36, 60)
 
 
+def _has_terms() -> Column:
+    return is_finite("tenure") & is_finite("monthly_charges")
+
+
 def valued_subscribers(subscribers: DataFrame) -> DataFrame:
-    """The subscribers with a tenure and a fee, each with ``churn_prob`` and ``clv``."""
-    known = with_label(subscribers).where(is_finite("tenure") & is_finite("monthly_charges"))
-    by_year = known.withColumn("tenure_years", F.floor(F.col("tenure") / MONTHS_PER_YEAR))
-    return with_peer_churn_rate(by_year, PEERS).select(
+    """Each subscriber's ``churn_prob`` and ``clv``. Without a tenure and a fee, one has neither and no peers."""
+    grouped = with_label(subscribers).withColumns(
+        {
+            "label": F.when(_has_terms(), F.col("label")),
+            "tenure_years": F.when(_has_terms(), F.floor(F.col("tenure") / MONTHS_PER_YEAR)),
+        }
+    )
+    return with_peer_churn_rate(grouped, PEERS).select(
         "customer_id", "monthly_charges", "churn_prob", lifetime_value("monthly_charges").alias("clv")
     )
 
 
+def _load_valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valued_subscribers(load_table(spark, data_dir, "subscribers").where(_has_terms()))
+
+
 def subscription_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected months and lifetime value of every subscriber; null, not a default, without tenure or fee."""
-    subscribers = load_table(spark, data_dir, "subscribers")
-    valued = attach_scores(subscribers.select("customer_id"), valued_subscribers(subscribers))
+    everyone = valued_subscribers(load_table(spark, data_dir, "subscribers"))
     months = expected_lifetime("churn_prob").alias("expected_months")
-    return valued.select("customer_id", "churn_prob", months, "clv")
+    return everyone.select("customer_id", "churn_prob", months, "clv")
 
 
 def subscription_priority_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's value tier, risk tier and recommended action."""
-    valued = valued_subscribers(load_table(spark, data_dir, "subscribers")).drop("monthly_charges")
+    valued = _load_valued(spark, data_dir).drop("monthly_charges")
     return priority_matrix(valued).rows.drop("clv_rank")
 
 
@@ -44,7 +55,7 @@ def subscription_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The difference is the safest valuable customers, whom the standard tiers monitor instead of reward.
     """
-    tiered = value_tiers(valued_subscribers(load_table(spark, data_dir, "subscribers")), "clv").rows
+    tiered = value_tiers(_load_valued(spark, data_dir), "clv").rows
     both_ways = for_each(tiered, "zero_is_low_risk", [False, True])
     counts = action_counts(with_actions(both_ways, F.col("zero_is_low_risk")), "zero_is_low_risk")
     largest_first = Window.partitionBy("zero_is_low_risk").orderBy(F.desc("n_customers"), "action")
@@ -53,7 +64,7 @@ def subscription_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_clv_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and total lifetime value per planning horizon, and how many the horizon caps."""
-    valued = valued_subscribers(load_table(spark, data_dir, "subscribers"))
+    valued = _load_valued(spark, data_dir)
     horizon = F.col("horizon_months")
     values = for_each(valued, "horizon_months", HORIZONS).withColumn(
         "clv", lifetime_value("monthly_charges", horizon_months=horizon)

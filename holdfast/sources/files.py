@@ -6,8 +6,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    resolved = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -28,7 +32,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, resolved = _resolve(spark, folder)
     if not file_system.exists(resolved):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
+    # Joined in the JVM: asking for each name would cost several round trips per entry.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(resolved))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -7,7 +7,7 @@ without deleting anything. A location takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -149,14 +149,16 @@ class KeyedTable(_Table):
 
     key: str
 
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those whose key occurs in ``keys_of``."""
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``restrict`` runs first, and must keep either all copies of a key or none."""
         parts = self._live_parts()
-        rows = self._copies(parts)
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(self.key).distinct(), self.key, "left_semi")
+        rows = restrict(self._copies(parts))
         return (self._newest(rows) if len(parts) > 1 else rows).drop("_version")
 
+    def read_keys_of(self, others: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``others``."""
+        return self.read(lambda rows: rows.join(others.select(self.key).distinct(), self.key, "semi"))
+
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         parts = self._live_parts()
@@ -166,8 +168,11 @@ class KeyedTable(_Table):
         rows.write.parquet(version.path(f"{self.name}/{'changes' if parts else 'whole'}"))
 
     def accumulate(self, version: Version, increments: DataFrame, *totals: Column) -> None:
-        """Fold ``increments``, rows shaped like the table's, into their keys with the given aggregates."""
-        rows = self.read(keys_of=increments).unionByName(increments)
+        """Fold ``increments``, rows shaped like the table's, into their keys with the given aggregates.
+
+        The increments are read twice, so they should be stored or cheap.
+        """
+        rows = self.read_keys_of(increments).unionByName(increments)
         self.upsert(version, rows.groupBy(self.key).agg(*totals))
 
     def _copies(self, parts: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.functions.columns import ColumnOrName
+from holdfast.functions.columns import ColumnOrName, as_column
 
 BUSINESSES = ("subscription", "media", "retail")
 UPLIFT = "uplift"
@@ -57,9 +57,11 @@ def write_report(documents: DataFrame, path: str) -> None:
     documents.write.json(path, ignoreNullFields=False)
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType | str = REPORT) -> DataFrame:
-    """Read what ``write_report`` wrote."""
-    return spark.read.json(path, schema, mode="FAILFAST")
+def read_report(
+    spark: SparkSession, path: str, schema: StructType | str = REPORT, indented: bool = False
+) -> DataFrame:
+    """Read what ``write_report`` wrote, or ``indented`` files that hold one document each."""
+    return spark.read.json(path, schema, mode="FAILFAST", multiLine=indented)
 
 
 def parse_report(body: ColumnOrName) -> Column:
@@ -67,10 +69,11 @@ def parse_report(body: ColumnOrName) -> Column:
 
     A bare ``NaN``, an absent field and a field of the wrong shape all read as null.
     """
+    body = as_column(body)
+    strict = F.when(body.contains("NaN"), F.regexp_replace(body, _UP_TO_BARE_NAN, "$1null")).otherwise(body)
     # Spark stops reading after the first JSON value. Listing the text with its own checksum, which it
     # cannot contain, shows whether anything but that value stood before the checksum.
     checksum = F.xxhash64(body)
-    strict = F.regexp_replace(body, _UP_TO_BARE_NAN, "$1null")
     listed = F.try_parse_json(F.concat(F.lit("["), strict, F.lit(","), checksum.cast("string"), F.lit("]")))
 
     def report(pair: Column) -> Column:

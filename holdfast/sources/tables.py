@@ -100,16 +100,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def split_into_deliveries(table: DataFrame, by: str, staging: str, deliveries: int = 3) -> dict[str, str]:
-    """Deal all rows out to new folders under ``staging``, to feed a stored table to an incremental job.
+def split_table(table: DataFrame, part: Column, staging: str) -> dict[str, str]:
+    """Write each ``part`` of a table to a new folder under ``staging``; return the paths by name, in order.
 
-    Returns each delivery's name and path. Rows are dealt by a hash of ``by``, so they arrive in no order.
+    This feeds a stored table to an incremental job with one scan, instead of one scan per part.
     """
     folder = f"{staging}/{uuid.uuid4().hex}"
-    dealt = table.withColumn("delivery", F.pmod(F.xxhash64(by), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(folder)
-    parts = [name for name in list_names(table.sparkSession, folder) if name.startswith("delivery=")]
-    return {name.replace("delivery=", "delivery-"): f"{folder}/{name}" for name in parts}
+    table.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    names = [name for name in list_names(table.sparkSession, folder) if name.startswith("part=")]
+    return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+
+def split_into_deliveries(table: DataFrame, by: str, staging: str, deliveries: int = 3) -> dict[str, str]:
+    """``split_table`` by a hash of the column ``by``, so that rows arrive in no particular order."""
+    number = F.pmod(F.xxhash64(by), F.lit(deliveries))
+    return split_table(table, F.concat(F.lit("delivery-"), number.cast("string")), staging)
 
 
 def write_scored(df: DataFrame, path: str) -> None:

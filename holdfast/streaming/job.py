@@ -1,14 +1,18 @@
 """What the streaming jobs share: one published version per micro-batch, exactly once."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.sources.files import exists, move
+from holdfast.sources.files import exists, move, size_of
 from holdfast.sources.outputs import Output, Version
 from holdfast.sources.tables import split_into_deliveries
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITION_BYTES = 2**20
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live at one output location.
@@ -55,9 +59,13 @@ class StreamJob(ABC):
         with self.output.publish(label) as version:
             self.apply(batch, version)
 
-    def catch_up(self, folder: str) -> None:
-        """Process the Parquet files under ``folder`` that are new since the last run, then stop."""
-        stream = self.spark.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+    def catch_up(self, folder: str, state_partitions: int | None = None) -> None:
+        """Process the Parquet files under ``folder`` that are new since the last run, then stop.
+
+        The first run fixes the number of state partitions for good: by default the session's shuffle partitions.
+        """
+        session = _with_partitions(self.spark, state_partitions) if state_partitions else self.spark
+        stream = session.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
     def replay(self, table: DataFrame, by: str) -> DataFrame:
@@ -68,8 +76,21 @@ class StreamJob(ABC):
         """
         landing = f"{self.output.location}/landing"
         staged = split_into_deliveries(table, by, f"{self.output.location}/staging")
+        # Spark cannot merge small state partitions, and each costs several files per batch.
+        n_bytes = sum(size_of(self.spark, path) for path in staged.values())
+        partitions = min(int(self.spark.conf.get(_PARTITIONS)), math.ceil(n_bytes / _MIN_PARTITION_BYTES))
         for name, path in staged.items():
             if not exists(self.spark, f"{landing}/{name}"):
                 move(self.spark, path, f"{landing}/{name}")
-            self.catch_up(landing)
+            self.catch_up(landing, partitions)
         return self.result()
+
+
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like ``spark`` but for its shuffle partitions, so that the caller's settings stay as they are."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(_PARTITIONS, partitions)
+    return session

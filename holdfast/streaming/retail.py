@@ -79,8 +79,9 @@ class ActivitySpells(StreamJob):
         return clean_lines(stream).select("customer_id", "invoice_date", "total_price")
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        known = self.customers.read(keys_of=batch).select("customer_id", F.inline("spells"))
-        spells = merge_into_spells(known.unionByName(activity_spans(batch, LAPSE_DAYS)), LAPSE_DAYS)
+        spans = materialize(activity_spans(batch, LAPSE_DAYS))
+        known = self.customers.read_keys_of(spans).select("customer_id", F.inline("spells"))
+        spells = merge_into_spells(known.unionByName(spans), LAPSE_DAYS)
         in_order = F.sort_array(F.collect_list(F.struct("first_purchase", "last_purchase", "n_lines", "spend")))
         self.customers.upsert(version, spells.groupBy("customer_id").agg(in_order.alias("spells")))
 
@@ -125,7 +126,7 @@ class CleanSales(StreamJob):
         writes = [
             partial(self.purchases.append, version, clean_lines(batch)),
             partial(self.rejects.append, version, rejected_lines(batch)),
-            partial(self.daily.accumulate, version, increments, *sums),
+            lambda: self.daily.accumulate(version, materialize(increments), *sums),
         ]
         in_parallel(self.spark, writes)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.value import lifetime_value, risk_tier
 from holdfast.operators.forest import Forest, ForestSettings
+from holdfast.operators.groups import union_all
 from holdfast.operators.lookups import lookup_join
 from holdfast.operators.ranking import with_previous
 from holdfast.plans.subscription.customers import clean_subscribers, is_complete, with_label
@@ -15,6 +16,8 @@ from holdfast.sources.outputs import KeyedTable, Output, Version
 from holdfast.sources.tables import load_table, write_table
 from holdfast.streaming.job import StreamJob
 
+CUSTOMER = "customer_id"
+
 
 class ChurnEvents(StreamJob):
     """Cancellations and win-backs: the updates whose churn state differs from the version before.
@@ -28,30 +31,32 @@ class ChurnEvents(StreamJob):
 
     def __init__(self, subscribers: DataFrame, location: str | None = None):
         super().__init__(subscribers.sparkSession, location)
-        self.starting_state = with_label(subscribers).selectExpr("customer_id", "label AS starting_label")
+        self.starting_state = with_label(subscribers).select(CUSTOMER, "label")
         self.versions = KeyedTable(self.output, "versions", f"{self.VERSIONS}, event string", "update_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        owned = with_label(stream).where(F.col("customer_id").isNotNull())
-        return owned.select("customer_id", *VERSION_ORDER, "contract", "label").dropDuplicates(["update_id"])
+        owned = with_label(stream).where(F.col(CUSTOMER).isNotNull())
+        return owned.select(CUSTOMER, *VERSION_ORDER, "contract", "label").dropDuplicates(["update_id"])
 
     def apply(self, batch: DataFrame, version: Version) -> None:
         arrived = write_table(batch, version.path("arrived")).withColumn("is_new", F.lit(True))
-        customers = arrived.select("customer_id").distinct().join(self.starting_state, "customer_id", "left")
-        all_versions = self.versions.read().unionByName(arrived, allowMissingColumns=True)
-        histories = lookup_join(all_versions, customers, ["customer_id"], "update_id", "inner")
-        event = """CASE WHEN label = coalesce(previous.label, starting_label, 0) THEN NULL
+        customers = arrived.select(CUSTOMER).distinct()
+        known = self.versions.read(lambda rows: lookup_join(rows, customers, [CUSTOMER], "update_id", "inner"))
+        # A starting state has no time, so it sorts before all of the customer's updates.
+        starting = self.starting_state.join(customers, CUSTOMER, "semi")
+        histories = union_all([starting, known, arrived])
+        event = """CASE WHEN label = coalesce(previous.label, 0) THEN NULL
                         WHEN label = 1 THEN 'churned' ELSE 'won_back' END"""
         changed = (
-            with_previous(histories, ["customer_id"], VERSION_ORDER, ["label"])
-            .where(f"is_new OR event IS DISTINCT FROM {event}")
+            with_previous(histories, [CUSTOMER], VERSION_ORDER, ["label"])
+            .where(f"update_id IS NOT NULL AND (is_new OR event IS DISTINCT FROM {event})")
             .withColumn("event", F.expr(event))
         )
         self.versions.upsert(version, changed.select(self.versions.columns))
 
     def result(self) -> DataFrame:
         events = self.versions.read().where(F.col("event").isNotNull())
-        return events.select("update_id", "customer_id", "changed_at", "event", "contract")
+        return events.select("update_id", CUSTOMER, "changed_at", "event", "contract")
 
 
 class Rescoring(StreamJob):
@@ -67,7 +72,7 @@ class Rescoring(StreamJob):
     ):
         """Load the location's saved forest, fitting it on ``subscribers`` only if there is none yet."""
         super().__init__(subscribers.sparkSession, location)
-        self.scores = KeyedTable(self.output, "scores", self.SCORES, "customer_id")
+        self.scores = KeyedTable(self.output, "scores", self.SCORES, CUSTOMER)
         model = Output(self.spark, f"{self.output.location}/model")
         if not model.versions():
             forest, _ = fit_churn_forest(subscribers, settings)

@@ -16,7 +16,7 @@ from holdfast.sources.layouts import SUBSCRIBERS
 NAN, INF = float("nan"), float("inf")
 TIME = pa.timestamp("us")
 LAST_SALE = datetime(2025, 11, 30, 18, 30)
-AWKWARD_TEXT = ["Set-top v2.1", " padded\t", 'say "hi", twice', "two\nlines", "cr\r\nlf", "東浜", "😀", "\uffee", "NA", ""]
+AWKWARD_TEXT = ["v2.1", " padded\t", 'say "hi", twice', "two\nlines", "cr\r\nlf", "東浜", "😀", "\uffee", "NA", ""]
 
 
 def build():

@@ -5,8 +5,14 @@ from collections import Counter, defaultdict
 import pytest
 
 from holdfast.plans.ingest.checking import csv_type_inference, media_upload_validation
-from holdfast.plans.ingest.loading import experiment_csv_ingest, retail_csv_ingest, subscription_csv_ingest
-from holdfast.sources.layouts import EXPERIMENT_RECORDS, INVOICE_LINES, SUBSCRIBERS
+from holdfast.plans.ingest.loading import (
+    experiment_csv_ingest,
+    media_csv_ingest,
+    retail_csv_ingest,
+    subscription_csv_ingest,
+)
+from holdfast.plans.media.customers import REQUIRED_COLUMNS
+from holdfast.sources.layouts import EXPERIMENT_RECORDS, INVOICE_LINES, SUBSCRIBERS, VIEWERS
 from holdfast.sources.outputs import Output
 from holdfast.streaming.retail import InvoiceFileArrivals, stream_invoice_file_arrivals
 from tests import plain_csv
@@ -27,8 +33,9 @@ def stored(spark, location, name):
     [
         (retail_csv_ingest, INVOICE_LINES, (), "invoice_lines"),
         (subscription_csv_ingest, SUBSCRIBERS, SUBSCRIBERS.headers, "subscribers"),
+        (media_csv_ingest, VIEWERS, REQUIRED_COLUMNS, "viewers"),
     ],
-    ids=["retail", "subscription"],
+    ids=["retail", "subscription", "media"],
 )
 def test_every_record_is_typed_or_quarantined(spark, data_dir, tmp_path, ingest, layout, required, name):
     expected = list(plain_csv.typed_records(data_dir, layout, required))

@@ -160,7 +160,12 @@ def test_command_line_analyses_a_csv_without_optional_columns(spark, small_dir,
         (analyse_viewers, "viewers", lambda df: df.drop("watch_hours"), "missing required.*watch_hours"),
         (analyse_subscribers, "subscribers", lambda df: df.where("churn = 'No'"), "only one class"),
         (analyse_subscribers, "subscribers", lambda df: df.limit(3), "at least 4"),
-        (analyse_experiment, "campaign_recipients", lambda df: df.where("segment != 'No E-Mail'"), "control arm is empty"),
+        (
+            analyse_experiment,
+            "campaign_recipients",
+            lambda df: df.where("segment != 'No E-Mail'"),
+            "control arm is empty",
+        ),
         (analyse_experiment, "campaign_recipients", lambda df: df.withColumn("conversion", F.lit(0)), "one class"),
     ],
 )

@@ -10,7 +10,11 @@ from holdfast.errors import InputError
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.forest import Forest, ForestSettings, count_shares, fit_forest
 from holdfast.operators.logistic import fit_logistic
-from holdfast.plans.experiment.job import uplift_best_mail_per_customer, uplift_mailing_list
+from holdfast.plans.experiment.job import (
+    uplift_best_mail_per_customer,
+    uplift_decile_lift,
+    uplift_mailing_list,
+)
 from holdfast.plans.media import models as media
 from holdfast.plans.media import sql as media_sql
 from holdfast.plans.media.customers import MEDIA
@@ -161,8 +165,11 @@ def test_out_of_time_model_scores_the_last_cutoff_without_leakage(spark, medium_
     assert 0.7 < scored.auc[0] < 0.93
 
 
-def test_mailing_list_is_the_most_persuadable_fifth(spark, medium_dir, tmp_path):
-    ranked = as_pandas(uplift_mailing_list(spark, medium_dir, str(tmp_path), SMALL_FOREST))
+def test_mailing_list_and_deciles_follow_the_same_uplift_ranking(spark, medium_dir, tmp_path):
+    ranked, deciles = together(
+        lambda: as_pandas(uplift_mailing_list(spark, medium_dir, str(tmp_path), SMALL_FOREST)),
+        lambda: as_pandas(uplift_decile_lift(spark, medium_dir, SMALL_FOREST)).sort_values("decile"),
+    )
     ranked = ranked.merge(table(medium_dir, "campaign_recipients"))
     ranked = ranked.sort_values(["uplift_score", "unit_id"], ascending=[False, True])
     assert list(ranked.uplift_rank) == list(range(1, len(ranked) + 1))
@@ -172,6 +179,12 @@ def test_mailing_list_is_the_most_persuadable_fifth(spark, medium_dir, tmp_path)
     exported = spark.read.csv(Output(spark, tmp_path).current().path("mailing_list"), header=True)
     assert sorted(int(row.unit_id) for row in exported.collect()) == sorted(ranked.unit_id[ranked.selected])
 
+    tested = ranked[ranked.is_test]
+    tested = tested.assign(decile=pd.qcut(range(len(tested)), 10, labels=False))
+    rates = tested.groupby(["decile", tested.segment != "No E-Mail"]).conversion.mean().unstack()
+    np.testing.assert_allclose(deciles.lift, rates[True] - rates[False])
+    np.testing.assert_allclose(deciles.mean_uplift_score, tested.groupby("decile").uplift_score.mean())
+
 
 def test_best_mail_follows_what_customers_bought(spark, medium_dir):
     chosen = as_pandas(uplift_best_mail_per_customer(spark, medium_dir))
