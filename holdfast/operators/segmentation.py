@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.scaling import Scaling, fit_scaling
 from holdfast.operators.splitting import SEED
-from holdfast.runtime import in_parallel
+from holdfast.runtime import in_parallel, materialize
 from holdfast.sources.files import load_parameters, save_parameters
 
 N_SEGMENTS = 4
@@ -80,10 +80,11 @@ def fit_segmentations(
     seed: int = SEED,
 ) -> dict[int, Segmentation]:
     """``fit_segmentation`` for several numbers of segments, which share the scaling and the grid."""
-    scaling = fit_scaling(df, features)
+    stored = materialize(df.select(*features))
+    scaling = fit_scaling(stored, features)
     if not scaling.n_rows:
         return {k: Segmentation(scaling, [], []) for k in counts}
-    points = scaling.standardize(df).select(*scaling.columns)
+    points = scaling.standardize(stored).select(*scaling.columns)
     cells, weights = _condense(points)
 
     def fit(k: int) -> Segmentation:

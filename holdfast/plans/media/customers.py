@@ -13,7 +13,6 @@ from holdfast.operators.encoding import Features, encoded_entries
 from holdfast.operators.groups import rank_groups, rate_by_group
 from holdfast.operators.summaries import as_map
 from holdfast.plans.churn import Business
-from holdfast.runtime import materialize
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table, write_table
 
@@ -106,5 +105,4 @@ def media_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's segment out of four, by login, viewing and fee; segment 0 pays the most."""
-    customers = complete_viewers(load_table(spark, data_dir, "viewers"))
-    return MEDIA.segment_table(materialize(customers.select("customer_id", *MEDIA.segment_features)))
+    return MEDIA.segment_table(complete_viewers(load_table(spark, data_dir, "viewers")))

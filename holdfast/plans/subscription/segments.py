@@ -9,7 +9,6 @@ from holdfast.operators.scaling import fit_scaling
 from holdfast.operators.segmentation import Segmentation, fit_segmentations, segment_profile
 from holdfast.plans.subscription.customers import SUBSCRIPTION, complete_subscribers
 from holdfast.plans.subscription.updates import latest_updates
-from holdfast.runtime import materialize
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table
 
@@ -17,8 +16,7 @@ SEGMENT_COUNTS = range(2, 9)
 
 
 def _clustered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers = complete_subscribers(load_table(spark, data_dir, "subscribers"))
-    return materialize(customers.select("customer_id", "label", *SUBSCRIPTION.segment_features))
+    return complete_subscribers(load_table(spark, data_dir, "subscribers"))
 
 
 def subscription_standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
