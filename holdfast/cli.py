@@ -5,6 +5,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from holdfast.errors import InputError
 from holdfast.operators.forest import ForestSettings
 from holdfast.plans.analysis import SUMMARY
@@ -32,26 +34,36 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_portfolio(spark: SparkSession, inputs: dict[str, str], output: str, settings: ForestSettings) -> int:
+    published = run_portfolio(spark, inputs, output, settings)
+    outcomes = portfolio_outcomes(spark, published)
+    outcomes.show(truncate=False)
+    print(f"Published {published.folder}", file=sys.stderr)
+    return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
+
+
+def _run_analysis(spark: SparkSession, name: str, source: str, output: str, settings: ForestSettings) -> int:
+    try:
+        published = JOBS[name].run(spark, source, settings).publish(output)
+    except InputError as error:
+        print(f"holdfast: {error}", file=sys.stderr)
+        return 1
+    print(spark.read.text(published.path(SUMMARY)).first().value)
+    print(f"Published {published.folder}", file=sys.stderr)
+    return 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status: 1 if an analysis failed."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    inputs = {name: path for name, path in vars(args).items() if name in JOBS and path}
+    if args.command == "portfolio" and not inputs:
+        parser.error("portfolio needs the input of at least one analysis")
+
     logging.basicConfig(level=logging.WARNING)
     settings = ForestSettings(args.trees, args.depth, args.groves, args.seed)
     spark = session_builder(f"holdfast {args.command}").getOrCreate()
-
     if args.command == "portfolio":
-        inputs = {name: getattr(args, name) for name in JOBS if getattr(args, name)}
-        published = run_portfolio(spark, inputs, args.output, settings)
-        outcomes = portfolio_outcomes(spark, published)
-        outcomes.show(truncate=False)
-        status = 0 if outcomes.where("status = 'failed'").isEmpty() else 1
-    else:
-        try:
-            published = JOBS[args.command].run(spark, args.input, settings).publish(args.output)
-        except InputError as error:
-            print(f"holdfast: {error}", file=sys.stderr)
-            return 1
-        print(spark.read.text(published.path(SUMMARY)).first().value)
-        status = 0
-    print(f"Published {published.folder}", file=sys.stderr)
-    return status
+        return _run_portfolio(spark, inputs, args.output, settings)
+    return _run_analysis(spark, args.command, args.input, args.output, settings)

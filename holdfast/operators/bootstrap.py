@@ -16,7 +16,7 @@ from holdfast.operators.groups import stack_numbers
 from holdfast.operators.lift import ARMS, in_arm
 from holdfast.operators.splitting import SEED
 
-RESAMPLES = 400
+RESAMPLES = 1_000
 
 # From this size on, the sum of a cell's draws is as good as normal and is drawn at once.
 _LARGE_CELL = 50

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Spark drops its checkpoint files once the DataFrame that they back is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads, batches and groves repeat the same plans, whose code outnumbers the default 100 entries.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -44,7 +44,8 @@ class Output:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        return [self._version(name) for name in list_names(self.spark, f"{self.location}/_published")]
+        markers = list_names(self.spark, f"{self.location}/_published")
+        return [self._version(name) for name in markers if not name.startswith(".")]
 
     def current(self) -> Version:
         """The version published last."""

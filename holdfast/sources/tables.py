@@ -44,6 +44,8 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
 
 def read_table(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
     """Read a Parquet table, a CSV file or a folder of CSV files, whichever the path holds."""
+    if not any_match(spark, path):
+        raise InputError(f"there is no input at {path}")
     if path.lower().endswith((".csv", ".csv.gz")) or any_match(spark, f"{path}/*.{{csv,CSV,csv.gz}}"):
         return read_csv(spark, path, layout)
     table = spark.read.parquet(path)
@@ -55,8 +57,9 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that share one header, binding columns by name and inferring types without a layout.
 
-    Files whose headers differ are an error here; ``holdfast.sources.deliveries`` reads those. Quoted line
-    breaks keep Spark from splitting a file, so turn ``multiline`` off for huge files that have none.
+    Differing headers are an error and fields beyond the header are ignored; ``holdfast.sources.deliveries``
+    reads the former and quarantines the latter. Quoted line breaks keep Spark from splitting a file, so turn
+    ``multiline`` off for huge files that have none.
     """
     encoding = layout.encoding if layout else UTF_8
     raw = spark.read.csv(path, encoding=encoding, multiLine=multiline, enforceSchema=False, **_CSV_DIALECT)

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.runtime import shared_folder
 from holdfast.sources.files import exists, move, size_of
 from holdfast.sources.outputs import Output, Version
 from holdfast.sources.tables import split_into_deliveries
@@ -25,6 +26,8 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str | None = None):
+        # Batches run in sessions of their own, so the shared folder is taken from this one now.
+        shared_folder(spark)
         self.spark = spark
         self.output = Output(spark, location)
 

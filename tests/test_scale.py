@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import runtime
 from holdfast.plans.experiment.targeting import uplift_targeting_comparison
@@ -12,6 +13,9 @@ from holdfast.plans.ingest.loading import retail_csv_ingest
 from holdfast.plans.portfolio.overview import cross_domain_churn_overview
 from holdfast.plans.reports.saved import report_run_over_run_changes
 from holdfast.plans.retail.value import retail_lapsed_customer_value, retail_retention_offer_list
+from holdfast.sources.deliveries import CHUNK_RECORDS, typed_records
+from holdfast.sources.layouts import EXPERIMENT_RECORDS
+from tests.support import as_pandas, frame
 
 
 @pytest.fixture
@@ -53,6 +57,16 @@ def test_lines_are_scanned_once_with_filters_and_columns_pushed_down(plans_of):
     assert not re.findall("description|stock_code|country|loaded_at", scan)
 
 
+def test_one_large_file_is_parsed_by_many_tasks(spark, many_partitions):
+    n_records = 20 * CHUNK_RECORDS
+    body = "\n".join(["recency", *map(str, range(1, n_records + 1))]).encode()
+    files = frame(spark, "file_id bigint, feed string, body binary", [(1, "experiment", body)])
+    records = as_pandas(typed_records(files, EXPERIMENT_RECORDS).withColumn("task", F.spark_partition_id()))
+    assert sorted(records.record_no) == list(range(1, n_records + 1))
+    assert records.recency.eq(records.record_no).all()
+    assert records.task.value_counts().max() < n_records / 3
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
