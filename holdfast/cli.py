@@ -44,7 +44,7 @@ def _run_portfolio(spark: SparkSession, inputs: dict[str, str], output: str, set
 
 def _run_analysis(spark: SparkSession, name: str, source: str, output: str, settings: ForestSettings) -> int:
     try:
-        published = JOBS[name].run(spark, source, settings).publish(output)
+        published = JOBS[name].run(spark, source, output, settings).version
     except InputError as error:
         print(f"holdfast: {error}", file=sys.stderr)
         return 1

@@ -98,6 +98,12 @@ def global_rank(
     return Ranking(placed.withColumn(name, rank), name, within, dict(sizes))
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Give rows that have no key one that depends only on their values, not on their order or files."""
+    hashed = df.withColumns({"_hash": F.xxhash64(F.to_json(F.struct("*"))), "_copy": F.monotonically_increasing_id()})
+    return global_rank(materialize(hashed), ["_hash", "_copy"], name).rows.drop("_hash", "_copy")
+
+
 def exact_median(df: DataFrame, value: str, key: str, within: str) -> DataFrame:
     """``within`` and the ``median`` of its non-null values. Spark's ``median`` holds them in one task."""
     known = df.select(within, value, key).where(F.col(value).isNotNull())

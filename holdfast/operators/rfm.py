@@ -46,7 +46,7 @@ def merged_measures() -> list[Column]:
 
 
 def snapshot_date(df: DataFrame, moment: str = "invoice_date") -> Column:
-    """The instant that the data is judged from, as a constant: one day after its latest ``moment``."""
+    """The instant that the data is seen from, as a constant: one day after its latest ``moment``."""
     latest = df.agg(F.max(moment).cast("string")).first()[0]
     return F.lit(latest).cast("timestamp_ntz") + days(1)
 

@@ -1,14 +1,17 @@
-"""What a whole analysis produces, and how it is saved."""
+"""What a whole analysis produces, and the job that takes it from an input location to an output location."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.forest import ForestSettings
 from holdfast.runtime import in_parallel
+from holdfast.sources.layouts import Layout
 from holdfast.sources.outputs import Output, Version
-from holdfast.sources.reports import write_report
-from holdfast.sources.tables import write_scored, write_table
+from holdfast.sources.reports import read_report, write_report
+from holdfast.sources.tables import read_table, table_path, write_scored, write_table
 
 SCORED = "scored_customers"
 SUMMARY = "summary"
@@ -36,3 +39,44 @@ class Analysis:
         with Output(self.scored.sparkSession, output).publish() as version:
             self.write(version.folder)
         return version
+
+
+@dataclass(frozen=True)
+class Run:
+    """The scored customers of a finished job, and the version that it published."""
+
+    scored: DataFrame
+    version: Version
+
+    def saved_summary(self, schema: str) -> DataFrame:
+        """The summary as it reads back from its JSON file."""
+        return read_report(self.scored.sparkSession, self.version.path(SUMMARY), schema)
+
+
+@dataclass(frozen=True)
+class AnalysisJob:
+    """An analysis of raw rows, with the ``layout`` of its input and that input's name in a data folder."""
+
+    analyse_rows: Callable[[DataFrame, ForestSettings], Analysis]
+    layout: Layout
+    table: str
+
+    def source_in(self, data_dir: str) -> str:
+        """The job's input in a data folder."""
+        return table_path(data_dir, self.table)
+
+    def analyse(self, spark: SparkSession, source: DataFrame | str, settings: ForestSettings) -> Analysis:
+        """Analyse a DataFrame, or the Parquet or CSV at a path with its columns bound by name."""
+        rows = read_table(spark, source, self.layout) if isinstance(source, str) else source
+        return self.analyse_rows(rows, settings)
+
+    def run(
+        self,
+        spark: SparkSession,
+        source: DataFrame | str,
+        output: str | None = None,
+        settings: ForestSettings = ForestSettings(),
+    ) -> Run:
+        """Analyse ``source`` and publish the results at ``output``, in place of any earlier run's."""
+        analysis = self.analyse(spark, source, settings)
+        return Run(analysis.scored, analysis.publish(output))

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.value import lifetime_value
@@ -22,10 +22,9 @@ from holdfast.operators.segmentation import Segmentation, fit_segmentation
 from holdfast.operators.splitting import SEED
 from holdfast.operators.summaries import domain_summary
 from holdfast.operators.training import Holdout, class_sizes, hold_out, require_trainable
-from holdfast.plans.analysis import SUMMARY, Analysis
+from holdfast.plans.analysis import Analysis, Run
 from holdfast.runtime import in_parallel, materialize, spread
-from holdfast.sources.outputs import Version
-from holdfast.sources.reports import CHURN_SUMMARY, read_report
+from holdfast.sources.reports import CHURN_SUMMARY
 
 # The column that holds each model's probability. Decisions rest on the forest's.
 MODEL_SCORES = {"logistic_regression": "logistic_prob", "random_forest": "churn_prob"}
@@ -137,7 +136,7 @@ def analyse_churn(
     )
 
 
-def summary_figures(spark: SparkSession, published: Version) -> DataFrame:
+def summary_figures(run: Run) -> DataFrame:
     """The saved summary of a churn analysis, one row per figure."""
-    summary = read_report(spark, published.path(SUMMARY), CHURN_SUMMARY)
-    return report_tables(summary, headlines=True).select("section", "item", "metric", "value")
+    figures = report_tables(run.saved_summary(CHURN_SUMMARY), headlines=True)
+    return figures.select("section", "item", "metric", "value")

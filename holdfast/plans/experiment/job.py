@@ -10,11 +10,11 @@ from holdfast.functions.columns import first_match
 from holdfast.operators.figures import uplift_figures
 from holdfast.operators.forest import Forest, ForestSettings
 from holdfast.operators.lift import ARMS
-from holdfast.operators.ranking import global_rank
+from holdfast.operators.ranking import global_rank, with_row_key
 from holdfast.operators.summaries import uplift_summary
 from holdfast.operators.training import Holdout, hold_out, require_trainable
 from holdfast.operators.uplift import UNIT, decile_lift, fit_response_model, fit_t_learner
-from holdfast.plans.analysis import SUMMARY, Analysis
+from holdfast.plans.analysis import Analysis, AnalysisJob
 from holdfast.plans.experiment.effects import overview
 from holdfast.plans.experiment.recipients import (
     ARM_NAMES,
@@ -25,9 +25,10 @@ from holdfast.plans.experiment.recipients import (
     with_treatment,
 )
 from holdfast.runtime import in_parallel, materialize, spread
+from holdfast.sources.layouts import RECIPIENTS
 from holdfast.sources.outputs import Output
-from holdfast.sources.reports import UPLIFT, UPLIFT_SUMMARY, read_report
-from holdfast.sources.tables import load_table, require_columns, write_scored
+from holdfast.sources.reports import UPLIFT, UPLIFT_SUMMARY
+from holdfast.sources.tables import require_columns, write_scored
 
 TITLE = "Mail experiment"
 SCORES = ("p_treated", "p_control", "uplift_score", "plain_response_score")
@@ -50,11 +51,11 @@ def _hold_out(recipients: DataFrame, by: str, arms: dict[str, object], seed: int
 def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
     """Score held-out recipients for persuadability and for plain response, and compare the two.
 
-    Recipients without a ``unit_id`` column are numbered in the order in which they are stored.
+    Recipients without a ``unit_id`` column are given one.
     """
     require_columns(recipients, [*FEATURES.columns, "segment", "conversion"], UPLIFT)
     if UNIT not in recipients.columns:
-        recipients = materialize(recipients.withColumn(UNIT, F.monotonically_increasing_id()))
+        recipients = with_row_key(recipients, UNIT)
     holdout = _hold_out(with_treatment(recipients), "treatment", ARMS, settings.seed)
     fits = [
         partial(fit_t_learner, holdout.training, holdout.encoding, settings),
@@ -75,21 +76,23 @@ def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestS
     )
 
 
+UPLIFT_JOB = AnalysisJob(analyse_experiment, RECIPIENTS, "campaign_recipients")
+
+
 def uplift_targeting_job(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the uplift analysis and return the scores of the held-out recipients."""
-    analysis = analyse_experiment(load_table(spark, data_dir, "campaign_recipients"), settings)
-    analysis.publish(output)
-    return analysis.scored.select(UNIT, "actual_treatment", "actual_conversion", *SCORES)
+    run = UPLIFT_JOB.run(spark, UPLIFT_JOB.source_in(data_dir), output, settings)
+    return run.scored.select(UNIT, "actual_treatment", "actual_conversion", *SCORES)
 
 
 def uplift_summary_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the uplift analysis and return its saved summary as one flat row."""
-    analysis = analyse_experiment(load_table(spark, data_dir, "campaign_recipients"), settings)
-    return uplift_figures(read_report(spark, analysis.publish(output).path(SUMMARY), UPLIFT_SUMMARY))
+    run = UPLIFT_JOB.run(spark, UPLIFT_JOB.source_in(data_dir), output, settings)
+    return uplift_figures(run.saved_summary(UPLIFT_SUMMARY))
 
 
 def uplift_decile_lift(

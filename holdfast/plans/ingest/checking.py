@@ -44,8 +44,8 @@ def media_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     optional = sorted(set(MEDIA.features.columns) - set(REQUIRED_COLUMNS))
     absent = F.when(F.col("status") == "accepted", F.array_join(absent_headers(optional), ","))
-    judged = checked.withColumn("status", first_match(faults, otherwise="accepted"))
-    return judged.select("file_id", "n_records", "status", absent.alias("absent_features"))
+    decided = checked.withColumn("status", first_match(faults, otherwise="accepted"))
+    return decided.select("file_id", "n_records", "status", absent.alias("absent_features"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.forest import ForestSettings
-from holdfast.plans.analysis import Analysis
+from holdfast.plans.analysis import Analysis, AnalysisJob
 from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
 from holdfast.plans.media.customers import MEDIA, REQUIRED_COLUMNS, complete_viewers, incomplete_viewers
-from holdfast.sources.tables import load_table, require_columns
+from holdfast.sources.layouts import VIEWERS
+from holdfast.sources.tables import require_columns
 
 
 def analyse_viewers(viewers: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
@@ -15,18 +16,19 @@ def analyse_viewers(viewers: DataFrame, settings: ForestSettings = ForestSetting
     return analyse_churn(complete_viewers(viewers), MEDIA, settings, set_aside=incomplete_viewers(viewers))
 
 
+MEDIA_JOB = AnalysisJob(analyse_viewers, VIEWERS, "viewers")
+
+
 def media_retention_job(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the media analysis and return each viewer's segment, risk, value and action."""
-    analysis = analyse_viewers(load_table(spark, data_dir, "viewers"), settings)
-    analysis.publish(output)
-    return analysis.scored.select("customer_id", *MEDIA.segment_features, *DECISIONS)
+    run = MEDIA_JOB.run(spark, MEDIA_JOB.source_in(data_dir), output, settings)
+    return run.scored.select("customer_id", *MEDIA.segment_features, *DECISIONS)
 
 
 def media_summary_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the media analysis and return the figures of its saved summary."""
-    analysis = analyse_viewers(load_table(spark, data_dir, "viewers"), settings)
-    return summary_figures(spark, analysis.publish(output))
+    return summary_figures(MEDIA_JOB.run(spark, MEDIA_JOB.source_in(data_dir), output, settings))

@@ -1,8 +1,7 @@
 """Running all four analyses into one report."""
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,43 +11,21 @@ from holdfast.functions.value import PRIORITIZE
 from holdfast.operators.figures import analysis_outcomes
 from holdfast.operators.forest import ForestSettings
 from holdfast.operators.summaries import combined_report
-from holdfast.plans.analysis import SUMMARY, Analysis
-from holdfast.plans.experiment.job import analyse_experiment
-from holdfast.plans.media.job import analyse_viewers
-from holdfast.plans.retail.job import analyse_invoices
-from holdfast.plans.subscription.job import analyse_subscribers
+from holdfast.plans.analysis import SUMMARY
+from holdfast.plans.experiment.job import UPLIFT_JOB
+from holdfast.plans.media.job import MEDIA_JOB
+from holdfast.plans.retail.job import RETAIL_JOB
+from holdfast.plans.subscription.job import SUBSCRIPTION_JOB
 from holdfast.runtime import in_parallel
-from holdfast.sources.layouts import INVOICE_LINES, RECIPIENTS, SUBSCRIBERS, VIEWERS, Layout
 from holdfast.sources.outputs import Output, Version
 from holdfast.sources.reports import read_report, write_report
-from holdfast.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
 REPORT_FOLDER = "report"
 SKIPPED = "skipped (no input was given)"
 
-
-@dataclass(frozen=True)
-class AnalysisJob:
-    """An analysis with the layout of its input, and that input's name in a data folder."""
-
-    analyse: Callable[[DataFrame, ForestSettings], Analysis]
-    layout: Layout
-    table: str
-
-    def run(self, spark: SparkSession, source: DataFrame | str, settings: ForestSettings) -> Analysis:
-        """Analyse a DataFrame, or the Parquet or CSV at a path."""
-        rows = read_table(spark, source, self.layout) if isinstance(source, str) else source
-        return self.analyse(rows, settings)
-
-
-JOBS = {
-    "subscription": AnalysisJob(analyse_subscribers, SUBSCRIBERS, "subscribers"),
-    "media": AnalysisJob(analyse_viewers, VIEWERS, "viewers"),
-    "retail": AnalysisJob(analyse_invoices, INVOICE_LINES, "invoice_lines"),
-    "uplift": AnalysisJob(analyse_experiment, RECIPIENTS, "campaign_recipients"),
-}
+JOBS = {"subscription": SUBSCRIPTION_JOB, "media": MEDIA_JOB, "retail": RETAIL_JOB, "uplift": UPLIFT_JOB}
 
 
 def run_portfolio(
@@ -63,9 +40,9 @@ def run_portfolio(
     """
     summaries, errors = {}, {name: SKIPPED for name in JOBS if name not in inputs}
 
-    def attempt(name: str, job: AnalysisJob, folder: str) -> None:
+    def attempt(name: str, folder: str) -> None:
         try:
-            analysis = job.run(spark, inputs[name], settings)
+            analysis = JOBS[name].analyse(spark, inputs[name], settings)
             analysis.write(folder)
             summaries[name] = read_report(spark, f"{folder}/{SUMMARY}", analysis.summary.schema)
         except Exception as error:
@@ -73,7 +50,7 @@ def run_portfolio(
             errors[name] = f"{type(error).__name__}: {error}"
 
     with Output(spark, output).publish() as version:
-        in_parallel(spark, (partial(attempt, name, JOBS[name], version.path(name)) for name in inputs))
+        in_parallel(spark, (partial(attempt, name, version.path(name)) for name in inputs))
         write_report(combined_report(spark, summaries, errors), version.path(REPORT_FOLDER))
     return version
 
@@ -103,5 +80,5 @@ def portfolio_report_job(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish all four analyses with their combined report, and return the report's headline figures."""
-    inputs = {name: table_path(data_dir, job.table) for name, job in JOBS.items()}
+    inputs = {name: job.source_in(data_dir) for name, job in JOBS.items()}
     return portfolio_outcomes(spark, run_portfolio(spark, inputs, output, settings)).drop("in_comparison")

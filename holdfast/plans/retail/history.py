@@ -110,11 +110,11 @@ def retail_inactivity_threshold_sweep(spark: SparkSession, data_dir: str) -> Dat
         )
     )
     recency = elapsed_days("last_purchase", snapshot_date(customers, "last_purchase"))
-    judged = customers.select("last_purchase", F.inline("thresholds")).withColumn(
+    labelled = customers.select("last_purchase", F.inline("thresholds")).withColumn(
         "label", inactivity_label(recency, F.col("threshold_days"))
     )
     return (
-        ensure_groups(judged, "threshold_days", SILENCE_THRESHOLDS)
+        ensure_groups(labelled, "threshold_days", SILENCE_THRESHOLDS)
         .groupBy("threshold_days")
         .agg(
             *churn_measures(),

@@ -10,11 +10,12 @@ from holdfast.operators.groups import collapse_rare, rate_by_top_groups
 from holdfast.operators.invoices import clean_lines, rejected_lines
 from holdfast.operators.rfm import INACTIVE_AFTER_DAYS, rfm_table
 from holdfast.operators.segmentation import segment_profile
-from holdfast.plans.analysis import Analysis
+from holdfast.plans.analysis import Analysis, AnalysisJob
 from holdfast.plans.churn import DECISIONS, Business, analyse_churn, summary_figures
 from holdfast.plans.retail.customers import RFM_COLUMNS
 from holdfast.plans.retail.lines import REQUIRED_COLUMNS, load_purchases
-from holdfast.sources.tables import load_table, require_columns
+from holdfast.sources.layouts import INVOICE_LINES
+from holdfast.sources.tables import require_columns
 
 CHURN_DEFINITION = f"More than {INACTIVE_AFTER_DAYS} days without a purchase; inferred, not recorded"
 # A customer none of whose lines has an invoice number has no order value, and cannot be modelled.
@@ -51,21 +52,22 @@ def analyse_invoices(lines: DataFrame, settings: ForestSettings = ForestSettings
     )
 
 
+RETAIL_JOB = AnalysisJob(analyse_invoices, INVOICE_LINES, "invoice_lines")
+
+
 def retail_retention_job(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the shop analysis and return each customer's segment, risk, value and action."""
-    analysis = analyse_invoices(load_table(spark, data_dir, "invoice_lines"), settings)
-    analysis.publish(output)
-    return analysis.scored.select("customer_id", *RETAIL.segment_features, "tenure_days", "country", *DECISIONS)
+    run = RETAIL_JOB.run(spark, RETAIL_JOB.source_in(data_dir), output, settings)
+    return run.scored.select("customer_id", *RETAIL.segment_features, "tenure_days", "country", *DECISIONS)
 
 
 def retail_summary_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the shop analysis and return the figures of its saved summary."""
-    analysis = analyse_invoices(load_table(spark, data_dir, "invoice_lines"), settings)
-    return summary_figures(spark, analysis.publish(output))
+    return summary_figures(RETAIL_JOB.run(spark, RETAIL_JOB.source_in(data_dir), output, settings))
 
 
 def _clustered_rows(spark: SparkSession, data_dir: str) -> DataFrame:

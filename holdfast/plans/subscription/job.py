@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.forest import ForestSettings
-from holdfast.plans.analysis import Analysis
+from holdfast.plans.analysis import Analysis, AnalysisJob
 from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
 from holdfast.plans.subscription.customers import SUBSCRIPTION, complete_subscribers, incomplete_subscribers
 from holdfast.sources.layouts import SUBSCRIBERS
-from holdfast.sources.tables import load_table, require_columns
+from holdfast.sources.tables import require_columns
 
 
 def analyse_subscribers(subscribers: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
@@ -17,13 +17,15 @@ def analyse_subscribers(subscribers: DataFrame, settings: ForestSettings = Fores
     return analyse_churn(complete_subscribers(subscribers), SUBSCRIPTION, settings, set_aside=set_aside)
 
 
+SUBSCRIPTION_JOB = AnalysisJob(analyse_subscribers, SUBSCRIBERS, "subscribers")
+
+
 def subscription_retention_job(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the subscription analysis and return each subscriber's segment, risk, value and action."""
-    analysis = analyse_subscribers(load_table(spark, data_dir, "subscribers"), settings)
-    analysis.publish(output)
-    return analysis.scored.select(
+    run = SUBSCRIPTION_JOB.run(spark, SUBSCRIPTION_JOB.source_in(data_dir), output, settings)
+    return run.scored.select(
         "customer_id", "tenure", "monthly_charges", "total_charges", "service_count", *DECISIONS
     )
 
@@ -32,5 +34,4 @@ def subscription_summary_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Publish the subscription analysis and return the figures of its saved summary."""
-    analysis = analyse_subscribers(load_table(spark, data_dir, "subscribers"), settings)
-    return summary_figures(spark, analysis.publish(output))
+    return summary_figures(SUBSCRIPTION_JOB.run(spark, SUBSCRIPTION_JOB.source_in(data_dir), output, settings))

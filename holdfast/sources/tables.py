@@ -11,6 +11,7 @@ from holdfast.errors import InputError
 from holdfast.functions.columns import quoted
 from holdfast.functions.csv_text import UTF_8, null_if_missing
 from holdfast.functions.numbers import is_integer, is_number
+from holdfast.runtime import materialize
 from holdfast.sources.files import any_match, list_names
 from holdfast.sources.layouts import Field, Layout
 
@@ -43,11 +44,14 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
-    """Read a Parquet table, a CSV file or a folder of CSV files, whichever the path holds."""
+    """Read a Parquet table, a CSV file or a folder of CSV files, whichever the path holds.
+
+    CSV is parsed once and stored. Otherwise every pass of a job, and every filter in it, would parse it again.
+    """
     if not any_match(spark, path):
         raise InputError(f"there is no input at {path}")
     if path.lower().endswith((".csv", ".csv.gz")) or any_match(spark, f"{path}/*.{{csv,CSV,csv.gz}}"):
-        return read_csv(spark, path, layout)
+        return materialize(read_csv(spark, path, layout))
     table = spark.read.parquet(path)
     return conform(table, layout) if layout else table
 
@@ -63,6 +67,9 @@ def read_csv(
     """
     encoding = layout.encoding if layout else UTF_8
     raw = spark.read.csv(path, encoding=encoding, multiLine=multiline, enforceSchema=False, **_CSV_DIALECT)
+    if multiline:
+        # One task has to split each file, but typing its fields, which costs far more, can be shared.
+        raw = raw.repartition(F.monotonically_increasing_id())
     text = raw.select(*(null_if_missing(quoted(name)).alias(name) for name in raw.columns))
     return conform(text, layout or infer_layout(text))
 
@@ -82,7 +89,7 @@ def infer_layout(text: DataFrame) -> Layout:
 def conform(df: DataFrame, layout: Layout) -> DataFrame:
     """Give the declared columns their table names and types; a value that does not fit becomes null.
 
-    Undeclared columns pass through and absent ones stay absent, for the job to judge.
+    Undeclared columns pass through and absent ones stay absent, for the job to accept or refuse.
     """
     declared = {field.header: field for field in layout.fields if field.name not in df.columns}
     declared |= {field.name: field for field in layout.fields}

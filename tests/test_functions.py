@@ -31,7 +31,7 @@ def test_unreadable_amounts_are_filled_with_zero(spark):
     check(spark, numbers.coerce_numeric("x"), "string", cases)
 
 
-def test_whole_numbers_are_judged_by_their_exact_value(spark):
+def test_whole_numbers_are_told_by_their_exact_value(spark):
     not_whole = ["1.5", "1e-30", "1.00000000000000000001", "9223372036854775808", "1e99999999", "x", None]
     cases = {"17850.0": 17850, " +007 ": 7, "1.5e1": 15, "-0.0": 0, "9223372036854775807.000": 2**63 - 1}
     check(spark, numbers.parse_whole("x"), "string", cases | dict.fromkeys(not_whole))
@@ -92,6 +92,14 @@ def test_every_pair_of_tiers_has_its_action(spark):
     }
 
 
+def test_very_long_fields_and_records_need_no_stack(spark):
+    record = ['a"\n' * 100_000, *["b"] * 50_000]
+    text = io.StringIO()
+    csv.writer(text).writerow(record)
+    split = F.transform(csv_text.split_records("x"), csv_text.split_fields)
+    assert evaluate(spark, split, "string", [text.getvalue()]) == [[record]]
+
+
 RECORDS = st.lists(st.lists(st.text('a ,"\n\r\\é$', max_size=5), min_size=1, max_size=4), max_size=30)
 
 

@@ -101,7 +101,7 @@ def test_rows_are_only_dealt_out_when_every_share_stays_large(sizes, shares):
     assert count_shares(Counter(dict(enumerate(sizes))), n_groves=6) == shares
 
 
-def test_both_models_are_judged_on_the_same_viewers(spark, medium_dir):
+def test_both_models_are_tested_on_the_same_viewers(spark, medium_dir):
     tested, report = together(
         lambda: as_pandas(media.media_model_comparison(spark, medium_dir, SMALL_FOREST)),
         lambda: as_pandas(media.media_model_class_report(spark, medium_dir, SMALL_FOREST)),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.groups import collapse_rare, rate_by_group
 from holdfast.operators.lookups import lookup_join
-from holdfast.operators.ranking import exact_median, global_rank, with_previous
+from holdfast.operators.ranking import exact_median, global_rank, with_previous, with_row_key
 from tests.support import as_pandas, assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -48,6 +48,12 @@ def test_cuts_of_rankings_of_every_small_size(spark):
             assert list(group.tier) == list(pd.qcut(group["rank"], 3, labels=[1, 2, 3]))
 
 
+def test_keyless_rows_get_the_same_keys_in_any_layout(rows):
+    keyed = with_row_key(rows.drop("key"), "id").collect()
+    assert len({row.id for row in keyed}) == len(ROWS)
+    assert_same_rows(with_row_key(rows.drop("key").repartition(2), "id").collect(), keyed)
+
+
 def test_median_is_exact_within_each_group(rows):
     teams = {team for _, team, _ in ROWS}
     expected = [(team, statistics.median(x for _, own, x in ROWS if own == team)) for team in teams]
