@@ -37,5 +37,6 @@ def month_start(number: ColumnOrName) -> Column:
 
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read ``7/23/2025 9:08`` or ``2025-07-23 09:08:00``; other text and impossible times give null."""
-    iso = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00")
-    return F.when(as_column(text).rlike(f"{_ISO}|{_MONTH_FIRST}"), iso.try_cast("timestamp_ntz"))
+    text = as_column(text)
+    from_month_first = F.nullif(F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00"), text)
+    return F.when(text.rlike(_ISO), text).otherwise(from_month_first).try_cast("timestamp_ntz")

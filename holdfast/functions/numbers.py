@@ -14,6 +14,7 @@ AMOUNT_PLACES = 2
 _MANTISSA = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)? *\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *\z"
+_PLAINLY_WHOLE = r"\A *+[+-]?[0-9]++(?:\.0*+)? *\z"
 # Rescaling a decimal takes time in proportion to its exponent, so long exponents count as overflow.
 _DECIMAL = _MANTISSA + r"(?:[eE][+-]?0*[0-9]{1,4})? *\z"
 # Twenty or more significant digits: too large for a bigint, or not whole.
@@ -59,7 +60,9 @@ def parse_whole(text: ColumnOrName, data_type: str = "bigint") -> Column:
     exact = parse_decimal(text, "decimal(38,19)")
     whole = exact.try_cast(data_type)
     is_whole = (exact == whole) & (text.try_cast("double") == whole) & ~text.rlike(_TOO_MANY_DIGITS)
-    return F.when(is_integer(text), text.try_cast(data_type)).when(is_whole, whole)
+    # Nearly all values take the first branch, which needs no decimal arithmetic.
+    digits = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_PLAINLY_WHOLE), digits.try_cast(data_type)).when(is_whole, whole)
 
 
 def coerce_numeric(value: ColumnOrName, fill: float | None = 0.0) -> Column:

@@ -10,7 +10,7 @@ from holdfast.operators.rfm import rfm_table
 from holdfast.operators.training import readiness
 from holdfast.plans.experiment import recipients as experiment
 from holdfast.plans.media import customers as media
-from holdfast.plans.retail.job import HAS_ORDERS, RETAIL
+from holdfast.plans.retail.customers import HAS_ORDERS, RETAIL
 from holdfast.plans.retail.lines import load_purchases
 from holdfast.plans.subscription import customers as subscription
 from holdfast.sources.reports import BUSINESSES

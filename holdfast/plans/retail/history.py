@@ -18,7 +18,8 @@ from holdfast.operators.rfm import (
 )
 from holdfast.plans.retail.lines import load_purchases
 from holdfast.runtime import materialize
-from holdfast.sources.outputs import Output, PartitionedTable
+from holdfast.sources.incremental import PartitionedTable
+from holdfast.sources.outputs import Output
 
 SILENCE_THRESHOLDS = (30, 60, 90, 120, 180)
 

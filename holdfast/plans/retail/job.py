@@ -3,39 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.value import monthly_value
-from holdfast.operators.encoding import Features
 from holdfast.operators.forest import ForestSettings
 from holdfast.operators.groups import collapse_rare, rate_by_top_groups
 from holdfast.operators.invoices import clean_lines, rejected_lines
-from holdfast.operators.rfm import INACTIVE_AFTER_DAYS, rfm_table
-from holdfast.operators.segmentation import segment_profile
+from holdfast.operators.rfm import rfm_table
 from holdfast.plans.analysis import Analysis, AnalysisJob
-from holdfast.plans.churn import DECISIONS, Business, analyse_churn, summary_figures
-from holdfast.plans.retail.customers import RFM_COLUMNS
-from holdfast.plans.retail.lines import REQUIRED_COLUMNS, load_purchases
+from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
+from holdfast.plans.retail.customers import HAS_ORDERS, RETAIL, RFM_COLUMNS
+from holdfast.plans.retail.lines import REQUIRED_COLUMNS
 from holdfast.sources.layouts import INVOICE_LINES
 from holdfast.sources.tables import require_columns
 
-CHURN_DEFINITION = f"More than {INACTIVE_AFTER_DAYS} days without a purchase; inferred, not recorded"
-# A customer none of whose lines has an invoice number has no order value, and cannot be modelled.
-HAS_ORDERS = "frequency > 0"
-
-# Recency defines the label, so it is no feature. Tenure still equals it for one-time buyers, which flatters
-# the model; the out-of-time model is free of that.
-RETAIL = Business(
-    name="retail",
-    title="Retail customers",
-    features=Features(
-        numeric=("frequency", "monetary", "avg_order_value", "product_diversity", "tenure_days"),
-        categorical=("country",),
-    ),
-    segment_averages={"avg_recency_days": "recency", "avg_frequency": "frequency", "avg_monetary": "monetary"},
-    segment_value="monetary",
-    monthly_value=monthly_value,
-    extra_figures=lambda scored: {"churn_definition": F.lit(CHURN_DEFINITION)},
-)
-
 
 def analyse_invoices(lines: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
     """Analyse the customers behind raw invoice lines, setting aside unusable lines and customers."""
@@ -68,18 +46,3 @@ def retail_summary_report(
 ) -> DataFrame:
     """Publish the shop analysis and return the figures of its saved summary."""
     return summary_figures(RETAIL_JOB.run(spark, RETAIL_JOB.source_in(data_dir), output, settings))
-
-
-def _clustered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_table(load_purchases(spark, data_dir), ["frequency"]).where(HAS_ORDERS)
-
-
-def retail_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segment out of four; segment 0 spends the most, and may be one wholesaler."""
-    return RETAIL.segment_table(_clustered_rows(spark, data_dir))
-
-
-def retail_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each segment is like: its size, mean recency, frequency and spend, and churn rate."""
-    customers = _clustered_rows(spark, data_dir)
-    return segment_profile(RETAIL.fit_segments(customers).assign(customers), RETAIL.segment_averages)

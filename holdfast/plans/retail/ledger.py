@@ -19,7 +19,8 @@ from holdfast.operators.rfm import (
     tally,
 )
 from holdfast.runtime import in_parallel, materialize, scratch_location
-from holdfast.sources.outputs import AppendedTable, KeyedTable, Output
+from holdfast.sources.incremental import AppendedTable, KeyedTable
+from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table, split_table
 
 LEDGER_INPUT = ("invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id")

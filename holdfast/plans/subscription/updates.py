@@ -7,8 +7,9 @@ from holdfast.operators.groups import ensure_groups, stack_levels, union_all
 from holdfast.operators.ranking import latest_by_key
 from holdfast.plans.subscription.customers import CATEGORIES
 from holdfast.runtime import materialize, scratch_location
+from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.layouts import SUBSCRIBERS, UPDATE_STREAM
-from holdfast.sources.outputs import AppendedTable, KeyedTable, Output
+from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table, split_into_deliveries
 
 VERSION_ORDER = ("changed_at", "update_id")

@@ -7,20 +7,15 @@ without deleting anything. A location takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from holdfast.errors import PublishError
-from holdfast.functions.columns import literal
 from holdfast.runtime import scratch_location
-from holdfast.sources.files import create_file, exists, list_names
-
-CHANGES_PER_REWRITE = 10
+from holdfast.sources.files import create_file, list_names
 
 
 @dataclass(frozen=True)
@@ -71,114 +66,3 @@ class Output:
     def _version(self, name: str) -> Version:
         number, rest = name.split("_", 1)
         return Version(int(number), rest.rsplit("_", 1)[0], f"{self.location}/{name}")
-
-
-@dataclass(frozen=True)
-class _Table:
-    """A Parquet table to which every version of an output contributes a folder."""
-
-    output: Output
-    name: str
-    schema: str
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    def _scan(self, paths: list[str], schema: str | None = None, **options: str) -> DataFrame:
-        spark, schema = self.output.spark, schema or self.schema
-        if not paths:
-            return spark.range(1).select(F.inline(literal([], f"array<struct<{schema}>>"))).limit(0)
-        return spark.read.schema(schema).options(**options).parquet(*paths)
-
-    def _live_parts(self) -> list[str]:
-        """The last folder that holds the whole table and the changes since, newest first."""
-        parts = []
-        for version in reversed(self.output.versions()):
-            whole = version.path(f"{self.name}/whole")
-            if exists(self.output.spark, whole):
-                return [*parts, whole]
-            parts.append(version.path(f"{self.name}/changes"))
-        return parts
-
-
-@dataclass(frozen=True)
-class AppendedTable(_Table):
-    """A table to which each version adds rows."""
-
-    def read(self) -> DataFrame:
-        """The rows of all published versions."""
-        return self._scan([version.path(self.name) for version in self.output.versions()])
-
-    def append(self, version: Version, rows: DataFrame) -> DataFrame:
-        """Write this version's rows and return them as stored."""
-        rows.write.parquet(version.path(self.name))
-        return self._scan([version.path(self.name)])
-
-
-@dataclass(frozen=True)
-class PartitionedTable(_Table):
-    """A table divided by the column ``partition``, whose partitions can be replaced one at a time."""
-
-    partition: str
-
-    def read(self) -> DataFrame:
-        """Each partition as the last version to write it left it."""
-        rows, superseded = self._scan([]), set()
-        for part in self._live_parts():
-            names = {name for name in list_names(self.output.spark, part) if "=" in name} - superseded
-            rows = rows.unionByName(self._scan([f"{part}/{name}" for name in names], basePath=part))
-            superseded |= names
-        return rows
-
-    def replace(self, version: Version, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        rows.write.partitionBy(self.partition).parquet(version.path(f"{self.name}/whole"))
-
-    def replace_partitions(self, version: Version, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``."""
-        rows.write.partitionBy(self.partition).parquet(version.path(f"{self.name}/changes"))
-
-
-@dataclass(frozen=True)
-class KeyedTable(_Table):
-    """A table with one row per key, of which a version stores only the rows that it changes.
-
-    After ``CHANGES_PER_REWRITE`` such versions the whole table is written anew, which bounds the number of
-    copies of a key that a read has to choose from.
-    """
-
-    key: str
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``restrict`` runs first, and must keep either all copies of a key or none."""
-        parts = self._live_parts()
-        rows = restrict(self._copies(parts))
-        return (self._newest(rows) if len(parts) > 1 else rows).drop("_version")
-
-    def read_keys_of(self, others: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``others``."""
-        return self.read(lambda rows: rows.join(others.select(self.key).distinct(), self.key, "semi"))
-
-    def upsert(self, version: Version, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key at most once."""
-        parts = self._live_parts()
-        rows = rows.withColumn("_version", F.lit(version.number))
-        if len(parts) > CHANGES_PER_REWRITE:
-            rows, parts = self._newest(self._copies(parts).unionByName(rows)), []
-        rows.write.parquet(version.path(f"{self.name}/{'changes' if parts else 'whole'}"))
-
-    def accumulate(self, version: Version, increments: DataFrame, *totals: Column) -> None:
-        """Fold ``increments``, rows shaped like the table's, into their keys with the given aggregates.
-
-        The increments are read twice, so they should be stored or cheap.
-        """
-        rows = self.read_keys_of(increments).unionByName(increments)
-        self.upsert(version, rows.groupBy(self.key).agg(*totals))
-
-    def _copies(self, parts: list[str]) -> DataFrame:
-        return self._scan(parts, f"{self.schema}, _version int")
-
-    def _newest(self, copies: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-        return copies.withColumn("_age", age).where("_age = 1").drop("_age")

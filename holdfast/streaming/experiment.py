@@ -6,8 +6,9 @@ from holdfast.operators.groups import named_level
 from holdfast.operators.lift import conversion_counts, lift_of_counts
 from holdfast.operators.uplift import UNIT
 from holdfast.plans.experiment.recipients import has_outcome, with_treatment
+from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.layouts import RECIPIENTS
-from holdfast.sources.outputs import KeyedTable, Version
+from holdfast.sources.outputs import Version
 from holdfast.sources.tables import load_table
 from holdfast.streaming.job import StreamJob
 

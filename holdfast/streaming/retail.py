@@ -25,8 +25,9 @@ from holdfast.sources.deliveries import (
     typed_records,
     unreadable_records,
 )
+from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.layouts import DELIVERY_STREAM, INVOICE_LINES, INVOICE_STREAM
-from holdfast.sources.outputs import AppendedTable, KeyedTable, Version
+from holdfast.sources.outputs import Version
 from holdfast.sources.tables import load_table
 from holdfast.streaming.job import StreamJob
 

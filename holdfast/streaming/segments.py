@@ -10,8 +10,9 @@ from holdfast.operators.scaling import Scaling, fit_scaling
 from holdfast.operators.segmentation import N_SEGMENTS, Segmentation
 from holdfast.plans.media.customers import MEDIA, complete_viewers
 from holdfast.sources.files import load_parameters, save_parameters
+from holdfast.sources.incremental import AppendedTable
 from holdfast.sources.layouts import VIEWERS
-from holdfast.sources.outputs import AppendedTable, Version
+from holdfast.sources.outputs import Version
 from holdfast.sources.tables import load_table
 from holdfast.streaming.job import StreamJob
 

@@ -11,8 +11,9 @@ from holdfast.operators.ranking import with_previous
 from holdfast.plans.subscription.customers import clean_subscribers, is_complete, with_label
 from holdfast.plans.subscription.models import fit_churn_forest
 from holdfast.plans.subscription.updates import VERSION_ORDER, latest_updates
+from holdfast.sources.incremental import KeyedTable
 from holdfast.sources.layouts import UPDATE_STREAM
-from holdfast.sources.outputs import KeyedTable, Output, Version
+from holdfast.sources.outputs import Output, Version
 from holdfast.sources.tables import load_table, write_table
 from holdfast.streaming.job import StreamJob
 

@@ -8,6 +8,15 @@ import pytest
 from holdfast.session import session_builder
 from tests import odd_tables
 
+# Tests run many small jobs once each, for which the optimizing compiler and a concurrent collector only cost time.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.sql.artifact.isolation.enabled", "false")
-        # Tests run many small jobs once each, for which the JVM's optimizing compiler only costs time.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

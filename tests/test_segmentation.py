@@ -7,7 +7,7 @@ import pytest
 from holdfast.operators import segmentation
 from holdfast.operators.segmentation import Segmentation, fit_segmentation
 from holdfast.plans.media.customers import MEDIA, media_segments
-from holdfast.plans.retail.job import RETAIL, retail_segment_profile, retail_segments
+from holdfast.plans.retail.customers import RETAIL, retail_segment_profile, retail_segments
 from holdfast.plans.subscription import sql
 from holdfast.plans.subscription.customers import SUBSCRIPTION
 from holdfast.plans.subscription.segments import (
