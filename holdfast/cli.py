@@ -20,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="location to publish the results at")
     shared.add_argument("--trees", type=int, default=defaults.trees, help="trees per forest")
     shared.add_argument("--depth", type=int, default=defaults.depth, help="greatest depth of a tree")
-    shared.add_argument("--groves", type=int, default=defaults.groves, help="parts to grow a forest in")
+    shared.add_argument("--groves", type=int, help="parts to grow a forest in; by default more for larger inputs")
     shared.add_argument("--seed", type=int, default=defaults.seed, help="seed of splits, segments and forests")
 
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer retention analytics on Spark.")

@@ -10,9 +10,11 @@ Two choices differ from calling MLlib's ``RandomForestClassifier`` once:
   goes unused, and the work falls by the number of groves. Each grove is itself a distributed fit.
 """
 
+import math
 from collections import Counter
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -25,8 +27,13 @@ from holdfast.operators.groups import constant_rows
 from holdfast.operators.splitting import SEED
 from holdfast.operators.training import balanced_weight, class_sizes, training_frame
 from holdfast.runtime import in_parallel
-from holdfast.sources.files import load_parameters, save_parameters
+from holdfast.sources.files import load_parameters, save_parameters, scratch_folder
+from holdfast.sources.tables import split_table
 
+_MIN_GROVE_TREES = 5
+_MAX_GROVE_TREES = 50
+# Starting a fit costs about as much as taking this many rows through one tree.
+_VISITS_PER_FIT = 1_200_000
 # Rows are only dealt out if every share keeps this many rows, and this many of the rarer class.
 _MIN_SHARE_ROWS = 2_000
 _MIN_SHARE_MINORITY = 200
@@ -39,11 +46,11 @@ _WEIGHT_UNIT = 2.0**-16
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. With ``groves=1`` every tree draws its sample from all rows."""
+    """The size of a forest. Unless set, ``groves`` grows with the input; with 1, every tree draws on all rows."""
 
     trees: int = 300
     depth: int = 8
-    groves: int = 6
+    groves: int | None = None
     seed: int = SEED
 
 
@@ -117,19 +124,20 @@ def fit_forest(
     key: str = "customer_id",
     balanced: bool = True,
 ) -> Forest:
-    """Fit a forest on ``rows``, which are read several times and so should be stored."""
+    """Fit a forest on ``rows``, which are read twice: to count their classes and to deal them out."""
     sizes = class_sizes(rows, label)
     if not sizes:
         raise InputError("there are no rows to fit a forest on")
-    n_groves = min(settings.groves, settings.trees)
+    n_groves, n_shares = divide_work(sizes, settings)
     trees = [len(range(number, settings.trees, n_groves)) for number in range(n_groves)]
-    n_shares = count_shares(sizes, n_groves)
     share_rows = sizes.total() // n_shares
-    share = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(n_shares))
     weight = balanced_weight(sizes, label) if balanced else F.lit(1.0)
     weight = F.rint(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
 
-    def grow(number: int) -> Grove:
+    spark, needed = rows.sparkSession, rows.select(key, label, *encoding.numeric, *encoding.levels)
+    share = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(n_shares))
+
+    def grow(number: int, path: str) -> Grove:
         estimator = _GroveRegressor(
             numTrees=trees[number],
             maxDepth=settings.depth,
@@ -139,17 +147,24 @@ def fit_forest(
             predictionCol=_vote_column(number),
             seed=settings.seed * n_groves + number,
         )
-        own_rows = rows.where(share == number % n_shares)
+        own_rows = spark.read.schema(needed.schema).parquet(path)
         return estimator.fit(training_frame(own_rows, share_rows, encoding, label, weight, key))
 
-    groves = in_parallel(rows.sparkSession, (partial(grow, number) for number in range(n_groves)))
+    with scratch_folder(spark) as folder:
+        paths = cycle(split_table(needed, share, folder).values())
+        groves = in_parallel(spark, [partial(grow, number, next(paths)) for number in range(n_groves)])
     return Forest(encoding, groves, trees)
 
 
-def count_shares(sizes: Counter, n_groves: int) -> int:
-    """Into how many shares the rows are dealt: the most that serve the groves evenly and stay large."""
-    affordable = min(sizes.total() // _MIN_SHARE_ROWS, min(sizes.values()) // _MIN_SHARE_MINORITY)
-    return max(n for n in range(1, n_groves + 1) if n_groves % n == 0 and n <= max(affordable, 1))
+def divide_work(sizes: Counter, settings: ForestSettings) -> tuple[int, int]:
+    """The number of groves, and of shares that the rows are dealt into. Each share serves as many groves."""
+    n_rows, trees = sizes.total(), settings.trees
+    affordable = max(1, min(n_rows // _MIN_SHARE_ROWS, min(sizes.values()) // _MIN_SHARE_MINORITY))
+    # More groves mean fewer visits to rows but more fits; the sum of both costs is lowest here.
+    cheapest = math.isqrt(n_rows * trees // _VISITS_PER_FIT)
+    fewest, most = math.ceil(trees / _MAX_GROVE_TREES), math.ceil(trees / _MIN_GROVE_TREES)
+    n_groves = min(settings.groves or max(fewest, min(cheapest, affordable, most)), trees)
+    return n_groves, max(n for n in range(1, min(n_groves, affordable) + 1) if n_groves % n == 0)
 
 
 def _vote_column(grove: int) -> str:

@@ -35,7 +35,7 @@ SCORES = ("p_treated", "p_control", "uplift_score", "plain_response_score")
 HOLDOUT_SHARE = 0.3
 MAILED_SHARE = 0.2
 # Each arm has a third of the rows and its probabilities are compared directly, so its trees stay shallow.
-ARM_FOREST = ForestSettings(trees=100, depth=6, groves=2)
+ARM_FOREST = ForestSettings(trees=100, depth=6)
 
 
 def _hold_out(recipients: DataFrame, by: str, arms: dict[str, object], seed: int) -> Holdout:

@@ -18,7 +18,8 @@ from holdfast.operators.rfm import (
     snapshot_date,
     tally,
 )
-from holdfast.runtime import in_parallel, materialize, scratch_location
+from holdfast.runtime import in_parallel, materialize
+from holdfast.sources.files import scratch_folder
 from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table, split_table
@@ -85,6 +86,7 @@ def retail_rfm_incremental_upsert(spark: SparkSession, data_dir: str, output: st
     lines = load_table(spark, data_dir, "invoice_lines").select(*LEDGER_INPUT, "loaded_at")
     quarter = start_of("quarter", "loaded_at")
     pending = lines.where(~quarter.isin(ledger.applied_loads()))
-    for load, path in split_table(pending, quarter, scratch_location(spark)).items():
-        ledger.apply(spark.read.schema(lines.schema).parquet(path), date.fromisoformat(load))
+    with scratch_folder(spark) as staging:
+        for load, path in split_table(pending, quarter, staging).items():
+            ledger.apply(spark.read.schema(lines.schema).parquet(path), date.fromisoformat(load))
     return ledger.read()

@@ -21,7 +21,7 @@ from holdfast.sources.tables import load_table
 
 FOLDS = 4
 # One forest is fitted per fold, so each is a third of the usual size.
-FOLD_FOREST = ForestSettings(trees=100, groves=2)
+FOLD_FOREST = ForestSettings(trees=100)
 
 
 def _model_rows(subscribers: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def subscription_saved_model_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Fit on all complete subscribers, save the forest, and score the latest updates from the saved copy."""
-    customers = materialize(_model_rows(load_table(spark, data_dir, "subscribers")))
+    customers = _model_rows(load_table(spark, data_dir, "subscribers"))
     fitted = fit_forest(customers, fit_encoding(customers, SUBSCRIPTION.features), settings)
     with Output(spark, output).publish() as version:
         fitted.save(spark, version.path("forest"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from holdfast.operators.groups import ensure_groups, stack_levels, union_all
 from holdfast.operators.ranking import latest_by_key
 from holdfast.plans.subscription.customers import CATEGORIES
-from holdfast.runtime import materialize, scratch_location
+from holdfast.runtime import materialize
+from holdfast.sources.files import scratch_folder
 from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.layouts import SUBSCRIBERS, UPDATE_STREAM
 from holdfast.sources.outputs import Output
@@ -58,8 +59,9 @@ def subscriber_upsert(spark: SparkSession, data_dir: str, output: str | None = N
     table = SubscriberTable(spark, output)
     table.start_from(load_table(spark, data_dir, "subscribers"))
     updates = load_table(spark, data_dir, "subscriber_updates")
-    for name, path in split_into_deliveries(updates, "update_id", scratch_location(spark)).items():
-        table.merge(spark.read.schema(updates.schema).parquet(path), name)
+    with scratch_folder(spark) as staging:
+        for name, path in split_into_deliveries(updates, "update_id", staging).items():
+            table.merge(spark.read.schema(updates.schema).parquet(path), name)
     return table.current.read().select(
         "customer_id", "origin", "update_id", "changed_at", *SUBSCRIBERS.names[1:]
     )

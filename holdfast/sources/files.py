@@ -1,10 +1,14 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from holdfast.runtime import scratch_location
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -52,6 +56,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, uniquely named folder in the shared folder, which is removed when the block ends."""
+    folder = scratch_location(spark)
+    file_system, resolved = _resolve(spark, folder)
+    file_system.mkdirs(resolved)
+    try:
+        yield folder
+    finally:
+        file_system.delete(resolved, True)
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a small new file; an existing one is an error."""
     file_system, resolved = _resolve(spark, path)

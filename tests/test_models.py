@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.errors import InputError
 from holdfast.operators.encoding import Encoding
-from holdfast.operators.forest import Forest, ForestSettings, count_shares, fit_forest
+from holdfast.operators.forest import Forest, ForestSettings, divide_work, fit_forest
 from holdfast.operators.logistic import fit_logistic
 from holdfast.plans.experiment.job import (
     uplift_best_mail_per_customer,
@@ -95,10 +95,19 @@ def test_forest_finds_rare_rates_whatever_the_layout_and_after_reloading(spark,
 
 
 @pytest.mark.parametrize(
-    ("sizes", "shares"), [((300, 100), 1), ((7_000, 3_000), 3), ((10**9, 10**8), 6), ((10**9, 150), 1)]
+    ("sizes", "groves", "expected"),
+    [
+        ((300, 100), None, (6, 1)),
+        ((7_000, 3_000), None, (6, 3)),
+        ((500_000, 100_000), None, (12, 12)),
+        ((10**9, 10**8), None, (60, 60)),
+        ((10**9, 150), None, (6, 1)),
+        ((10**9, 10**8), 6, (6, 6)),
+        ((10**9, 10**8), 1, (1, 1)),
+    ],
 )
-def test_rows_are_only_dealt_out_when_every_share_stays_large(sizes, shares):
-    assert count_shares(Counter(dict(enumerate(sizes))), n_groves=6) == shares
+def test_rows_are_only_dealt_out_when_every_share_stays_large(sizes, groves, expected):
+    assert divide_work(Counter(dict(enumerate(sizes))), ForestSettings(groves=groves)) == expected
 
 
 def test_both_models_are_tested_on_the_same_viewers(spark, medium_dir):
