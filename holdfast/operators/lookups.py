@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import all_of
+from holdfast.functions.columns import all_of, quoted
 from holdfast.runtime import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -35,7 +35,7 @@ def lookup_join(
         keys = [*keys, "_salt"]
     table = table.withColumnsRenamed({key: f"_found_{key}" for key in keys})
     same_key = all_of(F.col(key).eqNullSafe(F.col(f"_found_{key}")) for key in keys)
-    return rows.join(table, same_key, how).select(*columns)
+    return rows.join(table, same_key, how).select(*map(quoted, columns))
 
 
 def _salt_hot_keys(
