@@ -181,7 +181,7 @@ def _slide(symbols: Column, origin: Column, characters: CharacterClass) -> Colum
 
     def step(now: Column, i: Column) -> Column:
         enters, leaves = symbols[i], F.get(symbols, i - window)
-        change = gain[now.counts[enters]] - F.coalesce(gain[now.counts[leaves] - 1], F.lit(0))
+        change = gain[now.counts[enters]] - F.coalesce(F.get(gain, F.get(now.counts, leaves) - 1), F.lit(0))
         total = F.when(enters == leaves, now.total).otherwise(now.total + change)
         counts = F.transform(now.counts, lambda n, s: n + (s == enters).cast("int") - s.eqNullSafe(leaves).cast("int"))
         looks_random = (i >= window - 1) & (total <= limit)
