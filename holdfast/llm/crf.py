@@ -13,14 +13,15 @@ import pyarrow.compute as pc
 
 from holdfast.llm.texts import Words, ranges
 
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6)
 ENDING_BYTES = 3
 _LARGEST_SCORE = 30.0
 
 
 def forms(words: pa.Array) -> list[pa.Array]:
-    """The words themselves, their stems and their endings."""
-    return [words, pc.binary_slice(words, 0, STEM_BYTES), pc.binary_slice(words, -ENDING_BYTES, 2**31 - 1)]
+    """The words themselves, their stems of each length, and last their endings."""
+    stems = [pc.binary_slice(words, 0, length) for length in STEM_BYTES]
+    return [words, *stems, pc.binary_slice(words, -ENDING_BYTES, 2**31 - 1)]
 
 
 def forward_backward(scores: np.ndarray, follows: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,7 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field. A word's features are its three ``forms`` and its two neighbours, in lower case."""
+    """A fitted field. A word's features are its ``forms`` and its two neighbours, in lower case."""
 
     known: list[pa.Array]
     weights: np.ndarray
@@ -80,7 +81,7 @@ def fit_tagger(
     features, follows = np.stack(_features(words, known)), _follows(words)
     parameters = np.zeros(sum(_feature_counts(known)) + 2)
     weights = parameters[:-2]
-    parameters[-2] = np.log((inside.sum() + 0.01) / (len(words) + 1))
+    parameters[-2] = np.log((inside.sum() + 1e-6) / (len(words) + 1))
     squares = np.ones_like(parameters)
     for step in range(epochs * batches):
         texts = slice(step % batches, None, batches)

@@ -23,6 +23,7 @@ from holdfast.runtime import materialize
 
 DOCUMENTS_PER_CLASS = 1_500
 TRAINING_BYTES = 12 * 2**20
+_FALSE_CUE_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -83,52 +84,66 @@ def sample_labelled(
     return materialize(chosen.groupBy("family", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
 
 
-def label_spans(examples: DataFrame, min_ratio: float = 10.0, max_cues: int = 10_000) -> DataFrame:
+def label_spans(examples: DataFrame, min_ratio: float = 20.0, max_cues: int = 10_000, passes: int = 4) -> DataFrame:
     """Add ``spans`` to ``text`` and ``toxic``: the words of toxic texts whose spelling or stem is a cue.
 
-    A cue is at least ``min_ratio`` times as common among toxic documents as among clean ones, and its
-    likelihood ratio is more than chance would give any one of all the terms. The ``max_cues`` strongest are used.
+    Each text counts each of its words once. A cue is at least ``min_ratio`` times as common among the words of toxic
+    texts as among those of clean ones, and its likelihood ratio is beyond what chance would give any one of all the
+    terms. A pass takes the ``max_cues`` strongest. The next looks only at toxic texts that have no cue yet, among
+    which those of a rarer language stand out.
     """
-    cues = examples.sparkSession.sparkContext.broadcast(_find_cues(examples, min_ratio, max_cues))
+    ship_library(examples.sparkSession)
+    unexplained = examples.where(F.col("toxic").isNotNull()).select(text_of("text").alias("text"), "toxic")
+    cues, min_odds = [], None
+    for _ in range(passes):
+        if unexplained.where("toxic").isEmpty():
+            break
+        counted = unexplained.mapInArrow(_count_terms, "form bigint, term binary, toxic double, clean double")
+        terms = materialize(counted.groupBy("form", "term").sum("toxic", "clean").toDF(*counted.columns))
+        n_words, n_toxic, n_clean = terms.where("form = 0").agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+        if not (n_toxic and n_clean):
+            break
+        min_odds = min_odds or min_ratio * n_toxic / n_clean
+        toxic, clean = F.col("toxic"), F.col("clean")
+        rate = (toxic + clean) / (n_toxic + n_clean)
+        evidence = toxic * F.log(toxic / n_toxic / rate) + F.coalesce(clean * F.log(clean / n_clean / rate), F.lit(0))
+        telling = terms.where((toxic >= min_odds * clean) & (evidence >= math.log(n_words / _FALSE_CUE_RATE)))
+        found = telling.orderBy(evidence.desc(), "form", "term").limit(max_cues).collect()
+        if not found:
+            break
+        cues += [(cue.form, bytes(cue.term)) for cue in found]
+        unexplained = materialize(_tag_cues(unexplained, cues).where(F.size("spans") == 0).drop("spans"))
+    return _tag_cues(examples, cues)
+
+
+def _tag_cues(examples: DataFrame, cues: list[tuple[int, bytes]]) -> DataFrame:
+    """Each cue is a term with its place among the ``forms`` of a word."""
+    shared = examples.sparkSession.sparkContext.broadcast(cues)
 
     def tag(texts: pa.Array, toxic: pa.Array) -> list[pa.Array]:
         words = _words(texts)
         codes, distinct = words.encode(lower=True)
-        is_cue = pc.or_(*map(pc.is_in, forms(distinct), cues.value)).to_numpy(zero_copy_only=False)
+        is_cue = np.zeros(len(distinct), bool)
+        for place, terms in enumerate(forms(distinct)):
+            telling = pa.array([term for form, term in shared.value if form == place], terms.type)
+            is_cue |= pc.is_in(terms, telling).to_numpy(zero_copy_only=False)
         marked = is_cue[codes] & toxic.to_numpy(zero_copy_only=False)[words.rows]
         return [words.texts.spans(*words.byte_ranges(marked))]
 
     return annotate(examples, [text_of("text"), F.col("toxic").eqNullSafe(True)], f"spans {SPANS}", tag)
 
 
-def _find_cues(examples: DataFrame, min_ratio: float, max_cues: int) -> list[pa.Array]:
-    """The words and the stems that give toxic documents away."""
-    ship_library(examples.sparkSession)
-    labelled = examples.where(F.col("toxic").isNotNull()).select(text_of("text"), "toxic")
-    n_toxic, n_clean = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    cues = []
-    if n_toxic and n_clean:
-        counted = labelled.mapInArrow(_count_terms, "form bigint, term binary, toxic double, clean double")
-        terms = materialize(counted.groupBy("form", "term").sum("toxic", "clean").toDF(*counted.columns))
-        toxic, clean = F.col("toxic"), F.col("clean")
-        rate = (toxic + clean) / (n_toxic + n_clean)
-        evidence = toxic * F.log(toxic / n_toxic / rate) + F.coalesce(clean * F.log(clean / n_clean / rate), F.lit(0))
-        telling = (toxic / n_toxic >= min_ratio * clean / n_clean) & (evidence >= math.log(terms.count() + 1))
-        cues = terms.where(telling).orderBy(evidence.desc(), "form", "term").limit(max_cues).collect()
-    return [pa.array([bytes(cue.term) for cue in cues if cue.form == form], pa.large_binary()) for form in (0, 1)]
-
-
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of each chunk hold each word (form 0) and each stem (form 1)."""
+    """Per chunk, word and stem: how many distinct words of toxic and of clean texts have it."""
     for batch in batches:
         for chunk in chunks(batch[0]):
             words, labels = _words(batch[0][chunk]), batch[1][chunk].to_numpy(zero_copy_only=False)
             codes, distinct = words.encode(lower=True)
-            for form, terms in enumerate(values.dictionary_encode() for values in forms(distinct)[:2]):
-                size = len(terms.dictionary)
-                found = np.sort(words.rows * size + terms.indices.to_numpy()[codes])
-                rows, found = np.divmod(found[changes(found)], size)
-                counts = [np.bincount(found, labels[rows] == label, size).astype(float) for label in (True, False)]
+            found = np.sort(words.rows * len(distinct) + codes)
+            rows, found = np.divmod(found[changes(found)], len(distinct))
+            for form, terms in enumerate(values.dictionary_encode() for values in forms(distinct)[:-1]):
+                size, places = len(terms.dictionary), terms.indices.to_numpy()[found]
+                counts = [np.bincount(places, labels[rows] == label, size).astype(float) for label in (True, False)]
                 columns = [np.full(size, form), terms.dictionary.cast(pa.binary()), *counts]
                 yield pa.record_batch(columns, ["form", "term", "toxic", "clean"])
 
