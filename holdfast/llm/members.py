@@ -9,6 +9,7 @@ import os
 import uuid
 import zlib
 from typing import Self
+from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
 
@@ -21,9 +22,14 @@ def absolute(folder: str) -> str:
     return folder if ":/" in folder else os.path.abspath(folder)
 
 
+def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """Spark takes the characters of a URI literally, while Arrow expects them escaped."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
+
+
 def open_file(path: str) -> NativeFile:
     """Open a file for reads at any offset."""
-    file_system, inner = fs.FileSystem.from_uri(path)
+    file_system, inner = _resolve(path)
     return file_system.open_input_file(inner)
 
 
@@ -40,7 +46,7 @@ class MemberWriter:
     """
 
     def __init__(self, folder: str, prefix: str, suffix: str):
-        self._file_system, self._folder = fs.FileSystem.from_uri(folder)
+        self._file_system, self._folder = _resolve(folder)
         self._prefix, self._suffix = prefix, suffix
         self._unfinished = f"{self._folder}/.{uuid.uuid4().hex}.open"
         self._content = hashlib.sha1(usedforsecurity=False)
