@@ -1,8 +1,8 @@
 """Confidence intervals for a lift by the Poisson bootstrap (Chamandy et al., 2012).
 
-A resample holds each row a Poisson(1) number of times, which needs no coordination between tasks. Equal rows
-are counted first and drawn as one *cell*, so the table is read once whatever the number of resamples. All
-draws come from hashes, so reruns and retried tasks repeat them.
+A resample holds each row a Poisson(1) number of times, which needs no coordination between tasks. The table is
+read once, and each task adds up its rows for every resample before anything is shuffled. All draws come from
+hashes of the rows' keys, so reruns and retried tasks repeat them.
 """
 
 import math
@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 from holdfast.operators.groups import stack_numbers
 from holdfast.operators.lift import ARMS, in_arm
 from holdfast.operators.splitting import SEED
+from holdfast.runtime import spread
 
-RESAMPLES = 1_000
+RESAMPLES = 400
 
-# From this size on, the sum of a cell's draws is as good as normal and is drawn at once.
-_LARGE_CELL = 50
 
-
-def bootstrap_lift(df: DataFrame, outcomes: Sequence[str], resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
+def bootstrap_lift(
+    df: DataFrame, outcomes: Sequence[str], key: str = "unit_id", resamples: int = RESAMPLES, seed: int = SEED
+) -> DataFrame:
     """Per ``outcome``: ``n_treated``, ``n_control``, ``lift`` and its 95% interval ``ci_low``, ``ci_high``."""
-    values = stack_numbers(df, outcomes, ["treatment"], "outcome")
-    cells = values.groupBy("outcome", "treatment", "value").count()
-    lifts = _resampled(cells, resamples, seed).groupBy("outcome", "resample").agg(*_weighted_lift())
+    rows = spread(df.select(key, "treatment", *outcomes), key)
+    draws = (
+        stack_numbers(rows, outcomes, [key, "treatment"], "outcome")
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64(F.lit(seed), key, "resample"))
+    )
+    # Resample 0 is the data itself.
+    resampled = draws.withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson("draw")))
+    lifts = resampled.groupBy("outcome", "resample").agg(*_weighted_lift())
 
     observed = [F.min_by(name, "resample").alias(name) for name in ("n_treated", "n_control", "lift")]
     bounds = F.percentile(F.when(F.col("resample") > 0, F.col("lift")), [0.025, 0.975])
@@ -46,32 +52,8 @@ def _weighted_lift() -> list[Column]:
     return [*(size.alias(f"n_{arm}") for arm, size in sizes.items()), lift.alias("lift")]
 
 
-def _resampled(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """How many ``times`` each ``resample`` holds a large cell, or a row of a small one. Resample 0 is the data."""
-    is_large = F.col("count") >= _LARGE_CELL
-    n_units = F.when(is_large, 1).otherwise(F.col("count"))
-    units = cells.withColumn("unit", F.explode(F.sequence(F.lit(1), n_units)))
-    # The cells are small but their draws are many, so they are spread over all cores whatever their size.
-    draws = (
-        units.withColumn("ticket", F.xxhash64(F.lit(seed), *units.columns))
-        .repartition(cells.sparkSession.sparkContext.defaultParallelism, "ticket")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", F.xxhash64("ticket", "resample"))
-    )
-    rows = F.when(is_large, F.col("count")).otherwise(1)
-    cell_total = F.greatest(F.rint(rows + F.sqrt(rows) * _normal("draw")).cast("bigint"), F.lit(0))
-    times = F.when(F.col("resample") == 0, rows).when(is_large, cell_total).otherwise(_poisson("draw"))
-    return draws.withColumn("times", times)
-
-
 def _poisson(draw: str) -> Column:
     """A Poisson(1) count from a uniform 64-bit integer, by inverting the distribution function."""
     cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(15))
     steps = [f"WHEN {draw} < {int((p - 0.5) * 2**64)}L THEN {count}" for count, p in enumerate(cumulative)]
     return F.expr(f"CASE {' '.join(steps)} ELSE {len(steps)} END")
-
-
-def _normal(draw: str) -> Column:
-    """A standard normal value from the two halves of a uniform 64-bit integer (Box and Muller, 1958)."""
-    radius = F.sqrt(-2 * F.log((F.shiftrightunsigned(draw, 32) + 0.5) / 2**32))
-    return radius * F.cos(F.col(draw).bitwiseAND(2**32 - 1) * (math.tau / 2**32))

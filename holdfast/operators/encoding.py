@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +16,17 @@ from holdfast.operators.groups import stack_levels
 from holdfast.operators.lookups import lookup_join
 from holdfast.operators.ranking import global_rank
 
-# Every task holds a model, so its width must be bounded. A column with more levels is an id, not a category.
-MAX_LEVELS = 5_000
-
 
 @dataclass(frozen=True)
 class Features:
-    """The input columns of a model."""
+    """The input columns of a model.
+
+    Every task holds the model, so more than ``max_levels`` category levels in all are refused, never dropped.
+    """
 
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    max_levels: int = 5_000
 
     @property
     def columns(self) -> list[str]:
@@ -37,6 +38,7 @@ class Features:
         return Features(
             tuple(name for name in self.numeric if name in present),
             tuple(name for name in self.categorical if name in present),
+            self.max_levels,
         )
 
     def are_complete(self) -> Column:
@@ -63,10 +65,19 @@ class Encoding:
         flags = F.array(*(text[column].eqNullSafe(level) for column, level in self._indicators()))
         return F.concat(F.array(*self.numeric).cast("array<double>"), flags.cast("array<double>"))
 
+    def with_vector(self, df: DataFrame) -> DataFrame:
+        """Add ``values`` as the sparse ``features`` vector that MLlib reads, at one lookup per column."""
+        if not self._indicators():
+            return VectorAssembler(inputCols=self.numeric, outputCol="features").transform(df.drop("features"))
+        held = F.array(*(F.concat(F.lit(f"{column}="), F.col(column).cast("string")) for column in self.levels))
+        indicated = self._indicator_lookup.transform(df.drop("features").withColumn("_levels", held))
+        assembler = VectorAssembler(inputCols=[*self.numeric, "_indicators"], outputCol="features")
+        return assembler.transform(indicated).drop("_levels", "_indicators")
+
     @cached_property
-    def vector(self) -> Column:
-        """The encoded row as the ``features`` vector that MLlib reads."""
-        return array_to_vector(self.values).alias("features")
+    def _indicator_lookup(self) -> CountVectorizerModel:
+        known = [f"{column}={level}" for column, level in self._indicators()]
+        return CountVectorizerModel.from_vocabulary(known, inputCol="_levels", outputCol="_indicators")
 
     def named_columns(self) -> list[Column]:
         """One column per encoded feature. Names that differ only in case get a number, as files need."""
@@ -94,9 +105,9 @@ def _category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_encoding(df: DataFrame, features: Features) -> Encoding:
     """Find the levels of all category columns in one pass."""
     levels = {column: [] for column in features.categorical}
-    found = _category_levels(df, features.categorical).take(MAX_LEVELS + 1) if levels else []
-    if len(found) > MAX_LEVELS:
-        raise InputError(f"the category columns hold more than {MAX_LEVELS} levels; collapse the rare ones")
+    found = _category_levels(df, features.categorical).take(features.max_levels + 1) if levels else []
+    if len(found) > features.max_levels:
+        raise InputError(f"there are over {features.max_levels} category levels; collapse rare ones or raise max_levels")
     for column, level in sorted(found):
         levels[column].append(level)
     return Encoding(list(features.numeric), levels)

@@ -1,22 +1,13 @@
-"""The random forest behind churn probabilities and uplift scores.
+"""The random forest behind churn probabilities and uplift scores: one MLlib fit, every tree drawing on all rows.
 
-Two choices differ from calling MLlib's ``RandomForestClassifier`` once:
-
-* The trees are regression trees on the 0/1 label. The variance of such a label is half its Gini impurity,
-  so splits and importances are the same and a leaf's mean is its probability. The classifier, however,
-  merges sibling leaves that predict the same class, which erases the probabilities of a rare outcome.
-* The forest is grown as several *groves* at once. MLlib visits every row for every tree and level, so once
-  there are enough rows they are dealt out among the groves: each row trains the trees of one grove, no row
-  goes unused, and the work falls by the number of groves. Each grove is itself a distributed fit.
+The trees are regression trees on the 0/1 label. The variance of such a label is half its Gini impurity, so splits
+and importances are those of a classifier and a leaf's mean is its probability. ``RandomForestClassifier`` itself
+merges sibling leaves that predict the same class, which erases the probabilities of a rare outcome.
 """
 
-import math
 from collections import Counter
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import cycle
 
-import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,75 +16,42 @@ from holdfast.errors import InputError
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.groups import constant_rows
 from holdfast.operators.splitting import SEED
-from holdfast.operators.training import balanced_weight, class_sizes, training_frame
-from holdfast.runtime import in_parallel
-from holdfast.sources.files import load_parameters, save_parameters, scratch_folder
-from holdfast.sources.tables import split_table
-
-_MIN_GROVE_TREES = 5
-_MAX_GROVE_TREES = 50
-# Starting a fit costs about as much as taking this many rows through one tree.
-_VISITS_PER_FIT = 1_200_000
-# Rows are only dealt out if every share keeps this many rows, and this many of the rarer class.
-_MIN_SHARE_ROWS = 2_000
-_MIN_SHARE_MINORITY = 200
-# A leaf holds at least this fraction of its grove's rows, or this many if that is fewer.
-_LEAF_FRACTION = 0.005
-_LEAF_ROWS = 50
+from holdfast.operators.training import balanced_weight, class_sizes, fit_model, training_frame
+from holdfast.sources.files import load_parameters, save_parameters
+
+_VOTE = "_vote"
 # Weights are multiples of this, so that their sums are exact in whatever order tasks finish.
 _WEIGHT_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Unless set, ``groves`` grows with the input; with 1, every tree draws on all rows."""
+    """The shape of a forest, which is the same for any input.
+
+    ``partitions`` is the least number of tasks that share a fit. Like the ``seed``, it decides the random draws.
+    """
 
     trees: int = 300
     depth: int = 8
-    groves: int | None = None
+    min_leaf_rows: int = 10
+    partitions: int = 8
     seed: int = SEED
 
 
-class Grove(RandomForestRegressionModel):
-    """MLlib's model, except that its trees are only wrapped for Python on request.
-
-    PySpark wraps them all whenever a model is fitted or loaded, which can take longer than the fit.
-    """
-
-    trees = property(RandomForestRegressionModel.trees.func)
-
-    @classmethod
-    def load(cls, path: str) -> "Grove":
-        """Read a saved grove."""
-        return cls(RandomForestRegressionModel.read()._jread.load(path))
-
-
-class _GroveRegressor(RandomForestRegressor):
-    def _create_model(self, java_model) -> Grove:
-        return Grove(java_model)
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the encoding of its features. ``trees`` counts those of each grove."""
+    """A fitted forest with the encoding of its features."""
 
     encoding: Encoding
-    groves: list[Grove]
-    trees: list[int]
+    model: RandomForestRegressionModel
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of label 1: the mean over all trees."""
-        scored = df.withColumn("features", self.encoding.vector)
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        votes = [_vote_column(number) for number in range(len(self.groves))]
-        weighted = " + ".join(f"{vote} * {trees}" for vote, trees in zip(votes, self.trees))
-        return scored.withColumn(name, F.expr(f"({weighted}) / {sum(self.trees)}")).drop("features", *votes)
+        return self.model.transform(self.encoding.with_vector(df)).withColumn(name, F.col(_VOTE)).drop("features", _VOTE)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature``'s share of the impurity reduction, ranked in ``driver_rank``."""
-        reductions = np.dot(self.trees, [grove.featureImportances.toArray() for grove in self.groves])
-        shares = (reductions / (reductions.sum() or 1)).tolist()
+        shares = self.model.featureImportances.toArray().tolist()
         strongest_first = sorted(zip(self.encoding.names, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [
             {"feature": feature, "importance": share, "driver_rank": rank}
@@ -103,17 +61,15 @@ class Forest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest with its feature names and levels to a new folder."""
-        parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding), "trees": self.trees}
+        parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding)}
         save_parameters(spark, f"{path}/forest.json", parameters)
-        in_parallel(spark, (partial(grove.save, f"{path}/grove-{i}") for i, grove in enumerate(self.groves)))
+        self.model.save(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read what ``save`` wrote."""
-        parameters = load_parameters(spark, f"{path}/forest.json")
-        paths = [f"{path}/grove-{number}" for number in range(len(parameters["trees"]))]
-        groves = in_parallel(spark, (partial(Grove.load, path) for path in paths))
-        return cls(Encoding(**parameters["encoding"]), groves, parameters["trees"])
+        encoding = Encoding(**load_parameters(spark, f"{path}/forest.json")["encoding"])
+        return cls(encoding, RandomForestRegressionModel.load(f"{path}/trees"))
 
 
 def fit_forest(
@@ -123,49 +79,22 @@ def fit_forest(
     label: str = "label",
     key: str = "customer_id",
     balanced: bool = True,
+    sizes: Counter | None = None,
 ) -> Forest:
-    """Fit a forest on ``rows``, which are read twice: to count their classes and to deal them out."""
-    sizes = class_sizes(rows, label)
+    """Fit a forest on all ``rows``. Their ``class_sizes`` are counted unless the caller knows them."""
+    sizes = class_sizes(rows, label) if sizes is None else sizes
     if not sizes:
         raise InputError("there are no rows to fit a forest on")
-    n_groves, n_shares = divide_work(sizes, settings)
-    trees = [len(range(number, settings.trees, n_groves)) for number in range(n_groves)]
-    share_rows = sizes.total() // n_shares
     weight = balanced_weight(sizes, label) if balanced else F.lit(1.0)
     weight = F.rint(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
-
-    spark, needed = rows.sparkSession, rows.select(key, label, *encoding.numeric, *encoding.levels)
-    share = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(n_shares))
-
-    def grow(number: int, path: str) -> Grove:
-        estimator = _GroveRegressor(
-            numTrees=trees[number],
-            maxDepth=settings.depth,
-            minInstancesPerNode=max(1, min(_LEAF_ROWS, int(share_rows * _LEAF_FRACTION))),
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            predictionCol=_vote_column(number),
-            seed=settings.seed * n_groves + number,
-        )
-        own_rows = spark.read.schema(needed.schema).parquet(path)
-        return estimator.fit(training_frame(own_rows, share_rows, encoding, label, weight, key))
-
-    with scratch_folder(spark) as folder:
-        paths = cycle(split_table(needed, share, folder).values())
-        groves = in_parallel(spark, [partial(grow, number, next(paths)) for number in range(n_groves)])
-    return Forest(encoding, groves, trees)
-
-
-def divide_work(sizes: Counter, settings: ForestSettings) -> tuple[int, int]:
-    """The number of groves, and of shares that the rows are dealt into. Each share serves as many groves."""
-    n_rows, trees = sizes.total(), settings.trees
-    affordable = max(1, min(n_rows // _MIN_SHARE_ROWS, min(sizes.values()) // _MIN_SHARE_MINORITY))
-    # More groves mean fewer visits to rows but more fits; the sum of both costs is lowest here.
-    cheapest = math.isqrt(n_rows * trees // _VISITS_PER_FIT)
-    fewest, most = math.ceil(trees / _MAX_GROVE_TREES), math.ceil(trees / _MIN_GROVE_TREES)
-    n_groves = min(settings.groves or max(fewest, min(cheapest, affordable, most)), trees)
-    return n_groves, max(n for n in range(1, min(n_groves, affordable) + 1) if n_groves % n == 0)
-
-
-def _vote_column(grove: int) -> str:
-    return f"_grove_{grove}"
+    estimator = RandomForestRegressor(
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy="sqrt",
+        weightCol="weight",
+        predictionCol=_VOTE,
+        seed=settings.seed,
+    )
+    frame = training_frame(rows, sizes.total(), encoding, label, weight, key, settings.partitions)
+    return Forest(encoding, fit_model(estimator, frame))

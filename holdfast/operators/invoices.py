@@ -14,7 +14,8 @@ def is_cancellation() -> Column:
 
 
 def _is_positive(name: str) -> Column:
-    return F.col(name).isNotNull() & (F.col(name) > 0)
+    """Spark orders NaN above every number, so it has to be excluded by name."""
+    return F.col(name).isNotNull() & (F.col(name) > 0) & ~F.isnan(name)
 
 
 def _requirements() -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """The class-balanced logistic regression that the forest is compared with."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,14 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.errors import InputError
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.groups import constant_rows
-from holdfast.operators.training import balanced_weight, class_sizes, training_frame
+from holdfast.operators.training import balanced_weight, class_sizes, fit_model, training_frame
 
 INTERCEPT = "(intercept)"
-
-# Every step of the solver is a pass over the rows, so each use asks only for the precision that it shows.
-EXACT_SCORES = 1e-8
-EXACT_OBJECTIVE = 1e-6
-EXACT_RANKING = 1e-4
+TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -28,7 +25,7 @@ class Logistic:
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of label 1."""
-        scored = self.model.transform(df.withColumn("features", self.encoding.vector))
+        scored = self.model.transform(self.encoding.with_vector(df))
         return scored.withColumn(name, vector_to_array("_chances")[1]).drop("features", "_chances")
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
@@ -44,10 +41,13 @@ def fit_logistic(
     label: str = "label",
     key: str = "customer_id",
     max_iter: int = 1000,
-    tolerance: float = EXACT_SCORES,
+    sizes: Counter | None = None,
 ) -> Logistic:
-    """Minimize the class-balanced log loss plus half the squared coefficients, on unscaled features."""
-    sizes = class_sizes(rows, label)
+    """Minimize the class-balanced log loss plus half the squared coefficients, on unscaled features.
+
+    The ``class_sizes`` of the rows are counted unless the caller knows them.
+    """
+    sizes = class_sizes(rows, label) if sizes is None else sizes
     if len(sizes) < 2:
         raise InputError("the training rows hold only one class, or none; both outcomes are needed")
     estimator = LogisticRegression(
@@ -56,10 +56,10 @@ def fit_logistic(
         regParam=1 / sizes.total(),
         standardization=False,
         maxIter=max_iter,
-        tol=tolerance,
+        tol=TOLERANCE,
         probabilityCol="_chances",
         predictionCol="",
         rawPredictionCol="",
     )
     frame = training_frame(rows, sizes.total(), encoding, label, balanced_weight(sizes, label), key)
-    return Logistic(encoding, estimator.fit(frame))
+    return Logistic(encoding, fit_model(estimator, frame))

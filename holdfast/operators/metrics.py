@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column, literal, lookup
 from holdfast.functions.numbers import ratio_or_zero
+from holdfast.runtime import shuffle_partitions
 
 # An estimated ROC area is off by at most 1 / _QUANTILES + 2 / _SKETCH_ACCURACY.
 _QUANTILES = 1_000
@@ -33,6 +34,8 @@ def roc_auc(df: DataFrame, score: str, by: Sequence[str] = (), label: str = "lab
     in_ranges = per_score.repartitionByRange(*by, score).withColumns(
         {"range": F.spark_partition_id(), "wins": F.expr("n_positive / 2 * n_negative")}
     )
+    # Hashing the ranges' numbers instead would send several of them to one task.
+    in_ranges = in_ranges.repartitionById(shuffle_partitions(df.sparkSession), "range")
     totals = _merge_in_order(_merge_in_order(in_ranges, [*by, "range"], score), by, "range")
     return totals.selectExpr(
         *by, "n_positive", "n_negative", "try_divide(wins, double(n_positive) * n_negative) AS auc"

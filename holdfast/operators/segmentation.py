@@ -1,33 +1,27 @@
-"""Customer segments by k-means on standardized features.
-
-Ten starts of MLlib's k-means would read the table some hundred times. Instead Spark condenses the table
-into a bounded number of weighted grid cells, the starts compete on those cells, and only the winner is
-carried on over all rows, one aggregation per step, until the rows stop changing segments. That usually takes
-two steps. No row is sampled away, and an outlier keeps a cell of its own.
-"""
+"""Customer segments by k-means on standardized features: the best of several MLlib starts on all rows."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.errors import InputError
 from holdfast.operators.scaling import Scaling, fit_scaling
 from holdfast.operators.splitting import SEED
+from holdfast.operators.training import fit_model, laid_out
 from holdfast.runtime import in_parallel, materialize
 from holdfast.sources.files import load_parameters, save_parameters
 
 N_SEGMENTS = 4
 STARTS = 10
 MAX_STEPS = 300
-MAX_CELLS = 10_000
-
-# The fit has settled when at most this share of the rows is nearer to another segment's mean.
-_SETTLED_SHARE = 0.002
-# Cells per unit of asinh(z) on the candidate grids, finest first. The last grid is a single cell.
-_RESOLUTIONS = (2**40, 2**24, 2**16, 4096, 1024, 256, 64, 32, 16, 8, 4, 2, 1, 0)
+# Each pass of the seeding picks mostly from the farthest rows, so outliers can use up MLlib's default of two.
+SEEDING_PASSES = 5
 
 
 @dataclass(frozen=True)
@@ -43,10 +37,14 @@ class Segmentation:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``segment``, the lower number on a tie, and the ``distance`` to that segment's mean."""
-        columns = self.scaling.columns
-        placed = self.scaling.standardize(df).withColumn("segment", _nearest(columns, self.centres))
-        to_mean = F.get(_squared_distances(columns, self.means), F.col("segment"))
-        return placed.withColumn("distance", F.sqrt(to_mean)).drop(*columns)
+        placed = self.scaling.standardize(df).withColumns(self.placement())
+        return placed.drop(*self.scaling.columns)
+
+    def placement(self) -> dict[str, Column]:
+        """The ``segment`` and ``distance`` of a standardized row."""
+        segment = _nearest(self.scaling.columns, self.centres)
+        to_mean = F.get(_squared_distances(self.scaling.columns, self.means), segment)
+        return {"segment": segment, "distance": F.sqrt(to_mean)}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaling and the centres to a new JSON file."""
@@ -79,22 +77,37 @@ def fit_segmentations(
     starts: int = STARTS,
     seed: int = SEED,
 ) -> dict[int, Segmentation]:
-    """``fit_segmentation`` for several numbers of segments, which share the scaling and the grid."""
-    stored = materialize(df.select(*features))
-    scaling = fit_scaling(stored, features)
+    """``fit_segmentation`` for several numbers of segments, which share the scaling and the stored points.
+
+    Equal rows become one weighted point, which changes no cost and keeps a very common row out of any one task.
+    The start with the lowest cost wins, unless it left a segment empty and another did not.
+    """
+    if min(counts) < 2:
+        raise InputError("at least two segments are needed")
+    spark, scaling = df.sparkSession, fit_scaling(df, features)
     if not scaling.n_rows:
         return {k: Segmentation(scaling, [], []) for k in counts}
-    points = scaling.standardize(stored).select(*scaling.columns)
-    cells, weights = _condense(points)
+    distinct = laid_out(df.groupBy(*features).agg(F.count("*").alias("_weight")), scaling.n_rows, features)
+    vector = array_to_vector(F.array(*scaling.columns)).alias("features")
+    points = materialize(scaling.standardize(distinct).select(*scaling.columns, vector, "_weight"))
+
+    def run(k: int, start: int) -> tuple[float, np.ndarray]:
+        estimator = KMeans(
+            k=k, maxIter=MAX_STEPS, initSteps=SEEDING_PASSES, weightCol="_weight", seed=seed * starts + start
+        )
+        model = fit_model(estimator, points)
+        return model.summary.trainingCost, np.array(model.clusterCenters())
 
     def fit(k: int) -> Segmentation:
-        random = np.random.default_rng([seed, k])
-        _, best = min((_one_start(cells, weights, k, random) for _ in range(starts)), key=lambda run: run[0])
-        centres, means = _settle(points, best)
+        centres = means = np.empty(0)
+        for _, found in sorted(in_parallel(spark, (partial(run, k, n) for n in range(starts))), key=lambda r: r[0]):
+            centres, means = max((centres, means), _occupied(points, scaling.columns, found), key=lambda c: len(c[0]))
+            if len(centres) == k:
+                break
         order = np.argsort(-means[:, list(features).index(value)], kind="stable")
         return Segmentation(scaling, centres[order].tolist(), means[order].tolist())
 
-    return dict(zip(counts, in_parallel(df.sparkSession, (partial(fit, k) for k in counts))))
+    return dict(zip(counts, in_parallel(spark, (partial(fit, k) for k in counts))))
 
 
 def segment_profile(customers: DataFrame, averages: dict[str, str], *by: str) -> DataFrame:
@@ -120,70 +133,8 @@ def _nearest(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> Colu
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _condense(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the size of each occupied cell, on the finest grid that has at most ``MAX_CELLS``.
-
-    Cells widen away from the origin, so that a heavy tail does not use them all up.
-    """
-    columns = points.columns
-    grids = [", ".join(f"floor(asinh({z}) * {resolution})" for z in columns) for resolution in _RESOLUTIONS]
-    estimates = points.selectExpr(*(f"approx_count_distinct(xxhash64({grid}), 0.15)" for grid in grids))
-    for grid, estimate in zip(grids, estimates.first()):
-        if estimate > MAX_CELLS * 0.8:
-            continue
-        cells = points.groupBy(F.expr(f"array({grid})")).agg(F.count("*"), F.array(*map(F.avg, columns)))
-        found = cells.take(MAX_CELLS + 1)
-        if len(found) <= MAX_CELLS:
-            break
-    _, sizes, means = zip(*sorted(found))
-    return np.array(means), np.array(sizes, dtype=float)
-
-
-def _one_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start (Arthur and Vassilvitskii, 2007) on weighted cells."""
-
-    def gaps_to(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(centres[:, [axis]] - cells[:, axis]) for axis in range(cells.shape[1]))
-
-    chosen, pull = [], weights
-    while len(chosen) < k and pull.any():
-        chosen.append(random.choice(len(cells), p=pull / pull.sum()))
-        pull = weights * gaps_to(cells[chosen]).min(axis=0)
-
-    centres, owners = cells[chosen], None
-    for _ in range(MAX_STEPS):
-        gaps = gaps_to(centres)
-        previous, owners = owners, gaps.argmin(axis=0)
-        if np.array_equal(previous, owners):
-            break
-        mass = np.bincount(owners, weights)
-        sums = np.column_stack([np.bincount(owners, weights * axis) for axis in cells.T])
-        centres = sums[mass > 0] / mass[mass > 0, None]
-    return float(weights @ gaps.min(axis=0)), centres
-
-
-def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Step over all rows until they settle; return the centres and the means of the rows nearest to them."""
-    means, _ = _step(points, centres, centres)
-    for _ in range(MAX_STEPS):
-        none_lost = means.shape == centres.shape
-        if none_lost and np.allclose(means, centres, rtol=0, atol=1e-12):
-            break
-        next_means, moved_share = _step(points, means, centres)
-        if none_lost and moved_share <= _SETTLED_SHARE:
-            break
-        centres, means = means, next_means
-    return centres, means
-
-
-def _step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of the rows nearest to each centre, and the share of rows that ``earlier`` placed otherwise."""
-    columns = points.columns
-    placed = points.withColumns({"segment": _nearest(columns, centres), "was": _nearest(columns, earlier)})
-    segments = placed.groupBy("segment").agg(
-        F.count("*"), F.expr("count_if(segment != was)"), F.array(*map(F.avg, columns))
-    )
-    _, sizes, moved, means = zip(*sorted(segments.collect()))
-    return np.array(means), sum(moved) / sum(sizes)
+def _occupied(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centres that some row is nearest to, and the means of those rows."""
+    mean = F.array(*(F.sum(F.col(column) * F.col("_weight")) / F.sum("_weight") for column in columns))
+    segments, means = zip(*sorted(points.groupBy(_nearest(columns, centres)).agg(mean).collect()))
+    return centres[list(segments)], np.array(means)

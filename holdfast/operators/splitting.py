@@ -5,6 +5,7 @@ or task retries. ``randomSplit`` and ``sampleBy`` offer neither that nor exact s
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from typing import Any
 
@@ -34,9 +35,17 @@ def holdout_quotas(sizes: Mapping[Any, int], share: float) -> dict[Any, int]:
 
 def stratified_split(df: DataFrame, by: str, key: str, test_share: float, seed: int = SEED) -> DataFrame:
     """Add ``is_test``, true for ``ceil(n * test_share)`` rows that keep the proportions of ``by``."""
+    return split_with_sizes(df, by, key, test_share, seed)[0]
+
+
+def split_with_sizes(
+    df: DataFrame, by: str, key: str, test_share: float, seed: int = SEED
+) -> tuple[DataFrame, Counter, Counter]:
+    """``stratified_split``, with the size of each stratum in all and outside the holdout."""
     shuffled = _shuffled(df, by, key, seed)
-    quota = lookup(by, holdout_quotas(shuffled.sizes, test_share), "bigint")
-    return shuffled.rows.withColumn("is_test", F.col("_draw") <= quota).drop("_draw")
+    sizes, quotas = Counter(shuffled.sizes), Counter(holdout_quotas(shuffled.sizes, test_share))
+    rows = shuffled.rows.withColumn("is_test", F.col("_draw") <= lookup(by, quotas, "bigint")).drop("_draw")
+    return rows, sizes, sizes - quotas
 
 
 def stratified_folds(df: DataFrame, by: str, key: str, folds: int, seed: int = SEED) -> DataFrame:

@@ -14,7 +14,7 @@ from holdfast.functions.numbers import round_amount, round_rate
 from holdfast.operators.priority import action_counts
 from holdfast.operators.ranking import Ranking
 from holdfast.operators.segmentation import segment_profile
-from holdfast.operators.uplift import compare_targeting
+from holdfast.operators.uplift import TARGETED_SHARE, compare_targeting
 from holdfast.sources.reports import BUSINESSES, CHURN_SUMMARY, UPLIFT, UPLIFT_SUMMARY
 
 REPORTED_DRIVERS = 8
@@ -80,7 +80,7 @@ def domain_summary(
     )
 
 
-def uplift_summary(title: str, scored: DataFrame, top_share: float = 0.2) -> DataFrame:
+def uplift_summary(title: str, scored: DataFrame, top_share: float = TARGETED_SHARE) -> DataFrame:
     """The summary of an experiment, from its scored holdout."""
     overlap = F.struct(
         F.col("top_share").alias("top_pct_compared"),

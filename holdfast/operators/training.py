@@ -1,31 +1,40 @@
 """What a model fit needs first: enough rows of both classes, a holdout, weights and a repeatable layout."""
 
 import math
+import threading
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
 from holdfast.functions.columns import first_match, lookup
 from holdfast.operators.encoding import Encoding, Features, fit_encoding
-from holdfast.operators.splitting import SEED, stratified_split
+from holdfast.operators.splitting import SEED, split_with_sizes
 from holdfast.runtime import in_parallel
 
 MIN_ROWS = 4
+ROWS_PER_TASK = 100_000
+# Each running fit caches a copy of its rows and has the application merge its statistics.
+CONCURRENT_FITS = 16
 
-_MIN_PARTITION_ROWS = 5_000
-_MAX_PARTITION_ROWS = 500_000
+_fit_slots = threading.BoundedSemaphore(CONCURRENT_FITS)
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """Stored rows marked with ``is_test``, and an encoding that knows the levels of all of them."""
+    """Stored rows marked with ``is_test``, and an encoding that knows the levels of all of them.
+
+    ``sizes`` counts the rows of each stratum, and ``training_sizes`` those that are not held out.
+    """
 
     rows: DataFrame
+    sizes: Counter
+    training_sizes: Counter
     encoding: Encoding
 
     @property
@@ -46,8 +55,9 @@ def hold_out(
     seed: int = SEED,
 ) -> Holdout:
     """Set a stratified share of the rows aside for testing."""
-    steps = [partial(stratified_split, df, by, key, share, seed), partial(fit_encoding, df, features)]
-    return Holdout(*in_parallel(df.sparkSession, steps))
+    steps = [partial(split_with_sizes, df, by, key, share, seed), partial(fit_encoding, df, features)]
+    split, encoding = in_parallel(df.sparkSession, steps)
+    return Holdout(*split, encoding)
 
 
 def class_sizes(df: DataFrame, label: str = "label") -> Counter:
@@ -88,15 +98,24 @@ def balanced_weight(sizes: Mapping[int, int], label: str = "label") -> Column:
     return lookup(label, {value: n_rows / (len(sizes) * size) for value, size in sizes.items()}, "double")
 
 
+def laid_out(rows: DataFrame, n_rows: int, key: Sequence[str], min_partitions: int = 1) -> DataFrame:
+    """The rows in the same tasks and order on every run, with at most about ``ROWS_PER_TASK`` in each.
+
+    MLlib draws its random numbers per partition and in row order, so both follow from a unique ``key`` and the
+    number of rows, never from the cluster or the input files.
+    """
+    return rows.repartition(max(min_partitions, math.ceil(n_rows / ROWS_PER_TASK)), *key).sortWithinPartitions(*key)
+
+
 def training_frame(
-    rows: DataFrame, n_rows: int, encoding: Encoding, label: str, weight: Column, key: str
+    rows: DataFrame, n_rows: int, encoding: Encoding, label: str, weight: Column, key: str, min_partitions: int = 1
 ) -> DataFrame:
-    """``features``, ``label`` and ``weight`` for MLlib, laid out the same way on every run.
+    """``features``, ``label`` and ``weight`` of all rows, ``laid_out`` for MLlib."""
+    encoded = encoding.with_vector(laid_out(rows, n_rows, [key], min_partitions))
+    return encoded.select("features", F.col(label).alias("label"), weight.alias("weight"))
 
-    MLlib draws its random numbers per partition and in row order, so both are fixed by the keys and their
-    number, never by the cluster. Each partition sends its own statistics on every pass, which is why their
-    count only grows with the square root of the rows until they are full.
-    """
-    partitions = max(1, math.isqrt(n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    laid_out = rows.repartition(partitions, key).sortWithinPartitions(key)
-    return laid_out.select(encoding.vector, F.col(label).alias("label"), weight.alias("weight"))
+
+def fit_model(estimator: Estimator, frame: DataFrame) -> Model:
+    """Fit as soon as fewer than ``CONCURRENT_FITS`` other fits are running."""
+    with _fit_slots:
+        return estimator.fit(frame)

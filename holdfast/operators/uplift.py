@@ -20,6 +20,7 @@ from holdfast.operators.ranking import global_rank
 from holdfast.runtime import in_parallel
 
 UNIT = "unit_id"
+TARGETED_SHARE = 0.2
 
 
 def select_arm(df: DataFrame, arm: str) -> DataFrame:
@@ -65,7 +66,7 @@ def with_cell_scores(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     return lookup_join(rows, cells.dropna(subset="uplift_score"), cell, UNIT, "inner")
 
 
-def compare_targeting(scored: DataFrame, top_shares: Sequence[float] = (0.2,)) -> DataFrame:
+def compare_targeting(scored: DataFrame, top_shares: Sequence[float] = (TARGETED_SHARE,)) -> DataFrame:
     """One row per ``top_share``: how many rows the lists of both scores share, and whether uplift is real.
 
     ``overlap_share`` is relative to one list of ``n_top`` rows. ``lift_top_decile`` and

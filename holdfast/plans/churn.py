@@ -15,14 +15,14 @@ from holdfast.functions.value import lifetime_value
 from holdfast.operators.encoding import Features
 from holdfast.operators.figures import report_tables
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
-from holdfast.operators.logistic import EXACT_RANKING, EXACT_SCORES, Logistic, fit_logistic
+from holdfast.operators.logistic import Logistic, fit_logistic
 from holdfast.operators.metrics import classification_report, predict_label, roc_auc
 from holdfast.operators.priority import priority_matrix
-from holdfast.operators.segmentation import Segmentation, fit_segmentation
+from holdfast.operators.segmentation import N_SEGMENTS, Segmentation, fit_segmentation
 from holdfast.operators.splitting import SEED
 from holdfast.operators.summaries import domain_summary
-from holdfast.operators.training import Holdout, class_sizes, hold_out, require_trainable
-from holdfast.plans.analysis import Analysis, Run
+from holdfast.operators.training import Holdout, hold_out, require_trainable
+from holdfast.plans.analysis import Analysis, JobSettings, Run
 from holdfast.runtime import in_parallel, materialize, spread
 from holdfast.sources.reports import CHURN_SUMMARY
 
@@ -53,9 +53,9 @@ class Business:
     def segment_features(self) -> list[str]:
         return list(self.segment_averages.values())
 
-    def fit_segments(self, customers: DataFrame, seed: int = SEED) -> Segmentation:
-        """The business's four segments."""
-        return fit_segmentation(customers, self.segment_features, self.segment_value, seed=seed)
+    def fit_segments(self, customers: DataFrame, k: int = N_SEGMENTS, seed: int = SEED) -> Segmentation:
+        """The business's segments."""
+        return fit_segmentation(customers, self.segment_features, self.segment_value, k, seed=seed)
 
     def segment_table(self, customers: DataFrame) -> DataFrame:
         """Each customer's segment, with the features behind it and the distance to its mean."""
@@ -63,9 +63,10 @@ class Business:
         return segmented.select("customer_id", *self.segment_features, "segment", "distance")
 
     def hold_out(self, customers: DataFrame, seed: int = SEED) -> Holdout:
-        """Check that a model can be fitted, and set a quarter of the customers aside to test it."""
-        require_trainable(class_sizes(customers), f"the {self.name} input")
-        return hold_out(customers, self.features.present_in(customers), seed=seed)
+        """Set a quarter of the customers aside to test a model, and check that one can be fitted."""
+        holdout = hold_out(customers, self.features.present_in(customers), seed=seed)
+        require_trainable(holdout.sizes, f"the {self.name} input")
+        return holdout
 
 
 @dataclass(frozen=True)
@@ -81,13 +82,11 @@ class ChurnModels:
         return self.logistic.score(by_forest, MODEL_SCORES["logistic_regression"])
 
 
-def train_churn_models(
-    holdout: Holdout, settings: ForestSettings = ForestSettings(), tolerance: float = EXACT_SCORES
-) -> ChurnModels:
+def train_churn_models(holdout: Holdout, settings: ForestSettings = ForestSettings()) -> ChurnModels:
     """Fit the forest and the logistic model at the same time."""
     fits = [
-        partial(fit_forest, holdout.training, holdout.encoding, settings),
-        partial(fit_logistic, holdout.training, holdout.encoding, tolerance=tolerance),
+        partial(fit_forest, holdout.training, holdout.encoding, settings, sizes=holdout.training_sizes),
+        partial(fit_logistic, holdout.training, holdout.encoding, sizes=holdout.training_sizes),
     ]
     return ChurnModels(*in_parallel(holdout.rows.sparkSession, fits))
 
@@ -99,7 +98,7 @@ def holdout_scores(scored: DataFrame) -> DataFrame:
 
 
 def analyse_churn(
-    customers: DataFrame, business: Business, settings: ForestSettings, **tables: DataFrame
+    customers: DataFrame, business: Business, settings: JobSettings, **tables: DataFrame
 ) -> Analysis:
     """Give every customer a segment, churn probability, lifetime value and action.
 
@@ -107,14 +106,14 @@ def analyse_churn(
     are saved with the analysis.
     """
     spark = customers.sparkSession
-    holdout = business.hold_out(customers, settings.seed)
+    holdout = business.hold_out(customers, settings.forest.seed)
     fits = [
-        partial(train_churn_models, holdout, settings, EXACT_RANKING),
-        partial(business.fit_segments, customers, settings.seed),
+        partial(train_churn_models, holdout, settings.forest),
+        partial(business.fit_segments, holdout.rows, settings.n_segments, settings.forest.seed),
     ]
     models, segmentation = in_parallel(spark, fits)
     valued = segmentation.assign(models.score(holdout.rows)).withColumn(
-        "clv", lifetime_value(business.monthly_value())
+        "clv", lifetime_value(business.monthly_value(), horizon_months=settings.horizon_months)
     )
     scored = materialize(valued)
 

@@ -9,7 +9,7 @@ from holdfast.functions.value import NO_TIER, risk_tier
 from holdfast.operators.encoding import fit_encoding
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
 from holdfast.operators.groups import union_all
-from holdfast.operators.logistic import EXACT_OBJECTIVE, fit_logistic
+from holdfast.operators.logistic import fit_logistic
 from holdfast.operators.metrics import calibration, with_auc
 from holdfast.operators.splitting import stratified_folds
 from holdfast.operators.training import Holdout
@@ -55,7 +55,7 @@ def subscription_logistic_coefficients(spark: SparkSession, data_dir: str) -> Da
     """The direction and size of each feature's effect on the log odds of churn."""
     customers = _model_rows(load_table(spark, data_dir, "subscribers"))
     encoding = fit_encoding(customers, SUBSCRIPTION.features)
-    return fit_logistic(customers, encoding, tolerance=EXACT_OBJECTIVE).coefficients(spark)
+    return fit_logistic(customers, encoding).coefficients(spark)
 
 
 def subscription_out_of_fold_scores(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.groups import union_all
 from holdfast.operators.lookups import attach_scores
 from holdfast.operators.scaling import fit_scaling
 from holdfast.operators.segmentation import Segmentation, fit_segmentations, segment_profile
@@ -37,8 +36,12 @@ def subscription_segment_count_sweep(spark: SparkSession, data_dir: str) -> Data
     fitted = fit_segmentations(
         customers, SUBSCRIPTION.segment_features, SUBSCRIPTION.segment_value, SEGMENT_COUNTS
     )
-    assigned = [model.assign(customers).withColumn("k", F.lit(k)) for k, model in fitted.items()]
-    return segment_profile(union_all(assigned), SUBSCRIPTION.segment_averages, "k")
+    placements = [
+        F.struct(F.lit(k).alias("k"), *(value.alias(name) for name, value in model.placement().items()))
+        for k, model in fitted.items()
+    ]
+    assigned = fitted[SEGMENT_COUNTS[0]].scaling.standardize(customers).select("*", F.inline(F.array(*placements)))
+    return segment_profile(assigned, SUBSCRIPTION.segment_averages, "k")
 
 
 def subscription_segment_migration(

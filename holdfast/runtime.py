@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+CONCURRENT_ACTIONS = 10
 
 _folder_lock = threading.Lock()
 
@@ -50,6 +52,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Give every core some of the rows before work that is costly per row. A large table stays as it is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
@@ -57,11 +64,11 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
-    """Run independent Spark actions at the same time and return their results in order.
+    """Run independent Spark actions, up to ``CONCURRENT_ACTIONS`` at a time, and return their results in order.
 
     The actions inherit the caller's job group and scheduler pool, so cancelling the caller cancels them.
     """
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(action) for action in inheriting]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from holdfast.errors import InputError
-from holdfast.operators.encoding import MAX_LEVELS, Features, fit_encoding
+from holdfast.operators.encoding import Features, fit_encoding
 from holdfast.operators.scaling import fit_scaling
 from holdfast.operators.splitting import holdout_quotas, stratified_split
 from holdfast.operators.training import require_trainable
@@ -39,6 +39,7 @@ def test_encoding_matches_pandas_dummies_and_scores_unseen_levels_like_null(spar
     dummies = pd.get_dummies(as_pandas(rows), columns=["x", "y", "z"], drop_first=True)
     assert encoding.names == list(dummies.columns)
     assert [row[0] for row in rows.select(encoding.values).collect()] == dummies.astype(float).values.tolist()
+    np.testing.assert_equal([row.features.toArray() for row in encoding.with_vector(rows).collect()], dummies.values)
 
     later = frame(spark, schema, [(1, "new", "東", "new"), (1, None, "東", None)])
     unseen, missing = later.select(encoding.values, encoding.count_unseen()).collect()
@@ -47,7 +48,14 @@ def test_encoding_matches_pandas_dummies_and_scores_unseen_levels_like_null(spar
 
 def test_an_identifier_is_refused_as_a_category(spark):
     with pytest.raises(InputError, match="levels"):
-        fit_encoding(spark.range(MAX_LEVELS + 1), Features((), ("id",)))
+        fit_encoding(spark.range(5_001), Features((), ("id",)))
+
+
+def test_a_wide_encoding_is_sparse(spark):
+    rows = spark.range(6_000).selectExpr("id", "7 AS n")
+    encoding = fit_encoding(rows, Features(("n",), ("id",), max_levels=6_000))
+    vector = encoding.with_vector(rows.where("id = 1")).first().features
+    assert (vector.size, list(vector.indices), list(vector.values)) == (6_000, [0, 1], [7, 1])
 
 
 def test_viewer_queries_tolerate_absent_optional_columns(spark, small_dir, tmp_path):

@@ -1,14 +1,15 @@
 """The logistic model against Newton's method, and the forests by their accuracy on rows they never saw."""
 
-from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from holdfast.errors import InputError
 from holdfast.operators.encoding import Encoding
-from holdfast.operators.forest import Forest, ForestSettings, divide_work, fit_forest
+from holdfast.operators.forest import Forest, ForestSettings, fit_forest
 from holdfast.operators.logistic import fit_logistic
 from holdfast.plans.experiment.job import (
     uplift_best_mail_per_customer,
@@ -23,8 +24,7 @@ from holdfast.plans.retail.models import retail_out_of_time_churn_model
 from holdfast.plans.subscription import models as subscription
 from holdfast.plans.subscription import sql as subscription_sql
 from holdfast.plans.subscription.customers import CATEGORIES, SUBSCRIPTION
-from holdfast.sources.outputs import Output
-from tests.support import SMALL_FOREST, as_pandas, pairwise_auc, sql_as_pandas, table, together
+from tests.support import SMALL_FOREST, SMALL_JOB, as_pandas, pairwise_auc, sql_as_pandas, table, together
 
 
 class PlainLogistic:
@@ -77,7 +77,7 @@ def test_logistic_model_refuses_one_class(spark):
 def test_forest_finds_rare_rates_whatever_the_layout_and_after_reloading(spark, tmp_path):
     # One row in twenty is positive where x is 0, and one in five where it is 1.
     rows = spark.range(12_000).selectExpr("id", "id % 2 AS x", "int(id div 2 % if(id % 2 = 0, 20, 5) = 0) AS label")
-    encoding, settings = Encoding(["x"], {}), ForestSettings(trees=21, groves=2)
+    encoding, settings = Encoding(["x"], {}), ForestSettings(trees=21)
     plain, shuffled, balanced = together(
         lambda: fit_forest(rows, encoding, settings, key="id", balanced=False),
         lambda: fit_forest(rows.repartition(5), encoding, settings, key="id", balanced=False),
@@ -88,26 +88,21 @@ def test_forest_finds_rare_rates_whatever_the_layout_and_after_reloading(spark,
     def scores(forest):
         return [row.churn_prob for row in forest.score(rows.where("id < 2")).collect()]
 
-    assert sum(grove.getNumTrees for grove in plain.groves) == 21
+    assert plain.model.getNumTrees == 21
     assert scores(plain) == pytest.approx([0.05, 0.2], abs=0.01)
     assert scores(plain) == scores(shuffled) == scores(Forest.load(spark, f"{tmp_path}/forest"))
     assert scores(balanced) == pytest.approx([0.35 / 1.3, 1.4 / 2.2], abs=0.02)
 
 
-@pytest.mark.parametrize(
-    ("sizes", "groves", "expected"),
-    [
-        ((300, 100), None, (6, 1)),
-        ((7_000, 3_000), None, (6, 3)),
-        ((500_000, 100_000), None, (12, 12)),
-        ((10**9, 10**8), None, (60, 60)),
-        ((10**9, 150), None, (6, 1)),
-        ((10**9, 10**8), 6, (6, 6)),
-        ((10**9, 10**8), 1, (1, 1)),
-    ],
-)
-def test_rows_are_only_dealt_out_when_every_share_stays_large(sizes, groves, expected):
-    assert divide_work(Counter(dict(enumerate(sizes))), ForestSettings(groves=groves)) == expected
+@pytest.mark.parametrize("n_rows", [300, 250_000])
+def test_one_fit_of_the_same_shape_gets_every_row_at_any_size(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "int(id % 4 = 0) AS label")
+    with mock.patch.object(RandomForestRegressor, "fit", autospec=True) as fit:
+        fit_forest(rows, Encoding(["id"], {}), key="id")
+    [((estimator, frame), _)] = fit.call_args_list
+    assert frame.select("features").distinct().count() == n_rows
+    shape = estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getMinInstancesPerNode()
+    assert (*shape, estimator.getSubsamplingRate(), estimator.getBootstrap()) == (300, 8, 10, 1.0, True)
 
 
 def test_both_models_are_tested_on_the_same_viewers(spark, medium_dir):
@@ -176,7 +171,7 @@ def test_out_of_time_model_scores_the_last_cutoff_without_leakage(spark, medium_
 
 def test_mailing_list_and_deciles_follow_the_same_uplift_ranking(spark, medium_dir, tmp_path):
     ranked, deciles = together(
-        lambda: as_pandas(uplift_mailing_list(spark, medium_dir, str(tmp_path), SMALL_FOREST)),
+        lambda: as_pandas(uplift_mailing_list(spark, medium_dir, str(tmp_path), SMALL_JOB)),
         lambda: as_pandas(uplift_decile_lift(spark, medium_dir, SMALL_FOREST)).sort_values("decile"),
     )
     ranked = ranked.merge(table(medium_dir, "campaign_recipients"))
@@ -185,7 +180,7 @@ def test_mailing_list_and_deciles_follow_the_same_uplift_ranking(spark, medium_d
     assert ranked.selected.eq(ranked.uplift_rank <= len(ranked) // 5).all()
     assert ranked.is_test.sum() == -(-len(ranked) * 3 // 10)
     assert ranked.womens[ranked.selected].mean() > ranked.womens.mean()
-    exported = spark.read.csv(Output(spark, tmp_path).current().path("mailing_list"), header=True)
+    exported = spark.read.csv(f"{tmp_path}/mailing_list", header=True)
     assert sorted(int(row.unit_id) for row in exported.collect()) == sorted(ranked.unit_id[ranked.selected])
 
     tested = ranked[ranked.is_test]

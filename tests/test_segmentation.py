@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.operators import segmentation
 from holdfast.operators.segmentation import Segmentation, fit_segmentation
 from holdfast.plans.media.customers import MEDIA, media_segments
 from holdfast.plans.retail.customers import RETAIL, retail_segment_profile, retail_segments
@@ -28,7 +27,7 @@ def assert_good_segments(rows, features, value):
     assert rows.groupby("segment")[value].mean().round(9).is_monotonic_decreasing
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["large_dir", "odd_dir"])
 def test_each_business_gets_four_tight_segments_in_order_of_value(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     results = together(
@@ -44,9 +43,8 @@ def test_each_business_gets_four_tight_segments_in_order_of_value(request, spark
     np.testing.assert_allclose(profile.avg_monetary, shoppers.monetary.mean())
 
 
-def test_a_coarse_grid_still_finds_an_outlier_and_a_hot_point(spark, monkeypatch):
-    monkeypatch.setattr(segmentation, "MAX_CELLS", 60)
-    points = np.vstack([np.random.default_rng(0).lognormal(size=(2000, 2)), [[1.0, 3.0]] * 1000, [[1e6, 0.0]]])
+def test_many_distinct_points_with_an_outlier_and_a_hot_point_whatever_the_layout(spark):
+    points = np.vstack([np.random.default_rng(0).lognormal(size=(20_000, 2)), [[1.0, 3.0]] * 10_000, [[1e6, 0.0]]])
     rows = frame(spark, "a double, b double", points.tolist())
     fitted, refitted = together(
         lambda: fit_segmentation(rows, "ab", "a"), lambda: fit_segmentation(rows.repartition(3), "ab", "a")
@@ -57,6 +55,13 @@ def test_a_coarse_grid_still_finds_an_outlier_and_a_hot_point(spark, monkeypatch
     np.testing.assert_allclose(fitted.centres, refitted.centres, atol=1e-9)
 
 
+def test_ten_features_get_four_segments(spark):
+    names, draw = [f"x{number}" for number in range(10)], np.random.default_rng(1)
+    points = draw.normal(size=(50_000, 10)) + draw.normal(scale=2, size=(4, 10))[draw.integers(4, size=50_000)]
+    rows = frame(spark, ", ".join(f"{name} double" for name in names), points.tolist())
+    assert_good_segments(as_pandas(fit_segmentation(rows, names, "x0").assign(rows)), names, "x0")
+
+
 def test_fewer_distinct_points_than_segments_get_one_each(spark):
     rows = frame(spark, "a int, b int", [(1, 5), (1, 5), (9, 5)])
     assigned = fit_segmentation(rows, "ab", "a").assign(rows).collect()
