@@ -9,19 +9,71 @@ from pyspark.sql import SparkSession
 
 from holdfast.errors import InputError
 from holdfast.operators.forest import ForestSettings
-from holdfast.plans.analysis import SUMMARY
+from holdfast.plans.analysis import SUMMARY, JobSettings
 from holdfast.plans.portfolio.job import JOBS, portfolio_outcomes, run_portfolio
 from holdfast.session import session_builder
+from holdfast.sources.inputs import ReadOptions
+
+
+def _add_settings(parser: argparse.ArgumentParser) -> None:
+    job, forest = JobSettings(), ForestSettings()
+    for option, default, meaning in (
+        ("--segments", job.n_segments, "number of customer segments"),
+        ("--horizon-months", job.horizon_months, "months that lifetime value looks ahead"),
+        ("--inactive-after-days", job.inactive_after_days, "days of silence beyond which a shop customer has churned"),
+        ("--targeted-share", job.targeted_share, "share of recipients that a mailing may reach"),
+        ("--trees", forest.trees, "trees per forest"),
+        ("--depth", forest.depth, "greatest depth of a tree"),
+        ("--min-leaf-rows", forest.min_leaf_rows, "fewest rows in a leaf"),
+        ("--partitions", forest.partitions, "fewest tasks that share the fit of a forest"),
+        ("--seed", forest.seed, "seed of splits, segments and forests"),
+    ):
+        parser.add_argument(option, type=type(default), default=default, help=f"{meaning} (default: {default})")
+
+
+def _settings(args: argparse.Namespace) -> JobSettings:
+    forest = ForestSettings(args.trees, args.depth, args.min_leaf_rows, args.partitions, args.seed)
+    return JobSettings(forest, args.segments, args.horizon_months, args.inactive_after_days, args.targeted_share)
+
+
+def _column_pair(text: str) -> tuple[str, str]:
+    theirs, _, ours = text.rpartition("=")
+    if not (theirs and ours):
+        raise argparse.ArgumentTypeError(f"expected THEIRS=OURS, got {text!r}")
+    return theirs, ours
+
+
+def _add_read_options(parser: argparse.ArgumentParser, name: str, prefix: str) -> None:
+    """The options for the input of the analysis ``name``, each spelled with the ``prefix``."""
+    group = parser.add_argument_group(f"reading the {name} input")
+    group.add_argument(
+        f"--{prefix}column",
+        dest=f"{name}_columns",
+        action="append",
+        type=_column_pair,
+        metavar="THEIRS=OURS",
+        help="read a column under another name; may be repeated",
+    )
+    group.add_argument(
+        f"--{prefix}date-format", dest=f"{name}_date_format", metavar="PATTERN", help="such as 'dd/MM/yyyy HH:mm'"
+    )
+    group.add_argument(
+        f"--{prefix}no-multiline",
+        dest=f"{name}_multiline",
+        action="store_false",
+        help="no CSV field holds a line break, so many tasks can read one file",
+    )
+
+
+def _read_options(args: argparse.Namespace, name: str) -> ReadOptions:
+    given = vars(args)
+    return ReadOptions(dict(given[f"{name}_columns"] or ()), given[f"{name}_date_format"], given[f"{name}_multiline"])
 
 
 def _parser() -> argparse.ArgumentParser:
-    defaults = ForestSettings()
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="location to publish the results at")
-    shared.add_argument("--trees", type=int, default=defaults.trees, help="trees per forest")
-    shared.add_argument("--depth", type=int, default=defaults.depth, help="greatest depth of a tree")
-    shared.add_argument("--groves", type=int, help="parts to grow a forest in; by default more for larger inputs")
-    shared.add_argument("--seed", type=int, default=defaults.seed, help="seed of splits, segments and forests")
+    _add_settings(shared)
 
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer retention analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -29,28 +81,26 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         what = f"{job.table.replace('_', ' ')} as Parquet or CSV"
         portfolio.add_argument(f"--{name}", metavar="PATH", help=f"{what}; skipped if left out")
+        _add_read_options(portfolio, name, f"{name}-")
         single = commands.add_parser(name, parents=[shared], help=f"run the {name} analysis")
-        single.add_argument("--input", required=True, metavar="PATH", help=what)
+        single.add_argument("--input", dest=name, required=True, metavar="PATH", help=what)
+        _add_read_options(single, name, "")
     return parser
 
 
-def _run_portfolio(spark: SparkSession, inputs: dict[str, str], output: str, settings: ForestSettings) -> int:
-    published = run_portfolio(spark, inputs, output, settings)
-    outcomes = portfolio_outcomes(spark, published)
-    outcomes.show(truncate=False)
-    print(f"Published {published.folder}", file=sys.stderr)
-    return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
-
-
-def _run_analysis(spark: SparkSession, name: str, source: str, output: str, settings: ForestSettings) -> int:
-    try:
-        published = JOBS[name].run(spark, source, output, settings).version
-    except InputError as error:
-        print(f"holdfast: {error}", file=sys.stderr)
-        return 1
-    print(spark.read.text(published.path(SUMMARY)).first().value)
+def _run(spark: SparkSession, args: argparse.Namespace, inputs: dict[str, str]) -> int:
+    settings, options = _settings(args), {name: _read_options(args, name) for name in inputs}
+    if args.command == "portfolio":
+        published = run_portfolio(spark, inputs, args.output, settings, options)
+        outcomes = portfolio_outcomes(spark, published)
+        outcomes.show(truncate=False)
+        succeeded = outcomes.where("status = 'failed'").isEmpty()
+    else:
+        name, succeeded = args.command, True
+        published = JOBS[name].run(spark, inputs[name], args.output, settings, options[name]).version
+        print(spark.read.text(published.path(SUMMARY)).first().value)
     print(f"Published {published.folder}", file=sys.stderr)
-    return 0
+    return 0 if succeeded else 1
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,12 +108,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     inputs = {name: path for name, path in vars(args).items() if name in JOBS and path}
-    if args.command == "portfolio" and not inputs:
-        parser.error("portfolio needs the input of at least one analysis")
+    if not inputs:
+        parser.error("the input of at least one analysis is needed")
 
     logging.basicConfig(level=logging.WARNING)
-    settings = ForestSettings(args.trees, args.depth, args.groves, args.seed)
-    spark = session_builder(f"holdfast {args.command}").getOrCreate()
-    if args.command == "portfolio":
-        return _run_portfolio(spark, inputs, args.output, settings)
-    return _run_analysis(spark, args.command, args.input, args.output, settings)
+    try:
+        return _run(session_builder(f"holdfast {args.command}").getOrCreate(), args, inputs)
+    except InputError as error:
+        print(f"holdfast: {error}", file=sys.stderr)
+        return 1

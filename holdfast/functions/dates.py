@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column
 
-_ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
+_ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?\z"
+_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})((?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?)\z"
+_FEED_ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_FEED_MONTH_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
 
 
 def days(count: Column | int) -> Column:
@@ -35,8 +37,24 @@ def month_start(number: ColumnOrName) -> Column:
     return F.make_date((number / 12).cast("int"), number % 12 + 1, F.lit(1))
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read ``7/23/2025 9:08`` or ``2025-07-23 09:08:00``; other text and impossible times give null."""
+def parse_timestamp(text: ColumnOrName, fmt: str | None = None) -> Column:
+    """Read an ISO date, alone or with a time, or else a month-first one such as ``7/23/2025 9:08``.
+
+    ``fmt``, a Spark datetime pattern such as ``dd/MM/yyyy HH:mm``, is tried first and rules out the month-first
+    reading. Other text, text with a time zone and impossible times give null.
+    """
+    text = F.trim(text)
+    iso = F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
+    if fmt:
+        # The one parser of patterns that neither fails on other text nor goes through the session's time zone.
+        declared = F.from_json(F.to_json(F.struct(text.alias("at"))), "at timestamp_ntz", {"timestampNTZFormat": fmt})
+        return F.coalesce(declared["at"], iso)
+    month_first = F.nullif(F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4"), text)
+    return F.coalesce(iso, month_first.try_cast("timestamp_ntz"))
+
+
+def parse_feed_timestamp(text: ColumnOrName) -> Column:
+    """Read only the two spellings that delivered feeds may use: ``7/23/2025 9:08`` and ``2025-07-23 09:08:00``."""
     text = as_column(text)
-    from_month_first = F.nullif(F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2 $4:00"), text)
-    return F.when(text.rlike(_ISO), text).otherwise(from_month_first).try_cast("timestamp_ntz")
+    from_month_first = F.nullif(F.regexp_replace(text, _FEED_MONTH_FIRST, "$3-$1-$2 $4:00"), text)
+    return F.when(text.rlike(_FEED_ISO), text).otherwise(from_month_first).try_cast("timestamp_ntz")

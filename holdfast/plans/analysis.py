@@ -1,20 +1,53 @@
 """What a whole analysis produces, and the job that takes it from an input location to an output location."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.errors import InputError
+from holdfast.functions.value import HORIZON_MONTHS
 from holdfast.operators.forest import ForestSettings
+from holdfast.operators.rfm import INACTIVE_AFTER_DAYS
+from holdfast.operators.segmentation import N_SEGMENTS
+from holdfast.operators.uplift import TARGETED_SHARE
 from holdfast.runtime import in_parallel
+from holdfast.sources.inputs import ReadOptions, read_input
 from holdfast.sources.layouts import Layout
 from holdfast.sources.outputs import Output, Version
 from holdfast.sources.reports import read_report, write_report
-from holdfast.sources.tables import read_table, table_path, write_scored, write_table
+from holdfast.sources.tables import table_path, write_scored, write_table
 
 SCORED = "scored_customers"
 SUMMARY = "summary"
+UNREADABLE = "unreadable_records"
+
+
+@dataclass(frozen=True)
+class JobSettings:
+    """A business's own choices. Each analysis reads those that concern it.
+
+    A shop customer has churned after more than ``inactive_after_days`` without a purchase. Lifetime value looks
+    ``horizon_months`` ahead. ``targeted_share`` is the share of an experiment's recipients that a mailing may reach.
+    The forest's seed is also that of splits and segments.
+    """
+
+    forest: ForestSettings = ForestSettings()
+    n_segments: int = N_SEGMENTS
+    horizon_months: int = HORIZON_MONTHS
+    inactive_after_days: int = INACTIVE_AFTER_DAYS
+    targeted_share: float = TARGETED_SHARE
+
+    def __post_init__(self):
+        limits = {
+            "n_segments must be at least 2": self.n_segments >= 2,
+            "horizon_months must be positive": self.horizon_months > 0,
+            "inactive_after_days must be positive": self.inactive_after_days > 0,
+            "targeted_share must be from 0 to 1": 0 <= self.targeted_share <= 1,
+        }
+        if broken := [limit for limit, holds in limits.items() if not holds]:
+            raise InputError("; ".join(broken))
 
 
 @dataclass(frozen=True)
@@ -35,9 +68,11 @@ class Analysis:
         in_parallel(self.scored.sparkSession, writes)
 
     def publish(self, output: str | None) -> Version:
-        """Make this analysis the current one at ``output``, all at once."""
-        with Output(self.scored.sparkSession, output).publish() as version:
+        """Make this analysis the current one at ``output``, with its customers in ``output/scored_customers``."""
+        location = Output(self.scored.sparkSession, output)
+        with location.publish() as version:
             self.write(version.folder)
+        location.hand_over(version.path(SCORED), SCORED)
         return version
 
 
@@ -57,7 +92,7 @@ class Run:
 class AnalysisJob:
     """An analysis of raw rows, with the ``layout`` of its input and that input's name in a data folder."""
 
-    analyse_rows: Callable[[DataFrame, ForestSettings], Analysis]
+    analyse_rows: Callable[[DataFrame, JobSettings], Analysis]
     layout: Layout
     table: str
 
@@ -65,18 +100,22 @@ class AnalysisJob:
         """The job's input in a data folder."""
         return table_path(data_dir, self.table)
 
-    def analyse(self, spark: SparkSession, source: DataFrame | str, settings: ForestSettings) -> Analysis:
-        """Analyse a DataFrame, or the Parquet or CSV at a path with its columns bound by name."""
-        rows = read_table(spark, source, self.layout) if isinstance(source, str) else source
-        return self.analyse_rows(rows, settings)
+    def analyse(
+        self, spark: SparkSession, source: DataFrame | str, settings: JobSettings, options: ReadOptions = ReadOptions()
+    ) -> Analysis:
+        """Analyse a DataFrame, or the Parquet or CSV at a path. Unreadable records become one of the tables."""
+        read = read_input(spark, source, self.layout, options)
+        analysis = self.analyse_rows(read.rows, settings)
+        return replace(analysis, tables=analysis.tables | {UNREADABLE: read.unreadable})
 
     def run(
         self,
         spark: SparkSession,
         source: DataFrame | str,
         output: str | None = None,
-        settings: ForestSettings = ForestSettings(),
+        settings: JobSettings = JobSettings(),
+        options: ReadOptions = ReadOptions(),
     ) -> Run:
         """Analyse ``source`` and publish the results at ``output``, in place of any earlier run's."""
-        analysis = self.analyse(spark, source, settings)
+        analysis = self.analyse(spark, source, settings, options)
         return Run(analysis.scored, analysis.publish(output))

@@ -14,7 +14,7 @@ from holdfast.operators.ranking import global_rank, with_row_key
 from holdfast.operators.summaries import uplift_summary
 from holdfast.operators.training import Holdout, hold_out, require_trainable
 from holdfast.operators.uplift import UNIT, decile_lift, fit_response_model, fit_t_learner
-from holdfast.plans.analysis import Analysis, AnalysisJob
+from holdfast.plans.analysis import Analysis, AnalysisJob, JobSettings
 from holdfast.plans.experiment.effects import overview
 from holdfast.plans.experiment.recipients import (
     ARM_NAMES,
@@ -26,14 +26,12 @@ from holdfast.plans.experiment.recipients import (
 )
 from holdfast.runtime import in_parallel, materialize, spread
 from holdfast.sources.layouts import RECIPIENTS
-from holdfast.sources.outputs import Output
 from holdfast.sources.reports import UPLIFT, UPLIFT_SUMMARY
-from holdfast.sources.tables import require_columns, write_scored
+from holdfast.sources.tables import export_csv, require_columns
 
 TITLE = "Mail experiment"
 SCORES = ("p_treated", "p_control", "uplift_score", "plain_response_score")
 HOLDOUT_SHARE = 0.3
-MAILED_SHARE = 0.2
 # Each arm has a third of the rows and its probabilities are compared directly, so its trees stay shallow.
 ARM_FOREST = ForestSettings(trees=100, depth=6)
 
@@ -48,7 +46,7 @@ def _hold_out(recipients: DataFrame, by: str, arms: dict[str, object], seed: int
     return hold_out(complete, FEATURES, by, UNIT, HOLDOUT_SHARE, seed)
 
 
-def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
+def analyse_experiment(recipients: DataFrame, settings: JobSettings = JobSettings()) -> Analysis:
     """Score held-out recipients for persuadability and for plain response, and compare the two.
 
     Recipients without a ``unit_id`` column are given one.
@@ -56,10 +54,10 @@ def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestS
     require_columns(recipients, [*FEATURES.columns, "segment", "conversion"], UPLIFT)
     if UNIT not in recipients.columns:
         recipients = with_row_key(recipients, UNIT)
-    holdout = _hold_out(with_treatment(recipients), "treatment", ARMS, settings.seed)
+    holdout = _hold_out(with_treatment(recipients), "treatment", ARMS, settings.forest.seed)
     fits = [
-        partial(fit_t_learner, holdout.training, holdout.encoding, settings),
-        partial(fit_response_model, holdout.training, holdout.encoding, settings),
+        partial(fit_t_learner, holdout.training, holdout.encoding, settings.forest),
+        partial(fit_response_model, holdout.training, holdout.encoding, settings.forest),
     ]
     learner, plain = in_parallel(recipients.sparkSession, fits)
     scored = materialize(plain.score(learner.score(spread(holdout.test, UNIT)), "plain_response_score"))
@@ -71,7 +69,7 @@ def analyse_experiment(recipients: DataFrame, settings: ForestSettings = ForestS
             F.col("conversion").alias("actual_conversion"),
             *SCORES,
         ),
-        summary=uplift_summary(TITLE, scored),
+        summary=uplift_summary(TITLE, scored, settings.targeted_share),
         tables={"set_aside": incomplete_recipients(recipients), "overview": overview(with_treatment(recipients))},
     )
 
@@ -80,7 +78,7 @@ UPLIFT_JOB = AnalysisJob(analyse_experiment, RECIPIENTS, "campaign_recipients")
 
 
 def uplift_targeting_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the uplift analysis and return the scores of the held-out recipients."""
     run = UPLIFT_JOB.run(spark, UPLIFT_JOB.source_in(data_dir), output, settings)
@@ -88,7 +86,7 @@ def uplift_targeting_job(
 
 
 def uplift_summary_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the uplift analysis and return its saved summary as one flat row."""
     run = UPLIFT_JOB.run(spark, UPLIFT_JOB.source_in(data_dir), output, settings)
@@ -105,16 +103,15 @@ def uplift_decile_lift(
 
 
 def uplift_mailing_list(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
-    """Rank all complete recipients by uplift and publish the most persuadable fifth as CSV."""
-    holdout = _hold_out(load_recipients(spark, data_dir), "treatment", ARMS, settings.seed)
-    learner = fit_t_learner(holdout.training, holdout.encoding, settings)
+    """Rank all complete recipients by uplift and export the targeted share as CSV to ``output/mailing_list``."""
+    holdout = _hold_out(load_recipients(spark, data_dir), "treatment", ARMS, settings.forest.seed)
+    learner = fit_t_learner(holdout.training, holdout.encoding, settings.forest)
     scores = materialize(learner.score(spread(holdout.rows, UNIT)).select(UNIT, "is_test", "uplift_score"))
     by_uplift = global_rank(scores, [F.desc("uplift_score"), UNIT], "uplift_rank")
-    ranked = by_uplift.rows.withColumn("selected", by_uplift.top(MAILED_SHARE))
-    with Output(spark, output).publish() as version:
-        write_scored(ranked.where("selected").drop("selected"), version.path("mailing_list"))
+    ranked = by_uplift.rows.withColumn("selected", by_uplift.top(settings.targeted_share))
+    export_csv(ranked.where("selected").drop("selected"), output, "mailing_list")
     return ranked
 
 

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.forest import ForestSettings
-from holdfast.plans.analysis import Analysis, AnalysisJob
+from holdfast.plans.analysis import Analysis, AnalysisJob, JobSettings
 from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
 from holdfast.plans.media.customers import MEDIA, REQUIRED_COLUMNS, complete_viewers, incomplete_viewers
 from holdfast.sources.layouts import VIEWERS
 from holdfast.sources.tables import require_columns
 
 
-def analyse_viewers(viewers: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
+def analyse_viewers(viewers: DataFrame, settings: JobSettings = JobSettings()) -> Analysis:
     """Analyse the complete viewers, on the optional features that the input has, and set the others aside."""
     require_columns(viewers, REQUIRED_COLUMNS, MEDIA.name)
     return analyse_churn(complete_viewers(viewers), MEDIA, settings, set_aside=incomplete_viewers(viewers))
@@ -20,7 +19,7 @@ MEDIA_JOB = AnalysisJob(analyse_viewers, VIEWERS, "viewers")
 
 
 def media_retention_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the media analysis and return each viewer's segment, risk, value and action."""
     run = MEDIA_JOB.run(spark, MEDIA_JOB.source_in(data_dir), output, settings)
@@ -28,7 +27,7 @@ def media_retention_job(
 
 
 def media_summary_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the media analysis and return the figures of its saved summary."""
     return summary_figures(MEDIA_JOB.run(spark, MEDIA_JOB.source_in(data_dir), output, settings))

@@ -9,8 +9,7 @@ from holdfast.operators.lookups import with_peer_churn_rate
 from holdfast.operators.priority import action_counts, priority_matrix
 from holdfast.plans.analysis import SCORED
 from holdfast.plans.media.customers import PLAN, labelled_viewers
-from holdfast.sources.outputs import Output
-from holdfast.sources.tables import load_table, read_scored, write_scored
+from holdfast.sources.tables import export_csv, load_table, read_scored
 
 PEERS = (PLAN, "last_login_days")
 EXPORTED = ("customer_id", "age", "region", "device", "favorite_genre", "churned", "monthly_fee")
@@ -35,8 +34,6 @@ def media_priority_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_customers_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the valued viewers as CSV for other teams, and return what reads back from the files."""
+    """Export the valued viewers as CSV to ``output/scored_customers``, and return what reads back from the files."""
     exported = valued_viewers(load_table(spark, data_dir, "viewers")).select(*EXPORTED, "churn_prob", "clv")
-    with Output(spark, output).publish() as version:
-        write_scored(exported, version.path(SCORED))
-    return read_scored(spark, version.path(SCORED), exported.schema)
+    return read_scored(spark, export_csv(exported, output, SCORED), exported.schema)

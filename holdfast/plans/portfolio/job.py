@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.value import PRIORITIZE
 from holdfast.operators.figures import analysis_outcomes
-from holdfast.operators.forest import ForestSettings
 from holdfast.operators.summaries import combined_report
-from holdfast.plans.analysis import SUMMARY
+from holdfast.plans.analysis import SCORED, SUMMARY, JobSettings
 from holdfast.plans.experiment.job import UPLIFT_JOB
 from holdfast.plans.media.job import MEDIA_JOB
 from holdfast.plans.retail.job import RETAIL_JOB
 from holdfast.plans.subscription.job import SUBSCRIPTION_JOB
 from holdfast.runtime import in_parallel
+from holdfast.sources.inputs import ReadOptions
 from holdfast.sources.outputs import Output, Version
 from holdfast.sources.reports import read_report, write_report
 
@@ -32,26 +32,32 @@ def run_portfolio(
     spark: SparkSession,
     inputs: Mapping[str, DataFrame | str],
     output: str | None = None,
-    settings: ForestSettings = ForestSettings(),
+    settings: JobSettings = JobSettings(),
+    options: Mapping[str, ReadOptions] | None = None,
 ) -> Version:
     """Run the analyses that have an input at the same time, and publish their tables with one report.
 
     An analysis that fails or has no input is reported with its reason; it does not stop the others.
+    ``options`` says, by analysis, how to read its input. The customers of each successful analysis replace
+    those in ``output/<analysis>/scored_customers``.
     """
     summaries, errors = {}, {name: SKIPPED for name in JOBS if name not in inputs}
 
     def attempt(name: str, folder: str) -> None:
         try:
-            analysis = JOBS[name].analyse(spark, inputs[name], settings)
+            analysis = JOBS[name].analyse(spark, inputs[name], settings, (options or {}).get(name, ReadOptions()))
             analysis.write(folder)
             summaries[name] = read_report(spark, f"{folder}/{SUMMARY}", analysis.summary.schema)
         except Exception as error:
             logger.exception("the %s analysis failed", name)
             errors[name] = f"{type(error).__name__}: {error}"
 
-    with Output(spark, output).publish() as version:
+    location = Output(spark, output)
+    with location.publish() as version:
         in_parallel(spark, (partial(attempt, name, version.path(name)) for name in inputs))
         write_report(combined_report(spark, summaries, errors), version.path(REPORT_FOLDER))
+    for name in summaries:
+        location.hand_over(version.path(f"{name}/{SCORED}"), f"{name}/{SCORED}")
     return version
 
 
@@ -77,7 +83,7 @@ def portfolio_outcomes(spark: SparkSession, published: Version) -> DataFrame:
 
 
 def portfolio_report_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish all four analyses with their combined report, and return the report's headline figures."""
     inputs = {name: job.source_in(data_dir) for name, job in JOBS.items()}

@@ -1,13 +1,14 @@
 """The whole shop analysis, from raw invoice lines to an action per customer."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.forest import ForestSettings
 from holdfast.operators.groups import collapse_rare, rate_by_top_groups
 from holdfast.operators.invoices import clean_lines, rejected_lines
 from holdfast.operators.rfm import rfm_table
-from holdfast.plans.analysis import Analysis, AnalysisJob
+from holdfast.plans.analysis import Analysis, AnalysisJob, JobSettings
 from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
 from holdfast.plans.retail.customers import HAS_ORDERS, RETAIL, RFM_COLUMNS
 from holdfast.plans.retail.lines import REQUIRED_COLUMNS
@@ -15,14 +16,15 @@ from holdfast.sources.layouts import INVOICE_LINES
 from holdfast.sources.tables import require_columns
 
 
-def analyse_invoices(lines: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
+def analyse_invoices(lines: DataFrame, settings: JobSettings = JobSettings()) -> Analysis:
     """Analyse the customers behind raw invoice lines, setting aside unusable lines and customers."""
     require_columns(lines, REQUIRED_COLUMNS, RETAIL.name)
-    customers = rfm_table(clean_lines(lines)).select(*RFM_COLUMNS)
+    customers = rfm_table(clean_lines(lines), threshold_days=settings.inactive_after_days).select(*RFM_COLUMNS)
     modelled = collapse_rare(customers.where(HAS_ORDERS), "country")
+    definition = f"More than {settings.inactive_after_days} days without a purchase; inferred, not recorded"
     return analyse_churn(
         modelled,
-        RETAIL,
+        replace(RETAIL, extra_figures=lambda scored: {"churn_definition": F.lit(definition)}),
         settings,
         set_aside=customers.where(f"NOT ({HAS_ORDERS})").withColumn("reason", F.lit("no_numbered_invoice")),
         rejected_lines=rejected_lines(lines),
@@ -34,7 +36,7 @@ RETAIL_JOB = AnalysisJob(analyse_invoices, INVOICE_LINES, "invoice_lines")
 
 
 def retail_retention_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the shop analysis and return each customer's segment, risk, value and action."""
     run = RETAIL_JOB.run(spark, RETAIL_JOB.source_in(data_dir), output, settings)
@@ -42,7 +44,7 @@ def retail_retention_job(
 
 
 def retail_summary_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the shop analysis and return the figures of its saved summary."""
     return summary_figures(RETAIL_JOB.run(spark, RETAIL_JOB.source_in(data_dir), output, settings))

@@ -14,8 +14,7 @@ from holdfast.operators.ranking import global_rank
 from holdfast.operators.rfm import customer_totals, rfm_table, seen_from, snapshot_date
 from holdfast.plans.retail.lines import load_purchases
 from holdfast.runtime import in_parallel
-from holdfast.sources.outputs import Output
-from holdfast.sources.tables import write_scored
+from holdfast.sources.tables import export_csv
 
 SPEND_TIERS = ("Low", "Mid", "High")
 MIGRATION_DAYS = 90
@@ -48,13 +47,12 @@ def retail_lapsed_customer_value(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def retail_retention_offer_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish as CSV the valuable customers at risk, in the order in which they should get an offer."""
+    """Export to ``output/offer_list`` the valuable customers at risk, in the order in which to make them an offer."""
     listed = ("customer_id", "country", "recency", "churn_prob", "clv")
     valued = valued_customers(load_purchases(spark, data_dir), ["country"]).select(*listed)
     at_risk = priority_matrix(valued).rows.where(F.col("action") == PRIORITIZE).select(*listed)
     offers = global_rank(at_risk, [ranked_value("clv").desc(), "customer_id"], "offer_rank").rows
-    with Output(spark, output).publish() as version:
-        write_scored(offers, version.path("offer_list"))
+    export_csv(offers, output, "offer_list")
     return offers
 
 

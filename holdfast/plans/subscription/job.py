@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.forest import ForestSettings
-from holdfast.plans.analysis import Analysis, AnalysisJob
+from holdfast.plans.analysis import Analysis, AnalysisJob, JobSettings
 from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
 from holdfast.plans.subscription.customers import SUBSCRIPTION, complete_subscribers, incomplete_subscribers
 from holdfast.sources.layouts import SUBSCRIBERS
 from holdfast.sources.tables import require_columns
 
 
-def analyse_subscribers(subscribers: DataFrame, settings: ForestSettings = ForestSettings()) -> Analysis:
+def analyse_subscribers(subscribers: DataFrame, settings: JobSettings = JobSettings()) -> Analysis:
     """Analyse the complete subscribers and set the others aside."""
     require_columns(subscribers, SUBSCRIBERS.names, SUBSCRIPTION.name)
     set_aside = incomplete_subscribers(subscribers)
@@ -21,7 +20,7 @@ SUBSCRIPTION_JOB = AnalysisJob(analyse_subscribers, SUBSCRIBERS, "subscribers")
 
 
 def subscription_retention_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the subscription analysis and return each subscriber's segment, risk, value and action."""
     run = SUBSCRIPTION_JOB.run(spark, SUBSCRIPTION_JOB.source_in(data_dir), output, settings)
@@ -31,7 +30,7 @@ def subscription_retention_job(
 
 
 def subscription_summary_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Publish the subscription analysis and return the figures of its saved summary."""
     return summary_figures(SUBSCRIPTION_JOB.run(spark, SUBSCRIPTION_JOB.source_in(data_dir), output, settings))

@@ -42,12 +42,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.getContentSummary(resolved).getLength()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the parent of the target."""
     file_system, destination = _resolve(spark, target)

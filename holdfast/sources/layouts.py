@@ -1,11 +1,12 @@
 """The declared columns of each input: their names in tables, their types and their names in CSV headers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 
 from holdfast.functions.csv_text import LATIN_1, UTF_8
-from holdfast.functions.dates import parse_timestamp
+from holdfast.functions.dates import parse_feed_timestamp
 from holdfast.functions.numbers import parse_decimal, parse_number, parse_whole
 
 
@@ -25,7 +26,7 @@ class Field:
     def is_numeric(self) -> bool:
         return self.data_type not in ("string", "timestamp_ntz")
 
-    def parse(self, text: Column) -> Column:
+    def parse(self, text: Column, parse_date: Callable[[Column], Column] = parse_feed_timestamp) -> Column:
         """The text as this field's type, or null if it cannot be read as one."""
         if self.data_type in ("int", "bigint"):
             return parse_whole(text, self.data_type)
@@ -34,7 +35,7 @@ class Field:
         if self.data_type == "double":
             return parse_number(text)
         if self.data_type == "timestamp_ntz":
-            return parse_timestamp(text)
+            return parse_date(text)
         return text
 
 

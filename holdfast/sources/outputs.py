@@ -4,6 +4,8 @@ Spark's overwrite mode deletes the old output before it writes the new one, so a
 both. Here each run writes a new numbered folder and then creates an empty marker under ``_published``.
 Readers only follow markers: they see all outputs of a run or none, and a later run replaces an earlier one
 without deleting anything. A location takes one writer at a time.
+
+Exports for other teams, whose tools know nothing of markers, are instead handed over at a fixed path.
 """
 
 import uuid
@@ -15,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from holdfast.errors import PublishError
 from holdfast.runtime import scratch_location
-from holdfast.sources.files import create_file, list_names
+from holdfast.sources.files import create_file, exists, list_names, move
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,17 @@ class Output:
             raise PublishError(f"another writer published at {self.location} in the meantime")
         create_file(self.spark, f"{self.location}/_published/{name}")
 
+    def hand_over(self, finished: str, name: str) -> str:
+        """Move a finished folder to ``name`` in this location, and return that path.
+
+        What was there is kept under ``_replaced``, where readers of the location pass it over.
+        """
+        target = f"{self.location}/{name}"
+        if exists(self.spark, target):
+            move(self.spark, target, f"{self.location}/_replaced/{uuid.uuid4().hex}/{name}")
+        move(self.spark, finished, target)
+        return target
+
     def _version(self, name: str) -> Version:
         number, rest = name.split("_", 1)
         return Version(int(number), rest.rsplit("_", 1)[0], f"{self.location}/{name}")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from holdfast.functions.columns import ColumnOrName, as_column
 
@@ -67,20 +67,47 @@ def read_report(
 def parse_report(body: ColumnOrName) -> Column:
     """The text of a report as a ``REPORT`` struct; null unless it is exactly one complete JSON object.
 
-    A bare ``NaN``, an absent field and a field of the wrong shape all read as null.
+    A bare ``NaN``, an absent field and a field of the wrong shape all read as null. Of a repeated key, the
+    last value counts.
     """
     body = as_column(body)
     strict = F.when(body.contains("NaN"), F.regexp_replace(body, _UP_TO_BARE_NAN, "$1null")).otherwise(body)
     # Spark stops reading after the first JSON value. Listing the text with its own checksum, which it
     # cannot contain, shows whether anything but that value stood before the checksum.
     checksum = F.xxhash64(body)
-    listed = F.try_parse_json(F.concat(F.lit("["), strict, F.lit(","), checksum.cast("string"), F.lit("]")))
+    listed = F.concat(F.lit("["), strict, F.lit(","), checksum.cast("string"), F.lit("]"))
 
     def report(pair: Column) -> Column:
         is_alone = F.try_variant_get(pair, "$[1]", "bigint") == checksum
-        return F.when(is_alone, F.try_variant_get(pair, "$[0]", f"struct<{REPORT}>"))
+        as_variant = F.when(is_alone, F.try_variant_get(pair, "$[0]", f"struct<{REPORT}>"))
+        return as_variant.when(pair.isNull(), _with_repeated_keys(listed, checksum))
 
-    return F.transform(F.array(listed), report)[0]
+    return F.transform(F.array(F.try_parse_json(listed)), report)[0]
+
+
+def _with_repeated_keys(listed: Column, checksum: Column) -> Column:
+    """The report in a list that no variant can hold; null if the list is malformed in any other way."""
+
+    def report(pair: Column) -> Column:
+        is_alone = (F.get(pair, 1) == checksum.cast("string")) & F.get(pair, 0).startswith("{")
+        return F.when(is_alone & listed.rlike(r"\A\[\s*\{"), F.from_json(F.get(pair, 0), REPORT))
+
+    pair = F.from_json(listed, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.transform(F.transform(F.array(pair), report), lambda found: _last_wins(found, StructType.fromDDL(REPORT)))[0]
+
+
+def _last_wins(value: Column, data_type: DataType) -> Column:
+    """The value with each key once in all its maps. ``from_json`` already does so for structs."""
+    if "map<" not in data_type.simpleString():
+        return value
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _last_wins(element, data_type.elementType))
+    if isinstance(data_type, MapType):
+        backwards = F.reverse(F.map_keys(value))
+        entries = F.filter(F.map_entries(value), lambda e, i: F.array_position(backwards, e.key) + i == F.size(value))
+        return F.map_from_entries(entries)
+    fields = (_last_wins(value[field.name], field.dataType).alias(field.name) for field in data_type)
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def readable_reports(saved: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables in Parquet or CSV."""
+"""Tables in a data folder, and CSV exports for other teams."""
 
 import uuid
 from collections.abc import Iterable
@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.errors import InputError
-from holdfast.functions.columns import quoted
-from holdfast.functions.csv_text import UTF_8, null_if_missing
-from holdfast.functions.numbers import is_integer, is_number
-from holdfast.runtime import materialize
-from holdfast.sources.files import any_match, list_names
-from holdfast.sources.layouts import Field, Layout
-
-_CSV_DIALECT = {"header": True, "escape": '"'}
+from holdfast.sources.files import list_names
+from holdfast.sources.outputs import Output
+
+CSV_DIALECT = {"header": True, "escape": '"'}
 _EXPORT_FORMAT = {
-    **_CSV_DIALECT,
+    **CSV_DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -43,67 +39,6 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
         raise InputError(f"the {what} input is missing required column(s): {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
-    """Read a Parquet table, a CSV file or a folder of CSV files, whichever the path holds.
-
-    CSV is parsed once and stored. Otherwise every pass of a job, and every filter in it, would parse it again.
-    """
-    if not any_match(spark, path):
-        raise InputError(f"there is no input at {path}")
-    if path.lower().endswith((".csv", ".csv.gz")) or any_match(spark, f"{path}/*.{{csv,CSV,csv.gz}}"):
-        return materialize(read_csv(spark, path, layout))
-    table = spark.read.parquet(path)
-    return conform(table, layout) if layout else table
-
-
-def read_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, multiline: bool = True
-) -> DataFrame:
-    """Read CSV files that share one header, binding columns by name and inferring types without a layout.
-
-    Differing headers are an error and fields beyond the header are ignored; ``holdfast.sources.deliveries``
-    reads the former and quarantines the latter. Quoted line breaks keep Spark from splitting a file, so turn
-    ``multiline`` off for huge files that have none.
-    """
-    encoding = layout.encoding if layout else UTF_8
-    raw = spark.read.csv(path, encoding=encoding, multiLine=multiline, enforceSchema=False, **_CSV_DIALECT)
-    if multiline:
-        # One task has to split each file, but typing its fields, which costs far more, can be shared.
-        raw = raw.repartition(F.monotonically_increasing_id())
-    text = raw.select(*(null_if_missing(quoted(name)).alias(name) for name in raw.columns))
-    return conform(text, layout or infer_layout(text))
-
-
-def infer_layout(text: DataFrame) -> Layout:
-    """The narrowest of bigint, double and string that holds every value of each text column."""
-    types = ("bigint", "double", "string")
-
-    def widest(value: Column) -> Column:
-        fits_bigint = value.isNull() | (is_integer(value) & value.try_cast("bigint").isNotNull())
-        return F.max(F.when(fits_bigint, 0).when(is_number(value), 1).otherwise(2))
-
-    needed = text.agg(*(widest(F.col(quoted(name))) for name in text.columns)).first()
-    return Layout("inferred", tuple(Field(name, types[i or 0]) for name, i in zip(text.columns, needed)))
-
-
-def conform(df: DataFrame, layout: Layout) -> DataFrame:
-    """Give the declared columns their table names and types; a value that does not fit becomes null.
-
-    Undeclared columns pass through and absent ones stay absent, for the job to accept or refuse.
-    """
-    declared = {field.header: field for field in layout.fields if field.name not in df.columns}
-    declared |= {field.name: field for field in layout.fields}
-
-    def conformed(name: str, data_type: str) -> Column:
-        column, field = F.col(quoted(name)), declared.get(name)
-        if field is None:
-            return column
-        typed = field.parse(column) if data_type == "string" else column.try_cast(field.data_type)
-        return typed.alias(field.name)
-
-    return df.select(*(conformed(name, data_type) for name, data_type in df.dtypes))
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return the stored rows."""
     df.write.parquet(path)
@@ -127,11 +62,26 @@ def split_into_deliveries(table: DataFrame, by: str, staging: str, deliveries: i
     return split_table(table, F.concat(F.lit("delivery-"), number.cast("string")), staging)
 
 
+def content_checksum(table: DataFrame) -> str:
+    """A name for the rows of a table that does not depend on their order or files."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": _EXPORT_FORMAT["timestampNTZFormat"]}))
+    total = table.agg(F.sum(hashes.cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def write_scored(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 CSV files with headers, keeping padding and every digit."""
     df.write.options(**_EXPORT_FORMAT).csv(path)
 
 
+def export_csv(df: DataFrame, output: str | None, name: str) -> str:
+    """Make the rows the only content of the CSV folder ``name`` at an output location, and return its path."""
+    location = Output(df.sparkSession, output)
+    staged = f"{location.location}/_staging/{uuid.uuid4().hex}"
+    write_scored(df, staged)
+    return location.hand_over(staged, name)
+
+
 def read_scored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_scored`` wrote. Empty text comes back as null; nothing else changes."""
     reader = spark.read.options(**_EXPORT_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")

@@ -15,9 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.operators.forest import ForestSettings
+from holdfast.plans.analysis import JobSettings
 from holdfast.sources.layouts import INVOICE_STREAM, UPDATE_STREAM
 
-SMALL_FOREST = ForestSettings(trees=20, depth=6, groves=2)
+SMALL_FOREST = ForestSettings(trees=20, depth=6, partitions=2)
+SMALL_JOB = JobSettings(SMALL_FOREST)
 
 
 def frame(spark, schema, rows):

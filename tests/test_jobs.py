@@ -14,7 +14,9 @@ from holdfast.plans.experiment.job import analyse_experiment, uplift_summary_rep
 from holdfast.plans.media.customers import media_clean_labels
 from holdfast.plans.media.job import analyse_viewers, media_retention_job, media_summary_report
 from holdfast.plans.portfolio.job import portfolio_outcomes, portfolio_report_job
+from holdfast.plans.retail.customers import retail_rfm_table
 from holdfast.plans.retail.job import analyse_invoices, retail_retention_job, retail_summary_report
+from holdfast.plans.retail.lines import REQUIRED_COLUMNS
 from holdfast.plans.subscription.job import (
     analyse_subscribers,
     subscription_retention_job,
@@ -23,9 +25,9 @@ from holdfast.plans.subscription.job import (
 from holdfast.sources.files import list_names
 from holdfast.sources.outputs import Output
 from holdfast.sources.tables import load_table
-from tests.support import SMALL_FOREST, as_pandas, pairwise_auc, table, together
+from tests.support import SMALL_JOB, as_pandas, pairwise_auc, table, together
 
-SMALL_FOREST_OPTIONS = ["--trees", "20", "--depth", "6", "--groves", "2"]
+SMALL_FOREST_OPTIONS = ["--trees", "20", "--depth", "6", "--partitions", "2"]
 
 
 def saved_json(spark, path):
@@ -58,8 +60,8 @@ def test_churn_job_decides_for_every_customer_and_a_rerun_summarizes_the_same(
     spark, medium_dir, tmp_path, job, summary_report, per_month
 ):
     scored, figures = together(
-        lambda: as_pandas(job(spark, medium_dir, str(tmp_path), SMALL_FOREST)),
-        lambda: as_pandas(summary_report(spark, medium_dir, settings=SMALL_FOREST)),
+        lambda: as_pandas(job(spark, medium_dir, str(tmp_path), SMALL_JOB)),
+        lambda: as_pandas(summary_report(spark, medium_dir, settings=SMALL_JOB)),
     )
     assert_decisions_follow_the_rules(scored, per_month(scored))
     tested = scored[scored.is_test]
@@ -78,17 +80,28 @@ def test_churn_job_decides_for_every_customer_and_a_rerun_summarizes_the_same(
     np.testing.assert_allclose(figures["clv_summary"], scored.clv.agg(["mean", "median", "sum"]), atol=0.0051)
 
     published = Output(spark, tmp_path).current()
-    exported = spark.read.csv(published.path("scored_customers"), header=True, multiLine=True, escape='"')
+    exported = spark.read.csv(f"{tmp_path}/scored_customers", header=True, multiLine=True, escape='"')
     assert exported.count() == len(scored)
     assert set(exported.columns) > set(scored.columns)
     assert spark.read.parquet(published.path("class_report")).count() == 8
     assert as_pandas(spark.read.parquet(published.path("set_aside"))).reason.notna().all()
 
 
+def test_the_full_forest_meets_its_bound_and_a_rerun_replaces_the_export(spark, medium_dir, tmp_path):
+    first, second = (
+        as_pandas(subscription_retention_job(spark, medium_dir, str(tmp_path)).orderBy("customer_id")) for _ in range(2)
+    )
+    pd.testing.assert_frame_equal(first, second, check_exact=True)
+    tested = first[first.is_test]
+    assert pairwise_auc(tested.churn_prob, tested.label) > 0.7
+    exported = pd.concat(map(pd.read_csv, (tmp_path / "scored_customers").glob("*.csv")))
+    assert sorted(exported.customer_id) == list(first.customer_id)
+
+
 def test_uplift_job_finds_the_persuadable_and_a_rerun_summarizes_the_same(spark, medium_dir):
     scored, summary = together(
-        lambda: as_pandas(uplift_targeting_job(spark, medium_dir, settings=SMALL_FOREST)),
-        lambda: uplift_summary_report(spark, medium_dir, settings=SMALL_FOREST).first(),
+        lambda: as_pandas(uplift_targeting_job(spark, medium_dir, settings=SMALL_JOB)),
+        lambda: uplift_summary_report(spark, medium_dir, settings=SMALL_JOB).first(),
     )
     assert scored.uplift_score.eq(scored.p_treated - scored.p_control).all()
     by_interest = scored.merge(table(medium_dir, "campaign_recipients")).groupby("womens").uplift_score.mean()
@@ -108,7 +121,7 @@ def test_uplift_job_finds_the_persuadable_and_a_rerun_summarizes_the_same(spark,
 
 
 def test_portfolio_survives_odd_tables_and_accounts_for_every_row(spark, odd_dir, tmp_path):
-    outcomes = as_pandas(portfolio_report_job(spark, odd_dir, str(tmp_path), SMALL_FOREST)).set_index("analysis")
+    outcomes = as_pandas(portfolio_report_job(spark, odd_dir, str(tmp_path), SMALL_JOB)).set_index("analysis")
     assert outcomes.error.isna().all() and outcomes.status.eq("ok").all()
     assert outcomes.loc["uplift", "churn_rate":].isna().all()
     assert outcomes.drop("uplift").loc[:, "churn_rate":].notna().all(axis=None)
@@ -143,6 +156,48 @@ def test_command_line_reports_failed_and_skipped_analyses_beside_the_others(spar
     assert report["cross_domain_comparison"]["auc_by_domain"] == {}
 
 
+def test_every_business_setting_and_column_name_reaches_the_output(spark, small_dir, tmp_path):
+    own_names = {"media": ("viewers", "churned", "churn"), "retail": ("invoice_lines", "customer_id", "buyer")}
+    own_names["uplift"] = "campaign_recipients", "segment", "arm"
+    arguments = ["--segments=5", "--horizon-months=36", "--inactive-after-days=60", "--targeted-share=0.1"]
+    for name, (source, ours, theirs) in own_names.items():
+        load_table(spark, small_dir, source).withColumnRenamed(ours, theirs).write.parquet(f"{tmp_path}/{source}")
+        arguments += [f"--{name}={tmp_path}/{source}", f"--{name}-column={theirs}={ours}"]
+    assert cli.main(["portfolio", *arguments, f"--output={tmp_path}/out", *SMALL_FOREST_OPTIONS]) == 0
+
+    report = saved_json(spark, Output(spark, tmp_path / "out").current().path("report"))
+    assert [len(report["domains"][name]["segments"]) for name in ("media", "retail")] == [5, 5]
+    assert report["domains"]["retail"]["churn_definition"].startswith("More than 60 days")
+    overlap = report["uplift"]["targeting_overlap"]
+    assert overlap["top_pct_compared"] == 0.1
+    assert overlap["n_customers_in_top_group"] == report["uplift"]["n_customers_scored"] // 10
+    viewers, shoppers = (
+        pd.concat(map(pd.read_csv, tmp_path.glob(f"out/{name}/scored_customers/*.csv"))) for name in ("media", "retail")
+    )
+    np.testing.assert_allclose(viewers.clv, viewers.monthly_fee * np.minimum(36, 12 / viewers.churn_prob))
+    assert shoppers.recency.between(61, 90).any() and shoppers.label.eq(shoppers.recency > 60).all()
+
+
+@pytest.mark.parametrize("splitting", [[], ["--no-multiline"]])
+def test_shop_job_reads_untidy_latin_1_files_like_the_table(spark, small_dir, tmp_path, splitting):
+    lines = table(small_dir, "invoice_lines").drop(columns="loaded_at").assign(description="crème, \"brûlée\"")
+    (tmp_path / "in").mkdir()
+    lines[::2].to_csv(tmp_path / "in/a.csv", index=False, encoding="latin-1", date_format="%d/%m/%Y %H:%M")
+    lines.iloc[1::2, ::-1].to_csv(tmp_path / "in/b.csv", index=False, encoding="latin-1", date_format="%Y-%m-%dT%H:%M")
+    # Made up for the test: an unquoted thousands separator shifts the customer into the country.
+    shifted = "1,a,2,23/07/2025 09:08,1,250.00,17850,UK"
+    (tmp_path / "in/c.csv").write_text(f"{','.join(REQUIRED_COLUMNS)}\n{shifted}\n")
+    arguments = [f"--input={tmp_path}/in", f"--output={tmp_path}/out", "--date-format=dd/MM/yyyy HH:mm", *splitting]
+    assert cli.main(["retail", *arguments, *SMALL_FOREST_OPTIONS]) == 0
+
+    compared = ["customer_id", "recency", "frequency", "monetary"]
+    scored = pd.concat(map(pd.read_csv, tmp_path.glob("out/scored_customers/*.csv")))
+    expected = as_pandas(retail_rfm_table(spark, small_dir).where("frequency > 0"))
+    np.testing.assert_allclose(*(rows[compared].sort_values("customer_id") for rows in (scored, expected)))
+    unreadable = spark.read.parquet(Output(spark, tmp_path / "out").current().path("unreadable_records"))
+    assert unreadable.select("reason", "record").collect() == [("ragged", shifted)]
+
+
 def test_command_line_analyses_a_csv_without_optional_columns(spark, small_dir, tmp_path, capsys):
     required = ["monthly_fee", "watch_hours", "churned", "last_login_days", "customer_id"]
     table(small_dir, "viewers")[required].to_csv(tmp_path / "viewers.csv", index=False)
