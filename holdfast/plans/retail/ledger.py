@@ -31,15 +31,17 @@ class CustomerLedger:
     """Stored customer totals, with the invoices and products that each customer has been counted for.
 
     Recency and the label move with the snapshot, for every customer, so they are derived on reading.
+    A load only meets the stored rows of its own customers.
     """
 
     CUSTOMERS = f"""customer_id bigint, {PURCHASE_MEASURES}, frequency bigint, product_diversity bigint,
         last_load date"""
+    COUNTED = "customer_id bigint, kind string, value string"
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.output = Output(spark, location)
         self.totals = KeyedTable(self.output, "customers", self.CUSTOMERS, "customer_id")
-        self.counted = AppendedTable(self.output, "counted", "customer_id bigint, kind string, value string")
+        self.counted = AppendedTable(self.output, "counted", self.COUNTED, found_by="customer_id")
 
     def applied_loads(self) -> list[date]:
         """The loads that the table holds."""
@@ -50,8 +52,8 @@ class CustomerLedger:
         if load in self.applied_loads():
             return
         counted = list(DISTINCT_COUNTS)
-        tallies = tally(clean_lines(lines), counted, F.lit(None))
-        news = materialize(tallies.join(self.counted.read(), self.counted.columns, "anti"))
+        tallies = materialize(tally(clean_lines(lines), counted, F.lit(None)))
+        news = materialize(tallies.join(self.counted.read_matching(tallies), self.counted.columns, "anti"))
         increments = news.groupBy("customer_id").agg(
             *merged_measures(), *distinct_counts(counted), F.lit(load).alias("last_load")
         )

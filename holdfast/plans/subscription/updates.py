@@ -11,7 +11,7 @@ from holdfast.sources.files import scratch_folder
 from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.layouts import SUBSCRIBERS, UPDATE_STREAM
 from holdfast.sources.outputs import Output
-from holdfast.sources.tables import load_table, split_into_deliveries
+from holdfast.sources.tables import content_checksum, load_table, split_into_deliveries
 
 VERSION_ORDER = ("changed_at", "update_id")
 
@@ -30,25 +30,33 @@ class SubscriberTable:
         self.quarantine = AppendedTable(self.output, "quarantine", f"{UPDATE_STREAM}, reason string")
 
     def start_from(self, subscribers: DataFrame) -> None:
-        """Store the starting rows, unless the table already exists."""
-        if self.output.versions():
+        """Store the starting rows, unless they are the ones stored last. A customer's updates still beat their row."""
+        label = f"start-{content_checksum(subscribers)}"
+        starts = [version.label for version in self.output.versions() if version.label.startswith("start")]
+        if starts[-1:] == [label]:
             return
-        no_update = ["CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz) AS changed_at"]
-        with self.output.publish("start") as version:
-            self.current.upsert(version, subscribers.selectExpr("'kept' AS origin", *no_update, "*"))
-            self.quarantine.append(version, self.quarantine.read())
+        updated = self.current.read_matching(subscribers).where(F.col("update_id").isNotNull())
+        kept = subscribers.join(updated, "customer_id", "anti").withColumn("origin", F.lit("kept"))
+        rows = union_all([updated.withColumn("origin", F.lit("updated")), kept])
+        with self.output.publish(label) as version:
+            self.current.upsert(version, rows.select(self.current.columns))
+            self.quarantine.append(version, self.quarantine.read().limit(0))
 
     def merge(self, updates: DataFrame, delivery: str) -> None:
-        """Apply a named delivery once. An update replaces the whole row, but only if it is newer."""
+        """Apply a delivery, unless one with this name and these rows was applied before.
+
+        An update replaces the whole row, but only if it is newer, so no update has any effect twice.
+        """
+        delivery = f"{delivery}-{content_checksum(updates)}"
         if self.output.has(delivery):
             return
-        held = self.current.read_keys_of(updates).select(
+        held = self.current.read_matching(updates).select(
             "customer_id", "origin", F.struct(*VERSION_ORDER).alias("held")
         )
         is_newer = F.col("held.update_id").isNull() | (F.struct(*VERSION_ORDER) > F.col("held"))
         origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
         newer = latest_updates(updates).join(held, "customer_id", "left").where(is_newer)
-        ownerless = updates.where(F.col("customer_id").isNull())
+        ownerless = updates.where(F.col("customer_id").isNull()).join(self.quarantine.read(), "update_id", "anti")
         with self.output.publish(delivery) as version:
             self.current.upsert(version, newer.withColumn("origin", origin).drop("held"))
             self.quarantine.append(version, ownerless.withColumn("reason", F.lit("no_customer")))

@@ -8,10 +8,17 @@ RECOMMENDED_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Spark drops its checkpoint files once the DataFrame that they back is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Loads, batches and groves repeat the same plans, whose code outnumbers the default 100 entries.
+    # Loads and batches repeat the same plans, whose code outnumbers the default 100 entries.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every key, which would outgrow the default store on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each state partition reserves over 10 MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

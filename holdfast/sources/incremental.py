@@ -1,17 +1,18 @@
 """Parquet tables that grow or change with each version of an output: by load, by batch or by month."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.columns import literal
+from holdfast.operators.lookups import lookup_join
 from holdfast.sources.files import exists, list_names
 from holdfast.sources.outputs import Output, Version
 
 CHANGES_PER_REWRITE = 10
+BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
@@ -44,18 +45,54 @@ class _Table:
 
 
 @dataclass(frozen=True)
-class AppendedTable(_Table):
+class _BucketedTable(_Table):
+    """A table whose files are sorted by a hash bucket of the column ``found_by``, if it has one.
+
+    A lookup pushes the buckets of its values down to Parquet, which skips the pages and row groups of all others.
+    """
+
+    found_by: str | None = field(default=None, kw_only=True)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.found_by:
+            rows = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        rows.write.parquet(path)
+
+    def _scan_matching(self, paths: list[str], schema: str, others: DataFrame) -> DataFrame:
+        """The rows that share ``found_by`` with any of ``others``. If those are few, no stored row is shuffled."""
+        if not paths:
+            return self._scan([], schema)
+        values = others.select(self.found_by).distinct()
+        buckets = values.agg(F.collect_set(self._bucket())).first()[0]
+        in_buckets = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        rows = self._scan(paths, f"{schema}, _bucket int").where(in_buckets).drop("_bucket")
+        rows = rows.withColumn("_row", F.xxhash64(*rows.columns))
+        return lookup_join(rows, values, [self.found_by], "_row", "inner").drop("_row")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.found_by).cast("string")), F.lit(BUCKETS)).cast("int")
+
+
+@dataclass(frozen=True)
+class AppendedTable(_BucketedTable):
     """A table to which each version adds rows."""
 
     def read(self) -> DataFrame:
         """The rows of all published versions."""
-        return self._scan([version.path(self.name) for version in self.output.versions()])
+        return self._scan(self._paths())
+
+    def read_matching(self, others: DataFrame) -> DataFrame:
+        """The rows whose ``found_by`` occurs in ``others``, which are read twice."""
+        return self._scan_matching(self._paths(), self.schema, others)
 
     def append(self, version: Version, rows: DataFrame) -> DataFrame:
         """Write this version's rows and return them as stored."""
-        rows.write.parquet(version.path(self.name))
+        self._write(rows, version.path(self.name))
         return self._scan([version.path(self.name)])
 
+    def _paths(self) -> list[str]:
+        return [version.path(self.name) for version in self.output.versions()]
+
 
 @dataclass(frozen=True)
 class PartitionedTable(_Table):
@@ -82,24 +119,27 @@ class PartitionedTable(_Table):
 
 
 @dataclass(frozen=True)
-class KeyedTable(_Table):
+class KeyedTable(_BucketedTable):
     """A table with one row per key, of which a version stores only the rows that it changes.
 
     After ``CHANGES_PER_REWRITE`` such versions the whole table is written anew, which bounds the number of
-    copies of a key that a read has to choose from.
+    copies of a key that a read has to choose from. ``found_by`` is the key, or a column that a key never changes.
     """
 
     key: str
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``restrict`` runs first, and must keep either all copies of a key or none."""
+    def __post_init__(self):
+        object.__setattr__(self, "found_by", self.found_by or self.key)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
         parts = self._live_parts()
-        rows = restrict(self._copies(parts))
-        return (self._newest(rows) if len(parts) > 1 else rows).drop("_version")
+        return self._current(self._copies(parts), parts)
 
-    def read_keys_of(self, others: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``others``."""
-        return self.read(lambda rows: rows.join(others.select(self.key).distinct(), self.key, "semi"))
+    def read_matching(self, others: DataFrame) -> DataFrame:
+        """The current rows whose ``found_by`` occurs in ``others``, which are read twice."""
+        parts = self._live_parts()
+        return self._current(self._scan_matching(parts, f"{self.schema}, _version int", others), parts)
 
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
@@ -107,19 +147,22 @@ class KeyedTable(_Table):
         rows = rows.withColumn("_version", F.lit(version.number))
         if len(parts) > CHANGES_PER_REWRITE:
             rows, parts = self._newest(self._copies(parts).unionByName(rows)), []
-        rows.write.parquet(version.path(f"{self.name}/{'changes' if parts else 'whole'}"))
+        self._write(rows, version.path(f"{self.name}/{'changes' if parts else 'whole'}"))
 
     def accumulate(self, version: Version, increments: DataFrame, *totals: Column) -> None:
         """Fold ``increments``, rows shaped like the table's, into their keys with the given aggregates.
 
-        The increments are read twice, so they should be stored or cheap.
+        The increments are read several times, so they should be stored or cheap.
         """
-        rows = self.read_keys_of(increments).unionByName(increments)
+        rows = self.read_matching(increments).unionByName(increments)
         self.upsert(version, rows.groupBy(self.key).agg(*totals))
 
     def _copies(self, parts: list[str]) -> DataFrame:
         return self._scan(parts, f"{self.schema}, _version int")
 
+    def _current(self, copies: DataFrame, parts: list[str]) -> DataFrame:
+        return (self._newest(copies) if len(parts) > 1 else copies).drop("_version")
+
     def _newest(self, copies: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
         return copies.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,19 +1,16 @@
 """What the streaming jobs share: one published version per micro-batch, exactly once."""
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.runtime import shared_folder
-from holdfast.sources.files import exists, move, size_of
+from holdfast.errors import InputError
+from holdfast.runtime import PARTITIONS_SETTING, shared_folder
+from holdfast.sources.files import list_names, move
 from holdfast.sources.outputs import Output, Version
 from holdfast.sources.tables import split_into_deliveries
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_PARTITION_BYTES = 2**20
-
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live at one output location.
@@ -71,21 +68,25 @@ class StreamJob(ABC):
         stream = session.readStream.schema(self.schema).parquet(folder, recursiveFileLookup=True)
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
-    def replay(self, table: DataFrame, by: str) -> DataFrame:
+    def replay(self, table: DataFrame, by: str, state_partitions: int | None = None) -> DataFrame:
         """Feed a stored table through the stream in several deliveries, and return the ``result``.
 
-        The stream stops after each delivery and resumes for the next, as a scheduled job would. A replay that
-        was interrupted continues with the deliveries that had not landed.
+        The stream stops after each delivery and resumes for the next, as a scheduled job would. A later replay
+        at the same location feeds only the rows that have not landed yet, whether the table has grown or the
+        replay was interrupted. It refuses a table that lacks rows which have landed, as no stream can undo those.
         """
         landing = f"{self.output.location}/landing"
-        staged = split_into_deliveries(table, by, f"{self.output.location}/staging")
-        # Spark cannot merge small state partitions, and each costs several files per batch.
-        n_bytes = sum(size_of(self.spark, path) for path in staged.values())
-        partitions = min(int(self.spark.conf.get(_PARTITIONS)), math.ceil(n_bytes / _MIN_PARTITION_BYTES))
-        for name, path in staged.items():
-            if not exists(self.spark, f"{landing}/{name}"):
-                move(self.spark, path, f"{landing}/{name}")
-            self.catch_up(landing, partitions)
+        earlier = list_names(self.spark, landing)
+        if earlier:
+            landed = self.spark.read.schema(table.schema).parquet(landing, recursiveFileLookup=True)
+            if not landed.exceptAll(table).isEmpty():
+                raise InputError(f"rows streamed into {self.output.location} have since changed; use a new output")
+            table = table.exceptAll(landed)
+            self.catch_up(landing, state_partitions)
+        staged = split_into_deliveries(table, by, f"{self.output.location}/_staging")
+        for number, path in enumerate(staged.values(), len(earlier)):
+            move(self.spark, path, f"{landing}/delivery-{number}")
+            self.catch_up(landing, state_partitions)
         return self.result()
 
 
@@ -95,5 +96,5 @@ def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key):
             session.conf.set(key, value)
-    session.conf.set(_PARTITIONS, partitions)
+    session.conf.set(PARTITIONS_SETTING, partitions)
     return session

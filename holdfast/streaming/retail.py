@@ -17,14 +17,7 @@ from holdfast.operators.rfm import (
     snapshot_date,
 )
 from holdfast.runtime import in_parallel, materialize
-from holdfast.sources.deliveries import (
-    content_digest,
-    files_of,
-    first_copies,
-    readable_records,
-    typed_records,
-    unreadable_records,
-)
+from holdfast.sources.deliveries import content_digest, files_of, readable_records, typed_records, unreadable_records
 from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.layouts import DELIVERY_STREAM, INVOICE_LINES, INVOICE_STREAM
 from holdfast.sources.outputs import Version
@@ -81,7 +74,7 @@ class ActivitySpells(StreamJob):
 
     def apply(self, batch: DataFrame, version: Version) -> None:
         spans = materialize(activity_spans(batch, LAPSE_DAYS))
-        known = self.customers.read_keys_of(spans).select("customer_id", F.inline("spells"))
+        known = self.customers.read_matching(spans).select("customer_id", F.inline("spells"))
         spells = merge_into_spells(known.unionByName(spans), LAPSE_DAYS)
         in_order = F.sort_array(F.collect_list(F.struct("first_purchase", "last_purchase", "n_lines", "spend")))
         self.customers.upsert(version, spells.groupBy("customer_id").agg(in_order.alias("spells")))
@@ -137,7 +130,10 @@ class CleanSales(StreamJob):
 
 
 class InvoiceFileArrivals(StreamJob):
-    """Customer totals from delivered invoice files, with a ledger that keeps a resent file from counting."""
+    """Customer totals from delivered invoice files, with a ledger of loaded files and skipped copies.
+
+    The state store knows the digest of every loaded file, so a batch reads neither earlier files nor the ledger.
+    """
 
     schema = DELIVERY_STREAM
     LEDGER = "file_id bigint, file_name string, received_at timestamp_ntz, digest string, outcome string"
@@ -151,11 +147,15 @@ class InvoiceFileArrivals(StreamJob):
         self.quarantine = AppendedTable(self.output, "quarantine", self.QUARANTINE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return files_of(stream, INVOICE_LINES)
+        """Every file without its body, and once more, with it, if it is the first with these bytes."""
+        files = files_of(stream, INVOICE_LINES).withColumn("digest", content_digest())
+        first_copies = files.dropDuplicates(["digest"]).withColumn("outcome", F.lit("loaded"))
+        return first_copies.unionByName(files.drop("body"), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        loaded = self._enter_in_ledger(batch, version).where("outcome = 'loaded'")
-        records = materialize(typed_records(batch.join(loaded, "file_id", "semi"), INVOICE_LINES))
+        files = materialize(batch)
+        entries = files.groupBy(self.ledger.columns[:-1]).agg(F.max("outcome").alias("outcome"))
+        records = materialize(typed_records(files.where("outcome = 'loaded'"), INVOICE_LINES))
         increments = (
             clean_lines(readable_records(records))
             .groupBy("customer_id")
@@ -163,18 +163,12 @@ class InvoiceFileArrivals(StreamJob):
         )
         totals = [*merged_measures(), F.sum("n_files").alias("n_files")]
         writes = [
+            partial(self.ledger.append, version, entries.fillna({"outcome": "skipped_copy"})),
             partial(self.quarantine.append, version, unreadable_records(records)),
             partial(self.customers.accumulate, version, increments, *totals),
         ]
         in_parallel(self.spark, writes)
 
-    def _enter_in_ledger(self, batch: DataFrame, version: Version) -> DataFrame:
-        arrived = batch.select("file_id", "file_name", "received_at", content_digest().alias("digest"))
-        loaded_before = self.ledger.read().where("outcome = 'loaded'")
-        new = first_copies(arrived).join(loaded_before, "digest", "anti")
-        entries = arrived.join(new.select("file_id", F.lit("loaded").alias("outcome")), "file_id", "left")
-        return self.ledger.append(version, entries.fillna({"outcome": "skipped_copy"}))
-
     def result(self) -> DataFrame:
         return self.customers.read().selectExpr(
             "customer_id", "n_files", "n_lines", "double(spend) AS monetary", "last_purchase"

@@ -28,12 +28,12 @@ class ChurnEvents(StreamJob):
     """
 
     schema = UPDATE_STREAM
-    VERSIONS = "update_id bigint, customer_id string, changed_at timestamp_ntz, contract string, label int"
+    VERSIONS = "update_id bigint, customer_id string, changed_at timestamp_ntz, contract string, label int, event string"
 
     def __init__(self, subscribers: DataFrame, location: str | None = None):
         super().__init__(subscribers.sparkSession, location)
         self.starting_state = with_label(subscribers).select(CUSTOMER, "label")
-        self.versions = KeyedTable(self.output, "versions", f"{self.VERSIONS}, event string", "update_id")
+        self.versions = KeyedTable(self.output, "versions", self.VERSIONS, "update_id", found_by=CUSTOMER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         owned = with_label(stream).where(F.col(CUSTOMER).isNotNull())
@@ -42,9 +42,9 @@ class ChurnEvents(StreamJob):
     def apply(self, batch: DataFrame, version: Version) -> None:
         arrived = write_table(batch, version.path("arrived")).withColumn("is_new", F.lit(True))
         customers = arrived.select(CUSTOMER).distinct()
-        known = self.versions.read(lambda rows: lookup_join(rows, customers, [CUSTOMER], "update_id", "inner"))
+        known = self.versions.read_matching(arrived)
         # A starting state has no time, so it sorts before all of the customer's updates.
-        starting = self.starting_state.join(customers, CUSTOMER, "semi")
+        starting = lookup_join(self.starting_state, customers, [CUSTOMER], CUSTOMER, "inner")
         histories = union_all([starting, known, arrived])
         event = """CASE WHEN label = coalesce(previous.label, 0) THEN NULL
                         WHEN label = 1 THEN 'churned' ELSE 'won_back' END"""

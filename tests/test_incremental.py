@@ -3,12 +3,14 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.operators.invoices import clean_lines
 from holdfast.plans.retail.history import MonthlyHistory
 from holdfast.plans.retail.ledger import CustomerLedger
-from holdfast.plans.subscription.updates import SubscriberTable
-from tests.support import invoice_lines, stop_before_publishing, updates
+from holdfast.plans.subscription.updates import SubscriberTable, subscriber_upsert
+from holdfast.sources.tables import load_table
+from tests.support import assert_same_rows, invoice_lines, stop_before_publishing, updates
 
 
 def test_ledger_counts_once_across_loads_repeats_and_stops(spark, tmp_path):
@@ -29,6 +31,33 @@ def test_ledger_counts_once_across_loads_repeats_and_stops(spark, tmp_path):
     ]
 
 
+def test_a_small_load_neither_reads_nor_shuffles_the_history_of_other_customers(spark, small_dir, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    ledger = CustomerLedger(spark)
+    ledger.apply(load_table(spark, small_dir, "invoice_lines"), date(2025, 1, 1))
+    customer = ledger.counted.read().first().customer_id
+    history = ledger.counted.read_matching(invoice_lines(spark, (customer, "A", datetime(2025, 5, 1))))
+    history.explain()
+    plan = capsys.readouterr().out
+    assert "EqualTo(_bucket," in plan and "Exchange hashpartitioning" not in plan
+    assert_same_rows(history.collect(), ledger.counted.read().where(F.col("customer_id") == customer).collect())
+
+
+def test_an_upsert_of_grown_tables_equals_a_fresh_one(spark, small_dir, tmp_path):
+    for name, key in (("subscribers", "customer_id"), ("subscriber_updates", "update_id")):
+        half = load_table(spark, small_dir, name).where(F.crc32(F.col(key).cast("string")) % 2 == 0)
+        half.write.parquet(f"{tmp_path}/half/{name}.parquet")
+    subscriber_upsert(spark, f"{tmp_path}/half", f"{tmp_path}/grown")
+    grown, fresh = (subscriber_upsert(spark, small_dir, f"{tmp_path}/{name}").collect() for name in ("grown", "fresh"))
+    assert_same_rows(grown, fresh)
+    assert_same_rows(*(SubscriberTable(spark, tmp_path / name).quarantine.read().collect() for name in ("grown", "fresh")))
+
+    before = SubscriberTable(spark, tmp_path / "grown").output.versions()
+    subscriber_upsert(spark, small_dir, f"{tmp_path}/grown")
+    assert SubscriberTable(spark, tmp_path / "grown").output.versions() == before
+
+
 def test_redoing_a_month_leaves_the_others_untouched(spark, tmp_path):
     lines = invoice_lines(spark, (1, "A", datetime(2025, 1, 10)), (1, "B", datetime(2025, 3, 1)))
     history = MonthlyHistory(spark, tmp_path)

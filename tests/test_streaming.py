@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from holdfast.errors import InputError
 from holdfast.plans.media.customers import MEDIA
 from holdfast.plans.subscription.customers import clean_subscribers, is_complete
 from holdfast.plans.subscription.models import fit_churn_forest
 from holdfast.plans.subscription.updates import latest_updates
 from holdfast.sources.tables import load_table
-from holdfast.streaming.retail import ActivitySpells, CleanSales, CustomerState
+from holdfast.streaming.experiment import ChannelLift
+from holdfast.streaming.retail import ActivitySpells, CleanSales, CustomerState, InvoiceFileArrivals
 from holdfast.streaming.segments import AdaptiveSegments, stream_media_adaptive_segments
 from holdfast.streaming.subscribers import ChurnEvents, Rescoring, stream_subscriber_rescoring
 from tests.support import (
@@ -66,6 +68,36 @@ def test_stops_on_either_side_of_publishing_neither_lose_nor_repeat_rows(spark,
         assert [row.reason for row in job.rejects.read().collect()] == ["no_customer"]
 
 
+@pytest.mark.parametrize(
+    ("kind", "source", "key"),
+    [(ChannelLift, "campaign_recipients", "unit_id"), (CustomerState, "invoice_lines", "loaded_at")],
+)
+def test_a_replay_of_a_grown_table_equals_a_fresh_one_and_a_shrunk_one_is_refused(
+    spark, small_dir, tmp_path, kind, source, key
+):
+    whole = load_table(spark, small_dir, source)
+    half = whole.where(F.crc32(F.col(key).cast("string")) % 2 == 0)
+    _, fresh = together(lambda: kind(spark, tmp_path).replay(half, key), lambda: kind(spark).replay(whole, key).collect())
+    for _ in range(2):
+        assert_same_rows(kind(spark, tmp_path).replay(whole, key).collect(), fresh)
+    assert not list(tmp_path.glob("_staging/**/*.parquet"))
+    with pytest.raises(InputError, match="have since changed"):
+        kind(spark, tmp_path).replay(half, key)
+
+    state = tmp_path / "checkpoint/state/0"
+    assert len(list(state.glob("[0-9]*"))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert list(state.rglob("*.changelog")), "the state is in RocksDB"
+
+
+def test_the_ledger_lists_every_file_and_loads_each_content_once(spark, medium_dir):
+    files, job = load_table(spark, medium_dir, "csv_drops"), InvoiceFileArrivals(spark)
+    job.replay(files, "file_id")
+    ledger = as_pandas(job.ledger.read())
+    assert sorted(ledger.file_id) == sorted(row.file_id for row in files.where("feed = 'retail'").collect())
+    assert set(ledger.outcome) == {"loaded", "skipped_copy"}
+    assert ledger.outcome.eq("loaded").groupby(ledger.digest).sum().eq(1).all()
+
+
 def test_a_late_line_joins_two_spells(spark, tmp_path):
     job, end = ActivitySpells(spark, tmp_path), START + timedelta(days=180)
     deliver(job, invoice_lines(spark, (1, "A", START), (1, "B", end), (2, "D", START)))
