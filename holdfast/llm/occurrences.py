@@ -14,14 +14,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from holdfast.llm.texts import changes, lists
+from holdfast.runtime import shuffle_partitions
 
-PACKED = "bucket bigint, settled boolean, records binary"
+PACKED = "bucket int, settled boolean, records binary"
 RANGES = "array<struct<version:bigint,start:bigint,end:bigint>>"
 
-_PACKED = pa.schema({"bucket": pa.int64(), "settled": pa.bool_(), "records": pa.binary()})
+_PACKED = pa.schema({"bucket": pa.int32(), "settled": pa.bool_(), "records": pa.binary()})
 _RECORDS_AT_ONCE = 2**19
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,8 +70,8 @@ class Exchange:
                         size, limit = len(held[0]), max(limit, 2 * len(held[0]))
             yield _merged_ranges(_distinct_places(held), before, after)
 
-        repeats = packed.groupBy("bucket").applyInArrow(resolve, PACKED)
-        return repeats.groupBy("bucket").applyInArrow(gather, f"doc_id bigint, ranges {RANGES}")
+        repeats = _by_bucket(packed).applyInArrow(resolve, PACKED)
+        return _by_bucket(repeats).applyInArrow(gather, f"doc_id bigint, ranges {RANGES}")
 
     def _resolve(self, batches: Iterator[pa.RecordBatch], with_first: bool) -> Iterator[pa.RecordBatch]:
         held, arrived = [np.zeros(0, self._record)], 0
@@ -112,6 +113,11 @@ class Exchange:
         return planes.T.copy().view(self._record).ravel()
 
 
+def _by_bucket(packed: DataFrame) -> GroupedData:
+    """Deal the buckets out in turn. They are so few that hashing would give some tasks several times their share."""
+    return packed.repartitionById(shuffle_partitions(packed.sparkSession), "bucket").groupBy("bucket")
+
+
 def _settle(records: np.ndarray, digests: np.ndarray) -> np.ndarray:
     """Which records repeat a smaller document. All records of such a hash are marked as shared."""
     order = np.argsort(digests)

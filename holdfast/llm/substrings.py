@@ -24,6 +24,7 @@ from holdfast.llm.columns import SPANS, column, text_of
 from holdfast.llm.occurrences import PACKED, Exchange
 from holdfast.llm.tasks import annotate, chunks, ship_library
 from holdfast.llm.texts import Texts, Words, bounds_of_lists, covered
+from holdfast.runtime import shuffle_partitions
 
 WINDOW = 13
 BUCKET_BYTES = 8 * 2**20
@@ -69,7 +70,7 @@ def remove_repeated_passages(
     ship_library(spark)
     doc_id, text = column(id_col).cast("bigint"), text_of(text_col)
     size = docs.agg(F.sum(F.octet_length(column(text_col)))).first()[0] or 0
-    buckets = max(math.ceil(size / bucket_bytes), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(size / bucket_bytes), shuffle_partitions(spark))
     cover = DifferenceCover.for_window(window)
     # Anchors only nominate windows, so a short hash will do: a false match costs a little work and nothing else.
     anchors, windows = Exchange(buckets, digest_bytes=4), Exchange(buckets, digest_bytes=8)
