@@ -20,8 +20,6 @@ from holdfast.sources.files import load_parameters, save_parameters
 N_SEGMENTS = 4
 STARTS = 10
 MAX_STEPS = 300
-# Each pass of the seeding picks mostly from the farthest rows, so outliers can use up MLlib's default of two.
-SEEDING_PASSES = 5
 
 
 @dataclass(frozen=True)
@@ -92,10 +90,11 @@ def fit_segmentations(
     points = materialize(scaling.standardize(distinct).select(*scaling.columns, vector, "_weight"))
 
     def run(k: int, start: int) -> tuple[float, np.ndarray]:
-        estimator = KMeans(
-            k=k, maxIter=MAX_STEPS, initSteps=SEEDING_PASSES, weightCol="_weight", seed=seed * starts + start
-        )
+        estimator = KMeans(k=k, maxIter=MAX_STEPS, weightCol="_weight", seed=seed * starts + start)
         model = fit_model(estimator, points)
+        if len(model.clusterCenters()) < k:
+            # An extreme outlier takes up a whole pass of the seeding, of which MLlib makes only two.
+            model = fit_model(estimator.setInitSteps(2 * k), points)
         return model.summary.trainingCost, np.array(model.clusterCenters())
 
     def fit(k: int) -> Segmentation:

@@ -62,6 +62,12 @@ def test_ten_features_get_four_segments(spark):
     assert_good_segments(as_pandas(fit_segmentation(rows, names, "x0").assign(rows)), names, "x0")
 
 
+def test_outliers_of_very_different_sizes_still_leave_four_segments(spark):
+    rows = frame(spark, "a double", [(value,) for value in [*np.linspace(0, 1, 500).tolist(), 1e4, 1e7, 1e10]])
+    assigned = as_pandas(fit_segmentation(rows, "a", "a").assign(rows))
+    assert list(assigned.groupby("segment").size()) == [1, 1, 1, 500]
+
+
 def test_fewer_distinct_points_than_segments_get_one_each(spark):
     rows = frame(spark, "a int, b int", [(1, 5), (1, 5), (9, 5)])
     assigned = fit_segmentation(rows, "ab", "a").assign(rows).collect()
