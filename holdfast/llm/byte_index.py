@@ -50,11 +50,13 @@ def hamming_components(
     sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"))
     entries = lookup_join(entries, crowded, ["shard"], "fingerprint").fillna({"blocks": 1})
-    blocks = entries.withColumns({"tile": _block_of("blocks"), "probes": F.lit(True)})
-    components = connected_components(_search(blocks, max_distance))
+    blocks = entries.withColumns({"tile": _block_of("blocks"), "probes": F.lit(True), "root": F.col("fingerprint")})
+    components = connected_components(materialize(_search(blocks, max_distance)))
     if not crowded.isEmpty():
         tiles = _across_blocks(entries.where("blocks > 1"), components, block_size)
-        components = connected_components(components.union(_search(tiles, max_distance)))
+        bridges = materialize(_search(tiles, max_distance))
+        if not bridges.isEmpty():
+            components = connected_components(components.union(bridges))
     return components.toDF("fingerprint", "root")
 
 
@@ -72,7 +74,7 @@ def _shard(distinct: DataFrame, min_shared: int, shard_bytes: int) -> DataFrame:
         layouts.append(F.struct(F.lit(mask).cast("bigint").alias("mask"), F.lit(tally_from).alias("tally_from")))
     shard = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     entries = distinct.select("fingerprint", F.inline(F.array(*layouts)))
-    return entries.select("fingerprint", shard.alias("shard"), "tally_from", F.lit(min_shared - granted).alias("needed"))
+    return entries.withColumns({"shard": shard, "needed": F.lit(min_shared - granted)}).drop("mask")
 
 
 def _block_of(blocks: str) -> Column:
@@ -80,7 +82,7 @@ def _block_of(blocks: str) -> Column:
 
 
 def _across_blocks(entries: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which a block of the strays of a shard, those outside its largest component, probes one of its blocks."""
+    """Tiles in which some strays of a shard, those outside its largest component, probe one of its blocks."""
     members = entries.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
     shards = (
@@ -105,16 +107,16 @@ def _across_blocks(entries: DataFrame, components: DataFrame, block_size: int) -
 
 
 def _search(tiles: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect whatever a probing entry is near to within its tile."""
+    """Links that connect the ``root`` of each probing entry with those of the entries near to it in its tile."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             fingerprints = rows["fingerprint"]
             left, right = _candidates(rows)
             near = np.bitwise_count((fingerprints[left] ^ fingerprints[right]).view(np.uint64)) <= max_distance
-            yield _spanning_forest(fingerprints, left[near], right[near])
+            yield _spanning_forest(rows["root"], left[near], right[near])
 
-    tiles = tiles.select("shard", "tile", "probes", "fingerprint", "tally_from", "needed")
+    tiles = tiles.select("shard", "tile", "probes", "fingerprint", "root", "tally_from", "needed")
     ordered = tiles.repartition("shard", "tile").sortWithinPartitions("shard", "tile", F.desc("probes"))
     return ordered.mapInArrow(search, "node bigint, root bigint")
 
@@ -149,9 +151,9 @@ def _candidates(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left[enough], right[enough]
 
 
-def _spanning_forest(fingerprints: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """One link from each fingerprint to the smallest that the given pairs of rows connect it with."""
-    nodes, node_of = np.unique(fingerprints, return_inverse=True)
+def _spanning_forest(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """One link from each of the rows' labels to the smallest that the given pairs of rows connect it with."""
+    nodes, node_of = np.unique(labels, return_inverse=True)
     roots, left, right = np.arange(len(nodes)), node_of[left], node_of[right]
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

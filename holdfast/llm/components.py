@@ -1,31 +1,42 @@
 """Connected components of a graph that is too large for one machine."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.runtime import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire the links ``node``-``root`` until every node points at the smallest node of its component.
+    """Rewire the stored links ``node``-``root`` until every node points at the smallest node of its component.
 
     That smallest node has no row of its own, nor has a node without links. In each pass a node's parent is its
-    smallest neighbour. The link to the parent jumps to the grandparent, and any other link moves to the parents of
-    its ends. That keeps components connected, halves chains and never adds a link. No step gathers a node's
-    neighbours: minima are aggregated before the shuffle, and both sides of the joins are plain shuffles, which
-    adaptive execution splits at a hub. Every pass is checkpointed.
+    smallest neighbour, if smaller than itself. The link to the parent jumps to the grandparent, and any other link
+    moves to the parents of its ends. That keeps components connected, halves chains and never adds a link. It ends
+    when no node has both a parent and another link.
+
+    No step gathers a node's neighbours: minima are aggregated before the shuffle, and both sides of the joins are
+    plain shuffles, which adaptive execution splits at a hub. Every pass is checkpointed.
     """
-    links = materialize(_distinct_links(links, F.col("node"), F.col("root"), F.lit(True)))
-    while not links.where("moved").isEmpty():
-        parents = materialize(links.groupBy("node").agg(F.min("root")))
-        joined = links.join(parents.toDF("node", "parent"), "node").join(parents.toDF("root", "above"), "root", "left")
-        to_parent = F.col("root") == F.col("parent")
-        near_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-        moved = ~to_parent | F.col("above").isNotNull()
-        links = materialize(_distinct_links(joined, near_end, F.coalesce("above", "root"), moved))
-    return links.drop("moved")
-
-
-def _distinct_links(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    ordered = rows.where(one != other).select(F.greatest(one, other), F.least(one, other), moved)
-    return ordered.toDF("node", "root", "moved").groupBy("node", "root").agg(F.max("moved").alias("moved"))
+    # Shuffle partitions are set for the corpus, and would make each checkpoint a great many tiny files.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / LINKS_PER_TASK))
+    links = _stored_links(links, F.col("node"), F.col("root"), tasks)
+    while True:
+        ends = links.union(links.select("root", F.lit(None)))
+        nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("degree"))
+        children = materialize(nodes.where(F.col("parent").isNotNull()).coalesce(tasks))
+        if children.where("degree > 1").isEmpty():
+            return links
+        parents = children.drop("degree")
+        joined = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
+        near_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        links = _stored_links(joined, near_end, F.coalesce("above", "root"), tasks)
+
+
+def _stored_links(rows: DataFrame, one: Column, other: Column, tasks: int) -> DataFrame:
+    """Each link once, from its larger end to its smaller."""
+    ordered = rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    return materialize(ordered.distinct().coalesce(tasks))
