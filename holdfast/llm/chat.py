@@ -44,7 +44,7 @@ def rotate_perspectives(
     """Render each conversation once per participant, who becomes the assistant while the others are named users.
 
     Returns ``conv_id``, ``perspective`` (the participant), ``part``, ``section``, ``n_turns``, ``text``, ``mask`` and
-    ``n_masked_chars``. The mask lists the spans of ``text`` to train on: what the participant says, with the end marker.
+    ``n_masked_chars``. The mask lists the spans to train on: what the participant says, with the end marker.
     ``narrators`` speak as the system in every rendering and have none of their own, so a conversation in which nobody
     else speaks gives no rows.
 

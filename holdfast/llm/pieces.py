@@ -101,8 +101,8 @@ class Pieces:
         """Give an apostrophe that begins a piece the ending that follows it."""
         octets, halves = self._texts.octets, []
         apostrophes = np.flatnonzero((octets == ord("'")) & self._cuts[:-1])
-        outside = np.searchsorted(added_starts, apostrophes, "right") == np.searchsorted(added_ends, apostrophes, "right")
-        apostrophes = apostrophes[outside]
+        begun, ended = (np.searchsorted(edge, apostrophes, "right") for edge in (added_starts, added_ends))
+        apostrophes = apostrophes[begun == ended]
         room = edges[np.searchsorted(edges, apostrophes, "right")] - apostrophes
         for contraction in CONTRACTIONS:
             found = apostrophes[room >= len(contraction)]

@@ -37,7 +37,12 @@ class CharacterClass:
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
@@ -79,7 +84,8 @@ def find_secrets(
     kinds = F.lit([*(rule.kind for rule in rules), ENTROPY_KIND])
 
     def ranked(spans: Column, rank: int) -> Column:
-        return F.transform(spans, lambda s: F.struct(s.start.alias("start"), F.lit(rank).alias("rank"), s.end.alias("end")))
+        keys = F.transform(spans, lambda span: F.struct(span.start, F.lit(rank), span.end))
+        return keys.cast("array<struct<start:bigint,rank:int,end:bigint>>")
 
     def scan(text: Column) -> Column:
         found = [ranked(_rule_spans(text, rule), rank) for rank, rule in enumerate(rules)]
@@ -130,7 +136,8 @@ def _matches(text: Column, pattern: str) -> Column:
     """The ``value`` and ``end`` of each match. Ends add up from the lengths of the matches and of the gaps."""
 
     def locate(found: Column) -> Column:
-        steps = bind(F.split(text, pattern), lambda gaps: F.transform(found, lambda m, i: F.length(gaps[i]) + F.length(m)))
+        gaps = F.slice(F.split(text, pattern), 1, F.size(found))
+        steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(found) > 0, running(steps, lambda a, b: a + b)).otherwise(F.array())
         return F.zip_with(found, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end")))
 

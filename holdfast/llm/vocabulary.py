@@ -53,7 +53,7 @@ class Vocabulary:
 
 
 def _require_plain_byte_level(described: dict) -> None:
-    model, splitter = described["model"], described.get("pre_tokenizer") or {}
+    model, added, splitter = described["model"], described["added_tokens"], described.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
     faults = {
@@ -61,7 +61,7 @@ def _require_plain_byte_level(described: dict) -> None:
         "splits words in another way": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
         "changes the text first": described.get("normalizer") or splitter.get("add_prefix_space"),
         f"sets one of {model_options}": any(model.get(option) for option in model_options),
-        f"sets one of {token_options}": any(t.get(option) for t in described["added_tokens"] for option in token_options),
+        f"sets one of {token_options}": any(token.get(option) for token in added for option in token_options),
     }
     if found := [fault for fault, applies in faults.items() if applies]:
         raise InputError(f"only plain byte-level BPE is supported, but this tokenizer {' and '.join(found)}")

@@ -19,6 +19,7 @@ from holdfast.llm.columns import column
 from holdfast.llm.members import MemberWriter, absolute, open_file, read_member
 from holdfast.llm.tasks import CHUNK_BYTES, chunks, ship_library
 from holdfast.operators.lookups import lookup_join
+from holdfast.runtime import shuffle_partitions
 from holdfast.sources.tables import write_table
 
 REVISIT_BYTES = 1_000
@@ -27,7 +28,9 @@ FILE_RECORDS = 100_000
 NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-CAPTURES = "page_id bigint, url string, record_type string, payload_digest string, file string, offset bigint, length bigint"
+CAPTURES = (
+    "page_id bigint, url string, record_type string, payload_digest string, file string, offset bigint, length bigint"
+)
 RECORDS = (
     "page_id bigint, url string, record_type string, refers_to bigint, refers_to_url string, "
     "payload_bytes bigint, payload_digest string, payload binary"
@@ -50,7 +53,7 @@ def write_warc(
     """Write one record per row into a new ``folder`` and return the ``CAPTURES``, which say where each one is.
 
     The archives go to ``folder/warc`` with each record compressed on its own. A file ends after ``file_bytes`` or
-    ``FILE_RECORDS``. The captures are stored in ``folder/captures``; only the files that they name belong to the archive.
+    ``FILE_RECORDS``. The captures are stored in ``folder/captures``, and only the files that they name count.
 
     Of equal payloads with at least ``revisit_bytes``, the page with the largest integer id is a response and the others
     are revisits of it, which hold no payload. Null ids are the smallest and the larger URL wins a tie; rows that are
@@ -101,7 +104,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(records, schema)
 
     # The number of tasks is given, since Spark would size them by the few bytes of these rows.
-    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(captures.sparkSession)
     places = captures.select("file", "offset", "length").dropna()
     places = places.repartition(tasks, "file", F.floor(F.col("offset") / _READ_SPAN))
     records = places.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)

@@ -7,7 +7,6 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
@@ -20,9 +19,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  Two\tWORDS \n",
-    "ÀB àb İstanbul Kelvin straße",
-    "no break em\u0085next\x1csep\x00nul",
-    "😀 emoji 👩‍👩‍👧 and 漢字かな ﻿mark",
+    "ÀB àb İstanbul \u212aelvin straße",
+    "no\u00a0break\u2003em\u0085next\x1csep\x00nul",
+    "😀 emoji 👩\u200d👩\u200d👧 and 漢字かな \ufeffmark",
     "it's we'll they're 'quoted' I'M ''s !'d",
     "line\nline\n\nline\n \n \nline\r\nline",
 ]
@@ -108,5 +107,6 @@ def jumbles(seed, parts, count, longest=14):
 
 
 # Fragments around which byte-level BPE cuts a text in delicate ways.
-FRAGMENTS = [*" \n\t'!<|1", "  ", "'s", "'ll", "'re", "'v", "e", "l", "the", "é", " ", "　", "😀", "½", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'!<|1", "  ", "'s", "'ll", "'re", "'v", "e", "l", "the"]
+FRAGMENTS += ["é", "\u00a0", "\u3000", "😀", "½", "<|endoftext|>"]
 SMALL_FRAGMENTS = [*"aaabbll '\n<>", "<a>", "ll>"]

@@ -35,7 +35,8 @@ def dialogues(rows):
 
 
 def test_three_speakers_give_three_renderings(spark):
-    rows = [(1, 0, "system", "Be brief."), (1, 1, "ada", "Hi 😀"), (1, 2, "bo", "Hey"), (1, 3, "cy", "Yo"), (1, 4, "ada", "Bye")]
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "ada", "Hi 😀"), (1, 2, "bo", "Hey")]
+    rows += [(1, 3, "cy", "Yo"), (1, 4, "ada", "Bye")]
     found = corpus.by_id(rotate_perspectives(corpus.table(spark, rows, TURNS)), "perspective")
     assert sorted(found) == ["ada", "bo", "cy"]
     assert found["bo"].text == (

@@ -1,5 +1,6 @@
 """The cleaning pipeline: each stage's decisions take effect, and clean documents pass unchanged."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ import corpus_pipeline
 from tests.llm import corpus
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+SECRET = re.compile(r"AKIA\w{16}|[0-9a-f]{24}|password=\w{6}")
 STAGES = dict(corpus_pipeline.STAGES)
 
 
@@ -27,9 +29,9 @@ def test_stages_work_on_what_the_one_before_kept(spark, medium_dir, tmp_path, to
     labels = {row["doc_id"]: row["toxic"] for row in corpus.stored(medium_dir, "labels")}
     assert sum((doc_id in polite) != toxic for doc_id, toxic in labels.items()) >= 0.97 * len(labels)
     assert len({row.text for row in unique.values()}) == len(unique)
-    assert any("AKIA" in row.text for row in unseen.values())
+    assert any(SECRET.search(row.text) for row in unseen.values())
     for doc_id, row in final.items():
-        assert "AKIA" not in row.text and row.n_chars == len(row.text) and row.lossless
+        assert not SECRET.search(row.text) and row.n_chars == len(row.text) and row.lossless
         assert row.text == unseen[doc_id].text or "[REDACTED]" in row.text
         assert row.token_ids == tokenizer.encode(masked[doc_id].text, add_special_tokens=False).ids
 

@@ -30,7 +30,8 @@ def measures(text):
 def test_measures_of_odd_rows(spark):
     distinct = [f"u{n}" for n in range(50)]
     at_limits = [distinct[:49], distinct, [*distinct, *["x"] * 50], [*distinct, *["x"] * 51]]
-    texts = [*corpus.ODD_TEXTS, *map(" ".join, at_limits), "a a a", "a a a a", "#*$%&|<> é", corpus.prose(2, 100_000, 40)]
+    texts = [*corpus.ODD_TEXTS, *map(" ".join, at_limits), "a a a", "a a a a", "#*$%&|<> é"]
+    texts.append(corpus.prose(2, 100_000, 40))
     texts += corpus.jumbles(1, ["a ", "a\x01 ", "a! ", "1 ", "b\n", "\n"], 200, 40)
     rows = [*((n, text, "s") for n, text in enumerate(texts)), (3, "one", "s"), (None, None, None)]
     docs = corpus.with_clashes(corpus.table(spark, rows, DOCS), "host", "kept", "n_words")
@@ -63,7 +64,8 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_one_does_not(spark):
 
     verdicts = corpus.by_id(host_verdicts(measure_documents(docs)), "host")
     assert verdicts["spam.example"].host_documents == 110
-    assert 0.2 < verdicts["unlucky.example"].host_failure_rate < 0.5 < verdicts["spam.example"].host_failure_rate < 75 / 110
+    assert 0.2 < verdicts["unlucky.example"].host_failure_rate < 0.5
+    assert 0.5 < verdicts["spam.example"].host_failure_rate < 75 / 110
     assert verdicts["spam.example"].rule_rates.too_short == verdicts["spam.example"].host_failure_rate
     assert verdicts["spam.example"].rule_rates.repetitive == 0
 

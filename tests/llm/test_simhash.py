@@ -73,7 +73,8 @@ def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):
 def test_components_of_chains_stars_and_tangles(spark):
     chance = random.Random(1)
     shuffled = chance.sample(range(1_000, 1_040), 40)
-    links = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:])) + [(5_000, n) for n in range(2_000, 2_300)]
+    links = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:]))
+    links += [(5_000, n) for n in range(2_000, 2_300)]
     links += [(chance.randrange(3_000, 3_100), chance.randrange(3_000, 3_100)) for _ in range(70)] + [(7, 7), (1, 0)]
     expected = roots_of({node for link in links for node in link}, links)
     found = connected_components(corpus.table(spark, links, "node bigint, root bigint")).collect()
@@ -83,7 +84,8 @@ def test_components_of_chains_stars_and_tangles(spark):
 def test_odd_rows(spark):
     long = corpus.prose(1, 70_000)
     texts = [*corpus.ODD_TEXTS, long, long.upper() + " more", "a b c d e", "two words"]
-    found = corpus.by_id(near_duplicate_groups(corpus.with_clashes(corpus.numbered(spark, texts), "fingerprint", "root")))
+    docs = corpus.with_clashes(corpus.numbered(spark, texts), "fingerprint", "root")
+    found = corpus.by_id(near_duplicate_groups(docs))
     fingerprints = {doc_id: fingerprint(text) for doc_id, text in enumerate(texts)}
     assert {doc_id: row.fingerprint % 2**64 for doc_id, row in found.items()} == fingerprints
     assert {doc_id: row.component_id for doc_id, row in found.items()} == near_roots(fingerprints)
@@ -93,7 +95,8 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays(spark):
     a, b, c = (corpus.prose(seed, 100) for seed in range(3))
-    rows = [(1, a), (1, a), (None, a), (1, b), (None, c), (None, c), (8, None), (9, ""), *((n, a) for n in range(10, 300))]
+    rows = [(1, a), (1, a), (None, a), (1, b), (None, c), (None, c), (8, None), (9, "")]
+    rows += [(n, a) for n in range(10, 300)]
     docs = corpus.with_clashes(corpus.table(spark, rows), "leader", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

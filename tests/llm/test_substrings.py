@@ -72,13 +72,14 @@ def test_odd_rows(spark):
     a, b, c = (corpus.prose(seed, 40).replace("w1", "é😀\n") for seed in range(3))
     long = corpus.prose(9, 150_000)
     rows = [*enumerate(corpus.ODD_TEXTS), (20, f"{a} {a}"), (21, a.upper()), (22, f"\t{a} x {b} "), (22, c), (22, c)]
-    rows += [(23, c), (23, c), (None, a), (None, long), (30, long), (31, f"x {long}"), (40, "s " * 9_000), (41, "s " * 14)]
+    rows += [(23, c), (23, c), (None, a), (None, long), (30, long), (31, f"x {long}")]
+    rows += [(40, "s " * 9_000), (41, "s " * 14)]
     docs = corpus.with_clashes(corpus.table(spark, rows), "n_words", "ranges", "key", "kept_text")
     assert {row.ranges for row in assert_removes_alike(docs, rows)} == {"clash"}
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_a_passage_in_every_document_is_sent_to_its_bucket_once(spark):
+def test_a_passage_in_every_document_is_sent_to_its_bucket_once():
     same, zeros = np.full(10_000, 7, np.uint64), np.zeros(10_000, int)
     unsettled, settled = Exchange(16, 8).send(same, same, np.arange(10_000), zeros, zeros)
     sizes = [len(records) for records in settled["records"].to_pylist()]

@@ -74,7 +74,8 @@ def test_labelled_spans_teach_context(spark):
 
 def test_odd_rows(spark, model):
     long_clean = corpus.prose(7, 300_000, 300)
-    rows = [*enumerate([*corpus.ODD_TEXTS, long_clean]), (3, "one"), (None, "w1"), (-1, f"{long_clean} {insulting(1, 900, 400)}")]
+    rows = [*enumerate([*corpus.ODD_TEXTS, long_clean]), (3, "one"), (None, "w1")]
+    rows.append((-1, f"{long_clean} {insulting(1, 900, 400)}"))
     docs = corpus.with_clashes(corpus.table(spark, rows), "score", "predicted")
     found = score_toxicity(docs, model).drop("text").collect()
     assert len(found) == len(rows)

@@ -130,8 +130,8 @@ def test_a_lost_attempt_leaves_no_file_and_a_repeated_one_the_same(spark, tmp_pa
         raise InterruptedError
     assert not list(tmp_path.glob("*.gz"))
     pages, moment = corpus.table(spark, ROWS[:20], PAGES), datetime(2025, 1, 1, tzinfo=UTC)
-    first, second = (write_warc(pages, f"file://{tmp_path}/{run}", captured_at=moment).collect() for run in ("a", "b c"))
-    assert sorted(first) == sorted(second)
+    first, second = (write_warc(pages, f"file://{tmp_path}/{run}", captured_at=moment) for run in ("a", "b c"))
+    assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_an_empty_table(spark, tmp_path):
