@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, args: argparse.Namespace, inputs: dict[str, str]) -> int:
     settings, options = _settings(args), {name: _read_options(args, name) for name in inputs}
     if args.command == "portfolio":
-        published = run_portfolio(spark, inputs, args.output, settings, options)
+        published = run_portfolio(spark, inputs, args.output, settings, options).version
         outcomes = portfolio_outcomes(spark, published)
         outcomes.show(truncate=False)
         succeeded = outcomes.where("status = 'failed'").isEmpty()

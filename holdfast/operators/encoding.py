@@ -107,7 +107,7 @@ def fit_encoding(df: DataFrame, features: Features) -> Encoding:
     levels = {column: [] for column in features.categorical}
     found = _category_levels(df, features.categorical).take(features.max_levels + 1) if levels else []
     if len(found) > features.max_levels:
-        raise InputError(f"there are over {features.max_levels} category levels; collapse rare ones or raise max_levels")
+        raise InputError(f"over {features.max_levels} category levels; collapse rare ones or raise max_levels")
     for column, level in sorted(found):
         levels[column].append(level)
     return Encoding(list(features.numeric), levels)

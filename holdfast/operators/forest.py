@@ -47,7 +47,8 @@ class Forest:
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of label 1: the mean over all trees."""
-        return self.model.transform(self.encoding.with_vector(df)).withColumn(name, F.col(_VOTE)).drop("features", _VOTE)
+        scored = self.model.transform(self.encoding.with_vector(df))
+        return scored.withColumn(name, F.col(_VOTE)).drop("features", _VOTE)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature``'s share of the impurity reduction, ranked in ``driver_rank``."""

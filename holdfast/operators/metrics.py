@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column, literal, lookup
 from holdfast.functions.numbers import ratio_or_zero
+from holdfast.operators.lookups import lookup_join
+from holdfast.operators.ranking import global_rank
 from holdfast.runtime import shuffle_partitions
 
 # An estimated ROC area is off by at most 1 / _QUANTILES + 2 / _SKETCH_ACCURACY.
@@ -119,6 +121,17 @@ def classification_report(
     )
 
 
+def rank_correlation(stored: DataFrame, first: str, second: str, key: str) -> float | None:
+    """Spearman's correlation of two columns without nulls, ties sharing their mean rank; None if either is constant."""
+    ranked = stored.select(key, first, second)
+    for value in (first, second):
+        places = global_rank(stored.select(key, value), [value, key]).rows.groupBy(value)
+        mean_ranks = places.agg(((F.min("rank") + F.max("rank")) / 2).alias(f"{value}_rank"))
+        ranked = lookup_join(ranked, mean_ranks, [value], key)
+    x, y = f"{first}_rank", f"{second}_rank"
+    return ranked.agg(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).first()[0]
+
+
 def calibration(scored: DataFrame, by: ColumnOrName, score: str = "churn_prob") -> DataFrame:
     """Predicted against observed churn per group, with the Brier score."""
     error = F.col(score) - F.col("label")

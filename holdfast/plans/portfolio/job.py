@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,22 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.value import PRIORITIZE
 from holdfast.operators.figures import analysis_outcomes
+from holdfast.operators.groups import constant_rows, union_all
+from holdfast.operators.ranking import global_rank
 from holdfast.operators.summaries import combined_report
+from holdfast.operators.uplift import UNIT
 from holdfast.plans.analysis import SCORED, SUMMARY, JobSettings
 from holdfast.plans.experiment.job import UPLIFT_JOB
+from holdfast.plans.media.customers import MEDIA
 from holdfast.plans.media.job import MEDIA_JOB
+from holdfast.plans.retail.customers import RETAIL
 from holdfast.plans.retail.job import RETAIL_JOB
+from holdfast.plans.subscription.customers import SUBSCRIPTION
 from holdfast.plans.subscription.job import SUBSCRIPTION_JOB
 from holdfast.runtime import in_parallel
 from holdfast.sources.inputs import ReadOptions
 from holdfast.sources.outputs import Output, Version
-from holdfast.sources.reports import read_report, write_report
+from holdfast.sources.reports import UPLIFT, read_report, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +33,37 @@ REPORT_FOLDER = "report"
 SKIPPED = "skipped (no input was given)"
 
 JOBS = {"subscription": SUBSCRIPTION_JOB, "media": MEDIA_JOB, "retail": RETAIL_JOB, "uplift": UPLIFT_JOB}
+DECISIONS = """analysis string, customer_id string, label int, segment int, monthly_value double, score double,
+    clv double, action string, targeted boolean"""
+
+
+@dataclass(frozen=True)
+class Portfolio:
+    """A published run, with the scored customers of each analysis that succeeded."""
+
+    spark: SparkSession
+    version: Version
+    settings: JobSettings
+    scored: dict[str, DataFrame]
+
+    def decisions(self) -> DataFrame:
+        """The ``DECISIONS`` of all analyses in one table: an ``action`` by churn risk, or ``targeted`` by uplift."""
+        tables = [constant_rows(self.spark, [], DECISIONS)]
+        for business in (SUBSCRIPTION, MEDIA, RETAIL):
+            if business.name in self.scored:
+                own = {"monthly_value": business.monthly_value(), "score": F.col("churn_prob")}
+                tables.append(self._keyed(business.name, "customer_id").withColumns(own))
+        if UPLIFT in self.scored:
+            recipients = self._keyed(UPLIFT, UNIT).selectExpr(
+                UNIT, "analysis", "customer_id", "actual_conversion AS label", "uplift_score AS score"
+            )
+            by_uplift = global_rank(recipients, [F.desc("score"), UNIT])
+            tables.append(by_uplift.rows.withColumn("targeted", by_uplift.top(self.settings.targeted_share)))
+        wanted = tables[0].columns
+        return union_all(table.select([name for name in wanted if name in table.columns]) for table in tables)
+
+    def _keyed(self, name: str, key: str) -> DataFrame:
+        return self.scored[name].withColumns({"analysis": F.lit(name), "customer_id": F.col(key).cast("string")})
 
 
 def run_portfolio(
@@ -34,20 +72,21 @@ def run_portfolio(
     output: str | None = None,
     settings: JobSettings = JobSettings(),
     options: Mapping[str, ReadOptions] | None = None,
-) -> Version:
+) -> Portfolio:
     """Run the analyses that have an input at the same time, and publish their tables with one report.
 
     An analysis that fails or has no input is reported with its reason; it does not stop the others.
     ``options`` says, by analysis, how to read its input. The customers of each successful analysis replace
     those in ``output/<analysis>/scored_customers``.
     """
-    summaries, errors = {}, {name: SKIPPED for name in JOBS if name not in inputs}
+    summaries, scored, errors = {}, {}, {name: SKIPPED for name in JOBS if name not in inputs}
 
     def attempt(name: str, folder: str) -> None:
         try:
             analysis = JOBS[name].analyse(spark, inputs[name], settings, (options or {}).get(name, ReadOptions()))
             analysis.write(folder)
             summaries[name] = read_report(spark, f"{folder}/{SUMMARY}", analysis.summary.schema)
+            scored[name] = analysis.scored
         except Exception as error:
             logger.exception("the %s analysis failed", name)
             errors[name] = f"{type(error).__name__}: {error}"
@@ -58,7 +97,7 @@ def run_portfolio(
         write_report(combined_report(spark, summaries, errors), version.path(REPORT_FOLDER))
     for name in summaries:
         location.hand_over(version.path(f"{name}/{SCORED}"), f"{name}/{SCORED}")
-    return version
+    return Portfolio(spark, version, settings, scored)
 
 
 def portfolio_outcomes(spark: SparkSession, published: Version) -> DataFrame:
@@ -87,4 +126,4 @@ def portfolio_report_job(
 ) -> DataFrame:
     """Publish all four analyses with their combined report, and return the report's headline figures."""
     inputs = {name: job.source_in(data_dir) for name, job in JOBS.items()}
-    return portfolio_outcomes(spark, run_portfolio(spark, inputs, output, settings)).drop("in_comparison")
+    return portfolio_outcomes(spark, run_portfolio(spark, inputs, output, settings).version).drop("in_comparison")

@@ -44,6 +44,11 @@ RETAIL = Business(
 )
 
 
+def modelled_customers(customers: DataFrame) -> DataFrame:
+    """The rows of the customer table that go into the churn model, with rare countries folded into one."""
+    return collapse_rare(customers.where(HAS_ORDERS), "country")
+
+
 def retail_rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer: recency, frequency, spend, tenure, breadth, home country and churn label."""
     return rfm_table(load_purchases(spark, data_dir)).select(*RFM_COLUMNS)

@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.groups import collapse_rare, rate_by_top_groups
+from holdfast.operators.groups import rate_by_top_groups
 from holdfast.operators.invoices import clean_lines, rejected_lines
 from holdfast.operators.rfm import rfm_table
 from holdfast.plans.analysis import Analysis, AnalysisJob, JobSettings
 from holdfast.plans.churn import DECISIONS, analyse_churn, summary_figures
-from holdfast.plans.retail.customers import HAS_ORDERS, RETAIL, RFM_COLUMNS
+from holdfast.plans.retail.customers import HAS_ORDERS, RETAIL, RFM_COLUMNS, modelled_customers
 from holdfast.plans.retail.lines import REQUIRED_COLUMNS
 from holdfast.sources.layouts import INVOICE_LINES
 from holdfast.sources.tables import require_columns
@@ -20,7 +20,7 @@ def analyse_invoices(lines: DataFrame, settings: JobSettings = JobSettings()) ->
     """Analyse the customers behind raw invoice lines, setting aside unusable lines and customers."""
     require_columns(lines, REQUIRED_COLUMNS, RETAIL.name)
     customers = rfm_table(clean_lines(lines), threshold_days=settings.inactive_after_days).select(*RFM_COLUMNS)
-    modelled = collapse_rare(customers.where(HAS_ORDERS), "country")
+    modelled = modelled_customers(customers)
     definition = f"More than {settings.inactive_after_days} days without a purchase; inferred, not recorded"
     return analyse_churn(
         modelled,

@@ -31,7 +31,13 @@ def _model_rows(subscribers: DataFrame) -> DataFrame:
 def fit_churn_forest(subscribers: DataFrame, settings: ForestSettings) -> tuple[Forest, Holdout]:
     """The very forest that the retention job fits on these subscribers, and its holdout."""
     holdout = SUBSCRIPTION.hold_out(_model_rows(subscribers), settings.seed)
-    return fit_forest(holdout.training, holdout.encoding, settings), holdout
+    return fit_forest(holdout.training, holdout.encoding, settings, sizes=holdout.training_sizes), holdout
+
+
+def fit_on_all(subscribers: DataFrame, settings: ForestSettings) -> Forest:
+    """The forest of all complete subscribers, none held out, for scoring records that come later."""
+    customers = _model_rows(subscribers)
+    return fit_forest(customers, fit_encoding(customers, SUBSCRIPTION.features), settings)
 
 
 def subscription_churn_drivers(
@@ -79,8 +85,7 @@ def subscription_saved_model_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Fit on all complete subscribers, save the forest, and score the latest updates from the saved copy."""
-    customers = _model_rows(load_table(spark, data_dir, "subscribers"))
-    fitted = fit_forest(customers, fit_encoding(customers, SUBSCRIPTION.features), settings)
+    fitted = fit_on_all(load_table(spark, data_dir, "subscribers"), settings)
     with Output(spark, output).publish() as version:
         fitted.save(spark, version.path("forest"))
     saved = Forest.load(spark, version.path("forest"))

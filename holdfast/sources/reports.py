@@ -89,11 +89,12 @@ def _with_repeated_keys(listed: Column, checksum: Column) -> Column:
     """The report in a list that no variant can hold; null if the list is malformed in any other way."""
 
     def report(pair: Column) -> Column:
-        is_alone = (F.get(pair, 1) == checksum.cast("string")) & F.get(pair, 0).startswith("{")
+        is_alone = F.get(pair, 1) == checksum.cast("string")
         return F.when(is_alone & listed.rlike(r"\A\[\s*\{"), F.from_json(F.get(pair, 0), REPORT))
 
     pair = F.from_json(listed, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.transform(F.transform(F.array(pair), report), lambda found: _last_wins(found, StructType.fromDDL(REPORT)))[0]
+    parsed = F.transform(F.array(pair), report)
+    return F.transform(parsed, lambda found: _last_wins(found, StructType.fromDDL(REPORT)))[0]
 
 
 def _last_wins(value: Column, data_type: DataType) -> Column:

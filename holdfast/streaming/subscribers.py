@@ -28,7 +28,8 @@ class ChurnEvents(StreamJob):
     """
 
     schema = UPDATE_STREAM
-    VERSIONS = "update_id bigint, customer_id string, changed_at timestamp_ntz, contract string, label int, event string"
+    VERSIONS = """update_id bigint, customer_id string, changed_at timestamp_ntz, contract string, label int,
+        event string"""
 
     def __init__(self, subscribers: DataFrame, location: str | None = None):
         super().__init__(subscribers.sparkSession, location)

@@ -110,3 +110,17 @@ def test_splitting_undoes_csv_writing(spark, records, quoting):
     csv.writer(text, quoting=quoting).writerows(records)
     split = F.transform(csv_text.split_records("x"), csv_text.split_fields)
     assert evaluate(spark, split, "string", [text.getvalue()]) == [records]
+
+
+def test_ordinary_spellings_of_a_time_are_read_in_no_time_zone(spark, setting):
+    # In this zone, clocks skipped that half hour.
+    setting("spark.sql.session.timeZone", "America/New_York")
+    day, moment = datetime(2025, 3, 9), datetime(2025, 3, 9, 2, 30)
+    times = ["2025-03-09T02:30:00", "2025-03-09 02:30", " 2025-03-09 02:30:00.000000"]
+    times += ["3/9/2025 2:30", "03/09/2025 02:30:00"]
+    unreadable = [None, "", "2025", "2025-02-30", "2025-03-09T02:30:00Z", "2025-03-09 24:00", "13/1/2025 2:30", "today"]
+    cases = dict.fromkeys(times, moment) | dict.fromkeys(["2025-03-09", "3/9/2025"], day) | dict.fromkeys(unreadable)
+    check(spark, dates.parse_timestamp("x"), "string", cases)
+
+    day_first = {"09/03/2025 02:30": moment, "2025-03-09": day, "03/13/2025 02:30": None, "30/02/2025 02:30": None}
+    check(spark, dates.parse_timestamp("x", "dd/MM/yyyy HH:mm"), "string", day_first | {None: None, "": None})

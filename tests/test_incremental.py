@@ -51,11 +51,12 @@ def test_an_upsert_of_grown_tables_equals_a_fresh_one(spark, small_dir, tmp_path
     subscriber_upsert(spark, f"{tmp_path}/half", f"{tmp_path}/grown")
     grown, fresh = (subscriber_upsert(spark, small_dir, f"{tmp_path}/{name}").collect() for name in ("grown", "fresh"))
     assert_same_rows(grown, fresh)
-    assert_same_rows(*(SubscriberTable(spark, tmp_path / name).quarantine.read().collect() for name in ("grown", "fresh")))
+    tables = [SubscriberTable(spark, tmp_path / name) for name in ("grown", "fresh")]
+    assert_same_rows(*(table.quarantine.read().collect() for table in tables))
 
-    before = SubscriberTable(spark, tmp_path / "grown").output.versions()
+    before = tables[0].output.versions()
     subscriber_upsert(spark, small_dir, f"{tmp_path}/grown")
-    assert SubscriberTable(spark, tmp_path / "grown").output.versions() == before
+    assert tables[0].output.versions() == before
 
 
 def test_redoing_a_month_leaves_the_others_untouched(spark, tmp_path):

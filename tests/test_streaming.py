@@ -77,7 +77,9 @@ def test_a_replay_of_a_grown_table_equals_a_fresh_one_and_a_shrunk_one_is_refuse
 ):
     whole = load_table(spark, small_dir, source)
     half = whole.where(F.crc32(F.col(key).cast("string")) % 2 == 0)
-    _, fresh = together(lambda: kind(spark, tmp_path).replay(half, key), lambda: kind(spark).replay(whole, key).collect())
+    _, fresh = together(
+        lambda: kind(spark, tmp_path).replay(half, key), lambda: kind(spark).replay(whole, key).collect()
+    )
     for _ in range(2):
         assert_same_rows(kind(spark, tmp_path).replay(whole, key).collect(), fresh)
     assert not list(tmp_path.glob("_staging/**/*.parquet"))
