@@ -6,7 +6,6 @@ and beside it a sparse directory with one line per block. A lookup bisects the s
 directory, and reads only the blocks that can hold its keys.
 """
 
-import json
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
