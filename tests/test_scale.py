@@ -14,6 +14,7 @@ from holdfast.plans.portfolio.overview import cross_domain_churn_overview
 from holdfast.plans.reports.saved import report_run_over_run_changes
 from holdfast.plans.retail.value import retail_lapsed_customer_value, retail_retention_offer_list
 from holdfast.sources.deliveries import CHUNK_RECORDS, typed_records
+from holdfast.sources.files import qualified
 from holdfast.sources.layouts import EXPERIMENT_RECORDS
 from tests.support import as_pandas, frame
 
@@ -82,3 +83,12 @@ def test_a_cluster_must_name_its_shared_folder():
     named = SimpleNamespace(sparkContext=context, conf={runtime.CHECKPOINT_SETTING: "/shared"})
     assert runtime.shared_folder(named) == "/shared"
     context.setCheckpointDir.assert_called_once_with("/shared")
+
+
+def test_a_bare_path_lies_on_the_default_file_system_of_the_cluster(spark, tmp_path):
+    settings = spark._jvm.org.apache.hadoop.conf.Configuration()
+    settings.set("fs.defaultFS", "viewfs://cluster/")
+    settings.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    cluster = SimpleNamespace(_jvm=spark._jvm, _jsc=SimpleNamespace(hadoopConfiguration=lambda: settings))
+    assert qualified(cluster, "/shared/a b/") == "viewfs://cluster/shared/a b"
+    assert qualified(cluster, f"file://{tmp_path}") == qualified(spark, tmp_path) == f"file:{tmp_path}"
