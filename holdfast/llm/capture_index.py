@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
 from holdfast.llm.columns import column
-from holdfast.llm.members import MemberWriter, absolute, open_file, read_member
+from holdfast.llm.members import MemberWriter, open_file, read_member
 from holdfast.llm.tasks import annotate, ship_library
 from holdfast.llm.warc import CAPTURES, arrow_schema, escape_url, read_records, target_url
 from holdfast.operators.lookups import lookup_join
 from holdfast.runtime import materialize
+from holdfast.sources.files import qualified
 
 BLOCK_LINES = 1_000
 MATCHES = ("exact", "prefix", "host", "domain")
@@ -67,7 +68,7 @@ class CaptureIndex:
 
         Captures with equal keys are ordered by their place in the archive, so that even one URL can fill many shards.
         """
-        folder, schema = absolute(folder), arrow_schema(_SHARDS)
+        folder, schema = qualified(captures.sparkSession, folder), arrow_schema(_SHARDS)
         keyed = annotate(captures, [F.col("url")], "key string", lambda urls: [list(map(url_key, urls.to_pylist()))])
         line = F.concat_ws(" ", "key", F.to_json(F.struct(*arrow_schema(CAPTURES).names)))
         # Stored first, because choosing the ranges reads the input once more.
@@ -92,7 +93,7 @@ class CaptureIndex:
         if match not in MATCHES:
             raise InputError(f"match must be one of {', '.join(MATCHES)}")
         ship_library(self.spark)
-        folder = absolute(self.folder)
+        folder = qualified(self.spark, self.folder)
         # One row per task that built the index, whatever the number of captures.
         listed = self.spark.read.schema(_SHARDS).parquet(f"{folder}/index/shards").collect()
         shards = self.spark.sparkContext.broadcast(sorted(map(tuple, listed)))

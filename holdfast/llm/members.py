@@ -1,11 +1,12 @@
 """Files of concatenated gzip members, which tasks write in order and read back by byte range.
 
-Any gzip tool reads such a file whole. Folders are paths or URIs that ``pyarrow.fs`` opens and all executors reach.
+Any gzip tool reads such a file whole. Folders are URIs that ``pyarrow.fs`` opens and all executors reach. It takes
+its credentials from the executors' environment, not from Hadoop's settings.
 """
 
 import gzip
 import hashlib
-import os
+import re
 import uuid
 import zlib
 from typing import Self
@@ -16,15 +17,13 @@ from pyarrow import NativeFile, fs
 _COMPRESSION_LEVEL = 3
 
 
-def absolute(folder: str) -> str:
-    """The folder as executors must name it, since their working folders differ."""
-    folder = str(folder).rstrip("/")
-    return folder if ":/" in folder else os.path.abspath(folder)
+def arrow_uri(path: str) -> str:
+    """Spark takes the characters of a URI literally and calls S3 ``s3a``. Arrow expects them escaped, and ``s3``."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe=":/@") if ":/" in path else path
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """Spark takes the characters of a URI literally, while Arrow expects them escaped."""
-    return fs.FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def open_file(path: str) -> NativeFile:

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from holdfast.llm.columns import with_fields
 from holdfast.llm.texts import bounds_of, changes
 from holdfast.runtime import scratch_location
-from holdfast.sources.files import create_file
+from holdfast.sources.files import create_file, qualified
 
 CHUNK_BYTES = 4 * 2**20
 
@@ -40,7 +41,7 @@ def ship_library(spark: SparkSession) -> None:
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = f"{scratch_location(spark)}.zip"
         create_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(quote(qualified(spark, path), safe=":/@"))
         _shipped_to.add(spark.sparkContext)
 
 

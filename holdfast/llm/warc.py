@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 from holdfast.errors import InputError
 from holdfast.llm.columns import column
-from holdfast.llm.members import MemberWriter, absolute, open_file, read_member
+from holdfast.llm.members import MemberWriter, open_file, read_member
 from holdfast.llm.tasks import CHUNK_BYTES, chunks, ship_library
 from holdfast.operators.lookups import lookup_join
 from holdfast.runtime import shuffle_partitions
+from holdfast.sources.files import qualified
 from holdfast.sources.tables import write_table
 
 REVISIT_BYTES = 1_000
@@ -60,7 +61,7 @@ def write_warc(
     repeated exactly are each written, as the same record. Null html is an empty payload, a null or blank URL is
     ``about:blank``, and other columns are not read. Records are dated ``captured_at``, by default now.
     """
-    spark, folder = pages.sparkSession, absolute(folder)
+    spark, folder = pages.sparkSession, qualified(pages.sparkSession, folder)
     ship_library(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(column(html_col).cast("binary"), F.lit(b""))
@@ -89,7 +90,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     Rows without a location are skipped, repeated rows are read again, and a damaged record fails the job.
     """
     ship_library(captures.sparkSession)
-    folder, schema = absolute(folder), arrow_schema(RECORDS)
+    folder, schema = qualified(captures.sparkSession, folder), arrow_schema(RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0

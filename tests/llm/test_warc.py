@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from holdfast.llm.capture_index import CaptureIndex, url_key
-from holdfast.llm.members import MemberWriter
+from holdfast.llm.members import MemberWriter, arrow_uri
 from holdfast.llm.queries import warc_round_trip
 from holdfast.llm.warc import write_warc
 from tests.llm import corpus
@@ -124,6 +124,12 @@ def test_url_keys():
     assert url_key("http://example.com/é x") == "com,example)/%c3%a9%20x"
 
 
+def test_tasks_are_told_the_file_system_that_spark_would_use(index, folder):
+    assert index.folder == f"file:{folder}"
+    assert arrow_uri("s3a://bucket/web archive") == "s3://bucket/web%20archive"
+    assert arrow_uri("hdfs://names:8020/é") == "hdfs://names:8020/%C3%A9"
+
+
 def test_a_lost_attempt_leaves_no_file_and_a_repeated_one_the_same(spark, tmp_path):
     with pytest.raises(InterruptedError), MemberWriter(str(tmp_path), "part", ".gz") as lost:
         lost.append(b"half")
