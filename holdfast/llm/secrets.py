@@ -65,6 +65,7 @@ ALLOW_LIST = (
 
 ENTROPY_KIND = "entropy"
 _FIXED_POINT = 2**40
+_SEGMENT_WINDOWS = 1_024
 
 
 def find_secrets(
@@ -159,40 +160,93 @@ def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequenc
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda candidate: ~candidate.value.rlike(allowed))
 
+    stride = max(_SEGMENT_WINDOWS, characters.window)
+
     def random_parts(candidate: Column) -> Column:
-        symbols = F.transform(F.split(candidate.value, ""), lambda c: F.position(c, F.lit(characters.alphabet)) - 1)
-        return bind(symbols, lambda symbols: _slide(symbols, candidate.end - F.size(symbols), characters))
+        """A run can be a whole embedded file. Overlapping segments keep the state of a slide small."""
+
+        def slide(origin: Column, parts: Column, i: Column) -> Column:
+            overlap = F.left(F.get(parts, i + 1), F.lit(characters.window - 1))
+            return _slide(F.concat_ws("", parts[i], overlap), origin + i * stride, characters)
+
+        def slide_all(origin: Column) -> Column:
+            parts = F.regexp_extract_all(candidate.value, F.lit(f"(?s).{{1,{stride}}}"), 0)
+            return bind(parts, lambda parts: F.flatten(F.transform(parts, lambda _, i: slide(origin, parts, i))))
+
+        return bind(candidate.end - F.length(candidate.value), slide_all)
+
+    return bind(F.flatten(F.transform(candidates, random_parts)), _merged)
 
-    return F.flatten(F.transform(candidates, random_parts))
 
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap or touch, of a list in which both starts and ends ascend."""
+    firsts = F.filter(spans, lambda span, i: ~(F.get(spans, i - 1).end >= span.start).eqNullSafe(True))
+    lasts = F.filter(spans, lambda span, i: ~(F.get(spans, i + 1).start <= span.end).eqNullSafe(True))
+    return F.zip_with(firsts, lasts, lambda first, last: _span(first.start, last.end))
 
-def _slide(symbols: Column, origin: Column, characters: CharacterClass) -> Column:
-    """The merged spans of the windows over ``symbols`` whose entropy reaches the class's limit.
+
+def _slide(segment: Column, origin: Column, characters: CharacterClass) -> Column:
+    """The merged spans of the windows over ``segment`` whose entropy reaches the class's limit.
 
     With counts c in a window of w, the entropy is log w - sum(c log c) / w. Each step changes the counts of the
     symbol that enters and the one that leaves, and the sum by their two terms. The sum is kept in fixed point,
     so that it does not drift along a long run.
     """
-    window = characters.window
+    window, counters = characters.window, _Counters(characters.alphabet, characters.window)
     terms = [0, *(round(count * math.log2(count) * _FIXED_POINT) for count in range(1, window + 1))]
-    gain = F.array(*(F.lit(after - before).cast("bigint") for before, after in pairwise(terms)))
+    gain = F.expr("array(" + ", ".join(f"{after - before}L" for before, after in pairwise(terms)) + ")")
     limit = round(window * (math.log2(window) - characters.min_entropy) * _FIXED_POINT) + window
 
-    def state(counts: Column, total: Column, spans: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), spans.alias("spans"))
+    def state(counts: Column, total: Column, closed: Column, latest: Column) -> Column:
+        return F.struct(counts.alias("counts"), total.alias("total"), closed.alias("closed"), latest.alias("latest"))
+
+    def step(slots: Column, now: Column, i: Column) -> Column:
+        enters, leaves, end = slots[i], F.get(slots, i - window), origin + i + 1
+        loss = F.coalesce(F.get(gain, counters.count(now.counts, leaves) - 1), F.lit(0))
+        total = now.total + F.when(enters == leaves, 0).otherwise(gain[counters.count(now.counts, enters)] - loss)
+        counts = counters.moved(now.counts, enters, leaves)
+        return (
+            F.when((i < window - 1) | (total > limit), state(counts, total, now.closed, now.latest))
+            .when(now.latest.end >= end - window, state(counts, total, now.closed, _span(now.latest.start, end)))
+            .otherwise(state(counts, total, spans(now), _span(end - window, end)))
+        )
+
+    def spans(now: Column) -> Column:
+        return F.when(now.latest.isNull(), now.closed).otherwise(F.array_append(now.closed, now.latest))
+
+    def fold(slots: Column) -> Column:
+        empty = state(counters.zeros(), F.lit(0).cast("bigint"), F.array().cast(SPANS), F.get(F.array().cast(SPANS), 0))
+        return F.aggregate(F.sequence(F.lit(0), F.size(slots) - 1), empty, lambda now, i: step(slots, now, i), spans)
+
+    return bind(counters.slots(segment), fold)
+
+
+class _Counters:
+    """A count up to ``largest`` for each symbol, packed into a few bigints because a changed array is copied whole.
+
+    A symbol's *slot* is 64 times the place of its bigint, plus the lowest of its bits there.
+    """
+
+    def __init__(self, alphabet: str, largest: int):
+        self._alphabet, self._bits = alphabet, largest.bit_length()
+        self._abreast = 63 // self._bits
+
+    def zeros(self) -> Column:
+        return F.array_repeat(F.lit(0).cast("bigint"), math.ceil(len(self._alphabet) / self._abreast))
+
+    def slots(self, text: Column) -> Column:
+        symbols = F.transform(F.split(text, ""), lambda symbol: F.position(symbol, F.lit(self._alphabet)) - 1)
+        return F.transform(symbols, lambda s: 64 * (s / self._abreast).cast("int") + s % self._abreast * self._bits)
+
+    def count(self, counts: Column, slot: Column) -> Column:
+        shifted = F.call_function("shiftright", F.get(counts, F.shiftright(slot, 6)), slot % 64)
+        return shifted.bitwiseAND(2**self._bits - 1).cast("int")
 
-    def with_window(spans: Column, end: Column) -> Column:
-        last = F.get(spans, F.size(spans) - 1)
-        extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), _span(last.start, end))
-        return F.when(last.end >= end - window, extended).otherwise(F.array_append(spans, _span(end - window, end)))
+    def moved(self, counts: Column, enters: Column, leaves: Column) -> Column:
+        """One more at the slot ``enters``, and one fewer at ``leaves`` unless that is null."""
 
-    def step(now: Column, i: Column) -> Column:
-        enters, leaves = symbols[i], F.get(symbols, i - window)
-        change = gain[now.counts[enters]] - F.coalesce(F.get(gain, F.get(now.counts, leaves) - 1), F.lit(0))
-        total = F.when(enters == leaves, now.total).otherwise(now.total + change)
-        counts = F.transform(now.counts, lambda n, s: n + (s == enters).cast("int") - s.eqNullSafe(leaves).cast("int"))
-        looks_random = (i >= window - 1) & (total <= limit)
-        return state(counts, total, F.when(looks_random, with_window(now.spans, origin + i + 1)).otherwise(now.spans))
+        def one(slot: Column, place: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64)
+            return F.when(F.shiftright(slot, 6) == place, bit).otherwise(0)
 
-    empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0).cast("bigint"), F.array().cast(SPANS))
-    return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, lambda final: final.spans)
+        return F.transform(counts, lambda packed, place: packed - one(leaves, place) + one(enters, place))
