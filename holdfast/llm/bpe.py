@@ -3,7 +3,7 @@
 A leaf of the tree holds the rank and the position of one pair of adjacent tokens, and each node holds the least of
 its children. The root is thus the leftmost pair of the lowest rank. Merging it changes three leaves, each in
 logarithmic time, so a piece of n bytes costs n log n. The distinct pieces of a chunk of text each have their own
-tree, and all trees take their steps together as array operations.
+tree. Trees take their steps together as array operations, and the last few finish one by one.
 """
 
 from functools import cached_property
@@ -22,6 +22,8 @@ from holdfast.llm.vocabulary import Vocabulary
 _GONE = -1
 _NO_MERGE = np.iinfo(np.int64).max
 _LEAVES_AT_ONCE = 2**16
+# A step of array operations costs about as much as this many single merges.
+_FEWEST_ABREAST = 32
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -66,6 +68,8 @@ class MinimumTrees:
         self._shifts = np.arange(height + 1)
         self._level_starts = bounds_of([len(level) for level in levels])[:-1]
         self.roots = self._nodes[self._level_starts[-1] :]
+        self._cells = memoryview(self._nodes)
+        *self._below_roots, self._roots_start = self._level_starts.tolist()
 
     def update(self, leaves: np.ndarray, values: np.ndarray | int) -> None:
         """Set at most one leaf of each tree. Each node above it becomes the least of it and the siblings so far."""
@@ -75,6 +79,18 @@ class MinimumTrees:
         path[:, 1:] = self._nodes[self._level_starts[:-1] + (places[:, :-1] ^ 1)]
         self._nodes[self._level_starts + places] = np.minimum.accumulate(path, axis=1)
 
+    def update_one(self, place: int, value: int) -> None:
+        """Set a single leaf, and stop at the first node above it that keeps its value."""
+        cells = self._cells
+        for start in self._below_roots:
+            if cells[start + place] == value:
+                return
+            cells[start + place] = value
+            if (sibling := cells[start + (place ^ 1)]) < value:
+                value = sibling
+            place >>= 1
+        cells[self._roots_start + place] = value
+
 
 class Codec:
     """Encodes and decodes Arrow arrays."""
@@ -101,6 +117,10 @@ class Codec:
     def _ranks(self) -> pd.Index:
         return pd.Index(self._pair(*self._vocabulary.merges.T[:2]))
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._ranks.tolist())}
+
     def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left * (len(self._vocabulary.tokens) + 1) + right
 
@@ -137,7 +157,7 @@ class Codec:
         leaves = np.full(len(tokens), _NO_MERGE)
         leaves[filled] = keys(filled)
         trees = MinimumTrees(leaves, height)
-        while len(best := trees.roots[trees.roots != _NO_MERGE]):
+        while len(best := trees.roots[trees.roots != _NO_MERGE]) >= _FEWEST_ABREAST:
             left = best & 0xFFFFFFFF
             right = after[left]
             tokens[left], tokens[right] = self._vocabulary.merges[best >> 32, 2], _GONE
@@ -148,3 +168,20 @@ class Codec:
             trees.update(right, _NO_MERGE)
             trees.update(left, changed[: len(left)])
             trees.update(earlier, changed[len(left) :])
+        self._finish(trees, *map(memoryview, (tokens, before, after)))
+
+    def _finish(self, trees: MinimumTrees, tokens: memoryview, before: memoryview, after: memoryview) -> None:
+        """Take the remaining steps of each tree in turn. A very long piece takes all of its steps here."""
+        roots, made = memoryview(trees.roots), memoryview(self._vocabulary.merges[:, 2])
+        for tree in np.flatnonzero(trees.roots != _NO_MERGE).tolist():
+            while (best := roots[tree]) != _NO_MERGE:
+                left = best & 0xFFFFFFFF
+                right = after[left]
+                tokens[left], tokens[right] = made[best >> 32], _GONE
+                after[left] = after[right]
+                before[after[left]] = left
+                trees.update_one(right, _NO_MERGE)
+                for place in (before[left], left):
+                    if tokens[place] != _GONE:
+                        rank = self._rank_of.get(self._pair(tokens[place], tokens[after[place]]))
+                        trees.update_one(place, _NO_MERGE if rank is None else rank << 32 | place)

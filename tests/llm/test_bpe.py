@@ -37,6 +37,27 @@ def test_roots_follow_point_updates():
         assert trees.roots.tolist() == leaves.reshape(5, 16).min(axis=1).tolist()
 
 
+def test_roots_follow_single_updates():
+    chance = np.random.default_rng(1)
+    leaves = chance.integers(20, size=3 * 8)
+    trees = MinimumTrees(leaves, height=3)
+    for place, value in chance.integers([len(leaves), 20], size=(500, 2)).tolist():
+        leaves[place] = value
+        trees.update_one(place, value)
+        assert trees.roots.tolist() == leaves.reshape(3, 8).min(axis=1).tolist()
+
+
+@pytest.mark.parametrize("alphabet", ["a", " ", "=", "0123456789", "abcdeht", "的一是不了人我在"])
+def test_one_very_long_piece(codec, tokenizer, alphabet):
+    assert_encodes_alike(codec, tokenizer, ["".join(random.Random(4).choices(alphabet, k=100_001))])
+
+
+def test_a_text_encodes_alike_alone_and_among_many(codec):
+    texts = corpus.jumbles(2, [*"etaoinshr", "the", "ing"], 300, 20)
+    alone = [codec.encode(pa.array([text])).to_pylist()[0] for text in texts]
+    assert codec.encode(pa.array(texts)).to_pylist() == alone
+
+
 def test_delicate_cuts_and_tied_ranks(codec, tokenizer):
     runs = [character * n for character in "a0=. \n" for n in (2, 3, 4, 5, 7, 8, 63, 64, 65, 129)]
     assert_encodes_alike(codec, tokenizer, corpus.jumbles(1, corpus.FRAGMENTS, 5_000) + runs)
