@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.automaton import WindowMatcher
 from holdfast.llm.columns import SPANS, column, text_of
 from holdfast.llm.tasks import annotate
-from holdfast.llm.texts import NON_ALPHANUMERIC, Texts, Words, lists, runs
+from holdfast.llm.texts import NON_ALPHANUMERIC, Texts, Words, covered, lists, runs
 from holdfast.operators.lookups import lookup_join
 from holdfast.runtime import materialize
 
@@ -39,13 +39,16 @@ def decontaminate(
     window: int = WINDOW,
     max_coverage_percent: float = MAX_COVERAGE_PERCENT,
     automaton_bytes: int = AUTOMATON_BYTES,
+    min_cut_words: int = 1,
 ) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of an item, or in a whole shorter item.
 
     Adds ``n_words``; ``n_hit``; ``item_ids``, as sorted strings; ``longest_match``, the words in the longest passage of
-    an item that ends with a window; ``hit_spans``; ``clean_text``, which lacks these spans; and ``contaminated``, true
-    if there are hits and they make up at least ``max_coverage_percent`` of the words. Input columns with these names
-    are replaced.
+    an item that ends with a window; ``hit_spans``; ``clean_text``; and ``contaminated``, true if there are hits and
+    they make up at least ``max_coverage_percent`` of the words. Input columns with these names are replaced.
+
+    ``clean_text`` lacks the spans of at least ``min_cut_words`` words, and all spans if the text is contaminated.
+    Raise that limit where items can be everyday phrases, such as a one-word answer.
 
     A null text is empty. Rows are judged whole and independently, repeated or not. Items without words hit nothing,
     repeated items and ids count once, and an item with a null id hits words but is not listed.
@@ -73,10 +76,12 @@ def decontaminate(
 
     last_set = item_set(0)
     schema = f"n_words bigint, n_hit bigint, item_ids array<string>, longest_match bigint, hit_spans {SPANS}"
-    inputs = [text_of(text_col), F.col(earlier)]
-    judged = annotate(docs, inputs, f"{schema}, clean_text string", lambda *arrays: _judge(last_set.value, *arrays))
-    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_coverage_percent * F.col("n_words"))
-    return judged.withColumn("contaminated", contaminated).drop(digest, earlier)
+    schema += ", clean_text string, contaminated boolean"
+
+    def judge(texts: pa.Array, findings: pa.Array) -> list:
+        return _judge(last_set.value, texts, findings, max_coverage_percent, min_cut_words)
+
+    return annotate(docs, [text_of(text_col), F.col(earlier)], schema, judge).drop(digest, earlier)
 
 
 class ItemSet:
@@ -136,7 +141,7 @@ def _attach(docs: DataFrame, found: DataFrame, digest: str) -> DataFrame:
     return lookup_join(docs.withColumn(row, F.xxhash64(F.struct("*").cast("string"))), found, [digest], row).drop(row)
 
 
-def _judge(item_set: ItemSet, texts: pa.Array, earlier: pa.Array) -> list:
+def _judge(item_set: ItemSet, texts: pa.Array, earlier: pa.Array, max_percent: float, min_cut_words: int) -> list:
     words = _words(texts)
     hit, item_ids, longest = np.zeros(len(words), bool), [], []
     for first_word, own, others in zip(words.bounds.tolist(), item_set.find(words), earlier.to_pylist()):
@@ -145,6 +150,9 @@ def _judge(item_set: ItemSet, texts: pa.Array, earlier: pa.Array) -> list:
             hit[first_word:][finding["words"]] = True
         item_ids.append(sorted({item for finding in findings for item in finding["items"]}))
         longest.append(max((finding["longest"] for finding in findings), default=0))
-    cuts = words.byte_ranges(hit)
-    spans, clean_texts = words.texts.spans(*cuts), words.texts.without(*cuts).to_arrow()
-    return [words.counts, words.totals(hit), item_ids, longest, spans, clean_texts]
+    n_hit, (starts, ends) = words.totals(hit), runs(hit, words.bounds)
+    contaminated = (n_hit > 0) & (100 * n_hit >= max_percent * words.counts)
+    goes = (ends - starts >= min_cut_words) | contaminated[words.rows[starts]]
+    clean_texts = words.texts.without(*words.byte_ranges(covered(len(words), starts[goes], ends[goes])))
+    spans = words.texts.spans(*words.byte_ranges(hit))
+    return [words.counts, n_hit, item_ids, longest, spans, clean_texts.to_arrow(), contaminated]

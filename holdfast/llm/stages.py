@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.bpe import round_trip
 from holdfast.llm.columns import text_of
-from holdfast.llm.decontamination import decontaminate
+from holdfast.llm.decontamination import WINDOW, decontaminate
 from holdfast.llm.queries import fit_on_labels, load_vocabulary
 from holdfast.llm.secrets import find_secrets, redact_secrets
 from holdfast.llm.simhash import drop_near_duplicates
@@ -45,8 +45,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop contaminated documents and cut benchmark passages from the others. Null and empty texts stay as they are."""
-    judged = decontaminate(_wrapped(docs), load_table(spark, data_dir, "benchmark"))
+    """Drop contaminated documents, and cut benchmark passages of a whole window or more from the others.
+
+    A document that only happens to use the few words of a short item stays as it is, as do null and empty texts.
+    """
+    judged = decontaminate(_wrapped(docs), load_table(spark, data_dir, "benchmark"), min_cut_words=WINDOW)
     return _rewritten(judged.where("NOT contaminated"), F.col("n_hit") > 0, F.col("clean_text"))
 
 

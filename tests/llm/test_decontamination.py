@@ -78,6 +78,13 @@ def test_the_length_and_coverage_limits(spark):
     assert decontaminate(docs, items.limit(0)).where("clean_text = text AND NOT contaminated").count() == 4
 
 
+def test_short_spans_are_cut_only_beyond_the_coverage_limit(spark):
+    items, filler = corpus.table(spark, [(1, "Yes."), (2, "p q"), (3, "a b c")], ITEMS), "x " * 200
+    docs = corpus.numbered(spark, [f"{filler}yes", f"{filler}p q, x a b c!", "x yes x", f"{filler}yes p q"])
+    found = decontaminate(docs, items, min_cut_words=3).orderBy("doc_id").select("n_hit", "clean_text").collect()
+    assert found == [(1, f"{filler}yes"), (5, f"{filler}p q, x !"), (1, "x  x"), (3, filler)]
+
+
 def test_query_overlap(spark, medium_dir):
     judge = judge_with([tuple(item.values()) for item in corpus.stored(medium_dir, "benchmark")])
     found, docs = corpus.by_id(benchmark_overlap(spark, medium_dir)), corpus.stored(medium_dir, "documents")

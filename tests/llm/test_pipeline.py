@@ -44,6 +44,14 @@ def test_contaminated_documents_go_and_small_leaks_are_cut(spark, medium_dir):
     assert sorted(kept.collect()) == [(2, f"{filler} ", len(filler) + 1), (3, filler, len(filler))]
 
 
+def test_a_one_word_item_is_not_cut_from_clean_documents(spark, tmp_path):
+    # The item is made up for the test.
+    corpus.table(spark, [(1, "Yes.")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, f"yes, {corpus.prose(1, 100)}"), (2, "Yes!")]
+    kept = STAGES["benchmark_decontamination"](spark, documents(spark, rows), str(tmp_path))
+    assert kept.select("doc_id", "text").collect() == rows[:1]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_odd_rows_and_empty_tables(spark, medium_dir, name):
     rows = [(1, None), (2, ""), (3, "w1 w2 w3"), (3, "w1 w2 w3"), (None, "w4 w5"), (4, corpus.prose(1, 100_000))]
