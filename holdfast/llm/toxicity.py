@@ -156,6 +156,9 @@ def fit_toxicity(
     The fit runs in one process on whole texts, taken in the order of their hashes until there are
     ``max_documents`` or ``max_bytes``. Rows with a null label are ignored. A toxic text without spans says nothing
     about its tokens, so it only helps to calibrate the score. Without any toxic example every score is below 0.5.
+
+    A tagger is surer of the texts that it learnt from than of new ones. The score is therefore calibrated on what
+    taggers of each half of the texts find in the other half.
     """
     size, order = F.octet_length("text"), [F.xxhash64("text"), "toxic", "spans"]
     sample = (
@@ -169,12 +172,20 @@ def fit_toxicity(
     )
     texts, spans, toxic = (sample[name].combine_chunks() for name in ("text", "spans", "toxic"))
     toxic = toxic.to_numpy(zero_copy_only=False)
-    tagged = pa.array(~toxic | (np.diff(bounds_of_lists(spans)) > 0))
-    words = _words(texts.filter(tagged))
-    tagger = fit_tagger(words, _inside(words, spans.filter(tagged)))
-    parts = (_words(texts[chunk]) for chunk in chunks(texts, 2**20))
-    evidence = [np.empty((0, 3)), *(_evidence(part, tagger.marginals(part)) for part in parts)]
-    return ToxicityModel(tagger, _calibrate(np.concatenate(evidence), toxic))
+    tagged = ~toxic | (np.diff(bounds_of_lists(spans)) > 0)
+
+    def fit(chosen: np.ndarray) -> Tagger:
+        words = _words(texts.filter(chosen))
+        return fit_tagger(words, _inside(words, spans.filter(chosen)))
+
+    evidence = np.empty((len(texts), 3))
+    every_other = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 2 == 0
+    for half in (every_other, ~every_other):
+        tagger, unseen, rows = fit(tagged & ~half), texts.filter(half), np.flatnonzero(half)
+        for chunk in chunks(unseen, 2**20):
+            part = _words(unseen[chunk])
+            evidence[rows[chunk]] = _evidence(part, tagger.marginals(part))
+    return ToxicityModel(fit(tagged), _calibrate(evidence, toxic))
 
 
 def _words(texts: pa.Array) -> Words:
