@@ -1,42 +1,55 @@
 """A generalised suffix automaton over words (Blumer et al., 1987), which knows every passage of a set of items."""
 
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+
+from holdfast.llm.texts import bounds_of, ranges
+
+# Shared by all states that do not branch, and never written to.
+_NO_MOVES: dict[int, int] = {}
+
 
 class SuffixAutomaton:
     """Each state stands for the passages that end at the same places in the items; state 0 is the empty passage.
 
     ``depth`` is the length of a state's longest passage, and ``link`` the state of the longest suffix that ends at
-    more places. There are fewer than two states per word of the items.
+    more places. There are fewer than two states per word of the items. Most have a single move, so each state's first
+    move lies in flat arrays, and only a state that branches has a dictionary for its other ones.
     """
 
     def __init__(self, items: Iterable[Sequence[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.link, self.depth = [-1], [0]
+        self.link, self.depth = array("i", [-1]), array("i", [0])
+        self._first_word, self._first_target, self._others = array("i", [0]), array("i", [0]), [_NO_MOVES]
         for item in items:
             state = 0
             for word in item:
                 state = self._extend(state, word)
 
+    def move(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to, or 0 if no item goes on with it."""
+        if self._first_word[state] == word:
+            return self._first_target[state]
+        return self._others[state].get(word, 0)
+
     def match(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word, the state and the length of the longest passage of any item that ends there."""
-        moves, link, depth = self.moves, self.link, self.depth
+        move, link, depth = self.move, self.link, self.depth
         state = length = 0
         for word in words:
-            while state and word not in moves[state]:
+            while not (target := move(state, word)) and state:
                 state = link[state]
                 length = depth[state]
-            state = moves[state].get(word, 0)
-            length = length + 1 if state else 0
+            state, length = target, length + 1 if target else 0
             yield state, length
 
     def _extend(self, state: int, word: int) -> int:
-        if word in self.moves[state]:
+        if self.move(state, word):
             return self._exact_successor(state, word)
-        added = self._add_state({}, 0, self.depth[state] + 1)
-        while state >= 0 and word not in self.moves[state]:
-            self.moves[state][word] = added
+        added = self._add_state(0, self.depth[state] + 1)
+        while state >= 0 and not self.move(state, word):
+            self._set_move(state, word, added)
             state = self.link[state]
         if state >= 0:
             self.link[added] = self._exact_successor(state, word)
@@ -44,43 +57,59 @@ class SuffixAutomaton:
 
     def _exact_successor(self, state: int, word: int) -> int:
         """The state whose longest passage is that of ``state`` and then ``word``, split off if need be."""
-        target = self.moves[state][word]
+        target = self.move(state, word)
         if self.depth[target] == self.depth[state] + 1:
             return target
-        shorter = self._add_state(dict(self.moves[target]), self.link[target], self.depth[state] + 1)
+        shorter = self._add_state(self.link[target], self.depth[state] + 1)
+        self._set_move(shorter, self._first_word[target], self._first_target[target])
+        self._others[shorter] = dict(self._others[target]) or _NO_MOVES
         self.link[target] = shorter
-        while state >= 0 and self.moves[state].get(word) == target:
-            self.moves[state][word] = shorter
+        while state >= 0 and self.move(state, word) == target:
+            self._set_move(state, word, shorter)
             state = self.link[state]
         return shorter
 
-    def _add_state(self, moves: dict[int, int], link: int, depth: int) -> int:
-        self.moves.append(moves)
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if not self._first_target[state] or self._first_word[state] == word:
+            self._first_word[state], self._first_target[state] = word, target
+        elif self._others[state]:
+            self._others[state][word] = target
+        else:
+            self._others[state] = {word: target}
+
+    def _add_state(self, link: int, depth: int) -> int:
         self.link.append(link)
         self.depth.append(depth)
-        return len(self.moves) - 1
+        self._first_word.append(0)
+        self._first_target.append(0)
+        self._others.append(_NO_MOVES)
+        return len(self.link) - 1
 
 
 class WindowMatcher:
     """Finds windows of items: ``window`` consecutive words, or all the words of a shorter item.
 
-    A window is named by its state in the automaton, and ``items_of`` gives the numbers of the items that have it.
+    A window is named by its state in the automaton.
     """
 
     def __init__(self, items: Sequence[Sequence[int]], window: int):
         self._automaton = automaton = SuffixAutomaton(items)
-        self._width = [0] * len(automaton.depth)
-        items_of = defaultdict(list)
+        n_states = len(automaton.depth)
+        self._width = array("i", [0]) * n_states
+        states, owners = array("i"), array("i")
         for number, item in enumerate(items):
-            for state in self._windows(item, min(window, len(item))):
-                self._width[state] = min(window, len(item))
-                items_of[state].append(number)
-        self.items_of = dict(items_of)
+            width = min(window, len(item))
+            for state in self._windows(item, width):
+                self._width[state] = width
+                states.append(state)
+                owners.append(number)
+        self._owners = np.asarray(owners)[np.argsort(states, kind="stable")]
+        self._owner_bounds = bounds_of(np.bincount(states, minlength=n_states))
         self.shortest = min(filter(None, self._width), default=window)
 
         # The first state with a window on the way from each state along the links, or 0.
-        self._nearest = [0] * len(automaton.depth)
-        for state in sorted(range(1, len(automaton.depth)), key=automaton.depth.__getitem__):
+        self._nearest = array("i", [0]) * n_states
+        for state in memoryview(np.argsort(automaton.depth)[1:]):
             self._nearest[state] = state if self._width[state] else self._nearest[automaton.link[state]]
 
     def find(self, words: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
@@ -93,10 +122,16 @@ class WindowMatcher:
                     yield found, end - width[found], end, length
                 found = nearest[link[found]]
 
+    def items_of(self, windows: Iterable[int]) -> list[int]:
+        """The ascending numbers of the items that have any of these windows."""
+        states = np.fromiter(windows, np.int64)
+        starts, ends = self._owner_bounds[states], self._owner_bounds[states + 1]
+        return np.unique(self._owners[ranges(starts, ends - starts)]).tolist()
+
     def _windows(self, item: Sequence[int], width: int) -> set[int]:
         automaton, state, windows = self._automaton, 0, set()
         for end, word in enumerate(item, 1):
-            state = automaton.moves[state][word]
+            state = automaton.move(state, word)
             while automaton.depth[automaton.link[state]] >= width:
                 state = automaton.link[state]
             if end >= width:

@@ -24,7 +24,7 @@ from holdfast.runtime import materialize
 
 WINDOW = 13
 MAX_COVERAGE_PERCENT = 5
-AUTOMATON_BYTES = 2 * 2**20
+AUTOMATON_BYTES = 8 * 2**20
 
 # What one automaton found in a text: the hit words, the items and the longest match.
 _FINDING = "struct<words:array<int>,items:array<string>,longest:int>"
@@ -53,7 +53,7 @@ def decontaminate(
     A null text is empty. Rows are judged whole and independently, repeated or not. Items without words hit nothing,
     repeated items and ids count once, and an item with a null id hits words but is not listed.
 
-    An automaton takes about 150 times its text in memory. Items are therefore dealt by hash into sets of about
+    An automaton takes about 30 times its text in memory. Items are therefore dealt by hash into sets of about
     ``automaton_bytes``, and each set costs one scan of the documents. With one set nothing is shuffled.
     """
     context = docs.sparkSession.sparkContext
@@ -112,7 +112,7 @@ class ItemSet:
         for row, found in windows.items():
             findings[row] = {
                 "words": np.flatnonzero(hit[words.bounds[row] : words.bounds[row + 1]]).tolist(),
-                "items": sorted({self._ids[item] for w in found for item in self._matcher.items_of[w]} - {None}),
+                "items": sorted({self._ids[item] for item in self._matcher.items_of(found)} - {None}),
                 "longest": longest[row],
             }
         return findings

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from holdfast.llm.automaton import SuffixAutomaton
+from holdfast.llm.automaton import SuffixAutomaton, WindowMatcher
 from holdfast.llm.decontamination import decontaminate
 from holdfast.llm.queries import benchmark_overlap
 from tests.llm import corpus
@@ -44,10 +44,24 @@ def test_matching_lengths_are_the_longest():
     for _ in range(200):
         items = ["".join(chance.choices("abc", k=chance.randrange(12))) for _ in range(4)]
         text = "".join(chance.choices("aabbcd", k=30))
-        automaton = SuffixAutomaton(items)
+        automaton = SuffixAutomaton(map(str.encode, items))
         longest = [max(n for n in range(end + 1) if text[end - n : end] in " ".join(items)) for end in range(1, 31)]
-        assert [length for _, length in automaton.match(text)] == longest
-        assert len(automaton.moves) <= 2 * sum(map(len, items)) + 1
+        assert [length for _, length in automaton.match(text.encode())] == longest
+        assert len(automaton.depth) <= 2 * sum(map(len, items)) + 1
+
+
+def test_every_occurrence_of_a_window_names_the_items_that_have_it():
+    chance = random.Random(1)
+    for _ in range(300):
+        items = [bytes(chance.choices(range(3), k=chance.randrange(10))) for _ in range(chance.randrange(6))]
+        text, matcher = bytes(chance.choices(range(4), k=40)), WindowMatcher(items, 4)
+        expected = defaultdict(list)
+        for number, item in enumerate(items):
+            width = min(4, len(item))
+            for start in range(len(text) - width + 1):
+                if width and text[start : start + width] in item:
+                    expected[start, start + width].append(number)
+        assert {(start, end): matcher.items_of([window]) for window, start, end, _ in matcher.find(text)} == expected
 
 
 @pytest.mark.parametrize("automaton_bytes", [2**20, 300])
