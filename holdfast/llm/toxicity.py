@@ -153,23 +153,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on ``text``, ``spans`` and ``toxic`` (boolean); a word that overlaps a span is a toxic token.
 
-    The fit runs in one process on whole texts, taken in the order of their hashes until there are
-    ``max_documents`` or ``max_bytes``. Rows with a null label are ignored. A toxic text without spans says nothing
-    about its tokens, so it only helps to calibrate the score. Without any toxic example every score is below 0.5.
+    The fit runs in one process on whole texts: ``max_documents`` chosen by hash, less the longest if they exceed
+    ``max_bytes`` together. Rows with a null label are ignored, and those with equal text and label count once, with
+    the spans that sort last. A toxic text without spans says nothing about its tokens, so it only helps to calibrate
+    the score. Without any toxic example every score is below 0.5.
 
     A tagger is surer of the texts that it learnt from than of new ones. The score is therefore calibrated on what
     taggers of each half of the texts find in the other half.
     """
-    size, order = F.octet_length("text"), [F.xxhash64("text"), "toxic", "spans"]
-    sample = (
-        examples.select(text_of("text").alias("text"), F.col("spans").cast(SPANS), "toxic")
-        .where(F.col("toxic").isNotNull() & (size <= max_bytes))
-        .orderBy(*order)
-        .limit(max_documents)
-        .withColumn("total", F.sum(size).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("total") <= max_bytes)
-        .toArrow()
-    )
+    sample = _training_sample(examples, max_documents, max_bytes)
     texts, spans, toxic = (sample[name].combine_chunks() for name in ("text", "spans", "toxic"))
     toxic = toxic.to_numpy(zero_copy_only=False)
     tagged = ~toxic | (np.diff(bounds_of_lists(spans)) > 0)
@@ -188,6 +180,18 @@ def fit_toxicity(
     return ToxicityModel(fit(tagged), _calibrate(evidence, toxic))
 
 
+def _training_sample(examples: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """Chosen from hashes and sizes alone, so that no task gathers more text than the sample may hold."""
+    labelled = examples.select(text_of("text").alias("text"), F.col("spans").cast(SPANS), "toxic")
+    labelled, keys = labelled.dropna(subset="toxic").withColumn("hash", F.xxhash64("text")), ["hash", "toxic"]
+    sizes = labelled.select(*keys, F.octet_length("text").alias("size")).distinct().orderBy(*keys).limit(max_documents)
+    totals = sizes.withColumn("total", F.sum("size").over(Window.orderBy("size", *keys)))
+    # At most ``max_documents`` hashes are broadcast.
+    sample = labelled.join(F.broadcast(totals.where(F.col("total") <= max_bytes)), keys, "left_semi")
+    once = sample.groupBy(*keys, "text").agg(F.max("spans").alias("spans"))
+    return once.toArrow().sort_by([(key, "ascending") for key in keys])
+
+
 def _words(texts: pa.Array) -> Words:
     return Words(Texts.of(texts), NON_ALPHANUMERIC)
 

@@ -72,6 +72,20 @@ def test_labelled_spans_teach_context(spark):
     assert spans.to_pylist() == [[{"start": 34, "end": 47}]]
 
 
+def test_long_and_repeated_texts_do_not_crowd_out_the_others(spark):
+    def example(seed):
+        if seed % 2:
+            return corpus.prose(seed, 20, 50), None, False
+        return f"{corpus.prose(seed, 10, 9)} grobnik {corpus.prose(-seed, 10, 50)}", [{"start": 30, "end": 37}], True
+
+    long = [(corpus.prose(seed, 4_000, 50), None, False) for seed in range(200)]
+    examples = corpus.table(spark, [*map(example, range(100)), *long, *[example(1)] * 2_000], EXAMPLES)
+    fitted = fit_toxicity(examples, max_documents=300, max_bytes=20_000)
+    scores, spans = fitted.apply(pa.array(["w1 w2 grobnik w3", long[0][0]]))
+    assert spans.to_pylist() == [[{"start": 6, "end": 13}], []]
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_odd_rows(spark, model):
     long_clean = corpus.prose(7, 300_000, 300)
     rows = [*enumerate([*corpus.ODD_TEXTS, long_clean]), (3, "one"), (None, "w1")]
