@@ -1,5 +1,6 @@
 """Bringing per-group figures back to the rows of their group, however large a group is."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,20 +27,21 @@ def lookup_join(
     each hot key are spread over many tasks by their ``row_key``.
     """
     columns = [*rows.columns, *(column for column in table.columns if column not in keys)]
+    salt, found = (f"{name}_{uuid.uuid4().hex}" for name in ("salt", "found"))
     table = materialize(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         table = F.broadcast(table)
     else:
-        rows, table = _salt_hot_keys(rows, table, keys, row_key)
-        keys = [*keys, "_salt"]
-    table = table.withColumnsRenamed({key: f"_found_{key}" for key in keys})
-    same_key = all_of(F.col(key).eqNullSafe(F.col(f"_found_{key}")) for key in keys)
+        rows, table = _salt_hot_keys(rows, table, keys, row_key, salt)
+        keys = [*keys, salt]
+    table = table.withColumnsRenamed({key: f"{found}_{key}" for key in keys})
+    same_key = all_of(F.col(key).eqNullSafe(F.col(f"{found}_{key}")) for key in keys)
     return rows.join(table, same_key, how).select(*map(quoted, columns))
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     digest = F.xxhash64(*keys)
     sizes = rows.groupBy(digest.alias("digest")).count()
@@ -47,8 +49,8 @@ def _salt_hot_keys(
     hot = sizes.where(F.col("count") * SALTS > rows.count()).collect()
     salts = F.when(digest.isin([key.digest for key in hot]), SALTS).otherwise(1)
     return (
-        rows.withColumn("_salt", F.pmod(F.hash(row_key), salts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        rows.withColumn(salt, F.pmod(F.hash(row_key), salts)),
+        table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
