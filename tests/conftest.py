@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         session_builder("holdfast tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.getbasetemp() / "shared"))
         .config("spark.driver.memory", "4g")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
