@@ -76,7 +76,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document as ``kind:start:end``, with the counts and a digest of those that rules found."""
+    """The secrets in each document as ``kind:start:end``, with the counts and a digest of those that rules found.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
@@ -85,7 +88,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end)), ",")
 
     by_rules = F.filter("secrets", lambda span: span.kind != ENTROPY_KIND)
-    return find_secrets(load_table(spark, data_dir, "documents")).select(
+    return find_secrets(load_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
         F.sha2(listed(by_rules), 256).alias("base_sha256"),

@@ -74,6 +74,7 @@ def find_secrets(
     rules: Sequence[Rule] = RULES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, a list of ``kind``, ``start`` and ``end``, replacing a column of that name.
 
@@ -81,6 +82,9 @@ def find_secrets(
     span of the kind ``entropy``, unless a pattern of the ``allow_list`` occurs in their run of characters; the list
     never silences a rule. Spans of different kinds may overlap. They are ordered by start, then as the rules are
     with ``entropy`` last, then by end. Each row is scanned whole and alone; a null or empty text has an empty list.
+
+    A rule's span is the secret alone, as redaction needs it. With ``whole_matches`` it is the whole match, so an
+    assignment starts at its keyword.
     """
     kinds = F.lit([*(rule.kind for rule in rules), ENTROPY_KIND])
 
@@ -89,7 +93,7 @@ def find_secrets(
         return keys.cast("array<struct<start:bigint,rank:int,end:bigint>>")
 
     def scan(text: Column) -> Column:
-        found = [ranked(_rule_spans(text, rule), rank) for rank, rule in enumerate(rules)]
+        found = [ranked(_rule_spans(text, rule, whole_matches), rank) for rank, rule in enumerate(rules)]
         found += [ranked(_entropy_spans(text, characters, allow_list), len(rules)) for characters in classes]
         return F.sort_array(F.concat(*found))
 
@@ -145,13 +149,15 @@ def _matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _rule_spans(text: Column, rule: Rule) -> Column:
+def _rule_spans(text: Column, rule: Rule, whole_matches: bool) -> Column:
     def secret(match: Column) -> Column:
-        value = F.regexp_extract(match.value, rule.pattern, rule.group) if rule.group else match.value
-        return _span(match.end - F.length(value), match.end)
+        return F.regexp_extract(match.value, rule.pattern, rule.group) if rule.group else match.value
+
+    def span(match: Column) -> Column:
+        return _span(match.end - F.length(match.value if whole_matches else secret(match)), match.end)
 
-    spans = F.transform(_matches(text, rule.pattern), secret)
-    return F.filter(spans, lambda span: span.end - span.start >= rule.min_length)
+    long_enough = F.filter(_matches(text, rule.pattern), lambda match: F.length(secret(match)) >= rule.min_length)
+    return F.transform(long_enough, span)
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
