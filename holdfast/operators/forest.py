@@ -1,8 +1,11 @@
-"""The random forest behind churn probabilities and uplift scores: one MLlib fit, every tree drawing on all rows.
+"""The random forest behind churn probabilities and uplift scores: MLlib trees, each drawing on all rows.
 
 The trees are regression trees on the 0/1 label. The variance of such a label is half its Gini impurity, so splits
 and importances are those of a classifier and a leaf's mean is its probability. ``RandomForestClassifier`` itself
 merges sibling leaves that predict the same class, which erases the probabilities of a rare outcome.
+
+MLlib can remember where each row stands in each tree, which takes over 2 kB a row for 300 trees. Many rows are
+sorted instead, so that neighbours take the same paths and walking the trees anew costs no more than remembering.
 """
 
 from collections import Counter
@@ -16,7 +19,7 @@ from holdfast.errors import InputError
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.groups import constant_rows
 from holdfast.operators.splitting import SEED
-from holdfast.operators.training import balanced_weight, class_sizes, fit_model, training_frame
+from holdfast.operators.training import MANY_ROWS, balanced_weight, class_sizes, fit_model, training_frame
 from holdfast.sources.files import load_parameters, save_parameters
 
 _VOTE = "_vote"
@@ -40,14 +43,19 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the encoding of its features."""
+    """A fitted forest with the encoding of its features.
+
+    A forest of many rows has an ``order``: the columns by which each task sorts its rows before they meet the trees.
+    """
 
     encoding: Encoding
     model: RandomForestRegressionModel
+    order: tuple[str, ...] = ()
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of label 1: the mean over all trees."""
-        scored = self.model.transform(self.encoding.with_vector(df))
+        encoded = self.encoding.with_vector(df.sortWithinPartitions(*self.order) if self.order else df)
+        scored = self.model.transform(encoded)
         return scored.withColumn(name, F.col(_VOTE)).drop("features", _VOTE)
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -62,15 +70,16 @@ class Forest:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest with its feature names and levels to a new folder."""
-        parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding)}
+        parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding), "order": self.order}
         save_parameters(spark, f"{path}/forest.json", parameters)
         self.model.save(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read what ``save`` wrote."""
-        encoding = Encoding(**load_parameters(spark, f"{path}/forest.json")["encoding"])
-        return cls(encoding, RandomForestRegressionModel.load(f"{path}/trees"))
+        saved = load_parameters(spark, f"{path}/forest.json")
+        model = RandomForestRegressionModel.load(f"{path}/trees")
+        return cls(Encoding(**saved["encoding"]), model, tuple(saved.get("order", ())))
 
 
 def fit_forest(
@@ -88,16 +97,25 @@ def fit_forest(
         raise InputError("there are no rows to fit a forest on")
     weight = balanced_weight(sizes, label) if balanced else F.lit(1.0)
     weight = F.rint(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    n_rows = sizes.total()
+    is_large = n_rows > MANY_ROWS
+    order = _fewest_values_first(rows, encoding) if is_large else ()
     estimator = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="sqrt",
-        # Remembering where each row stands in each tree halves the time, at 4 bytes per row and tree.
-        cacheNodeIds=True,
+        cacheNodeIds=not is_large,
         weightCol="weight",
         predictionCol=_VOTE,
         seed=settings.seed,
     )
-    frame = training_frame(rows, sizes.total(), encoding, label, weight, key, settings.partitions)
-    return Forest(encoding, fit_model(estimator, frame))
+    frame = training_frame(rows, n_rows, encoding, label, weight, key, settings.partitions, order)
+    return Forest(encoding, fit_model(estimator, frame), order)
+
+
+def _fewest_values_first(rows: DataFrame, encoding: Encoding) -> tuple[str, ...]:
+    """The feature columns in the order that makes neighbours in a sort agree in most of them."""
+    columns = [*encoding.numeric, *encoding.levels]
+    counts = rows.agg(*map(F.approx_count_distinct, columns)).first()
+    return tuple(column for _, column in sorted(zip(counts, columns)))

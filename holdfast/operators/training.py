@@ -19,6 +19,8 @@ from holdfast.runtime import in_parallel
 
 MIN_ROWS = 4
 ROWS_PER_TASK = 100_000
+# Beyond this, a fit spares memory and tasks. Its model stays of the same kind and shape, and learns from every row.
+MANY_ROWS = 400_000
 # Each running fit caches a copy of its rows and has the application merge its statistics.
 CONCURRENT_FITS = 16
 
@@ -98,20 +100,30 @@ def balanced_weight(sizes: Mapping[int, int], label: str = "label") -> Column:
     return lookup(label, {value: n_rows / (len(sizes) * size) for value, size in sizes.items()}, "double")
 
 
-def laid_out(rows: DataFrame, n_rows: int, key: Sequence[str], min_partitions: int = 1) -> DataFrame:
+def laid_out(
+    rows: DataFrame, n_rows: int, key: Sequence[str], min_partitions: int = 1, order: Sequence[str] = ()
+) -> DataFrame:
     """The rows in the same tasks and order on every run, with at most about ``ROWS_PER_TASK`` in each.
 
     MLlib draws its random numbers per partition and in row order, so both follow from a unique ``key`` and the
-    number of rows, never from the cluster or the input files.
+    number of rows, never from the cluster or the input files. Each task sorts by ``order`` before the key.
     """
-    return rows.repartition(max(min_partitions, math.ceil(n_rows / ROWS_PER_TASK)), *key).sortWithinPartitions(*key)
+    tasks = max(min_partitions, math.ceil(n_rows / ROWS_PER_TASK))
+    return rows.repartition(tasks, *key).sortWithinPartitions(*order, *key)
 
 
 def training_frame(
-    rows: DataFrame, n_rows: int, encoding: Encoding, label: str, weight: Column, key: str, min_partitions: int = 1
+    rows: DataFrame,
+    n_rows: int,
+    encoding: Encoding,
+    label: str,
+    weight: Column,
+    key: str,
+    min_partitions: int = 1,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """``features``, ``label`` and ``weight`` of all rows, ``laid_out`` for MLlib."""
-    encoded = encoding.with_vector(laid_out(rows, n_rows, [key], min_partitions))
+    encoded = encoding.with_vector(laid_out(rows, n_rows, [key], min_partitions, order))
     return encoded.select("features", F.col(label).alias("label"), weight.alias("weight"))
 
 

@@ -105,6 +105,16 @@ def test_one_fit_of_the_same_shape_gets_every_row_at_any_size(spark, n_rows):
     assert (*shape, estimator.getSubsamplingRate(), estimator.getBootstrap()) == (300, 8, 10, 1.0, True)
 
 
+def test_many_rows_reach_the_trees_sorted_and_without_a_cache_of_their_nodes(spark):
+    rows = spark.range(500_000).selectExpr("id", "id % 2 AS x", "int(id % 4 = 0) AS label")
+    with mock.patch.object(RandomForestRegressor, "fit", autospec=True) as fit:
+        fit_forest(rows, Encoding(["id", "x"], {}), key="id")
+    estimator, frame = fit.call_args.args
+    assert not estimator.getCacheNodeIds()
+    assert {row.features[1] for row in frame.take(100)} == {0}
+    assert frame.select("features").distinct().count() == 500_000
+
+
 def test_both_models_are_tested_on_the_same_viewers(spark, medium_dir):
     tested, report = together(
         lambda: as_pandas(media.media_model_comparison(spark, medium_dir, SMALL_FOREST)),
