@@ -6,11 +6,15 @@ merges sibling leaves that predict the same class, which erases the probabilitie
 
 MLlib can remember where each row stands in each tree, which takes over 2 kB a row for 300 trees. Many rows are
 sorted instead, so that neighbours take the same paths and walking the trees anew costs no more than remembering.
+MLlib also keeps each row's draw for each tree, so many rows get their trees in batches, one fit after another.
+Trees are independent, which makes the batches together one forest.
 """
 
+import math
 from collections import Counter
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +24,16 @@ from holdfast.operators.encoding import Encoding
 from holdfast.operators.groups import constant_rows
 from holdfast.operators.splitting import SEED
 from holdfast.operators.training import MANY_ROWS, balanced_weight, class_sizes, fit_model, training_frame
+from holdfast.runtime import materialize
 from holdfast.sources.files import load_parameters, save_parameters
 
-_VOTE = "_vote"
+TREES_PER_BATCH = 100
+
+_VOTE, _VOTES = "_vote", "_votes"
 # Weights are multiples of this, so that their sums are exact in whatever order tasks finish.
 _WEIGHT_UNIT = 2.0**-16
+# MLlib adds the number of a task to the seed, so the seeds of batches lie further apart than any two tasks.
+_SEED_STRIDE = 2**32
 
 
 @dataclass(frozen=True)
@@ -46,21 +55,30 @@ class Forest:
     """A fitted forest with the encoding of its features.
 
     A forest of many rows has an ``order``: the columns by which each task sorts its rows before they meet the trees.
+    Its ``model`` is the first batch of trees, and ``later_batches`` are the others.
     """
 
     encoding: Encoding
     model: RandomForestRegressionModel
     order: tuple[str, ...] = ()
+    later_batches: tuple[RandomForestRegressionModel, ...] = ()
+
+    @property
+    def batches(self) -> list[RandomForestRegressionModel]:
+        return [self.model, *self.later_batches]
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of label 1: the mean over all trees."""
         encoded = self.encoding.with_vector(df.sortWithinPartitions(*self.order) if self.order else df)
-        scored = self.model.transform(encoded)
-        return scored.withColumn(name, F.col(_VOTE)).drop("features", _VOTE)
+        scored, weights = encoded.withColumn(_VOTES, F.lit(0.0)), self._batch_weights()
+        for batch, weight in zip(self.batches, weights):
+            scored = batch.transform(scored).withColumn(_VOTES, F.col(_VOTES) + F.col(_VOTE) * weight).drop(_VOTE)
+        return scored.withColumn(name, F.col(_VOTES) / sum(weights)).drop("features", _VOTES)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature``'s share of the impurity reduction, ranked in ``driver_rank``."""
-        shares = self.model.featureImportances.toArray().tolist()
+        by_batch = [batch.featureImportances.toArray() for batch in self.batches]
+        shares = np.average(by_batch, axis=0, weights=self._batch_weights()).tolist()
         strongest_first = sorted(zip(self.encoding.names, shares), key=lambda pair: (-pair[1], pair[0]))
         rows = [
             {"feature": feature, "importance": share, "driver_rank": rank}
@@ -71,15 +89,22 @@ class Forest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest with its feature names and levels to a new folder."""
         parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding), "order": self.order}
-        save_parameters(spark, f"{path}/forest.json", parameters)
-        self.model.save(f"{path}/trees")
+        folders = ["trees", *(f"trees-{number}" for number in range(1, len(self.batches)))]
+        save_parameters(spark, f"{path}/forest.json", parameters | {"batches": folders})
+        for batch, folder in zip(self.batches, folders):
+            batch.save(f"{path}/{folder}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read what ``save`` wrote."""
         saved = load_parameters(spark, f"{path}/forest.json")
-        model = RandomForestRegressionModel.load(f"{path}/trees")
-        return cls(Encoding(**saved["encoding"]), model, tuple(saved.get("order", ())))
+        first, *later = (RandomForestRegressionModel.load(f"{path}/{name}") for name in saved.get("batches", ["trees"]))
+        return cls(Encoding(**saved["encoding"]), first, tuple(saved.get("order", ())), tuple(later))
+
+    def _batch_weights(self) -> list[int]:
+        """The numbers of trees in lowest terms, so that the figures of a single batch are not rounded anew."""
+        trees = [batch.getNumTrees for batch in self.batches]
+        return [count // math.gcd(*trees) for count in trees]
 
 
 def fit_forest(
@@ -100,18 +125,26 @@ def fit_forest(
     n_rows = sizes.total()
     is_large = n_rows > MANY_ROWS
     order = _fewest_values_first(rows, encoding) if is_large else ()
-    estimator = RandomForestRegressor(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=not is_large,
-        weightCol="weight",
-        predictionCol=_VOTE,
-        seed=settings.seed,
-    )
     frame = training_frame(rows, n_rows, encoding, label, weight, key, settings.partitions, order)
-    return Forest(encoding, fit_model(estimator, frame), order)
+    at_once = TREES_PER_BATCH if is_large else settings.trees
+    if at_once < settings.trees:
+        frame = materialize(frame)
+
+    def fit_batch(number: int) -> RandomForestRegressionModel:
+        estimator = RandomForestRegressor(
+            numTrees=min(at_once, settings.trees - number * at_once),
+            maxDepth=settings.depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=not is_large,
+            weightCol="weight",
+            predictionCol=_VOTE,
+            seed=settings.seed + number * _SEED_STRIDE,
+        )
+        return fit_model(estimator, frame)
+
+    later = range(1, math.ceil(settings.trees / TREES_PER_BATCH)) if is_large else ()
+    return Forest(encoding, fit_batch(0), order, tuple(map(fit_batch, later)))
 
 
 def _fewest_values_first(rows: DataFrame, encoding: Encoding) -> tuple[str, ...]:

@@ -5,6 +5,7 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 
 from holdfast.errors import InputError
@@ -115,6 +116,40 @@ def test_many_rows_reach_the_trees_sorted_and_without_a_cache_of_their_nodes(spa
     assert frame.select("features").distinct().count() == 500_000
 
 
+def test_many_rows_get_all_their_trees_in_batches_that_each_draw_on_every_row(spark):
+    rows = spark.range(500_000).selectExpr("id", "int(id % 4 = 0) AS label")
+    with mock.patch.object(RandomForestRegressor, "fit", autospec=True) as fit:
+        fit_forest(rows, Encoding(["id"], {}), key="id")
+    estimators, frames = zip(*(call.args for call in fit.call_args_list))
+    assert [estimator.getNumTrees() for estimator in estimators] == [100, 100, 100]
+    assert len({estimator.getSeed() for estimator in estimators}) == 3
+    shapes = {(e.getMaxDepth(), e.getMinInstancesPerNode(), e.getSubsamplingRate()) for e in estimators}
+    assert shapes == {(8, 10, 1.0)} and all(estimator.getBootstrap() for estimator in estimators)
+    assert [frame.count() for frame in frames] == [500_000] * 3
+
+
+def test_uneven_batches_vote_as_one_forest_whatever_the_layout_and_after_reloading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.operators.forest.MANY_ROWS", 100)
+    monkeypatch.setattr("holdfast.operators.forest.TREES_PER_BATCH", 3)
+    rows = spark.range(900).selectExpr("id", "id % 7 AS x", "id % 3 AS y", "int(id % 7 + id % 3 > id % 11) AS label")
+    encoding, settings = Encoding(["x", "y"], {}), ForestSettings(trees=5, depth=3, partitions=2)
+    forest, shuffled = together(
+        lambda: fit_forest(rows, encoding, settings, key="id"),
+        lambda: fit_forest(rows.repartition(5), encoding, settings, key="id"),
+    )
+    forest.save(spark, f"{tmp_path}/forest")
+    scored, *others = (
+        sorted(fitted.score(rows.where("id < 7")).collect())
+        for fitted in (forest, shuffled, Forest.load(spark, f"{tmp_path}/forest"))
+    )
+    trees = [tree for batch in forest.batches for tree in batch.trees]
+    assert len(trees) == 5 and others == [scored, scored]
+    for row in scored:
+        assert row.churn_prob == pytest.approx(np.mean([tree.predict(Vectors.dense(row.x, row.y)) for tree in trees]))
+    importances = [row.importance for row in sorted(forest.importances(spark).collect())]
+    assert importances == pytest.approx(np.mean([tree.featureImportances.toArray() for tree in trees], axis=0))
+
+
 def test_both_models_are_tested_on_the_same_viewers(spark, medium_dir):
     tested, report = together(
         lambda: as_pandas(media.media_model_comparison(spark, medium_dir, SMALL_FOREST)),
