@@ -129,6 +129,8 @@ def fit_forest(
     at_once = TREES_PER_BATCH if is_large else settings.trees
     if at_once < settings.trees:
         frame = materialize(frame)
+    # A cached row has a bin per feature and a draw per tree, and perhaps its node in each tree at two depths.
+    row_bytes = 100 + 4 * (len(encoding.names) + at_once * (1 if is_large else 3))
 
     def fit_batch(number: int) -> RandomForestRegressionModel:
         estimator = RandomForestRegressor(
@@ -141,7 +143,7 @@ def fit_forest(
             predictionCol=_VOTE,
             seed=settings.seed + number * _SEED_STRIDE,
         )
-        return fit_model(estimator, frame)
+        return fit_model(estimator, frame, n_rows * row_bytes)
 
     later = range(1, math.ceil(settings.trees / TREES_PER_BATCH)) if is_large else ()
     return Forest(encoding, fit_batch(0), order, tuple(map(fit_batch, later)))

@@ -62,4 +62,5 @@ def fit_logistic(
         rawPredictionCol="",
     )
     frame = training_frame(rows, sizes.total(), encoding, label, balanced_weight(sizes, label), key)
-    return Logistic(encoding, fit_model(estimator, frame))
+    row_bytes = 16 + 12 * (len(encoding.numeric) + len(encoding.levels))
+    return Logistic(encoding, fit_model(estimator, frame, sizes.total() * row_bytes))

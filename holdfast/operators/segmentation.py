@@ -88,13 +88,14 @@ def fit_segmentations(
     distinct = laid_out(df.groupBy(*features).agg(F.count("*").alias("_weight")), scaling.n_rows, features)
     vector = array_to_vector(F.array(*scaling.columns)).alias("features")
     points = materialize(scaling.standardize(distinct).select(*scaling.columns, vector, "_weight"))
+    cached_bytes = scaling.n_rows * (80 + 8 * len(features))
 
     def run(k: int, start: int) -> tuple[float, np.ndarray]:
         estimator = KMeans(k=k, maxIter=MAX_STEPS, weightCol="_weight", seed=seed * starts + start)
-        model = fit_model(estimator, points)
+        model = fit_model(estimator, points, cached_bytes)
         if len(model.clusterCenters()) < k:
             # An extreme outlier takes up a whole pass of the seeding, of which MLlib makes only two.
-            model = fit_model(estimator.setInitSteps(2 * k), points)
+            model = fit_model(estimator.setInitSteps(2 * k), points, cached_bytes)
         return model.summary.trainingCost, np.array(model.clusterCenters())
 
     def fit(k: int) -> Segmentation:

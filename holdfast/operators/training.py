@@ -23,8 +23,11 @@ ROWS_PER_TASK = 100_000
 MANY_ROWS = 400_000
 # Each running fit caches a copy of its rows and has the application merge its statistics.
 CONCURRENT_FITS = 16
+# What the running fits may cache besides the largest of them. Large fits keep all cores busy by themselves.
+CONCURRENT_BYTES = 3 * 2**30
 
-_fit_slots = threading.BoundedSemaphore(CONCURRENT_FITS)
+_fit_ended = threading.Condition()
+_running_fits: list[int] = []
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,19 @@ def training_frame(
     return encoded.select("features", F.col(label).alias("label"), weight.alias("weight"))
 
 
-def fit_model(estimator: Estimator, frame: DataFrame) -> Model:
-    """Fit as soon as fewer than ``CONCURRENT_FITS`` other fits are running."""
-    with _fit_slots:
+def fit_model(estimator: Estimator, frame: DataFrame, cached_bytes: int = 0) -> Model:
+    """Fit as soon as ``CONCURRENT_FITS`` and ``CONCURRENT_BYTES`` leave room for about ``cached_bytes`` more."""
+
+    def has_room() -> bool:
+        sizes = [*_running_fits, cached_bytes]
+        return len(sizes) <= CONCURRENT_FITS and sum(sizes) - max(sizes) <= CONCURRENT_BYTES
+
+    with _fit_ended:
+        _fit_ended.wait_for(has_room)
+        _running_fits.append(cached_bytes)
+    try:
         return estimator.fit(frame)
+    finally:
+        with _fit_ended:
+            _running_fits.remove(cached_bytes)
+            _fit_ended.notify_all()

@@ -1,6 +1,7 @@
 """Properties that only matter on a cluster: what the plans read and do, and where lineage is cut."""
 
 import re
+import time
 from types import SimpleNamespace
 from unittest import mock
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import runtime
+from holdfast.operators.training import fit_model
 from holdfast.plans.experiment.targeting import uplift_targeting_comparison
 from holdfast.plans.ingest.loading import retail_csv_ingest
 from holdfast.plans.portfolio.overview import cross_domain_churn_overview
@@ -16,7 +18,7 @@ from holdfast.plans.retail.value import retail_lapsed_customer_value, retail_ret
 from holdfast.sources.deliveries import CHUNK_RECORDS, typed_records
 from holdfast.sources.files import qualified
 from holdfast.sources.layouts import EXPERIMENT_RECORDS
-from tests.support import as_pandas, frame
+from tests.support import as_pandas, frame, together
 
 
 @pytest.fixture
@@ -68,6 +70,22 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, many_partitions):
     assert records.task.value_counts().max() < n_records / 3
 
 
+@pytest.mark.parametrize(("cached_bytes", "at_once"), [(2**20, 3), (2 * 2**30, 2), (50 * 2**30, 1)])
+def test_fits_that_cache_much_take_turns(cached_bytes, at_once):
+    running = []
+
+    def fit(rows):
+        running.append(rows)
+        seen = len(running)
+        time.sleep(0.3)
+        running.pop()
+        return seen
+
+    with pytest.raises(ZeroDivisionError):
+        fit_model(SimpleNamespace(fit=lambda rows: 1 / 0), None, cached_bytes)
+    assert max(together(*[lambda: fit_model(SimpleNamespace(fit=fit), None, cached_bytes)] * 3)) == at_once
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
