@@ -12,10 +12,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.groups import stack_numbers
+from holdfast.functions.numbers import finite_or_null
+from holdfast.operators.groups import ensure_groups
 from holdfast.operators.lift import ARMS, in_arm
 from holdfast.operators.splitting import SEED
-from holdfast.runtime import spread
 
 RESAMPLES = 400
 
@@ -24,15 +24,8 @@ def bootstrap_lift(
     df: DataFrame, outcomes: Sequence[str], key: str = "unit_id", resamples: int = RESAMPLES, seed: int = SEED
 ) -> DataFrame:
     """Per ``outcome``: ``n_treated``, ``n_control``, ``lift`` and its 95% interval ``ci_low``, ``ci_high``."""
-    rows = spread(df.select(key, "treatment", *outcomes), key)
-    draws = (
-        stack_numbers(rows, outcomes, [key, "treatment"], "outcome")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), key, "resample"))
-    )
-    # Resample 0 is the data itself.
-    resampled = draws.withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson("draw")))
-    lifts = resampled.groupBy("outcome", "resample").agg(*_weighted_lift())
+    totals = ensure_groups(_resampled_totals(df, outcomes, key, resamples, seed), "outcome", outcomes)
+    lifts = totals.fillna({"resample": 0}).groupBy("outcome", "resample").agg(*_lift_of_totals())
 
     observed = [F.min_by(name, "resample").alias(name) for name in ("n_treated", "n_control", "lift")]
     bounds = F.percentile(F.when(F.col("resample") > 0, F.col("lift")), [0.025, 0.975])
@@ -44,10 +37,35 @@ def bootstrap_lift(
     )
 
 
-def _weighted_lift() -> list[Column]:
-    times = F.when(F.col("value").isNotNull(), F.col("times"))
-    sizes = {arm: F.coalesce(F.sum(in_arm(arm, times)), F.lit(0)) for arm in ARMS}
-    means = {arm: F.try_divide(F.sum(in_arm(arm, times * F.col("value"))), sizes[arm]) for arm in ARMS}
+def _resampled_totals(df: DataFrame, outcomes: Sequence[str], key: str, resamples: int, seed: int) -> DataFrame:
+    """The ``size`` and ``total`` of the finite values per ``resample``, ``treatment`` and ``outcome``.
+
+    One draw serves all outcomes of a row. They get rows of their own only once they are added up.
+    """
+    values = {outcome: f"value_{number}" for number, outcome in enumerate(outcomes)}
+    rows = df.select(key, "treatment", *(finite_or_null(outcome).alias(value) for outcome, value in values.items()))
+    # The splits of a file can be uneven or empty, and moving a row costs far less than its draws.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    draws = (
+        rows.repartition(tasks, key)
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64(F.lit(seed), key, "resample"))
+    )
+    # Resample 0 is the data itself.
+    resampled = draws.withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson("draw")))
+
+    def added_up(outcome: str) -> Column:
+        times, value = F.col("times"), F.col(values[outcome])
+        size, total = F.sum(F.when(value.isNotNull(), times)), F.sum(times * value.cast("double"))
+        return F.struct(F.lit(outcome).alias("outcome"), size.alias("size"), total.alias("total"))
+
+    totals = resampled.groupBy("resample", "treatment").agg(F.array(*map(added_up, outcomes)).alias("outcomes"))
+    return totals.select("resample", "treatment", F.inline("outcomes"))
+
+
+def _lift_of_totals() -> list[Column]:
+    sizes = {arm: F.coalesce(F.sum(in_arm(arm, "size")), F.lit(0)) for arm in ARMS}
+    means = {arm: F.try_divide(F.sum(in_arm(arm, "total")), sizes[arm]) for arm in ARMS}
     lift = means["treated"] - means["control"]
     return [*(size.alias(f"n_{arm}") for arm, size in sizes.items()), lift.alias("lift")]
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import runtime
+from holdfast.operators.bootstrap import bootstrap_lift
 from holdfast.operators.training import fit_model
 from holdfast.plans.experiment.targeting import uplift_targeting_comparison
 from holdfast.plans.ingest.loading import retail_csv_ingest
@@ -86,6 +87,16 @@ def test_fits_that_cache_much_take_turns(cached_bytes, at_once):
     assert max(together(*[lambda: fit_model(SimpleNamespace(fit=fit), None, cached_bytes)] * 3)) == at_once
 
 
+def test_all_outcomes_of_a_row_share_one_draw_per_resample(spark, capsys):
+    rows = spark.range(500).selectExpr("id AS unit_id", "int(id % 2) AS treatment", "id % 7 AS a", "id % 7 * 2D AS b")
+    intervals = bootstrap_lift(rows, ["a", "b"])
+    intervals.explain()
+    assert "Expand" not in capsys.readouterr().out
+    a, b = sorted(intervals.collect())
+    assert a.ci_low < a.lift < a.ci_high
+    assert b[1:] == (250, 250, 2 * a.lift, 2 * a.ci_low, 2 * a.ci_high)
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
