@@ -1,5 +1,6 @@
 """Customer segments by k-means on standardized features: the best of several MLlib starts on all rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from holdfast.errors import InputError
 from holdfast.operators.scaling import Scaling, fit_scaling
 from holdfast.operators.splitting import SEED
-from holdfast.operators.training import fit_model, laid_out
+from holdfast.operators.training import MANY_ROWS, ROWS_PER_TASK, fit_model, laid_out
 from holdfast.runtime import in_parallel, materialize
 from holdfast.sources.files import load_parameters, save_parameters
 
 N_SEGMENTS = 4
 STARTS = 10
 MAX_STEPS = 300
+# A step costs little per point, while every task of every step and start sends the application its sums.
+POINTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,9 @@ def fit_segmentations(
     spark, scaling = df.sparkSession, fit_scaling(df, features)
     if not scaling.n_rows:
         return {k: Segmentation(scaling, [], []) for k in counts}
-    distinct = laid_out(df.groupBy(*features).agg(F.count("*").alias("_weight")), scaling.n_rows, features)
+    weighted = df.groupBy(*features).agg(F.count("*").alias("_weight"))
+    min_tasks = math.ceil(min(scaling.n_rows, MANY_ROWS) / ROWS_PER_TASK)
+    distinct = laid_out(weighted, scaling.n_rows, features, min_tasks, rows_per_task=POINTS_PER_TASK)
     vector = array_to_vector(F.array(*scaling.columns)).alias("features")
     points = materialize(scaling.standardize(distinct).select(*scaling.columns, vector, "_weight"))
     cached_bytes = scaling.n_rows * (80 + 8 * len(features))

@@ -104,14 +104,19 @@ def balanced_weight(sizes: Mapping[int, int], label: str = "label") -> Column:
 
 
 def laid_out(
-    rows: DataFrame, n_rows: int, key: Sequence[str], min_partitions: int = 1, order: Sequence[str] = ()
+    rows: DataFrame,
+    n_rows: int,
+    key: Sequence[str],
+    min_partitions: int = 1,
+    order: Sequence[str] = (),
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """The rows in the same tasks and order on every run, with at most about ``ROWS_PER_TASK`` in each.
+    """The rows in the same tasks and order on every run, with at most about ``rows_per_task`` in each.
 
     MLlib draws its random numbers per partition and in row order, so both follow from a unique ``key`` and the
     number of rows, never from the cluster or the input files. Each task sorts by ``order`` before the key.
     """
-    tasks = max(min_partitions, math.ceil(n_rows / ROWS_PER_TASK))
+    tasks = max(min_partitions, math.ceil(n_rows / rows_per_task))
     return rows.repartition(tasks, *key).sortWithinPartitions(*order, *key)
 
 

@@ -1,8 +1,11 @@
 """Segments against many plain k-means runs over all rows."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from holdfast.operators.segmentation import Segmentation, fit_segmentation
 from holdfast.plans.media.customers import MEDIA, media_segments
@@ -75,6 +78,15 @@ def test_fewer_distinct_points_than_segments_get_one_each(spark):
     assert fit_segmentation(rows.limit(0), "ab", "a").assign(rows.limit(0)).collect() == []
 
 
+def test_millions_of_rows_all_count_but_take_few_tasks_a_step(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 50 AS a")
+    with mock.patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        fit_segmentation(rows, "a", "a", k=2, starts=1)
+    points = fit.call_args.args[1]
+    assert points.rdd.getNumPartitions() == 4
+    assert points.groupBy().sum("_weight").first()[0] == 3_000_000
+
+
 def test_sweep_accounts_for_all_rows_and_all_variance(spark, medium_dir):
     customers = sql_as_pandas(medium_dir, f"{sql.WITH_CLEANED} SELECT * FROM complete")
     features = customers[SUBSCRIPTION.segment_features]
