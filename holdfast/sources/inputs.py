@@ -1,6 +1,7 @@
 """A job's input, from Parquet, CSV or a DataFrame: columns bound by name, and unreadable records set aside."""
 
 import csv
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,6 +20,8 @@ from holdfast.sources.files import any_match
 from holdfast.sources.layouts import Field, Layout
 from holdfast.sources.tables import CSV_DIALECT
 
+CSV_BYTES_PER_TASK = 64 * 2**20
+
 # Where a row came from: its ``file``, its text as a ``record``, and whether that ``is_ragged``.
 _ORIGIN = "_origin"
 _FAULT = "_fault"
@@ -102,21 +105,23 @@ def _origin(file: Column, record: Column, is_ragged: Column) -> Column:
     return F.struct(file.cast("string").alias("file"), record.alias("record"), is_ragged.alias("is_ragged"))
 
 
-def _files_by_header(spark: SparkSession, path: str, encoding: str) -> list[tuple[list[str], list[str]]]:
-    """The names in each distinct header, with the files that have it."""
+def _files_by_header(spark: SparkSession, path: str, encoding: str) -> list[tuple[list[str], list[str], int]]:
+    """The names in each distinct header, with the files that have it and their total size."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").cast("binary").alias("header"))
+    place = F.monotonically_increasing_id().alias("place")
+    lines = lines.select("_metadata.file_path", "_metadata.file_size", "value", place)
+    headers = lines.groupBy("file_path", "file_size").agg(F.min_by("value", "place").cast("binary").alias("header"))
+    alike = headers.groupBy("header").agg(F.collect_list("file_path"), F.sum("file_size"))
     return [
-        (next(csv.reader([bytes(header).decode(encoding, "replace").removeprefix("\ufeff")])), files)
-        for header, files in sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+        (next(csv.reader([bytes(header).decode(encoding, "replace").removeprefix("\ufeff")])), files, size)
+        for header, files, size in sorted(alike.collect())
     ]
 
 
 def _read_csv(spark: SparkSession, path: str, encoding: str, multiline: bool) -> list[DataFrame]:
     """For each distinct header, the fields of its files as text, with missing values as null."""
 
-    def read_alike(names: list[str], files: list[str]) -> DataFrame:
+    def read_alike(names: list[str], files: list[str], size: int) -> DataFrame:
         places = [f"field_{number}" for number in range(len(names))]
         schema = ", ".join(f"{name} string" for name in (*places, "misfit"))
         reader = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=multiline)
@@ -124,7 +129,7 @@ def _read_csv(spark: SparkSession, path: str, encoding: str, multiline: bool) ->
         raw = raw.where(F.col("file_path").isin(files))
         if multiline and len(files) < spark.sparkContext.defaultParallelism:
             # One task has to split each file, but typing its fields, which costs far more, can be shared.
-            raw = raw.repartition(spark.sparkContext.defaultParallelism)
+            raw = raw.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(size / CSV_BYTES_PER_TASK)))
         misfit = F.btrim("misfit", F.lit("\r\n"))
         padding = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
         record = F.coalesce(misfit, F.to_csv(F.struct(*places), {"escape": '"', **padding}))
@@ -133,7 +138,7 @@ def _read_csv(spark: SparkSession, path: str, encoding: str, multiline: bool) ->
         values = (null_if_missing(places[names.index(name)]).alias(name) for name in dict.fromkeys(names) if name)
         return raw.select(*values, origin.alias(_ORIGIN))
 
-    groups = [read_alike(names, files) for names, files in _files_by_header(spark, path, encoding)]
+    groups = [read_alike(*group) for group in _files_by_header(spark, path, encoding)]
     if not groups:
         raise InputError(f"the input at {path} is empty: it has no header")
     return groups

@@ -18,6 +18,7 @@ from holdfast.plans.reports.saved import report_run_over_run_changes
 from holdfast.plans.retail.value import retail_lapsed_customer_value, retail_retention_offer_list
 from holdfast.sources.deliveries import CHUNK_RECORDS, typed_records
 from holdfast.sources.files import qualified
+from holdfast.sources.inputs import read_input
 from holdfast.sources.layouts import EXPERIMENT_RECORDS
 from tests.support import as_pandas, frame, together
 
@@ -97,6 +98,16 @@ def test_all_outcomes_of_a_row_share_one_draw_per_resample(spark, capsys):
     assert b[1:] == (250, 250, 2 * a.lift, 2 * a.ci_low, 2 * a.ci_high)
 
 
+def test_the_tasks_that_type_a_csv_file_grow_in_number_with_its_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.inputs.CSV_BYTES_PER_TASK", 700, raising=False)
+    values = range(100_000, 100_000 + 300 * spark.sparkContext.defaultParallelism)
+    (tmp_path / "large.csv").write_text("\n".join(["recency", *map(str, values)]))
+    rows = read_input(spark, f"{tmp_path}/large.csv", EXPERIMENT_RECORDS).rows
+    records = as_pandas(rows.withColumn("task", F.spark_partition_id()))
+    assert sorted(records.recency) == list(values)
+    assert records.task.value_counts().max() <= 100
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
