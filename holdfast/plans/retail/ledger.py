@@ -1,7 +1,6 @@
 """Keeping the customer table current load by load, without reading earlier loads again."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +13,12 @@ from holdfast.operators.rfm import (
     TOTALS,
     distinct_counts,
     merged_measures,
+    purchase_measures,
     seen_from,
     snapshot_date,
     tally,
 )
-from holdfast.runtime import in_parallel, materialize
+from holdfast.runtime import materialize
 from holdfast.sources.files import scratch_folder
 from holdfast.sources.incremental import AppendedTable, KeyedTable
 from holdfast.sources.outputs import Output
@@ -51,21 +51,19 @@ class CustomerLedger:
         """Merge the raw lines of a load. A load that was applied before changes nothing."""
         if load in self.applied_loads():
             return
-        counted = list(DISTINCT_COUNTS)
-        tallies = materialize(tally(clean_lines(lines), counted, F.lit(None)))
-        news = materialize(tallies.join(self.counted.read_matching(tallies), self.counted.columns, "anti"))
-        increments = news.groupBy("customer_id").agg(
-            *merged_measures(), *distinct_counts(counted), F.lit(load).alias("last_load")
-        )
+        purchases, counted = clean_lines(lines), list(DISTINCT_COUNTS)
+        buyers = materialize(purchases.groupBy("customer_id").agg(*purchase_measures()))
+        values = tally(purchases, counted, F.lit(None)).where(F.col("kind") != TOTALS).select(self.counted.columns)
+        new_values = values.join(self.counted.read_matching(buyers), self.counted.columns, "anti")
         sums = [F.sum(name).alias(name) for name in counted]
         totals = [*merged_measures(), *sums, F.max("last_load").alias("last_load")]
-        new_values = news.where(F.col("kind") != TOTALS).select(self.counted.columns)
         with self.output.publish(load.isoformat()) as version:
-            writes = [
-                partial(self.counted.append, version, new_values),
-                partial(self.totals.accumulate, version, increments, *totals),
-            ]
-            in_parallel(self.output.spark, writes)
+            # Values are about as many as lines, so they are stored only once and counted from their table.
+            news = buyers.unionByName(self.counted.append(version, new_values), allowMissingColumns=True)
+            increments = news.groupBy("customer_id").agg(
+                *merged_measures(), *distinct_counts(counted), F.lit(load).alias("last_load")
+            )
+            self.totals.accumulate(version, materialize(increments), *totals)
 
     def read(self) -> DataFrame:
         """The customer table as of all applied loads."""

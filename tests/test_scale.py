@@ -2,6 +2,7 @@
 
 import re
 import time
+from datetime import date, datetime
 from types import SimpleNamespace
 from unittest import mock
 
@@ -15,12 +16,13 @@ from holdfast.plans.experiment.targeting import uplift_targeting_comparison
 from holdfast.plans.ingest.loading import retail_csv_ingest
 from holdfast.plans.portfolio.overview import cross_domain_churn_overview
 from holdfast.plans.reports.saved import report_run_over_run_changes
+from holdfast.plans.retail.ledger import CustomerLedger
 from holdfast.plans.retail.value import retail_lapsed_customer_value, retail_retention_offer_list
 from holdfast.sources.deliveries import CHUNK_RECORDS, typed_records
 from holdfast.sources.files import qualified
 from holdfast.sources.inputs import read_input
 from holdfast.sources.layouts import EXPERIMENT_RECORDS
-from tests.support import as_pandas, frame, together
+from tests.support import as_pandas, frame, invoice_lines, together
 
 
 @pytest.fixture
@@ -108,6 +110,15 @@ def test_the_tasks_that_type_a_csv_file_grow_in_number_with_its_size(spark, tmp_
     assert records.task.value_counts().max() <= 100
 
 
+def test_a_load_checkpoints_no_more_than_a_row_per_customer(spark, tmp_path):
+    lines = invoice_lines(spark, *((number % 3, str(number), datetime(2024, 1, 5)) for number in range(60)))
+    ledger, checkpoint = CustomerLedger(spark, str(tmp_path)), type(lines).checkpoint
+    with mock.patch.object(type(lines), "checkpoint", autospec=True, side_effect=checkpoint) as stored:
+        ledger.apply(lines, date(2024, 1, 1))
+    assert max(call.args[0].count() for call in stored.call_args_list) == 3
+    assert ledger.read().select("frequency", "product_diversity", "monetary").collect() == [(20, 1, 200)] * 3
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
