@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdfast import runtime
@@ -22,6 +23,7 @@ from holdfast.sources.deliveries import CHUNK_RECORDS, typed_records
 from holdfast.sources.files import qualified
 from holdfast.sources.inputs import read_input
 from holdfast.sources.layouts import EXPERIMENT_RECORDS
+from holdfast.sources.tables import split_into_deliveries
 from tests.support import as_pandas, frame, invoice_lines, together
 
 
@@ -119,6 +121,16 @@ def test_a_load_checkpoints_no_more_than_a_row_per_customer(spark, tmp_path):
     assert ledger.read().select("frequency", "product_diversity", "monetary").collect() == [(20, 1, 200)] * 3
 
 
+@pytest.mark.parametrize(("n_rows", "n_deliveries"), [(0, 0), (1, 1), (90, 3)])
+def test_deliveries_hold_every_row_once_without_the_sort_of_a_partitioned_write(spark, tmp_path, n_rows, n_deliveries):
+    rows = spark.range(n_rows).selectExpr("id", "nullif(id % 30, 0) AS sent")
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError):
+        paths = split_into_deliveries(rows, "sent", str(tmp_path))
+    assert len(paths) == n_deliveries and list(paths) == sorted(paths)
+    delivered = [row.id for path in paths.values() for row in spark.read.parquet(path).collect()]
+    assert sorted(delivered) == list(range(n_rows))
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
