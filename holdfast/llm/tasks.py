@@ -1,49 +1,22 @@
 """Running array code inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import threading
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.llm.columns import with_fields
 from holdfast.llm.texts import bounds_of, changes
-from holdfast.runtime import scratch_location
-from holdfast.sources.files import create_file, qualified
+from holdfast.shipping import ship_library
 
 CHUNK_BYTES = 4 * 2**20
 
-_shipped_to = weakref.WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in tasks, whether or not it is installed on the executors."""
-    package = Path(__file__).parents[1]
-    with _shipping:
-        # A library that was itself imported from an archive came with the application.
-        if spark.sparkContext in _shipped_to or not package.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_location(spark)}.zip"
-        create_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(quote(qualified(spark, path), safe=":/@"))
-        _shipped_to.add(spark.sparkContext)
-
 
 def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of texts, or of lists of ids, that exceed ``limit`` bytes by at most one value."""

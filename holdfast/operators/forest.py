@@ -1,4 +1,4 @@
-"""The random forest behind churn probabilities and uplift scores: MLlib trees, each drawing on all rows.
+"""The random forest behind churn probabilities and uplift scores: trees that each draw on all rows.
 
 The trees are regression trees on the 0/1 label. The variance of such a label is half its Gini impurity, so splits
 and importances are those of a classifier and a leaf's mean is its probability. ``RandomForestClassifier`` itself
@@ -8,9 +8,13 @@ MLlib can remember where each row stands in each tree, which takes over 2 kB a r
 sorted instead, so that neighbours take the same paths and walking the trees anew costs no more than remembering.
 MLlib also keeps each row's draw for each tree, so many rows get their trees in batches, one fit after another.
 Trees are independent, which makes the batches together one forest.
+
+Even so MLlib caches over 500 bytes a row and spends microseconds on each row and tree. Millions of rows therefore get
+a forest of the same shape and rules from ``counted_trees``, which keeps at most a byte per row and feature.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import asdict, dataclass
 
@@ -20,16 +24,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
+from holdfast.operators.binning import Binning, fit_binning
+from holdfast.operators.counted_trees import Growth, Tree, grow_trees, mean_chance
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.groups import constant_rows
 from holdfast.operators.splitting import SEED
 from holdfast.operators.training import MANY_ROWS, balanced_weight, class_sizes, fit_model, training_frame
 from holdfast.runtime import materialize
+from holdfast.shipping import ship_library
 from holdfast.sources.files import load_parameters, save_parameters
 
 TREES_PER_BATCH = 100
+# Beyond this many rows, trees are grown from counts. A task then holds one whole level of a tree and a byte per
+# feature of a cell, so deeper trees and wider encodings stay with MLlib, which divides levels and reads sparse rows.
+COUNTED_ROWS = 1_000_000
+MAX_COUNTED_DEPTH = 12
+MAX_COUNTED_FEATURES = 256
 
-_VOTE, _VOTES = "_vote", "_votes"
+_VOTE, _VOTES, _CELL = "_vote", "_votes", "_cell"
 # Weights are multiples of this, so that their sums are exact in whatever order tasks finish.
 _WEIGHT_UNIT = 2.0**-16
 # MLlib adds the number of a task to the seed, so the seeds of batches lie further apart than any two tasks.
@@ -51,14 +63,67 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest with the encoding of its features.
+class Forest(ABC):
+    """A fitted forest with the encoding of its features."""
+
+    encoding: Encoding
+
+    @abstractmethod
+    def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
+        """Add the probability of label 1: the mean over all trees."""
+
+    @abstractmethod
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each ``feature``'s share of the impurity reduction, ranked in ``driver_rank``."""
+
+    @abstractmethod
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the forest with its feature names and levels to a new folder."""
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "Forest":
+        """Read what ``save`` wrote."""
+        saved = load_parameters(spark, f"{path}/forest.json")
+        encoding = Encoding(**saved["encoding"])
+        if "edges" in saved:
+            trees = (Tree(**{name: np.array(values) for name, values in tree.items()}) for tree in saved["trees"])
+            return CountedForest(encoding, saved["edges"], tuple(trees))
+        first, *later = (RandomForestRegressionModel.load(f"{path}/{name}") for name in saved.get("batches", ["trees"]))
+        return MllibForest(encoding, first, tuple(saved.get("order", ())), tuple(later))
+
+
+@dataclass(frozen=True)
+class CountedForest(Forest):
+    """A forest whose ``trees`` read the bins that ``edges`` cut the numeric features into."""
+
+    edges: list[list[float]]
+    trees: tuple[Tree, ...]
+
+    def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
+        ship_library(df.sparkSession)
+        binned = Binning(self.encoding, self.edges).with_cell(df, _CELL)
+        return binned.withColumn(name, mean_chance(self.trees, len(self.encoding.names), _CELL)).drop(_CELL)
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        gains = np.array([np.bincount(tree.feature, tree.gain, len(self.encoding.names)) for tree in self.trees])
+        gains = gains[gains.any(axis=1)]
+        shares = (gains / gains.sum(axis=1, keepdims=True) / len(gains)).sum(axis=0)
+        return _ranked_drivers(spark, self.encoding, shares.tolist())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding), "edges": self.edges}
+        trees = [{name: values.tolist() for name, values in vars(tree).items()} for tree in self.trees]
+        save_parameters(spark, f"{path}/forest.json", parameters | {"trees": trees})
+
+
+@dataclass(frozen=True)
+class MllibForest(Forest):
+    """A forest of MLlib's trees.
 
     A forest of many rows has an ``order``: the columns by which each task sorts its rows before they meet the trees.
     Its ``model`` is the first batch of trees, and ``later_batches`` are the others.
     """
 
-    encoding: Encoding
     model: RandomForestRegressionModel
     order: tuple[str, ...] = ()
     later_batches: tuple[RandomForestRegressionModel, ...] = ()
@@ -68,7 +133,6 @@ class Forest:
         return [self.model, *self.later_batches]
 
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
-        """Add the probability of label 1: the mean over all trees."""
         encoded = self.encoding.with_vector(df.sortWithinPartitions(*self.order) if self.order else df)
         scored, weights = encoded.withColumn(_VOTES, F.lit(0.0)), self._batch_weights()
         for batch, weight in zip(self.batches, weights):
@@ -76,31 +140,17 @@ class Forest:
         return scored.withColumn(name, F.col(_VOTES) / sum(weights)).drop("features", _VOTES)
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each ``feature``'s share of the impurity reduction, ranked in ``driver_rank``."""
         by_batch = [batch.featureImportances.toArray() for batch in self.batches]
         shares = np.average(by_batch, axis=0, weights=self._batch_weights()).tolist()
-        strongest_first = sorted(zip(self.encoding.names, shares), key=lambda pair: (-pair[1], pair[0]))
-        rows = [
-            {"feature": feature, "importance": share, "driver_rank": rank}
-            for rank, (feature, share) in enumerate(strongest_first, start=1)
-        ]
-        return constant_rows(spark, rows, "feature string, importance double, driver_rank int")
+        return _ranked_drivers(spark, self.encoding, shares)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the forest with its feature names and levels to a new folder."""
         parameters = {"features": self.encoding.names, "encoding": asdict(self.encoding), "order": self.order}
         folders = ["trees", *(f"trees-{number}" for number in range(1, len(self.batches)))]
         save_parameters(spark, f"{path}/forest.json", parameters | {"batches": folders})
         for batch, folder in zip(self.batches, folders):
             batch.save(f"{path}/{folder}")
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Forest":
-        """Read what ``save`` wrote."""
-        saved = load_parameters(spark, f"{path}/forest.json")
-        first, *later = (RandomForestRegressionModel.load(f"{path}/{name}") for name in saved.get("batches", ["trees"]))
-        return cls(Encoding(**saved["encoding"]), first, tuple(saved.get("order", ())), tuple(later))
-
     def _batch_weights(self) -> list[int]:
         """The numbers of trees in lowest terms, so that the figures of a single batch are not rounded anew."""
         trees = [batch.getNumTrees for batch in self.batches]
@@ -123,6 +173,16 @@ def fit_forest(
     weight = balanced_weight(sizes, label) if balanced else F.lit(1.0)
     weight = F.rint(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
     n_rows = sizes.total()
+    n_features = len(encoding.names)
+    if n_rows > COUNTED_ROWS and 0 < settings.depth <= MAX_COUNTED_DEPTH and 0 < n_features <= MAX_COUNTED_FEATURES:
+        if not sizes.keys() <= {0, 1}:
+            raise InputError(f"{label} must be 0 or 1 in every row")
+        binning = fit_binning(rows, n_rows, encoding, weight, key)
+        cells = binning.with_cell(rows, _CELL).select(_CELL, F.col(label).cast("int")).toDF("cell", "label")
+        weights = tuple(n_rows / (len(sizes) * sizes[value]) if balanced and sizes[value] else 1.0 for value in (0, 1))
+        growth = Growth(n_features, weights, settings.min_leaf_rows, settings.seed)
+        trees = grow_trees(cells, growth, settings.trees, settings.depth, settings.partitions)
+        return CountedForest(encoding, binning.edges, trees)
     is_large = n_rows > MANY_ROWS
     order = _fewest_values_first(rows, encoding) if is_large else ()
     frame = training_frame(rows, n_rows, encoding, label, weight, key, settings.partitions, order)
@@ -130,7 +190,7 @@ def fit_forest(
     if at_once < settings.trees:
         frame = materialize(frame)
     # A cached row has a bin per feature and a draw per tree, and perhaps its node in each tree at two depths.
-    row_bytes = 100 + 4 * (len(encoding.names) + at_once * (1 if is_large else 3))
+    row_bytes = 100 + 4 * (n_features + at_once * (1 if is_large else 3))
 
     def fit_batch(number: int) -> RandomForestRegressionModel:
         estimator = RandomForestRegressor(
@@ -146,7 +206,16 @@ def fit_forest(
         return fit_model(estimator, frame, n_rows * row_bytes)
 
     later = range(1, math.ceil(settings.trees / TREES_PER_BATCH)) if is_large else ()
-    return Forest(encoding, fit_batch(0), order, tuple(map(fit_batch, later)))
+    return MllibForest(encoding, fit_batch(0), order, tuple(map(fit_batch, later)))
+
+
+def _ranked_drivers(spark: SparkSession, encoding: Encoding, shares: list[float]) -> DataFrame:
+    strongest_first = sorted(zip(encoding.names, shares), key=lambda pair: (-pair[1], pair[0]))
+    rows = [
+        {"feature": feature, "importance": share, "driver_rank": rank}
+        for rank, (feature, share) in enumerate(strongest_first, start=1)
+    ]
+    return constant_rows(spark, rows, "feature string, importance double, driver_rank int")
 
 
 def _fewest_values_first(rows: DataFrame, encoding: Encoding) -> tuple[str, ...]:
