@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName
 from holdfast.functions.value import VALUE_TIERS, recommend_action, risk_tier
-from holdfast.operators.ranking import Ranking, global_rank
+from holdfast.operators.ranking import Ranking, Store, global_rank
+from holdfast.runtime import materialize
 
 _RANKED_PLACES = 6
 
@@ -19,13 +20,13 @@ def ranked_value(value: ColumnOrName) -> Column:
 
 
 def value_tiers(
-    df: DataFrame, value: str, key: str = "customer_id", labels: Sequence[str] = VALUE_TIERS
+    df: DataFrame, value: str, key: str = "customer_id", labels: Sequence[str] = VALUE_TIERS, store: Store = materialize
 ) -> Ranking:
     """Rank by ascending ``value`` and cut into equal tiers: ``<value>_rank`` and ``<value>_tier``.
 
     Tiers follow ranks, not values, so they stay equal in size when most values tie.
     """
-    ranking = global_rank(df, [ranked_value(value), key], f"{value}_rank")
+    ranking = global_rank(df, [ranked_value(value), key], f"{value}_rank", store=store)
     tier = F.element_at(F.lit(list(labels)), ranking.tier(len(labels)))
     return replace(ranking, rows=ranking.rows.withColumn(f"{value}_tier", tier))
 
@@ -36,9 +37,9 @@ def with_actions(customers: DataFrame, include_lowest: Column | bool = False) ->
     return tiered.withColumn("action", recommend_action())
 
 
-def priority_matrix(customers: DataFrame, key: str = "customer_id") -> Ranking:
+def priority_matrix(customers: DataFrame, key: str = "customer_id", store: Store = materialize) -> Ranking:
     """Rank customers by ``clv`` and give each their ``clv_tier``, ``risk_tier`` and ``action``."""
-    ranking = value_tiers(customers, "clv", key)
+    ranking = value_tiers(customers, "clv", key, store=store)
     return replace(ranking, rows=with_actions(ranking.rows))
 
 

@@ -6,7 +6,7 @@ unique key last spreads even a value that a third of all rows share.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Any
@@ -20,6 +20,8 @@ from holdfast.runtime import materialize
 # monotonically_increasing_id() holds the partition above these bits and the place within it below.
 _PLACE_BITS = 33
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def exact_share(share: float) -> Fraction:
     """The fraction that a share such as 0.3 stands for, so that sizes derived from it are exact."""
@@ -70,15 +72,20 @@ class Ranking:
 
 
 def global_rank(
-    df: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", within: str | None = None
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str = "rank",
+    within: str | None = None,
+    store: Store = materialize,
 ) -> Ranking:
     """Number the rows from 1 in ``order``, which should end in a unique key.
 
     ``within`` names a column of a few values, such as a label, each of which is ranked by itself.
+    ``store`` computes the sorted rows once and keeps them.
     """
     group = [within] if within else []
     # Range bounds come from a sample, so positions only hold still once they are stored.
-    placed = materialize(df.orderBy(*group, *order).withColumn(name, F.monotonically_increasing_id()))
+    placed = store(df.orderBy(*group, *order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     runs = placed.groupBy(partition.alias("_partition"), *group).agg(
         F.min(name).alias("_first"), F.count("*").alias("_rows")

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import lookup
 from holdfast.operators.ranking import Ranking, exact_share, global_rank
+from holdfast.sources.files import store_compactly
 
 SEED = 42
 
 
 def _shuffled(df: DataFrame, by: str, key: str, seed: int) -> Ranking:
-    return global_rank(df, [F.xxhash64(F.lit(seed), key), key], "_draw", within=by)
+    return global_rank(df, [F.xxhash64(F.lit(seed), key), key], "_draw", within=by, store=store_compactly)
 
 
 def holdout_quotas(sizes: Mapping[Any, int], share: float) -> dict[Any, int]:

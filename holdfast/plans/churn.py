@@ -23,7 +23,8 @@ from holdfast.operators.splitting import SEED
 from holdfast.operators.summaries import domain_summary
 from holdfast.operators.training import Holdout, hold_out, require_trainable
 from holdfast.plans.analysis import Analysis, JobSettings, Run
-from holdfast.runtime import in_parallel, materialize, spread
+from holdfast.runtime import in_parallel, spread
+from holdfast.sources.files import store_compactly
 from holdfast.sources.reports import CHURN_SUMMARY
 
 # The column that holds each model's probability. Decisions rest on the forest's.
@@ -115,12 +116,11 @@ def analyse_churn(
     valued = segmentation.assign(models.score(holdout.rows)).withColumn(
         "clv", lifetime_value(business.monthly_value(), horizon_months=settings.horizon_months)
     )
-    scored = materialize(valued)
+    scored = store_compactly(valued)
 
     tested = holdout_scores(scored)
-    by_value, areas = in_parallel(
-        spark, [partial(priority_matrix, scored), roc_auc(tested, "churn_prob", ["model"]).collect]
-    )
+    rank = partial(priority_matrix, scored, store=store_compactly)
+    by_value, areas = in_parallel(spark, [rank, roc_auc(tested, "churn_prob", ["model"]).collect])
     importances = models.forest.importances(spark)
     area_of = {area.model: area.auc for area in sorted(areas)}
     summary = domain_summary(business.title, by_value, business.segment_averages, importances, area_of)

@@ -25,6 +25,7 @@ from holdfast.plans.experiment.recipients import (
     with_treatment,
 )
 from holdfast.runtime import in_parallel, materialize, spread
+from holdfast.sources.files import store_compactly
 from holdfast.sources.layouts import RECIPIENTS
 from holdfast.sources.reports import UPLIFT, UPLIFT_SUMMARY
 from holdfast.sources.tables import export_csv, require_columns
@@ -60,7 +61,7 @@ def analyse_experiment(recipients: DataFrame, settings: JobSettings = JobSetting
         partial(fit_response_model, holdout.training, holdout.encoding, settings.forest),
     ]
     learner, plain = in_parallel(recipients.sparkSession, fits)
-    scored = materialize(plain.score(learner.score(spread(holdout.test, UNIT)), "plain_response_score"))
+    scored = store_compactly(plain.score(learner.score(spread(holdout.test, UNIT)), "plain_response_score"))
     return Analysis(
         scored=scored.select(
             UNIT,

@@ -3,6 +3,7 @@
 import re
 import time
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from holdfast import runtime
 from holdfast.operators.bootstrap import bootstrap_lift
+from holdfast.operators.encoding import Features
 from holdfast.operators.training import fit_model
+from holdfast.plans.churn import Business, analyse_churn
 from holdfast.plans.experiment.targeting import uplift_targeting_comparison
 from holdfast.plans.ingest.loading import retail_csv_ingest
 from holdfast.plans.portfolio.overview import cross_domain_churn_overview
@@ -24,7 +27,7 @@ from holdfast.sources.files import qualified
 from holdfast.sources.inputs import read_input
 from holdfast.sources.layouts import EXPERIMENT_RECORDS
 from holdfast.sources.tables import split_into_deliveries
-from tests.support import as_pandas, frame, invoice_lines, together
+from tests.support import SMALL_JOB, as_pandas, frame, invoice_lines, together
 
 
 @pytest.fixture
@@ -131,6 +134,19 @@ def test_deliveries_hold_every_row_once_without_the_sort_of_a_partitioned_write(
     assert sorted(delivered) == list(range(n_rows))
 
 
+def test_all_working_tables_of_an_analysis_take_less_disk_than_one_plain_copy_of_its_rows(spark):
+    n_rows, shared = 2_000, Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
+    customers = spark.range(n_rows).selectExpr(
+        "id AS customer_id", "int(id % 3 = 0) AS label", "double(id % 9) AS fee", "repeat(id % 4, 1000) AS terms"
+    )
+    business = Business("club", "Club", Features(("fee",)), {"avg_fee": "fee"}, "fee", lambda: F.col("fee"))
+    before = set(shared.rglob("part-*"))
+    analysis = analyse_churn(customers, business, SMALL_JOB)
+    assert 0 < sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < n_rows * 1000
+    assert {Path(name).suffix for name in analysis.scored.inputFiles()} == {".parquet"}
+    assert sorted(analysis.scored.select(customers.columns).collect()) == customers.collect()
+
+
 def test_stored_steps_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert runtime.materialize(spark.range(3)).count() == 3
