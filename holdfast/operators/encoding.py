@@ -65,6 +65,14 @@ class Encoding:
         flags = F.array(*(text[column].eqNullSafe(level) for column, level in self._indicators()))
         return F.concat(F.array(*self.numeric).cast("array<double>"), flags.cast("array<double>"))
 
+    def level_numbers(self) -> list[Column]:
+        """Per category column, which of its indicators is set, from 1; or 0 if none is."""
+        numbers = []
+        for column, levels in self.levels.items():
+            place = F.array_position(F.lit(levels[1:]).cast("array<string>"), F.col(column).cast("string"))
+            numbers.append(F.coalesce(place, F.lit(0)))
+        return numbers
+
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Add ``values`` as the sparse ``features`` vector that MLlib reads, at one lookup per column."""
         if not self._indicators():

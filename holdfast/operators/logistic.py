@@ -1,40 +1,87 @@
-"""The class-balanced logistic regression that the forest is compared with."""
+"""The class-balanced logistic regression that the forest is compared with.
 
+MLlib takes a hundred passes or more to reach the optimum, and builds a vector for every row that it fits or scores.
+Many rows of few features reach the same optimum in about ten passes by Newton's method, and are scored by a formula.
+"""
+
+from abc import ABC, abstractmethod
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
+from holdfast.operators.batches import store_batches, sum_over
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.groups import constant_rows
-from holdfast.operators.training import balanced_weight, class_sizes, fit_model, training_frame
+from holdfast.operators.training import MANY_ROWS, balanced_weight, class_sizes, fit_model, training_frame
+from holdfast.runtime import spread
 
 INTERCEPT = "(intercept)"
 TOLERANCE = 1e-8
+# A step of Newton's method costs the square of the number of features per row.
+MAX_NEWTON_FEATURES = 128
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(ABC):
     """A fitted logistic regression with the encoding of its features."""
 
     encoding: Encoding
-    model: LogisticRegressionModel
 
+    @abstractmethod
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         """Add the probability of label 1."""
-        scored = self.model.transform(self.encoding.with_vector(df))
-        return scored.withColumn(name, vector_to_array("_chances")[1]).drop("features", "_chances")
+
+    @abstractmethod
+    def parameters(self) -> list[float]:
+        """The coefficient of each encoded feature, then the intercept."""
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The ``coefficient`` of each ``feature`` in its own units, and the intercept."""
-        values = [*zip(self.encoding.names, self.model.coefficients.toArray()), (INTERCEPT, self.model.intercept)]
+        values = zip([*self.encoding.names, INTERCEPT], self.parameters())
         rows = [{"feature": name, "coefficient": float(value)} for name, value in values]
         return constant_rows(spark, rows, "feature string, coefficient double")
 
 
+@dataclass(frozen=True)
+class MllibLogistic(Logistic):
+    """A logistic regression that MLlib fitted."""
+
+    model: LogisticRegressionModel
+
+    def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
+        scored = self.model.transform(self.encoding.with_vector(df))
+        return scored.withColumn(name, vector_to_array("_chances")[1]).drop("features", "_chances")
+
+    def parameters(self) -> list[float]:
+        return [*self.model.coefficients.toArray(), self.model.intercept]
+
+
+@dataclass(frozen=True)
+class NewtonLogistic(Logistic):
+    """A logistic regression given by the ``optimum`` of its parameters."""
+
+    optimum: list[float]
+
+    def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
+        values = iter(self.optimum)
+        terms = [F.col(column).cast("double") * next(values) for column in self.encoding.numeric]
+        for number, levels in zip(self.encoding.level_numbers(), self.encoding.levels.values()):
+            terms.append(F.get(F.lit([0.0, *(next(values) for _ in levels[1:])]), number))
+        margin = sum(terms, F.lit(next(values)))
+        refusal = F.raise_error("a row with a missing numeric feature cannot be scored")
+        return df.withColumn(name, 1 / (1 + F.exp(-F.coalesce(F.nanvl(margin, F.lit(None)), refusal))))
+
+    def parameters(self) -> list[float]:
+        return self.optimum
+
+
 def fit_logistic(
     rows: DataFrame,
     encoding: Encoding,
@@ -50,6 +97,12 @@ def fit_logistic(
     sizes = class_sizes(rows, label) if sizes is None else sizes
     if len(sizes) < 2:
         raise InputError("the training rows hold only one class, or none; both outcomes are needed")
+    if sizes.total() > MANY_ROWS and len(encoding.names) <= MAX_NEWTON_FEATURES and sizes.keys() == {0, 1}:
+        numbers = [F.col(column).cast("double") for column in encoding.numeric]
+        codes = [column.cast("short") for column in (*encoding.level_numbers(), F.col(label))]
+        columns = [*numbers, *codes, balanced_weight(sizes, label)]
+        coded = spread(rows, key).select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+        return NewtonLogistic(encoding, _optimum(store_batches(coded), encoding, max_iter).tolist())
     estimator = LogisticRegression(
         weightCol="weight",
         # MLlib averages the loss over the total weight, so the penalty is divided by the same.
@@ -63,4 +116,44 @@ def fit_logistic(
     )
     frame = training_frame(rows, sizes.total(), encoding, label, balanced_weight(sizes, label), key)
     row_bytes = 16 + 12 * (len(encoding.numeric) + len(encoding.levels))
-    return Logistic(encoding, fit_model(estimator, frame, sizes.total() * row_bytes))
+    return MllibLogistic(encoding, fit_model(estimator, frame, sizes.total() * row_bytes))
+
+
+def _optimum(batches: DataFrame, encoding: Encoding, max_iter: int) -> np.ndarray:
+    """Newton's method on centred numbers, which halves a step for as long as it raises the objective."""
+    n_numeric, size = len(encoding.numeric), len(encoding.names) + 1
+    totals = sum_over(batches, lambda matrix: np.r_[matrix[:n_numeric].sum(axis=1), matrix.shape[1]])
+    means = totals[:-1] / totals[-1]
+    measure = partial(_loss_terms, means, [len(levels) for levels in encoding.levels.values()])
+    penalized = np.r_[np.ones(size - 1), 0]
+    best, step, least = np.zeros(size), np.zeros(size), np.inf
+    for _ in range(max_iter):
+        trial = best - step
+        (loss,), slope, curvature = np.split(sum_over(batches, partial(measure, trial)), [1, size + 1])
+        if not np.isfinite(curvature).all():
+            raise InputError("a numeric feature is missing, not finite or too large to square")
+        objective = loss + penalized @ trial**2 / 2
+        if objective > least:
+            step /= 2
+            continue
+        slope, curvature = slope + penalized * trial, curvature.reshape(size, size) + np.diag(penalized)
+        unit = np.sqrt(curvature.diagonal())
+        best, least = trial, objective
+        step = np.linalg.lstsq(curvature / np.outer(unit, unit), slope / unit)[0] / unit
+        if slope @ step <= TOLERANCE * objective:
+            best = best - step
+            break
+    return np.r_[best[:-1], best[-1] - best[:n_numeric] @ means]
+
+
+def _loss_terms(means: np.ndarray, n_levels: list[int], parameters: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """The weighted log loss of a batch, then its first and second derivatives by the parameters."""
+    numbers, levels, (labels, weights) = np.split(matrix, [len(means), -2])
+    indicators = [held == np.arange(1, count)[:, None] for held, count in zip(levels, n_levels)]
+    features = np.vstack([numbers - means[:, None], *indicators, np.ones(len(labels))])
+    margins = parameters @ features
+    softplus = np.logaddexp(0, margins)
+    chances = np.exp(margins - softplus)
+    slope = features @ (weights * (chances - labels))
+    features *= np.sqrt(weights * chances * np.exp(-softplus))
+    return np.r_[weights @ (softplus - labels * margins), slope, (features @ features.T).ravel()]

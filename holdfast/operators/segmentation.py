@@ -1,4 +1,4 @@
-"""Customer segments by k-means on standardized features: the best of several MLlib starts on all rows."""
+"""Customer segments by k-means on standardized features: the best of several starts on all rows."""
 
 import math
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
+from holdfast.operators.batches import store_batches
+from holdfast.operators.joint_kmeans import seed_centres, settle_centres
 from holdfast.operators.scaling import Scaling, fit_scaling
 from holdfast.operators.splitting import SEED
 from holdfast.operators.training import MANY_ROWS, ROWS_PER_TASK, fit_model, laid_out
@@ -23,6 +25,9 @@ STARTS = 10
 MAX_STEPS = 300
 # A step costs little per point, while every task of every step and start sends the application its sums.
 POINTS_PER_TASK = 1_000_000
+# MLlib caches and reads a copy of the points per start. Beyond this many, the starts share one copy and each pass.
+JOINT_POINTS = 400_000
+JOINT_TASKS = 12
 
 
 @dataclass(frozen=True)
@@ -91,21 +96,29 @@ def fit_segmentations(
     weighted = df.groupBy(*features).agg(F.count("*").alias("_weight"))
     min_tasks = math.ceil(min(scaling.n_rows, MANY_ROWS) / ROWS_PER_TASK)
     distinct = laid_out(weighted, scaling.n_rows, features, min_tasks, rows_per_task=POINTS_PER_TASK)
-    vector = array_to_vector(F.array(*scaling.columns)).alias("features")
-    points = materialize(scaling.standardize(distinct).select(*scaling.columns, vector, "_weight"))
+    points = materialize(scaling.standardize(distinct).select(*scaling.columns, "_weight"))
+    vectors = points.withColumn("features", array_to_vector(F.array(*scaling.columns)))
     cached_bytes = scaling.n_rows * (80 + 8 * len(features))
+    batches = None
+    if scaling.n_rows > JOINT_POINTS and (n_points := points.count()) > JOINT_POINTS:
+        batches = store_batches(laid_out(points, n_points, points.columns, JOINT_TASKS, rows_per_task=POINTS_PER_TASK))
 
     def run(k: int, start: int) -> tuple[float, np.ndarray]:
         estimator = KMeans(k=k, maxIter=MAX_STEPS, weightCol="_weight", seed=seed * starts + start)
-        model = fit_model(estimator, points, cached_bytes)
+        model = fit_model(estimator, vectors, cached_bytes)
         if len(model.clusterCenters()) < k:
             # An extreme outlier takes up a whole pass of the seeding, of which MLlib makes only two.
-            model = fit_model(estimator.setInitSteps(2 * k), points, cached_bytes)
+            model = fit_model(estimator.setInitSteps(2 * k), vectors, cached_bytes)
         return model.summary.trainingCost, np.array(model.clusterCenters())
 
+    def run_all(k: int) -> list[tuple[float, np.ndarray]]:
+        if batches is None:
+            return in_parallel(spark, (partial(run, k, start) for start in range(starts)))
+        return settle_centres(batches, seed_centres(batches, k, starts, seed), MAX_STEPS)
+
     def fit(k: int) -> Segmentation:
         centres = means = np.empty(0)
-        for _, found in sorted(in_parallel(spark, (partial(run, k, n) for n in range(starts))), key=lambda r: r[0]):
+        for _, found in sorted(run_all(k), key=lambda r: r[0]):
             centres, means = max((centres, means), _occupied(points, scaling.columns, found), key=lambda c: len(c[0]))
             if len(centres) == k:
                 break
