@@ -29,6 +29,8 @@ BYTES_PER_TASK = 32 * 2**20
 _SPLITS = "tree long, node long, feature long, cut long, gain double, chance double, lower double, upper double"
 # Up to this many rows in a cell, drawing for each of them is faster than one draw for the cell.
 _FEW_ROWS = 4
+# With the label, a combination of bins fits in a byte.
+_MAX_COMBINATIONS = 128
 
 
 @dataclass(frozen=True)
@@ -50,16 +52,6 @@ class Tree:
     def root(cls) -> "Tree":
         return cls(*map(np.array, ([0], [BINS], [0], [0.0], [0.0], [0])))
 
-    def leaves(self, bins: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """The leaf of each of the ``cells``, which are columns of ``bins``."""
-        cut = self.cut.astype(np.uint8)
-        node = self.left[0] + (_pick(bins[self.feature[0]], cells) >= cut[0])
-        for _ in self.levels[2:]:
-            is_upper = _bins_at(bins, self.feature, node, cells) >= _pick(cut, node)
-            node = _pick(self.left, node)
-            node += is_upper
-        return node
-
     def grown(self, splits: dict[str, np.ndarray]) -> "Tree":
         """This tree with one more level, given the best split of each newest node. One without gain is not made."""
         made, size = splits["gain"] > 0, len(self.left)
@@ -95,11 +87,52 @@ class Growth:
         return shuffled[:, : math.ceil(math.sqrt(self.n_features))]
 
 
-class Block:
+class Cells:
+    """The ``bins`` of some cells, a column each, with the ``widths``: how many bins of each feature they may be in."""
+
+    def __init__(self, cells: str, n_features: int):
+        self.bins = bins_of(cells, n_features)
+        self.widths = self.bins.max(axis=1, initial=0).astype(int) + 1
+        cuts = [np.arange(width + 1, dtype=np.uint8)[:, None] for width in self.widths]
+        self._reaching = np.vstack([np.packbits(bins >= cut, axis=1) for bins, cut in zip(self.bins, cuts)])
+        self._first_cut = np.r_[0, np.cumsum(self.widths + 1)]
+
+    def reaching(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each feature and cut, a bit per cell: whether its bin reaches the cut."""
+        return self._reaching[self._first_cut[features] + np.minimum(cuts, self.widths[features])]
+
+
+class Paths:
+    """All ways through a tree. Bit ``n`` of a path is the side taken at level ``n``, and ``leaves`` are the ends."""
+
+    def __init__(self, tree: Tree):
+        nodes = [np.zeros(1, int)]
+        for _ in tree.levels[1:]:
+            lower = tree.left[nodes[-1]]
+            nodes.append(np.concatenate([lower, lower + (lower != nodes[-1])]))
+        self.leaves, self._depth = nodes[-1], len(nodes) - 1
+        forks = np.concatenate(nodes)[: -len(self.leaves)]
+        self._features, self._cuts = tree.feature[forks], tree.cut[forks]
+
+    def of(self, cells: Cells) -> np.ndarray:
+        """Each cell's path. The cells at a node are a set of bits, so a split takes many of them at once."""
+        reaching, n_cells = cells.reaching(self._features, self._cuts), cells.bins.shape[1]
+        members = np.empty((len(self.leaves), reaching.shape[1]), np.uint8)
+        members[0] = 255
+        paths = np.zeros(n_cells, np.min_scalar_type(len(self.leaves) - 1))
+        for size in (2**level for level in range(self._depth)):
+            upper = np.bitwise_and(members[:size], reaching[size - 1 : 2 * size - 1], out=members[size : 2 * size])
+            members[:size] ^= upper
+            paths += np.unpackbits(np.bitwise_or.reduce(upper), count=n_cells) * paths.dtype.type(size)
+        return paths
+
+
+class Block(Cells):
     """The cells of a stored block, with the label and the number of rows of each."""
 
     def __init__(self, block: int, cells: str, labels: Sequence[int], counts: Sequence[int]):
-        self.number, self.bins = block, bins_of(cells, len(cells) // len(counts))
+        super().__init__(cells, len(cells) // len(counts))
+        self.number = block
         self.labels, self.counts = np.array(labels, np.uint8), np.array(counts)
         self._crowded = np.flatnonzero(self.counts > _FEW_ROWS)
         self._other_rows = np.repeat(np.arange(len(counts)), np.where(self.counts > _FEW_ROWS, 0, self.counts))
@@ -139,12 +172,14 @@ def grow_trees(cells: DataFrame, growth: Growth, n_trees: int, depth: int, min_b
 
 def mean_chance(trees: Sequence[Tree], n_features: int, cell: str) -> Column:
     """The mean over the trees of a cell's probability of label 1."""
+    ways = list(map(Paths, trees))
+    chances = [tree.chance[paths.leaves] for tree, paths in zip(trees, ways)]
 
-    def vote(cells: pa.Array) -> pa.Array:
-        if cells.null_count:
+    def vote(texts: pa.Array) -> pa.Array:
+        if texts.null_count:
             raise InputError("a row with a missing numeric feature cannot be scored")
-        bins, every = bins_of("".join(cells.to_pylist()), n_features), np.arange(len(cells))
-        return pa.array(sum(_pick(tree.chance, tree.leaves(bins, every)) for tree in trees) / len(trees))
+        cells = Cells("".join(texts.to_pylist()), n_features)
+        return pa.array(sum(_pick(chance, paths.of(cells)) for chance, paths in zip(chances, ways)) / len(ways))
 
     return F.arrow_udf(vote, "double")(cell)
 
@@ -154,13 +189,6 @@ def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
-def _bins_at(bins: np.ndarray, feature: np.ndarray, node: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Each cell's bin of the ``feature`` that its ``node`` asks for."""
-    places = _pick(feature * bins.shape[1], node)
-    places += cells
-    return _pick(bins, places)
-
-
 def _stored_blocks(cells: DataFrame, n_features: int, min_blocks: int, cores: int) -> DataFrame:
     """A row per ``Block``. Its cells and their order depend on the data alone, whichever task it falls to."""
     counted = materialize(cells.groupBy("cell", "label").count())
@@ -181,21 +209,54 @@ def _stored_blocks(cells: DataFrame, n_features: int, min_blocks: int, cores: in
 def _tally(growth: Growth, trees: dict[int, Tree], stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per tree, the task's drawn rows by candidate feature, newest node, label and bin."""
     blocks = [Block(**row) for batch in stored for row in batch.to_pylist()]
+    if not blocks:
+        return
+    widths = np.max([block.widths for block in blocks], axis=0)
     for number, tree in trees.items():
-        # Rows in earlier leaves are tallied too, and dropped at the end, which is cheaper than finding them.
-        features = np.pad(growth.candidates(number, tree), ((tree.levels[-1], 0), (0, 0))).T.copy()
-        tally = np.zeros((len(features), len(tree.left) * 2 * BINS), np.int64)
-        for block in blocks:
-            draws = block.draws(growth.seed, number)
-            drawn = np.flatnonzero(draws > 0)
-            node, draws = tree.leaves(block.bins, drawn), _pick(draws, drawn)
-            first_bin = node * (2 * BINS) + _pick(block.labels, drawn) * BINS
-            for counts, feature in zip(tally, features):
-                np.add.at(counts, first_bin + _bins_at(block.bins, feature, node, drawn), draws)
-        packed = pa.compress(tally[:, tree.levels[-1] * 2 * BINS :].tobytes(), "zstd", asbytes=True)
+        packed = pa.compress(_tree_tally(growth, number, tree, blocks, widths).tobytes(), "zstd", asbytes=True)
         yield pa.record_batch({"tree": [number], "tally": [packed]})
 
 
+def _tree_tally(growth: Growth, number: int, tree: Tree, blocks: list[Block], widths: np.ndarray) -> np.ndarray:
+    """One tree's tally. Candidates with few bins are counted by their combination, and told apart at the end."""
+    paths, first = Paths(tree), tree.levels[-1]
+    # Rows in earlier leaves are tallied too, and dropped at the end, which is cheaper than finding them.
+    candidates = growth.candidates(number, tree)[np.maximum(paths.leaves - first, 0)].T
+    order = widths[candidates].argsort(axis=0)
+    features = np.take_along_axis(candidates, order, axis=0)
+    sizes, n_paths = widths[features].max(axis=1), len(paths.leaves)
+    groups = [[0]]
+    for slot in range(1, len(sizes)):
+        if sizes[groups[-1]].prod() * sizes[slot] > _MAX_COMBINATIONS:
+            groups.append([])
+        groups[-1].append(slot)
+
+    joint = [np.zeros((n_paths, 2, *sizes[group]), np.int64) for group in groups]
+    for block in blocks:
+        draws = block.draws(growth.seed, number)
+        drawn = np.flatnonzero(draws > 0)
+        path, draws = _pick(paths.of(block), drawn).astype(int), _pick(draws, drawn)
+        labels, starts = _pick(block.labels, drawn), features * len(block.counts)
+        for group, counts in zip(groups, joint):
+            combination = labels.copy()
+            for slot in group:
+                places = _pick(starts[slot], path)
+                places += drawn
+                combination *= np.uint8(sizes[slot])
+                combination += _pick(block.bins, places)
+            places = path * counts[0].size
+            places += combination
+            np.add.at(counts.ravel(), places, draws)
+
+    tally = np.zeros((len(features), n_paths, 2, BINS), np.int64)
+    for group, counts in zip(groups, joint):
+        for axis, slot in enumerate(group, 2):
+            by_bin = np.einsum(counts, range(counts.ndim), (0, 1, axis))
+            tally[order[slot], np.arange(n_paths), :, : sizes[slot]] = by_bin
+    nodes, first_paths = np.unique(paths.leaves, return_index=True)
+    return tally[:, first_paths[nodes >= first]]
+
+
 def _best_splits(growth: Growth, trees: dict[int, Tree], tallies: pa.Table) -> pa.Table:
     """From all tallies of one tree, the best split of each newest node, with the chances above and below it."""
     number = tallies["tree"][0].as_py()

@@ -3,12 +3,13 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from holdfast.operators.binning import BINS, Binning, bins_of, fit_binning
-from holdfast.operators.counted_trees import Block, Growth, Tree, grow_trees
+from holdfast.operators.counted_trees import Block, Cells, Growth, Paths, Tree, _tally, grow_trees
 from holdfast.operators.encoding import Encoding
 from holdfast.operators.forest import Forest, ForestSettings, fit_forest
 from tests.support import as_pandas, together
@@ -78,6 +79,31 @@ def test_every_split_is_the_best_that_a_plain_search_of_the_drawn_rows_finds(spa
         check(number, tree, 0, 0, block.bins.repeat(draws, axis=1), block.labels.repeat(draws))
 
 
+@pytest.mark.parametrize("depth", [0, 3, 10])
+def test_bit_sets_and_joint_counts_tally_an_uneven_tree_as_a_walk_of_each_cell_does(depth):
+    random, widths, n_cells = np.random.default_rng(0), np.array([BINS, BINS, 9, 1, *[2] * 38]), 1_003
+    bins, labels = random.integers(widths, size=(n_cells, 42)), random.integers(2, size=n_cells)
+    text = (bins + ord("0")).astype(np.uint8).tobytes().decode()
+    tree, nodes, cells = Tree.root(), np.zeros(n_cells, int), np.arange(n_cells)
+    for _ in range(depth):
+        newest = np.arange(tree.levels[-1], len(tree.left))
+        features = random.integers(42, size=len(newest))
+        splits = {"node": newest, "feature": features, "cut": random.integers(widths[features]) + 1}
+        tree = tree.grown(splits | dict.fromkeys(("gain", "chance", "lower", "upper"), 1.0 * (newest % 5 != 4)))
+        nodes = tree.left[nodes] + (bins[cells, tree.feature[nodes]] >= tree.cut[nodes])
+    paths = Paths(tree)
+    assert list(paths.leaves[paths.of(Cells(text, 42))]) == list(nodes)
+
+    growth, block = Growth(42, (1, 1), 1, 5), {"block": 0, "cells": text, "labels": labels, "counts": [3] * n_cells}
+    candidates, draws = growth.candidates(0, tree), Block(**block).draws(growth.seed, 0)
+    expected = np.zeros((7, len(candidates), 2, BINS), np.int64)
+    for cell, node in enumerate(nodes - tree.levels[-1]):
+        if node >= 0:
+            expected[range(7), node, labels[cell], bins[cell, candidates[node]]] += draws[cell]
+    (found,) = _tally(growth, {0: tree}, [pa.RecordBatch.from_pylist([block])])
+    assert pa.decompress(found["tally"][0].as_py(), expected.nbytes, "zstd", asbytes=True) == expected.tobytes()
+
+
 def test_a_cell_is_drawn_as_often_as_its_rows_would_be_one_by_one():
     counts = [1, 3, 4, 5, 900]
     block = Block(0, "01234", [0] * 5, counts)
