@@ -48,7 +48,12 @@ class Holdout:
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where("is_test")
+        """The held-out rows. They are stored side by side, so many of them are dealt out to all cores again."""
+        held_out = self.rows.where("is_test")
+        if self.sizes.total() - self.training_sizes.total() <= ROWS_PER_TASK:
+            return held_out
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return held_out.repartition(max(cores, self.rows.rdd.getNumPartitions()))
 
 
 def hold_out(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast import runtime
 from holdfast.operators.bootstrap import bootstrap_lift
 from holdfast.operators.encoding import Features
-from holdfast.operators.training import fit_model
+from holdfast.operators.training import fit_model, hold_out
 from holdfast.plans.churn import Business, analyse_churn
 from holdfast.plans.experiment.targeting import uplift_targeting_comparison
 from holdfast.plans.ingest.loading import retail_csv_ingest
@@ -95,6 +95,13 @@ def test_fits_that_cache_much_take_turns(cached_bytes, at_once):
     assert max(together(*[lambda: fit_model(SimpleNamespace(fit=fit), None, cached_bytes)] * 3)) == at_once
 
 
+def test_a_large_holdout_is_scored_in_even_shares_by_all_cores(spark):
+    holdout = hold_out(spark.range(480_000).selectExpr("id", "int(id % 9 = 0) AS label"), Features(("id",)), key="id")
+    tested = as_pandas(holdout.test.withColumn("task", F.spark_partition_id()))
+    assert sorted(tested.id) == sorted(as_pandas(holdout.rows.where("is_test")).id)
+    assert tested.task.value_counts().max() <= 1.01 * 120_000 / spark.sparkContext.defaultParallelism
+
+
 def test_all_outcomes_of_a_row_share_one_draw_per_resample(spark, capsys):
     rows = spark.range(500).selectExpr("id AS unit_id", "int(id % 2) AS treatment", "id % 7 AS a", "id % 7 * 2D AS b")
     intervals = bootstrap_lift(rows, ["a", "b"])
