@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ _SPLITS = "tree long, node long, feature long, cut long, gain double, chance dou
 _FEW_ROWS = 4
 # With the label, a combination of bins fits in a byte.
 _MAX_COMBINATIONS = 128
+# The counters of a bundle stay in a processor's cache.
+_MAX_COUNTERS = 2**14
+# Looking up one candidate feature of every cell's node costs about as much as counting this many bundles.
+_BUNDLES_PER_CANDIDATE = 2
 
 
 @dataclass(frozen=True)
@@ -80,26 +85,33 @@ class Growth:
     min_leaf_rows: int
     seed: int
 
+    @property
+    def n_candidates(self) -> int:
+        return math.ceil(math.sqrt(self.n_features))
+
     def candidates(self, number: int, tree: Tree) -> np.ndarray:
         """For each of the tree's newest nodes, the features that it may split on."""
         random = np.random.default_rng([self.seed % 2**64, number, 0, len(tree.levels)])
         shuffled = random.random((len(tree.left) - tree.levels[-1], self.n_features)).argsort()
-        return shuffled[:, : math.ceil(math.sqrt(self.n_features))]
+        return shuffled[:, : self.n_candidates]
 
 
 class Cells:
-    """The ``bins`` of some cells, a column each, with the ``widths``: how many bins of each feature they may be in."""
+    """The ``bins`` of some cells, a column each, with the ``widths``: how many bins of each feature they may be in.
+
+    ``reaching`` has a row for each feature and cut, with a bit per cell: whether its bin reaches the cut.
+    """
 
     def __init__(self, cells: str, n_features: int):
         self.bins = bins_of(cells, n_features)
         self.widths = self.bins.max(axis=1, initial=0).astype(int) + 1
         cuts = [np.arange(width + 1, dtype=np.uint8)[:, None] for width in self.widths]
-        self._reaching = np.vstack([np.packbits(bins >= cut, axis=1) for bins, cut in zip(self.bins, cuts)])
+        self.reaching = np.vstack([np.packbits(bins >= cut, axis=1) for bins, cut in zip(self.bins, cuts)])
         self._first_cut = np.r_[0, np.cumsum(self.widths + 1)]
 
-    def reaching(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """For each feature and cut, a bit per cell: whether its bin reaches the cut."""
-        return self._reaching[self._first_cut[features] + np.minimum(cuts, self.widths[features])]
+    def rows_of(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each feature and cut, its row in ``reaching``."""
+        return self._first_cut[features] + np.minimum(cuts, self.widths[features])
 
 
 class Paths:
@@ -116,13 +128,15 @@ class Paths:
 
     def of(self, cells: Cells) -> np.ndarray:
         """Each cell's path. The cells at a node are a set of bits, so a split takes many of them at once."""
-        reaching, n_cells = cells.reaching(self._features, self._cuts), cells.bins.shape[1]
-        members = np.empty((len(self.leaves), reaching.shape[1]), np.uint8)
+        rows, n_cells = cells.rows_of(self._features, self._cuts), cells.bins.shape[1]
+        members = np.empty((len(self.leaves), cells.reaching.shape[1]), np.uint8)
         members[0] = 255
         paths = np.zeros(n_cells, np.min_scalar_type(len(self.leaves) - 1))
         for size in (2**level for level in range(self._depth)):
-            upper = np.bitwise_and(members[:size], reaching[size - 1 : 2 * size - 1], out=members[size : 2 * size])
-            members[:size] ^= upper
+            upper = cells.reaching.take(rows[size - 1 : 2 * size - 1], 0, members[size : 2 * size], "wrap")
+            upper &= members[:size]
+            if 2 * size < len(members):
+                members[:size] ^= upper
             paths += np.unpackbits(np.bitwise_or.reduce(upper), count=n_cells) * paths.dtype.type(size)
         return paths
 
@@ -135,17 +149,40 @@ class Block(Cells):
         self.number = block
         self.labels, self.counts = np.array(labels, np.uint8), np.array(counts)
         self._crowded = np.flatnonzero(self.counts > _FEW_ROWS)
-        self._other_rows = np.repeat(np.arange(len(counts)), np.where(self.counts > _FEW_ROWS, 0, self.counts))
+        self._crowded_counts = self.counts[self._crowded].astype(float)
+        places = np.arange(len(counts), dtype=np.min_scalar_type(len(counts)))
+        self._other_rows = np.repeat(places, np.where(self.counts > _FEW_ROWS, 0, self.counts))
 
     def draws(self, seed: int, tree: int) -> np.ndarray:
         """How often a tree draws from each cell: the sum of a Poisson draw with mean 1 for each of its rows."""
         random, n_rows = np.random.default_rng([seed % 2**64, tree, 1, self.number]), len(self._other_rows)
         picked = _pick(self._other_rows, random.integers(n_rows, size=random.poisson(n_rows)))
         draws = np.bincount(picked, minlength=len(self.counts))
-        draws[self._crowded] = random.poisson(self.counts[self._crowded])
+        draws[self._crowded] = random.poisson(self._crowded_counts)
         return draws
 
 
+class Bundle:
+    """Neighbouring features that are counted as one, by the combinations of their bins that occur.
+
+    ``combinations`` has a row per feature and a column per combination, and ``held`` numbers that of each cell.
+    Neither depends on a tree, so a level's trees share them and only add each cell's path.
+    """
+
+    def __init__(self, combinations: np.ndarray, held: np.ndarray, labels: np.ndarray, n_paths: int):
+        self._size = combinations.shape[1] * 2 * n_paths
+        self._places = ((held * 2 + labels) * n_paths).astype(np.min_scalar_type(self._size - 1))
+        self._has_bin = np.vstack([bins == np.arange(bins.max() + 1)[:, None] for bins in combinations], dtype=float)
+
+    def count(self, start: int, paths: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The drawn rows of some cells from ``start`` on, by combination, label and path."""
+        return np.bincount(self._places[start : start + len(paths)] + paths, draws, self._size)
+
+    def by_bin(self, counts: np.ndarray) -> np.ndarray:
+        """Such counts with a row per feature and bin, and a column per label and path."""
+        return self._has_bin @ counts.reshape(self._has_bin.shape[1], -1)
+
+
 def grow_trees(cells: DataFrame, growth: Growth, n_trees: int, depth: int, min_blocks: int) -> tuple[Tree, ...]:
     """Grow trees that each draw on all rows, given as their ``cell`` and 0/1 ``label``."""
     ship_library(cells.sparkSession)
@@ -208,17 +245,68 @@ def _stored_blocks(cells: DataFrame, n_features: int, min_blocks: int, cores: in
 
 def _tally(growth: Growth, trees: dict[int, Tree], stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per tree, the task's drawn rows by candidate feature, newest node, label and bin."""
-    blocks = [Block(**row) for batch in stored for row in batch.to_pylist()]
+    blocks = [
+        Block(number.as_py(), cells.as_py(), labels.values.to_numpy(), counts.values.to_numpy())
+        for batch in stored
+        for number, cells, labels, counts in zip(*batch.columns)
+    ]
     if not blocks:
         return
     widths = np.max([block.widths for block in blocks], axis=0)
+    n_paths = 2 ** max(len(tree.levels) - 1 for tree in trees.values())
+    most_bundles = _BUNDLES_PER_CANDIDATE * growth.n_candidates
+    bundles = list(islice(_bundles(blocks, widths, n_paths), most_bundles + 1))
+    tally_of = partial(_bundled_tally, bundles) if len(bundles) <= most_bundles else _candidate_tally
     for number, tree in trees.items():
-        packed = pa.compress(_tree_tally(growth, number, tree, blocks, widths).tobytes(), "zstd", asbytes=True)
+        packed = pa.compress(tally_of(growth, number, tree, blocks, widths).tobytes(), "zstd", asbytes=True)
         yield pa.record_batch({"tree": [number], "tally": [packed]})
 
 
-def _tree_tally(growth: Growth, number: int, tree: Tree, blocks: list[Block], widths: np.ndarray) -> np.ndarray:
-    """One tree's tally. Candidates with few bins are counted by their combination, and told apart at the end."""
+def _bundles(blocks: list[Block], widths: np.ndarray, n_paths: int) -> Iterator[Bundle]:
+    """All features in their order, each bundle taking as many as its counters allow."""
+    labels = np.concatenate([block.labels for block in blocks])
+    empty = np.empty((0, 1), int), np.zeros(len(labels), int)
+    bundled = empty
+    for feature, width in enumerate(widths):
+        bins = np.concatenate([block.bins[feature] for block in blocks])
+        wider = _combined(*bundled, bins, width)
+        if feature and wider[0].shape[1] * 2 * n_paths > _MAX_COUNTERS:
+            yield Bundle(*bundled, labels, n_paths)
+            wider = _combined(*empty, bins, width)
+        bundled = wider
+    yield Bundle(*bundled, labels, n_paths)
+
+
+def _combined(combinations: np.ndarray, held: np.ndarray, bins: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The ``combinations`` and ``held`` of a ``Bundle`` with one more feature."""
+    pairs = held * width + bins
+    occurs = np.bincount(pairs) > 0
+    earlier, added = np.divmod(np.flatnonzero(occurs), width)
+    return np.vstack([combinations[:, earlier], added]), _pick(np.cumsum(occurs) - 1, pairs)
+
+
+def _bundled_tally(
+    bundles: list[Bundle], growth: Growth, number: int, tree: Tree, blocks: list[Block], widths: np.ndarray
+) -> np.ndarray:
+    """One tree's tally, picked from that of all features. Doubles hold these whole numbers exactly."""
+    paths, counts, start = Paths(tree), [0] * len(bundles), 0
+    for block in blocks:
+        taken, draws = paths.of(block), block.draws(growth.seed, number).astype(float)
+        for place, bundle in enumerate(bundles):
+            counts[place] += bundle.count(start, taken, draws)
+        start += len(taken)
+    by_bin = np.vstack(list(map(Bundle.by_bin, bundles, counts))).reshape(widths.sum(), 2, -1)
+    nodes, first_paths = np.unique(paths.leaves, return_index=True)
+    features, bins = growth.candidates(number, tree).T[..., None], np.arange(BINS)
+    slot, node, held = np.nonzero(bins < widths[features])
+    rows = (np.cumsum(widths) - widths)[features[slot, node, 0]] + held
+    tally = np.zeros((*features.shape[:2], 2, BINS), np.int64)
+    tally[slot, node, :, held] = by_bin[rows, :, first_paths[nodes >= tree.levels[-1]][node]]
+    return tally
+
+
+def _candidate_tally(growth: Growth, number: int, tree: Tree, blocks: list[Block], widths: np.ndarray) -> np.ndarray:
+    """One tree's tally from its candidates alone. Those with few bins are counted together and told apart later."""
     paths, first = Paths(tree), tree.levels[-1]
     # Rows in earlier leaves are tallied too, and dropped at the end, which is cheaper than finding them.
     candidates = growth.candidates(number, tree)[np.maximum(paths.leaves - first, 0)].T

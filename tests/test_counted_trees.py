@@ -104,6 +104,32 @@ def test_bit_sets_and_joint_counts_tally_an_uneven_tree_as_a_walk_of_each_cell_d
     assert pa.decompress(found["tally"][0].as_py(), expected.nbytes, "zstd", asbytes=True) == expected.tobytes()
 
 
+@pytest.mark.parametrize("depth", [0, 4, 7])
+def test_bundles_give_the_same_tallies_without_looking_up_the_candidates_of_each_cell(depth, monkeypatch):
+    random, widths = np.random.default_rng(1), np.array([BINS, BINS, 9, 1, *[2] * 36])
+
+    def block(number, n_cells):
+        text = (random.integers(widths, size=(n_cells, 40)) + ord("0")).astype(np.uint8).tobytes().decode()
+        counts = random.choice([1, 2, 7, 2**33], n_cells)
+        return {"block": number, "cells": text, "labels": random.integers(2, size=n_cells), "counts": counts}
+
+    def uneven_tree():
+        tree = Tree.root()
+        for _ in range(depth):
+            newest = np.arange(tree.levels[-1], len(tree.left))
+            features = random.integers(40, size=len(newest))
+            splits = {"node": newest, "feature": features, "cut": random.integers(widths[features]) + 1}
+            tree = tree.grown(splits | dict.fromkeys(("gain", "chance", "lower", "upper"), 1.0 * (newest % 5 != 4)))
+        return tree
+
+    stored = [pa.RecordBatch.from_pylist([block(0, 2_001), block(5, 1), block(9, 300)])]
+    growth, trees = Growth(40, (1, 1), 1, 5), {number: uneven_tree() for number in range(3)}
+    with mock.patch("holdfast.operators.counted_trees._candidate_tally", side_effect=AssertionError):
+        bundled = list(_tally(growth, trees, stored))
+    monkeypatch.setattr("holdfast.operators.counted_trees._BUNDLES_PER_CANDIDATE", 0)
+    assert len(bundled) == 3 and bundled == list(_tally(growth, trees, stored))
+
+
 def test_a_cell_is_drawn_as_often_as_its_rows_would_be_one_by_one():
     counts = [1, 3, 4, 5, 900]
     block = Block(0, "01234", [0] * 5, counts)
