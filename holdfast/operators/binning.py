@@ -35,8 +35,11 @@ class Binning:
             splits = [[-math.inf, *edges, math.inf] for edges in self.edges]
             df = Bucketizer(splitsArray=splits, inputCols=self.encoding.numeric, outputCols=bins).transform(df)
         characters = [F.char(F.col(column).cast("int") + _FIRST_BIN) for column in bins]
-        for column, levels in self.encoding.levels.items():
-            characters += [F.when(F.col(column).cast("string") == level, "1").otherwise("0") for level in levels[1:]]
+        indicators = [
+            ["".join("1" if level == held else "0" for level in levels[1:]) for held in [None, *levels[1:]]]
+            for levels in self.encoding.levels.values()
+        ]
+        characters.append(F.array_join(self.encoding.by_level(indicators, "string"), ""))
         return df.withColumn(name, F.concat(*characters)).drop(*bins)
 
 

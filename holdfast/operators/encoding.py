@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
-from holdfast.functions.columns import all_of, count_true
+from holdfast.functions.columns import all_of, count_true, literal
 from holdfast.functions.numbers import is_finite
 from holdfast.operators.groups import stack_levels
 from holdfast.operators.lookups import lookup_join
@@ -73,6 +73,21 @@ class Encoding:
             numbers.append(F.coalesce(place, F.lit(0)))
         return numbers
 
+    def by_level(self, entries: Sequence[Sequence], data_type: str) -> Column:
+        """An array that holds, per category column, the one of its ``entries`` that ``level_numbers`` points to.
+
+        It is one loop over the columns. An expression for each would soon make Spark's generated method too long
+        for the JVM to compile, and the whole stage several times slower.
+        """
+        tables = [{"levels": levels[1:], "entries": own} for levels, own in zip(self.levels.values(), entries)]
+        known = literal(tables, f"array<struct<levels: array<string>, entries: array<{data_type}>>>")
+        held = F.array(*(F.col(column).cast("string") for column in self.levels)).cast("array<string>")
+
+        def entry(level: Column, table: Column) -> Column:
+            return F.get(table["entries"], F.coalesce(F.array_position(table["levels"], level), F.lit(0)))
+
+        return F.zip_with(held, known, entry)
+
     def with_vector(self, df: DataFrame) -> DataFrame:
         """Add ``values`` as the sparse ``features`` vector that MLlib reads, at one lookup per column."""
         if not self._indicators():

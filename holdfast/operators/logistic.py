@@ -72,9 +72,9 @@ class NewtonLogistic(Logistic):
     def score(self, df: DataFrame, name: str = "churn_prob") -> DataFrame:
         values = iter(self.optimum)
         terms = [F.col(column).cast("double") * next(values) for column in self.encoding.numeric]
-        for number, levels in zip(self.encoding.level_numbers(), self.encoding.levels.values()):
-            terms.append(F.get(F.lit([0.0, *(next(values) for _ in levels[1:])]), number))
-        margin = sum(terms, F.lit(next(values)))
+        effects = [[0.0, *(next(values) for _ in levels[1:])] for levels in self.encoding.levels.values()]
+        start = sum(terms, F.lit(next(values)).cast("double"))
+        margin = F.aggregate(self.encoding.by_level(effects, "double"), start, lambda total, effect: total + effect)
         refusal = F.raise_error("a row with a missing numeric feature cannot be scored")
         return df.withColumn(name, 1 / (1 + F.exp(-F.coalesce(F.nanvl(margin, F.lit(None)), refusal))))
 
