@@ -12,6 +12,7 @@ from holdfast.operators.ranking import Ranking, Store, global_rank
 from holdfast.runtime import materialize
 
 _RANKED_PLACES = 6
+_RANKED = "_ranked_value"
 
 
 def ranked_value(value: ColumnOrName) -> Column:
@@ -26,7 +27,9 @@ def value_tiers(
 
     Tiers follow ranks, not values, so they stay equal in size when most values tie.
     """
-    ranking = global_rank(df, [ranked_value(value), key], f"{value}_rank", store=store)
+    # A sort by the expression itself would round both rows anew in every comparison.
+    rounded = df.withColumn(_RANKED, ranked_value(value))
+    ranking = global_rank(rounded, [_RANKED, key], f"{value}_rank", store=lambda rows: store(rows.drop(_RANKED)))
     tier = F.element_at(F.lit(list(labels)), ranking.tier(len(labels)))
     return replace(ranking, rows=ranking.rows.withColumn(f"{value}_tier", tier))
 
