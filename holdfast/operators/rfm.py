@@ -7,11 +7,12 @@ been reduced to one per customer and period.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import ColumnOrName, as_column
 from holdfast.functions.dates import days, elapsed_days
+from holdfast.operators.groups import union_all
 from holdfast.runtime import materialize
 
 INACTIVE_AFTER_DAYS = 90
@@ -84,10 +85,22 @@ def distinct_counts(counted: Sequence[str]) -> list[Column]:
     return [F.count_if(F.col("kind") == name).alias(name) for name in counted]
 
 
-def modal_value() -> Column:
-    """Aggregate of ``tally`` rows: the non-null ``split_by`` value with most lines, the smaller on a tie."""
-    is_candidate = (F.col("kind") == TOTALS) & F.col("value").isNotNull()
-    return F.min(F.when(is_candidate, F.struct(-F.col("n_lines"), "value")))["value"]
+def modal_value(column: str) -> Column:
+    """Aggregate of totals per value of ``column``: the non-null value with most lines, the smaller on a tie."""
+    return F.min(F.when(F.col(column).isNotNull(), F.struct(-F.col("n_lines"), column)))[column]
+
+
+def _by_distinct_value(purchases: DataFrame, name: str) -> GroupedData:
+    """The lines of each customer and value of a distinct count.
+
+    Values are nearly as many as lines. Counting them apart from the totals takes one more scan, but spares each
+    of them the decimal sum, the wide row and the sort that the totals need.
+    """
+    return purchases.where(F.col(DISTINCT_COUNTS[name]).isNotNull()).groupBy("customer_id", DISTINCT_COUNTS[name])
+
+
+def _summed_counts(counted: Sequence[str]) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted]
 
 
 def customer_totals(purchases: DataFrame, measures: Sequence[str] = COSTLY_MEASURES) -> DataFrame:
@@ -97,8 +110,12 @@ def customer_totals(purchases: DataFrame, measures: Sequence[str] = COSTLY_MEASU
         counts = [F.count_distinct(DISTINCT_COUNTS[name]).alias(name) for name in counted]
         return purchases.groupBy("customer_id").agg(*purchase_measures(), *counts)
     # Spark's own mode() would hold all of a customer's values in one buffer.
-    tallies = tally(purchases, counted, F.col("country")).groupBy("customer_id")
-    return tallies.agg(*merged_measures(), *distinct_counts(counted), modal_value().alias("country"))
+    parts = [purchases.groupBy("customer_id", F.col("country").cast("string")).agg(*purchase_measures())]
+    for name in counted:
+        values = _by_distinct_value(purchases, name).count()
+        parts.append(values.groupBy("customer_id").agg(F.count("*").alias(name)))
+    customers = union_all(parts).groupBy("customer_id")
+    return customers.agg(*merged_measures(), *_summed_counts(counted), modal_value("country").alias("country"))
 
 
 def seen_from(totals: DataFrame, instant: Column, threshold_days: int = INACTIVE_AFTER_DAYS) -> DataFrame:
@@ -137,14 +154,17 @@ def totals_before_each_period(
 
     ``period_of`` gives a moment's period as a consecutive integer. ``buys_in_period`` tells whether the
     customer went on to buy in it. An invoice or product counts in the period that first saw it, which turns
-    distinct counts into running sums: the lines are read once, not once per period.
+    distinct counts into running sums: the lines are not read again for each period.
     """
     counted = list(DISTINCT_COUNTS)
-    active_periods = (
-        tally(purchases, counted, period_of(F.col("invoice_date")))
-        .groupBy("customer_id", period_of(F.col("first_purchase")).alias("period"))
-        .agg(*merged_measures(), *distinct_counts(counted))
-    )
+    period = period_of(F.col("invoice_date")).alias("period")
+    parts = [purchases.groupBy("customer_id", period).agg(*purchase_measures())]
+    for name in counted:
+        first_seen = _by_distinct_value(purchases, name).agg(F.min("invoice_date").alias("invoice_date"))
+        parts.append(first_seen.groupBy("customer_id", period).agg(F.count("*").alias(name)))
+    # The parts have a row per customer and period, so one shuffle serves both their merge and the windows.
+    by_customer = union_all(parts).repartition("customer_id")
+    active_periods = by_customer.groupBy("customer_id", "period").agg(*merged_measures(), *_summed_counts(counted))
 
     history = Window.partitionBy("customer_id").orderBy("period")
     running = active_periods.withColumns(
