@@ -53,17 +53,15 @@ class CustomerLedger:
             return
         purchases, counted = clean_lines(lines), list(DISTINCT_COUNTS)
         buyers = materialize(purchases.groupBy("customer_id").agg(*purchase_measures()))
+        customers = self.totals.keys_of(buyers)
         values = tally(purchases, counted, F.lit(None)).where(F.col("kind") != TOTALS).select(self.counted.columns)
-        new_values = values.join(self.counted.read_matching(buyers), self.counted.columns, "anti")
-        sums = [F.sum(name).alias(name) for name in counted]
-        totals = [*merged_measures(), *sums, F.max("last_load").alias("last_load")]
+        new_values = values.join(self.counted.read_matching(customers), self.counted.columns, "anti")
+        counts = [(F.zeroifnull(F.sum(name)) + new).alias(name) for name, new in zip(counted, distinct_counts(counted))]
+        totals = [*merged_measures(), *counts, F.greatest(F.max("last_load"), F.lit(load)).alias("last_load")]
         with self.output.publish(load.isoformat()) as version:
             # Values are about as many as lines, so they are stored only once and counted from their table.
             news = buyers.unionByName(self.counted.append(version, new_values), allowMissingColumns=True)
-            increments = news.groupBy("customer_id").agg(
-                *merged_measures(), *distinct_counts(counted), F.lit(load).alias("last_load")
-            )
-            self.totals.accumulate(version, materialize(increments), *totals)
+            self.totals.accumulate(version, news, *totals, keys=customers)
 
     def read(self) -> DataFrame:
         """The customer table as of all applied loads."""

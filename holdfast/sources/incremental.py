@@ -1,6 +1,7 @@
 """Parquet tables that grow or change with each version of an output: by load, by batch or by month."""
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,19 @@ CHANGES_PER_REWRITE = 10
 BUCKETS = 4_096
 
 
+@dataclass(frozen=True)
+class Keys:
+    """Distinct ``values`` to look up. They serve every table that is found by the same column."""
+
+    values: DataFrame
+    bucket: Column
+
+    @cached_property
+    def buckets(self) -> list[int]:
+        """The hash buckets in which the values fall."""
+        return self.values.agg(F.collect_set(self.bucket)).first()[0]
+
+
 @dataclass(frozen=True)
 class _Table:
     """A Parquet table to which every version of an output contributes a folder."""
@@ -53,21 +67,26 @@ class _BucketedTable(_Table):
 
     found_by: str | None = field(default=None, kw_only=True)
 
+    def keys_of(self, rows: DataFrame) -> Keys:
+        """The lookup keys of stored or cheap ``rows``, which hold each value of ``found_by`` at most once."""
+        return Keys(rows.select(self.found_by), self._bucket())
+
     def _write(self, rows: DataFrame, path: str) -> None:
         if self.found_by:
             rows = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
         rows.write.parquet(path)
 
-    def _scan_matching(self, paths: list[str], schema: str, others: DataFrame) -> DataFrame:
+    def _scan_matching(self, paths: list[str], schema: str, others: DataFrame | Keys) -> DataFrame:
         """The rows that share ``found_by`` with any of ``others``. If those are few, no stored row is shuffled."""
         if not paths:
             return self._scan([], schema)
-        values = others.select(self.found_by).distinct()
-        buckets = values.agg(F.collect_set(self._bucket())).first()[0]
-        in_buckets = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
-        rows = self._scan(paths, f"{schema}, _bucket int").where(in_buckets).drop("_bucket")
+        keys = others if isinstance(others, Keys) else self.keys_of(others.select(self.found_by).distinct())
+        rows = self._scan(paths, f"{schema}, _bucket int")
+        if len(keys.buckets) < BUCKETS:
+            rows = rows.where(f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, keys.buckets)) or 'NULL'})")
+        rows = rows.drop("_bucket")
         rows = rows.withColumn("_row", F.xxhash64(*rows.columns))
-        return lookup_join(rows, values, [self.found_by], "_row", "inner").drop("_row")
+        return lookup_join(rows, keys.values, [self.found_by], "_row", "inner").drop("_row")
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.found_by).cast("string")), F.lit(BUCKETS)).cast("int")
@@ -81,7 +100,7 @@ class AppendedTable(_BucketedTable):
         """The rows of all published versions."""
         return self._scan(self._paths())
 
-    def read_matching(self, others: DataFrame) -> DataFrame:
+    def read_matching(self, others: DataFrame | Keys) -> DataFrame:
         """The rows whose ``found_by`` occurs in ``others``, which are read twice."""
         return self._scan_matching(self._paths(), self.schema, others)
 
@@ -136,7 +155,7 @@ class KeyedTable(_BucketedTable):
         parts = self._live_parts()
         return self._current(self._copies(parts), parts)
 
-    def read_matching(self, others: DataFrame) -> DataFrame:
+    def read_matching(self, others: DataFrame | Keys) -> DataFrame:
         """The current rows whose ``found_by`` occurs in ``others``, which are read twice."""
         parts = self._live_parts()
         return self._current(self._scan_matching(parts, f"{self.schema}, _version int", others), parts)
@@ -149,12 +168,13 @@ class KeyedTable(_BucketedTable):
             rows, parts = self._newest(self._copies(parts).unionByName(rows)), []
         self._write(rows, version.path(f"{self.name}/{'changes' if parts else 'whole'}"))
 
-    def accumulate(self, version: Version, increments: DataFrame, *totals: Column) -> None:
-        """Fold ``increments``, rows shaped like the table's, into their keys with the given aggregates.
+    def accumulate(self, version: Version, increments: DataFrame, *totals: Column, keys: Keys | None = None) -> None:
+        """Fold ``increments`` into the stored rows of their keys with the given aggregates.
 
-        The increments are read several times, so they should be stored or cheap.
+        A column that only one of the two has is null in the other. Given exactly their ``keys``, the increments
+        are read once. Otherwise they are read several times, so they should be stored or cheap.
         """
-        rows = self.read_matching(increments).unionByName(increments)
+        rows = self.read_matching(keys or increments).unionByName(increments, allowMissingColumns=True)
         self.upsert(version, rows.groupBy(self.key).agg(*totals))
 
     def _copies(self, parts: list[str]) -> DataFrame:

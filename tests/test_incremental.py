@@ -1,6 +1,7 @@
 """Stored tables under late, repeated and interrupted deliveries."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,46 @@ def test_a_small_load_neither_reads_nor_shuffles_the_history_of_other_customers(
     assert_same_rows(history.collect(), ledger.counted.read().where(F.col("customer_id") == customer).collect())
 
 
+def test_a_load_shuffles_for_its_customers_once_however_many_tables_it_looks_up(spark, capsys):
+    lines = invoice_lines(spark, (1, "A", datetime(2025, 1, 1)), (2, "B", datetime(2025, 1, 2)))
+    ledger, checkpoint = CustomerLedger(spark), type(lines).checkpoint
+    ledger.apply(lines, date(2025, 1, 1))
+
+    def explained_checkpoint(df):
+        df.explain()
+        return checkpoint(df)
+
+    with mock.patch.object(type(lines), "checkpoint", explained_checkpoint):
+        ledger.apply(lines, date(2025, 4, 1))
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_lookup_in_every_bucket_does_not_filter_by_bucket(spark, monkeypatch, capsys):
+    monkeypatch.setattr("holdfast.sources.incremental.BUCKETS", 2)
+    lines = invoice_lines(spark, *((customer, None, datetime(2025, 1, 1)) for customer in range(30)))
+    ledger = CustomerLedger(spark)
+    ledger.apply(lines, date(2025, 1, 1))
+    history = ledger.counted.read_matching(lines.where("customer_id < 20"))
+    history.explain()
+    assert "_bucket" not in capsys.readouterr().out
+    assert sorted(row.customer_id for row in history.collect()) == list(range(20))
+
+
+def test_ledger_takes_nulls_repeated_lines_and_empty_or_overtaken_loads(spark):
+    at = datetime(2025, 1, 1)
+    unnamed = invoice_lines(spark, (1, None, at), (1, None, at), (2, None, at), (None, "A", at))
+    ledger = CustomerLedger(spark)
+    ledger.apply(unnamed.withColumn("stock_code", F.lit(None).cast("string")), date(2025, 4, 1))
+    ledger.apply(invoice_lines(spark), date(2025, 7, 1))
+    ledger.apply(invoice_lines(spark, (None, "A", at), (1, "C1", at)), date(2025, 10, 1))
+    ledger.apply(invoice_lines(spark, (2, "a", at), (2, "a", at), (3, None, at)), date(2025, 1, 1))
+    assert sorted(ledger.read().collect()) == [
+        (1, at, at, 0, 0, 20.0, 1, 0, date(2025, 4, 1)),
+        (2, at, at, 1, 1, 30.0, 1, 0, date(2025, 4, 1)),
+        (3, at, at, 0, 1, 10.0, 1, 0, date(2025, 1, 1)),
+    ]
+
+
 def test_an_upsert_of_grown_tables_equals_a_fresh_one(spark, small_dir, tmp_path):
     for name, key in (("subscribers", "customer_id"), ("subscriber_updates", "update_id")):
         half = load_table(spark, small_dir, name).where(F.crc32(F.col(key).cast("string")) % 2 == 0)
