Read and parse the text of invoice exports only once

Symptom: retail_mixed_date_ingest read every CSV file twice and parsed every date again for the typed table, the quarantine and the counts.
Evidence: On 4 million lines, finding the headers read and sorted 4,018,489 text lines, and the three outputs made 42 scans of the stored records, which took over 40% of the executor CPU.
Fix: A header is read from the start of its file, and dates are parsed before the records are stored, so each output scans a source once and parses nothing.
Effect: at 1 GB of input CPU 1585 -> 862 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 7.49 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 185 -> 50 MB; at 6 GB of input CPU 6264 -> 4093 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 66.33 -> 45.06 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 84 MB; with hot keys, at 1 GB of input CPU 1143 -> 951 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 7.56 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 50 MB.

@@ -31,11 +31,13 @@ def load_invoice_exports(
     """
 
     def load(source: int, path: str, options: ReadOptions) -> DataFrame:
-        read = read_input(spark, path, _WITH_DATE_TEXT, options, only=INVOICE_LINES.names)
-        require_columns(read.rows, [DATE], f"source {source}")
-        dated = read.rows.withColumns({"date_text": F.col(DATE), DATE: parse_timestamp(DATE, options.date_format)})
-        checked = dated.withColumn("reason", F.when(F.col(DATE).isNull(), "bad_date"))
-        return union_all([checked, read.unreadable]).withColumn("source", F.lit(source))
+        def with_dates(rows: DataFrame) -> DataFrame:
+            require_columns(rows, [DATE], f"source {source}")
+            return rows.withColumns({"date_text": F.col(DATE), DATE: parse_timestamp(DATE, options.date_format)})
+
+        read = read_input(spark, path, _WITH_DATE_TEXT, options, only=INVOICE_LINES.names, derive=with_dates)
+        reason = F.coalesce("reason", F.when(F.col(DATE).isNull(), "bad_date"))
+        return read.records().withColumns({"reason": reason, "source": F.lit(source)})
 
     records = union_all(in_parallel(spark, (partial(load, source, *export) for source, export in exports.items())))
     lines = records.where("reason IS NULL").drop("date_text", "reason", "file", "record")

@@ -1,8 +1,9 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
 import json
+from codecs import BOM_UTF8
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rsplit("/", 1)[-1] for path in listing.splitlines())
 
 
+def peek(spark: SparkSession, uri: str) -> tuple[str, int, bytes | None]:
+    """For one of a reader's ``inputFiles()``: its ``_metadata.file_path``, size and first line that is not blank.
+
+    Compression, line ends and a byte-order mark are treated as by Spark's text reader, which cannot stop that early.
+    """
+    path = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri)).toString()
+    file_system, resolved = _resolve(spark, path)
+    name, size = resolved.toUri().toString(), file_system.getFileStatus(resolved).getLen()
+    streams = _java(spark, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    with closing(streams.createInputStream(spark._jsc.hadoopConfiguration(), resolved)) as stream:
+        reader = _java(spark, "org.apache.hadoop.util.LineReader")(stream)
+        text, mark = _java(spark, "org.apache.hadoop.io.Text")(), BOM_UTF8
+        while reader.readLine(text):
+            line, mark = bytes(text.copyBytes()).removeprefix(mark), b""
+            if line.strip(b" "):
+                return name, size, line
+    return name, size, None
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the parent of the target."""
     file_system, destination = _resolve(spark, target)

@@ -2,7 +2,8 @@
 
 import csv
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -15,8 +16,8 @@ from holdfast.functions.csv_text import UTF_8, null_if_missing, split_fields
 from holdfast.functions.dates import parse_timestamp
 from holdfast.functions.numbers import is_integer, is_number
 from holdfast.operators.groups import union_all
-from holdfast.runtime import materialize
-from holdfast.sources.files import any_match
+from holdfast.runtime import in_parallel, materialize
+from holdfast.sources.files import any_match, peek
 from holdfast.sources.layouts import Field, Layout
 from holdfast.sources.tables import CSV_DIALECT
 
@@ -50,6 +51,13 @@ class Input:
 
     rows: DataFrame
     unreadable: DataFrame
+    _checked: DataFrame
+
+    def records(self) -> DataFrame:
+        """The union of ``rows`` and ``unreadable``, from one scan instead of one for each."""
+        fault = F.col(_FAULT)
+        values = (F.when(fault["reason"].isNull(), F.col(quoted(name))).alias(name) for name in self.rows.columns)
+        return self._checked.select(*values, *(fault[name].alias(name) for name in ("reason", "file", "record")))
 
 
 def read_input(
@@ -58,11 +66,13 @@ def read_input(
     layout: Layout | None = None,
     options: ReadOptions = ReadOptions(),
     only: Sequence[str] | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Input:
     """Read a DataFrame, a Parquet table, a CSV file or a folder of CSV files, each with its own order of columns.
 
     Declared columns get their table names and types. Others pass through, unless ``only`` names those to keep, and
     absent ones stay absent for the job to accept or refuse. Without a layout, the types of CSV columns are inferred.
+    ``derive`` adds or replaces columns before CSV records are stored, so that costly ones are computed only once.
     """
     if isinstance(source, str) and not any_match(spark, source):
         raise InputError(f"there is no input at {source}")
@@ -78,11 +88,13 @@ def read_input(
     checked = _typed(raw, layout.fields if layout else (), options.date_format)
     if only is not None:
         checked = checked.select(*(quoted(name) for name in checked.columns if name in (*only, _FAULT)))
+    if derive:
+        checked = derive(checked)
     if is_csv:
         # Otherwise every pass of a job, and every filter in it, would parse the text again.
         checked = materialize(checked)
     is_faulty = F.col(_FAULT)["reason"].isNotNull()
-    return Input(checked.where(~is_faulty).drop(_FAULT), checked.where(is_faulty).select(f"{_FAULT}.*"))
+    return Input(checked.where(~is_faulty).drop(_FAULT), checked.where(is_faulty).select(f"{_FAULT}.*"), checked)
 
 
 def infer_layout(text: DataFrame) -> Layout:
@@ -107,15 +119,16 @@ def _origin(file: Column, record: Column, is_ragged: Column) -> Column:
 
 def _files_by_header(spark: SparkSession, path: str, encoding: str) -> list[tuple[list[str], list[str], int]]:
     """The names in each distinct header, with the files that have it and their total size."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    place = F.monotonically_increasing_id().alias("place")
-    lines = lines.select("_metadata.file_path", "_metadata.file_size", "value", place)
-    headers = lines.groupBy("file_path", "file_size").agg(F.min_by("value", "place").cast("binary").alias("header"))
-    alike = headers.groupBy("header").agg(F.collect_list("file_path"), F.sum("file_size"))
-    return [
-        (next(csv.reader([bytes(header).decode(encoding, "replace").removeprefix("\ufeff")])), files, size)
-        for header, files, size in sorted(alike.collect())
-    ]
+
+    def names_in(header: bytes) -> list[str]:
+        return next(csv.reader([header.decode(encoding, "replace").removeprefix("\ufeff")]))
+
+    peeks = (partial(peek, spark, uri) for uri in spark.read.text(path).inputFiles())
+    alike = defaultdict(dict)
+    for file, size, header in in_parallel(spark, peeks):
+        if header:
+            alike[header][file] = size
+    return [(names_in(header), list(sizes), sum(sizes.values())) for header, sizes in sorted(alike.items())]
 
 
 def _read_csv(spark: SparkSession, path: str, encoding: str, multiline: bool) -> list[DataFrame]:
