@@ -107,20 +107,30 @@ class CleanSales(StreamJob):
         self.daily = KeyedTable(self.output, "daily_totals", self.DAILY_TOTALS, "sale_date")
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        is_kept = rejection_reason().isNull()
-        is_late = is_kept & (F.col("loaded_at") > F.col("invoice_date") + days(1))
-        increments = batch.groupBy(F.to_date("invoice_date").alias("sale_date")).agg(
+        is_kept, is_late = F.col("is_kept"), F.col("is_late")
+        lines = batch.withColumn("is_kept", rejection_reason().isNull()).select(
+            F.to_date("invoice_date").alias("sale_date"),
+            is_kept,
+            (is_kept & (F.col("loaded_at") > F.col("invoice_date") + days(1))).alias("is_late"),
+            F.when(is_kept, line_total()).alias("total_price"),
+        )
+        increments = lines.groupBy("sale_date").agg(
             F.count_if(is_kept).alias("n_kept"),
             F.count_if(~is_kept).alias("n_rejected"),
-            F.sum(F.when(is_kept, line_total()).otherwise(0)).alias("revenue"),
+            F.zeroifnull(F.sum("total_price")).alias("revenue"),
             F.count_if(is_late).alias("n_late"),
-            F.sum(F.when(is_late, line_total()).otherwise(0)).alias("late_revenue"),
+            F.zeroifnull(F.sum(F.when(is_late, F.col("total_price")))).alias("late_revenue"),
         )
         sums = [F.sum(name).alias(name) for name in increments.columns[1:]]
+
+        def update_totals() -> None:
+            by_day = materialize(increments)
+            self.daily.accumulate(version, by_day, *sums, keys=self.daily.keys_of(by_day))
+
         writes = [
             partial(self.purchases.append, version, clean_lines(batch)),
             partial(self.rejects.append, version, rejected_lines(batch)),
-            lambda: self.daily.accumulate(version, materialize(increments), *sums),
+            update_totals,
         ]
         in_parallel(self.spark, writes)
 

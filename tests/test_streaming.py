@@ -91,6 +91,33 @@ def test_a_replay_of_a_grown_table_equals_a_fresh_one_and_a_shrunk_one_is_refuse
     assert list(state.rglob("*.changelog")), "the state is in RocksDB"
 
 
+def test_daily_totals_judge_each_line_once_and_shuffle_for_their_days_once(spark, capsys):
+    job, lines = CleanSales(spark), invoice_lines(spark, (1, "A", START)).localCheckpoint()
+    checkpoint = type(lines).checkpoint
+    job.apply_once(lines, 0)
+
+    def explained_checkpoint(df):
+        df.explain()
+        return checkpoint(df)
+
+    with mock.patch.object(type(lines), "checkpoint", explained_checkpoint):
+        job.apply_once(lines, 1)
+    plans = capsys.readouterr().out
+    assert plans.count("Exchange hashpartitioning") == 1 and plans.count("StartsWith") == 1
+
+
+def test_daily_totals_take_nulls_repeats_empty_batches_and_days_without_a_purchase(spark):
+    job, next_day = CleanSales(spark), START + timedelta(days=1)
+    repeated = invoice_lines(spark, (1, None, START), (1, None, START), (1, "A", None), (None, "A", next_day))
+    job.apply_once(repeated.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")), 0)
+    job.apply_once(invoice_lines(spark), 1)
+    job.apply_once(repeated.withColumn("loaded_at", F.expr("loaded_at + INTERVAL 25 HOURS")), 2)
+    assert_same_rows(
+        job.result().collect(),
+        [(START.date(), 4, 0, 40.0, 2, 20.0), (next_day.date(), 0, 2, 0.0, 0, 0.0), (None, 0, 2, 0.0, 0, 0.0)],
+    )
+
+
 def test_the_ledger_lists_every_file_and_loads_each_content_once(spark, medium_dir):
     files, job = load_table(spark, medium_dir, "csv_drops"), InvoiceFileArrivals(spark)
     job.replay(files, "file_id")
